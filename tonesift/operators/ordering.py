@@ -1,0 +1,83 @@
+"""Order-dependent operators that stay parallel when one group holds most of the rows."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SALTS = 1024
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, place: str = "place"
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered from 1 in the column ``place``.
+
+    Spark cuts each task's rows to ``k`` per group before the shuffle. For a ``k`` too large for
+    that, the groups are split by a salt and cut once more.
+    """
+
+    def cut(candidates: DataFrame, group: Sequence[str | Column]) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(place, number).where(F.col(place) <= k)
+
+    if k >= int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
+        rows = cut(rows, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))])
+    return cut(rows, keys)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's one row with the greatest ``order`` columns."""
+    return top_per_group(rows, keys, [F.desc(column) for column in order], 1, "_place").drop("_place")
+
+
+def with_preceding(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    block: Column,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add ``sums`` and ``maxima`` over the rows that come before each row in its group.
+
+    A plain window would sort a whole group in one task. Here ``block``, a value that never falls
+    along ``order``, cuts the group into runs: a window covers each run, and a second one carries
+    one total per run across them. A group's first row gets sums of 0 and null maxima.
+
+    ``rows`` is read twice, so materialize it first if it is costly to compute.
+    """
+    measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
+    measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
+    before = (Window.unboundedPreceding, -1)
+    earlier_runs = Window.partitionBy("_group").orderBy("_block").rowsBetween(*before)
+    earlier_in_run = Window.partitionBy("_group", "_block").orderBy(*order).rowsBetween(*before)
+
+    # Inside a struct, a null key joins like any other value.
+    runs = rows.withColumns({"_group": F.struct(*keys), "_block": block})
+    totals = runs.groupBy("_group", "_block").agg(
+        *(aggregate(value).alias(name) for name, value, aggregate, _ in measures)
+    )
+    carry = F.struct(*(aggregate(name).over(earlier_runs).alias(name) for name, _, aggregate, _ in measures))
+    results = {
+        name: combine(F.col("_carry")[name], aggregate(value).over(earlier_in_run))
+        for name, value, aggregate, combine in measures
+    }
+    return (
+        runs.join(totals.select("_group", "_block", carry.alias("_carry")), ["_group", "_block"])
+        .withColumns(results)
+        .drop("_group", "_block", "_carry")
+    )
+
+
+def with_group_size(rows: DataFrame, key: str, row_id: str, size: str) -> DataFrame:
+    """Add ``size``, the number of rows with the same non-null ``key``, without gathering a group."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))
+    shares = salted.groupBy(key, "_salt").count()
+    sizes = shares.select(key, "_salt", F.sum("count").over(Window.partitionBy(key)).alias(size))
+    return salted.join(sizes, [key, "_salt"]).select(*rows.columns, size)
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.zeroifnull(left) + F.zeroifnull(right)

@@ -1,0 +1,165 @@
+"""Paths on the cluster's shared file system, and intermediate tables that outlive executors."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path as that system's object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its scheme, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The qualified path with special characters percent-encoded."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The stored size of a file, or of everything below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in ``folder``, without the hidden ones; none if the folder is missing."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
+def set_modified_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    system, location = _resolve(spark, path)
+    system.setTimes(location, epoch_millis, -1)
+    if system.getFileStatus(location).getModificationTime() != epoch_millis:
+        raise OSError(f"the file system of {path} cannot set modification times")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one new file; fails if it exists."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate data that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset; that gets a temporary folder.
+    """
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tonesift-")
+        spark.conf.set(SHARED_FOLDER_SETTING, folder)
+    return folder.rstrip("/")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet, grouped by application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/tonesift-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and return them with their lineage cut."""
+    spark = rows.sparkSession
+    path = work_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the block. Lineage is kept, so a lost executor's part is recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def drafting(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A hidden folder for the block to fill, which then becomes ``folder/name`` all at once.
+
+    Readers never see half a write. If ``folder/name`` exists, it stays and the draft is dropped.
+    Like streaming checkpoints, this needs atomic renames and one writer at a time.
+    """
+    draft_path = f"{folder}/_draft-{uuid.uuid4().hex}"
+    yield draft_path
+    system, draft = _resolve(spark, draft_path)
+    _, target = _resolve(spark, f"{folder}/{name}")
+    if system.exists(target):
+        system.delete(draft, True)
+    elif not system.rename(draft, target):
+        raise OSError(f"could not commit {folder}/{name}")
+
+
+def write_once(rows: DataFrame, folder: str, name: str) -> None:
+    """Add ``rows`` as the Parquet folder ``folder/name``; a repeated call changes nothing.
+
+    The rows are computed either way, because a stateful stream must run a replayed batch to
+    rebuild its state.
+    """
+    with drafting(rows.sparkSession, folder, name) as draft:
+        rows.write.parquet(draft)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Store ``rows`` in a table divided by ``column``, replacing only the divisions they cover.
+
+    Returns the whole table as stored.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def read_parts(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All rows that ``write_once`` has added to ``folder``; none if it has added nothing."""
+    if not exists(spark, folder):
+        return small_table(spark, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def small_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A few given rows, or none, as a table that needs no Python worker to be read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
