@@ -1,0 +1,329 @@
+"""The command line: ``python -m tonesift <command> --help`` explains each job."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tonesift.functions.scores import DEFAULT_THRESHOLD
+from tonesift.functions.text import VIETNAMESE_LETTERS
+from tonesift.jobs import collect, results, score_cache
+from tonesift.learning import bayes, fine_tuning, refit
+from tonesift.models import release
+from tonesift.models.base import TextModel
+from tonesift.models.transformer import load_transformer
+from tonesift.operators import corpus, inference
+from tonesift.operators.harvest import HarvestRules
+from tonesift.operators.markup import Selector
+from tonesift.plans.catalog import named_queries
+from tonesift.session import build_session
+from tonesift.sources import folders, storage, tables, topics
+from tonesift.streaming import answers, backlog, monitors, scorer
+from tonesift.streaming import collect as live
+from tonesift.streaming.runs import Run
+
+Arguments = argparse.Namespace
+Option = tuple[str, dict]
+
+MONITORS = {
+    "hourly": monitors.hourly_counts,
+    "totals": monitors.thread_totals,
+    "alerts": monitors.share_alerts,
+    "bursts": monitors.thread_bursts,
+}
+
+
+def option(flag: str, description: str, **settings) -> list[Option]:
+    """A command-line option, required unless it has a default or is a switch."""
+    return [(flag, {"help": description, "required": not settings.keys() & {"default", "action"}, **settings})]
+
+
+OUTPUT = option("--output", "folder to write to")
+LETTERS = option("--letters", "letters that cleaning keeps beside ASCII ones", default=VIETNAMESE_LETTERS)
+SNAPSHOT = option("--snapshot", "folder of the CSV snapshot, which is replaced")
+RELEASE = option("--model", "folder of a release's four tables")
+MODEL_NAME = option("--model-name", "which model of a release", default=release.DEFAULT_MODEL)
+THRESHOLD = option("--threshold", "class 1 needs a probability above this", type=float, default=DEFAULT_THRESHOLD)
+LATENESS = option("--max-lateness", 'bound the state by dropping records later than, say, "7 days"', default=None)
+PAGES = option("--pages", "Parquet table of stored fetches")
+CORPUS = [
+    *option("--corpus", "Parquet table of review files, or with --folders the root of a folder tree"),
+    *option("--folders", "class folders below the root, such as test/neg test/pos", nargs="+", default=None),
+]
+TOPIC = [
+    *option("--topic", "kafka://host:port, or a folder of Parquet records"),
+    *option("--topic-name", "name of the topic there", default=topics.COMMENT_TOPIC),
+    *option("--starting-offsets", "Kafka only: earliest (the default), latest or JSON", default=None),
+    *option("--records-per-batch", "Kafka only: the most records in one batch", type=int, default=None),
+]
+MODEL = [*option("--model", "folder of a release's four tables, or of a transformer's files"), *MODEL_NAME, *THRESHOLD]
+STREAM = [
+    *option("--checkpoint", "durable folder that records the stream's progress"),
+    *option("--follow", "keep running instead of stopping when the input is worked off", action="store_true"),
+    *option("--interval", 'time between batches, such as "10 seconds"', default=None),
+]
+TEXT_TABLE = [*option("--input", "any Parquet table"), *option("--column", "its text column", default="text")]
+RULES = [
+    *option("--selector", "tag, attribute and value of comment elements", nargs=3, default=None),
+    *option("--quote-tag", "drop elements inside this tag", type=str.lower, default=HarvestRules.quote_tag),
+    *option("--marker-word", "drop elements that hold this word", default=HarvestRules.marker_word),
+    *option("--max-chars", "drop elements longer than this", type=int, default=HarvestRules.max_chars),
+    *LETTERS,
+]
+
+_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[Option]]] = {}
+
+
+def command(*groups: list[Option]):
+    """Offer the function as a command of its name, with these options."""
+
+    def register(function):
+        _COMMANDS[function.__name__.replace("_", "-")] = function, [item for group in groups for item in group]
+        return function
+
+    return register
+
+
+@command(CORPUS, SNAPSHOT, TOPIC, LETTERS)
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Clean a corpus of reviews, save a CSV snapshot and publish one message per review."""
+    collect.ingest_reviews(_files(spark, args), args.snapshot, _topic(args), args.letters)
+
+
+@command(TOPIC, MODEL, STREAM, option("--output", "folder of JSON lines; the console if omitted", default=None))
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Classify every record of a topic as it arrives."""
+    scorer.emit_results(*_stream(spark, args), args.output, threshold=args.threshold)
+
+
+@command(CORPUS, SNAPSHOT, LETTERS, _COMMANDS["score"][1])
+def ingest_and_score(spark: SparkSession, args: Arguments) -> None:
+    """Run ingest, then classify the topic."""
+    ingest(spark, args)
+    score(spark, args)
+
+
+@command(option("--threads", "Parquet table of the threads to harvest"), PAGES, TOPIC, RULES)
+def harvest(spark: SparkSession, args: Arguments) -> None:
+    """Publish the cleaned comments on the stored pages of listed forum threads."""
+    threads = tables.read_table(spark, args.threads, "forum_threads")
+    collect.publish_harvest(threads, tables.read_table(spark, args.pages, "forum_pages"), _topic(args), _rules(args))
+
+
+@command(option("--corpus", "root of a folder tree"), option("--folders", "folders below it", nargs="+"), OUTPUT)
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Land folders of tiny review files as one table."""
+    collect.compact_files(args.corpus, _folder_list(spark, args), args.output)
+
+
+@command(TEXT_TABLE, TOPIC)
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish any table's text column as comments."""
+    _topic(args).publish(topics.to_messages(spark.read.parquet(args.input), args.column))
+
+
+@command(TEXT_TABLE, MODEL, OUTPUT)
+def classify(spark: SparkSession, args: Arguments) -> None:
+    """Copy any table with the label and probabilities of its text column added."""
+    rows = tables.spread(spark.read.parquet(args.input))
+    inference.classify(rows, args.column, _model(spark, args), args.threshold).write.parquet(args.output)
+
+
+@command(TOPIC, MODEL, OUTPUT)
+def score_archive(spark: SparkSession, args: Arguments) -> None:
+    """Classify all that a topic holds into a table divided by day."""
+    results.store_daily_scores(_archive(spark, args), _model(spark, args), args.output, args.threshold)
+
+
+@command(TOPIC, MODEL, OUTPUT)
+def export_csv(spark: SparkSession, args: Arguments) -> None:
+    """Replace a CSV export with a topic's comments and their labels."""
+    results.export_csv(_archive(spark, args), _model(spark, args), args.output, args.threshold)
+
+
+@command(TOPIC, MODEL, OUTPUT, option("--since", "ISO time with offset", type=datetime.fromisoformat, default=None))
+def update_results(spark: SparkSession, args: Arguments) -> None:
+    """Fill a results table, or with --since merge a new model's scores for recent messages into it."""
+    inputs = results.results_table(spark, args.output), _archive(spark, args), _model(spark, args)
+    if args.since is None:
+        results.load_results(*inputs, args.threshold)
+    else:
+        results.rescore_since(*inputs, args.since, args.threshold)
+
+
+@command(TOPIC, MODEL, OUTPUT)
+def update_cache(spark: SparkSession, args: Arguments) -> None:
+    """Merge a topic's new weeks into the cache of one score per distinct comment."""
+    cache = score_cache.cache_table(spark, args.output)
+    score_cache.load_weeks(cache, _archive(spark, args), _model(spark, args), args.threshold)
+
+
+@command(option("--corpus", "root of the folder tree to watch"), TOPIC, STREAM, LETTERS)
+def watch_corpus(spark: SparkSession, args: Arguments) -> None:
+    """Clean and publish review files as they arrive."""
+    live.publish_reviews(folders.watch_files(spark, args.corpus), _topic(args), _run(args), args.letters)
+
+
+@command(PAGES, OUTPUT, STREAM, RULES)
+def watch_pages(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table of each forum page's current comments while fetches arrive."""
+    fetches = tables.stream_parquet(spark, args.pages, tables.SCHEMAS["forum_pages"])
+    live.track_pages(fetches, args.output, _run(args), _rules(args))
+
+
+@command(TOPIC, MODEL, STREAM, OUTPUT)
+def route(spark: SparkSession, args: Arguments) -> None:
+    """Send a topic's records to a subfolder per class, and unscorable ones to a quarantine."""
+    outputs = {name: f"{args.output}/{name}" for name in scorer.ROUTE_SCHEMAS}
+    scorer.route_results(*_stream(spark, args), outputs, args.threshold)
+
+
+@command(TOPIC, MODEL, STREAM, OUTPUT, LATENESS)
+def score_once(spark: SparkSession, args: Arguments) -> None:
+    """Classify each sent comment once, ignoring producers' retries."""
+    scorer.store_scores_once_per_sending(*_stream(spark, args), args.output, args.threshold, args.max_lateness)
+
+
+@command(TOPIC, RELEASE, THRESHOLD, STREAM, OUTPUT)
+def score_by_release(spark: SparkSession, args: Arguments) -> None:
+    """Classify a topic with whichever model of a release was live when each record was sent."""
+    models = list(release.load_models(spark, args.model).values())
+    scorer.store_scores_by_release(_topic(args).subscribe(spark), models, _run(args), args.output, args.threshold)
+
+
+@command(
+    TOPIC,
+    MODEL,
+    STREAM,
+    OUTPUT,
+    option("--intake", "the most messages per partition and batch", type=int, default=backlog.DEFAULT_INTAKE),
+)
+def score_backlog(spark: SparkSession, args: Arguments) -> None:
+    """Work off what a topic holds in batches of bounded size."""
+    waiting, model = _topic(args).read(spark), _model(spark, args)
+    backlog.work_off_backlog(waiting, model, _run(args), args.output, args.intake, threshold=args.threshold)
+
+
+@command(option("--figures", "what to keep", choices=MONITORS), TOPIC, MODEL, STREAM, OUTPUT, LATENESS)
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Keep live figures about a topic in a stored table, and print them as they stand."""
+    figures = MONITORS[args.figures]()
+    figures.start(*_stream(spark, args), args.output, args.threshold, args.max_lateness)
+    figures.report(spark, args.output).show(truncate=False)
+
+
+@command(TOPIC, option("--answers", "Parquet folder of the server's answers"), THRESHOLD, STREAM, OUTPUT)
+def pair_answers(spark: SparkSession, args: Arguments) -> None:
+    """Pair a topic's records with an outside model server's answers."""
+    logged = tables.stream_parquet(spark, args.answers, tables.SCHEMAS["raw_logits"])
+    answers.pair_answers(_topic(args).subscribe(spark), logged, _run(args), args.output, threshold=args.threshold)
+
+
+@command(CORPUS, OUTPUT, LETTERS)
+def train(spark: SparkSession, args: Arguments) -> None:
+    """Train a naive Bayes classifier on the training reviews and save it."""
+    bayes.train(_training_reviews(spark, args), args.letters).save(args.output)
+
+
+@command(CORPUS, RELEASE, MODEL_NAME, OUTPUT, LETTERS)
+def refit_output(spark: SparkSession, args: Arguments) -> None:
+    """Fit a new output layer to a stored model and save that as a release."""
+    model = release.load_model(spark, args.model, args.model_name)
+    refitted, _ = refit.refit_output_layer(_training_reviews(spark, args), model, model.name)
+    release.save_model(spark, refitted, args.output)
+
+
+@command(
+    CORPUS,
+    option("--model", "folder with config.json, model.pth and tokenizer files"),
+    OUTPUT,
+    LETTERS,
+    option("--epochs", "passes over the reviews", type=int, default=fine_tuning.Schedule.n_epochs),
+    option("--learning-rate", "Adam's step size", type=float, default=fine_tuning.Schedule.learning_rate),
+)
+def fine_tune(spark: SparkSession, args: Arguments) -> None:
+    """Fine-tune a PyTorch transformer on the training reviews."""
+    examples = _training_reviews(spark, args).select("label", F.col("cleaned").alias("comment"))
+    fine_tuning.fine_tune(examples, args.model, args.output, fine_tuning.Schedule(args.epochs, args.learning_rate))
+
+
+@command(
+    option("--name", "one of: %(choices)s", choices=named_queries(), metavar="NAME"),
+    option("--data", "folder of the input tables"),
+    option("--output", "Parquet folder for the result; its first rows are printed if omitted", default=None),
+)
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query over a folder of tables."""
+    result = named_queries()[args.name](spark, args.data)
+    if args.output is None:
+        result.show(truncate=80)
+    else:
+        result.write.parquet(args.output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="tonesift", description="Collect, clean and classify user comments.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (function, options) in _COMMANDS.items():
+        summary = inspect.getdoc(function)
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(function=function)
+        for flag, settings in options:
+            subparser.add_argument(flag, **settings)
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tonesift").setLevel(logging.INFO)
+    spark = build_session()
+    args.function(spark, args)
+    if getattr(args, "follow", False):
+        spark.streams.awaitAnyTermination()
+
+
+def _folder_list(spark: SparkSession, args: Arguments) -> DataFrame:
+    return storage.small_table(spark, "folder string", [(folder,) for folder in args.folders])
+
+
+def _files(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.folders:
+        return folders.read_files(args.corpus, _folder_list(spark, args), corpus.REVIEW_SUFFIX)
+    return tables.spread(tables.read_table(spark, args.corpus, "review_files"))
+
+
+def _training_reviews(spark: SparkSession, args: Arguments) -> DataFrame:
+    return corpus.reviews(_files(spark, args), args.letters).where(F.col("split") == corpus.TRAIN_SPLIT)
+
+
+def _topic(args: Arguments) -> topics.Topic:
+    settings = {name: getattr(args, name) for name in ("starting_offsets", "records_per_batch")}
+    given = {name: value for name, value in settings.items() if value is not None}
+    return topics.open_topic(args.topic, args.topic_name, **given)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> DataFrame:
+    return tables.spread(_topic(args).read(spark))
+
+
+def _model(spark: SparkSession, args: Arguments) -> TextModel:
+    if storage.exists(spark, tables.table_path(args.model, "model_heads")):
+        return release.load_model(spark, args.model, args.model_name)
+    return load_transformer(spark, args.model)
+
+
+def _run(args: Arguments) -> Run:
+    return Run(args.checkpoint, args.follow, args.interval)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> tuple[DataFrame, TextModel, Run]:
+    """The three things that every scoring stream starts from."""
+    model = _model(spark, args)
+    return _topic(args).subscribe(spark), model, _run(args)
+
+
+def _rules(args: Arguments) -> HarvestRules:
+    selector = Selector(*args.selector) if args.selector else HarvestRules.selector
+    return HarvestRules(selector, args.quote_tag, args.marker_word, args.max_chars, args.letters)

@@ -1,5 +1,6 @@
 """Finding elements in a column of HTML, with the standard library's tolerant parser."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -15,6 +16,9 @@ from tonesift.session import ship_package
 # The elements that HTML defines to have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Python refuses to read a number of thousands of digits. Eight are already beyond Unicode.
+_ENDLESS_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _ELEMENT = pa.struct(
     [("pos", pa.int32()), ("ancestors", pa.list_(pa.string())), ("text_nodes", pa.list_(pa.string()))]
 )
@@ -65,7 +69,7 @@ class Page(HTMLParser):
         self._innermost: Element | None = None
         self._n_open: Counter[str] = Counter()
         self._in_text = False
-        self.feed(html)
+        self.feed(_ENDLESS_ENTITY.sub(r"&#\1", html))
         self.close()
 
     def find(self, selector: Selector, within: Element | None = None) -> Iterator[Element]:

@@ -13,10 +13,14 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _settings(spark: SparkSession):
+    return spark._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that system's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -78,6 +82,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file to a new one; fails if that exists."""
+    delete_source = overwrite = False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_resolve(spark, source), *_resolve(spark, target), delete_source, overwrite, _settings(spark)
+    )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that the cluster names in ``spark.checkpoint.dir``.
 
