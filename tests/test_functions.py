@@ -73,11 +73,6 @@ def test_marker_is_a_whole_word_in_its_own_case(spark):
     assert apply(spark, lambda x: text.contains_word(x, "said"), list(cases)) == list(cases.values())
 
 
-def test_word_pairs(spark):
-    pairs = apply(spark, lambda x: text.word_pairs(text.words(x)), ["a  b\nc", "a", " "])
-    assert pairs == [["a b", "b c"], [], []]
-
-
 def assert_read_as_python_does(spark, values):
     found = [(payload["kind"], payload["comment"]) for payload in apply(spark, payloads.read_payload, values)]
     assert dict(zip(values, found)) == {value: brute_force.read_payload(value) for value in values}

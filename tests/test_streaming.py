@@ -197,6 +197,17 @@ def test_answers_pair_up_however_the_streams_interleave(spark, tmp_path, inbox,
     assert_matches_sql(answers.read_pairs(spark, output), sql.statement("stream_join_answers"), awkward_dir)
 
 
+def test_a_lateness_limit_bounds_the_state_of_the_pairing(spark, tmp_path, inbox, run, output):
+    logged, n_kept = Inbox(spark, tmp_path, "raw_logits"), []
+    for day in range(3):
+        inbox.deliver([record(day, "good", days=day)])
+        logged.deliver([(day, 0, day, at(days=day, seconds=1), [0.0, 0.0])])
+        query = answers.pair_answers(inbox.stream(), logged.stream(), run, output, max_lateness="1 hour")
+        n_kept.append(sum(state.numRowsTotal for state in query.lastProgress.stateOperators))
+    assert n_kept[0] == n_kept[-1]
+    assert_same_rows(answers.read_pairs(spark, output), [(0, day, day, 1000, 1) for day in range(3)])
+
+
 def test_arriving_files_are_published_once(spark, tmp_path, run, output, awkward_dir):
     files, topic = Inbox(spark, tmp_path, "review_files"), FolderTopic(output)
     run_roughly(lambda: collect.publish_reviews(files.stream(), topic, run), run, {files: AWKWARD["review_files"]})

@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 COMMENT_MEMBER = "comment"
 
-# What nearly all senders write: the one member, with a non-empty text that needs no escapes.
-_USUAL_PAYLOAD = rf'\A\{{"{COMMENT_MEMBER}": ?"[^"\\\x00-\x1F]++"\}}\z'
-
 # Spark's JSON functions forgive single quotes, raw line breaks and more. These patterns admit
 # only the tokens of RFC 8259, and the non-finite numbers that many JSON writers add to them.
 _NON_FINITE = "NaN|-?Infinity"
@@ -15,6 +12,9 @@ _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _ONLY_JSON_TOKENS = rf"\A(?:[ \t\r\n\[\]{{}}:,]|{_STRING}|{_NUMBER}|true|false|null|{_NON_FINITE})++\z"
 
+# What most senders write: just the one member, with a non-empty text. This needs no further check.
+_USUAL_PAYLOAD = rf'\A\{{"{COMMENT_MEMBER}": ?(?!""){_STRING}\}}\z'
+
 
 def encode_message(text: Column) -> Column:
     """The JSON text ``{"comment": ...}``, with non-ASCII characters left unescaped."""
@@ -56,10 +56,11 @@ def read_payload(value: Column) -> Column:
     member_text = F.try_variant_get(member, "$", "string")
     holds_text = (F.schema_of_variant(member) == "STRING") & (member_text != "")
     last_quoted = F.substring_index(F.substring_index(value, '"', -2), '"', 1)
+    usual_text = F.when(value.contains("\\"), sent_comment(value)).otherwise(last_quoted)
     return (
         F.when(value.isNull(), _payload("null"))
         .when(value == "", _payload("empty"))
-        .when(value.rlike(_USUAL_PAYLOAD), _payload("json", last_quoted))
+        .when(value.rlike(_USUAL_PAYLOAD), _payload("json", usual_text))
         .when(~is_json(value), _payload("plain", value))
         .when(~value.rlike(r"\A\s*\{"), _payload("not_object"))
         .when(holds_text, _payload("json", member_text))

@@ -1,12 +1,14 @@
 """Decoding, stripping, cleaning and splitting text."""
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Body of a character class: Unicode white space and the four separator controls.
-WHITESPACE = r"\p{IsWhite_Space}\x1C-\x1F"
+# Unicode white space and the four separator controls, and the same as the body of a class.
+WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 
 # The lower-case Vietnamese letters beyond ASCII, precomposed.
 VIETNAMESE_LETTERS = "àáảãạăắằẳẵặâấầẩẫậèéẻẽẹêếềểễệìíỉĩịòóỏõọôốồổỗộơớờởỡợùúủũụưứừửữựỳýỷỹỵđ"
@@ -18,13 +20,16 @@ def decode_utf8(content: Column) -> Column:
 
 
 def strip_text(text: Column) -> Column:
-    """Remove outer white space of every kind; ``trim`` knows only the plain space."""
-    return F.regexp_extract(text, rf"(?s)\A[{WHITESPACE}]*+(.*[^{WHITESPACE}])?", 1)
+    """Remove outer white space of every kind."""
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def file_text(content: Column) -> Column:
     """A text file's bytes as one stripped string whose line breaks are all LF."""
-    return strip_text(F.regexp_replace(decode_utf8(content), r"\r\n?", "\n"))
+    text = decode_utf8(content)
+    for line_break in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_break), F.lit("\n"))
+    return strip_text(text)
 
 
 def clean_text(text: Column, letters: str = VIETNAMESE_LETTERS) -> Column:
@@ -47,14 +52,7 @@ def deleted_characters(text: Column, letters: str = VIETNAMESE_LETTERS) -> Colum
 
 def words(text: Column) -> Column:
     """The runs of characters between white space, in order."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITESPACE}]+"), 0)
-
-
-def word_pairs(word_list: Column) -> Column:
-    """Each two neighbours of an array of words, joined by one space."""
-    n_pairs = F.greatest(F.size(word_list) - 1, F.lit(0))
-    firsts, seconds = F.slice(word_list, 1, n_pairs), F.slice(word_list, 2, n_pairs)
-    return F.zip_with(firsts, seconds, lambda first, second: F.concat(first, F.lit(" "), second))
+    return F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
 
 
 def contains_word(text: Column, word: str) -> Column:
@@ -70,14 +68,28 @@ def has_text(text: Column) -> Column:
 
 def has_words(text: Column) -> Column:
     """Whether the text holds anything but white space."""
-    return text.rlike(f"[^{WHITESPACE}]")
+    return text.rlike(f"[^{_SPACE}]")
 
 
 def _outside_alphabet(letters: str) -> str:
-    # Java tests a long class one member at a time, so the common characters are ruled out first.
-    return rf"[^a-zA-Z ](?<![{WHITESPACE}{_literal(letters)}])"
+    """A pattern for one character that cleaning deletes.
+
+    Java looks up single Latin-1 members of a class in a table but tries all others one by one,
+    which would make cleaning ten times slower. So those are tested apart, by bisection.
+    """
+    alphabet = sorted({*string.ascii_letters, *WHITESPACE, *letters})
+    latin1 = "".join(char for char in alphabet if char <= "\xff")
+    return f"[^{_literal(latin1)}](?<!{_bisecting_class(alphabet[len(latin1) :])})"
+
+
+def _bisecting_class(members: list[str]) -> str:
+    """A class of sorted non-ASCII characters, as nested halves that are each guarded by their range."""
+    if len(members) <= 3:
+        return f"[{''.join(members)}]"
+    middle = len(members) // 2
+    return f"[[{members[0]}-{members[-1]}]&&[{_bisecting_class(members[:middle])}{_bisecting_class(members[middle:])}]]"
 
 
 def _literal(characters: str) -> str:
     """Characters that stand for themselves in a pattern, inside or outside a class."""
-    return "".join(rf"\x{ord(char):02X}" if char.isascii() else char for char in characters)
+    return "".join(char if char.isalnum() else rf"\x{{{ord(char):X}}}" for char in characters)

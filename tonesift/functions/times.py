@@ -11,6 +11,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def hour_number(instant: Column) -> Column:
+    """Whole hours since 1970."""
+    return F.floor(F.unix_seconds(instant) / 3_600)
+
+
 def week_start(day: Column) -> Column:
     """The Monday of a date's week."""
     return F.date_sub(day, F.weekday(day))

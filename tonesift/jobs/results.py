@@ -17,6 +17,9 @@ CSV_EXPORT_SCHEMA = "msg_partition int, msg_offset bigint, comment string, predi
 RESULT_RECORD_SCHEMA = "request_id bigint, result string"
 RESCORE_PERIOD = timedelta(days=7)
 
+# A message has one time. As part of the key, a filter on it reaches the stored files.
+_RESULT_KEY = [*MESSAGE_KEY, "msg_time"]
+
 
 def store_daily_scores(
     records: DataFrame, model: TextModel, output: str, threshold: float = DEFAULT_THRESHOLD
@@ -58,10 +61,10 @@ def read_result_records(spark: SparkSession, path: str) -> DataFrame:
 def results_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each message's latest result, with the model behind it and how it got into the table."""
     schema = (
-        "msg_partition int, msg_offset bigint, outcome string, model_name string, "
+        "msg_partition int, msg_offset bigint, msg_time timestamp, outcome string, model_name string, "
         "prediction int, p1 double, old_prediction int"
     )
-    return KeyedTable(spark, path, schema, MESSAGE_KEY)
+    return KeyedTable(spark, path, schema, _RESULT_KEY)
 
 
 def load_results(
@@ -84,12 +87,11 @@ def rescore_since(
     A stored message is ``updated`` and remembers its old label; others are ``inserted``. Rows
     that already come from this model stay as they are, so repeating the merge changes nothing.
     """
-    fresh = _results(records.where(F.col("msg_time") >= F.lit(since)), model, threshold)
-    stored = table.read().select(
-        *MESSAGE_KEY, F.col("model_name").alias("old_model"), F.col("prediction").alias("old_prediction")
-    )
+    is_recent = F.col("msg_time") >= F.lit(since)
+    earlier = F.col("model_name").alias("old_model"), F.col("prediction").alias("old_prediction")
     table.upsert(
-        fresh.join(stored, list(MESSAGE_KEY), "left")
+        _results(records.where(is_recent), model, threshold)
+        .join(table.read().where(is_recent).select(*_RESULT_KEY, *earlier), _RESULT_KEY, "left")
         .where(~F.col("old_model").eqNullSafe(model.name))
         .withColumn("outcome", F.when(F.isnull("old_model"), "inserted").otherwise("updated"))
         .drop("old_model")
@@ -97,5 +99,5 @@ def rescore_since(
 
 
 def _results(records: DataFrame, model: TextModel, threshold: float) -> DataFrame:
-    scored = messages.drop_repeats(messages.score(records, model, threshold))
-    return scored.select(*MESSAGE_KEY, F.lit(model.name).alias("model_name"), "prediction", "p1")
+    scored = messages.score(records, model, threshold).dropDuplicates(_RESULT_KEY)
+    return scored.select(*_RESULT_KEY, F.lit(model.name).alias("model_name"), "prediction", "p1")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonesift.functions import text
+from tonesift.functions import text, times
 from tonesift.operators import markup
 from tonesift.operators.markup import Selector
 from tonesift.operators.ordering import latest_per_key, with_preceding
@@ -161,7 +161,7 @@ def comment_changes(pages: DataFrame, rules: HarvestRules = HarvestRules()) -> D
         fetches.select("url", *FETCH_ORDER).distinct(),
         keys=["url"],
         order=FETCH_ORDER,
-        block=F.floor(F.unix_seconds("fetched_at") / 3_600),
+        block=times.hour_number(F.col("fetched_at")),
         maxima={"previous": F.struct(*FETCH_ORDER)},
     )
     successors = history.where(F.isnotnull("previous")).select(

@@ -15,6 +15,9 @@ from tonesift.models.pooled import PooledModel
 from tonesift.operators.inference import share
 from tonesift.operators.ordering import top_per_group
 
+# Leaving out each word takes a vector per word, so a batch is worked on in slices.
+_TEXTS_AT_A_TIME = 500
+
 
 def strongest_word(rows: DataFrame, text_column: str, model: PooledModel) -> DataFrame:
     """For each text with words, the one whose removal moves ``p1`` most; the earliest on a tie.
@@ -26,11 +29,8 @@ def strongest_word(rows: DataFrame, text_column: str, model: PooledModel) -> Dat
 
     @F.arrow_udf("whole double, without array<double>")
     def margins(words: pa.Array) -> pa.Array:
-        network = shared.value
-        whole = np.diff(network.logits(network.tokenizer.encode(pc.binary_join(words, " ")))).ravel()
-        without = np.diff(network.logits_without_each_word(words)).ravel()
-        by_text = pa.ListArray.from_arrays(pc.subtract(words.offsets, words.offsets[0]), without)
-        return pa.StructArray.from_arrays([pa.array(whole), by_text], ["whole", "without"])
+        starts = range(0, len(words), _TEXTS_AT_A_TIME)
+        return pa.concat_arrays([_margins(shared.value, words.slice(at, _TEXTS_AT_A_TIME)) for at in starts])
 
     strengths = F.transform("_effects", lambda effect: F.rint(F.abs(effect) * 10**TIE_DECIMALS))
     return (
@@ -46,6 +46,14 @@ def strongest_word(rows: DataFrame, text_column: str, model: PooledModel) -> Dat
     )
 
 
+def _margins(model: PooledModel, words: pa.ListArray) -> pa.StructArray:
+    """Class 1's lead in logits for each text: ``whole``, and ``without`` each of its words."""
+    whole = np.diff(model.logits(model.tokenizer.encode(pc.binary_join(words, " ")))).ravel()
+    without = np.diff(model.logits_without_each_word(words)).ravel()
+    by_text = pa.ListArray.from_arrays(pc.subtract(words.offsets, words.offsets[0]), without)
+    return pa.StructArray.from_arrays([pa.array(whole), by_text], ["whole", "without"])
+
+
 def class_words(scored: DataFrame, k: int = 30, smoothing: int = 10) -> DataFrame:
     """Per predicted class, the ``k`` words most typical of it, by smoothed ratio of messages."""
     per_word = (
@@ -76,10 +84,12 @@ def frequent_phrases(scored: DataFrame, min_share: float = 0.0005) -> DataFrame:
     The counts are exact. Each task counts its phrases before the shuffle, so a stock phrase
     costs one row per task.
     """
+    next_word = F.get("words", F.col("word_no") + 1)
     counts = (
         scored.select("prediction", text.words(F.col("comment")).alias("words"))
-        .select("prediction", F.explode(text.word_pairs(F.col("words"))).alias("phrase"))
-        .groupBy("prediction", "phrase")
+        .select("*", F.posexplode_outer("words").alias("word_no", "word"))
+        .where(next_word.isNotNull())
+        .groupBy("prediction", F.concat_ws(" ", "word", next_word).alias("phrase"))
         .agg(F.count("*").alias("n_estimate"))
     )
     totals = counts.groupBy("prediction").agg(F.sum("n_estimate").alias("n_phrases"))

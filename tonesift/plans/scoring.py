@@ -101,7 +101,7 @@ def rescore_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = results.results_table(spark, storage.work_folder(spark, "results"))
     results.load_results(table, records.where(F.col("msg_time") < F.lit(successor.live_from)), inputs.model)
     results.rescore_since(table, records, successor, successor.live_from - results.RESCORE_PERIOD)
-    return table.read()
+    return table.read().drop("msg_time")
 
 
 def score_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

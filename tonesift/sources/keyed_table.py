@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tonesift.operators.ordering import latest_per_key
 from tonesift.sources import storage
 
-_SNAPSHOT = "snapshot"
+_CHANGE, _SNAPSHOT = "change-", "snapshot-"
 
 
 @dataclass(frozen=True)
@@ -44,36 +44,23 @@ class KeyedTable:
         return latest_per_key(versions, self.keys, [*self.newest_by, "_layer"]).drop("_layer")
 
     def has_applied(self, change_id: str) -> bool:
-        return self._folder_of(change_id) is not None
+        return any(part.label == _CHANGE + change_id for part in storage.numbered_parts(self.spark, self.path))
 
     def upsert(self, changes: DataFrame, change_id: str | None = None) -> None:
         """Insert or replace ``changes``, one row per key. A known ``change_id`` changes nothing."""
-        change_id = change_id or uuid.uuid4().hex
-        folder = self._folder_of(change_id) or self._next_folder(f"change-{change_id}")
-        storage.write_once(changes, self.path, folder)
+        self._add(changes, _CHANGE + (change_id or uuid.uuid4().hex))
         if len(self._live_paths()) > self.fold_after:
             self.fold()
 
     def fold(self) -> None:
         """Write the current rows as a snapshot, leaving out every superseded one."""
-        storage.write_once(self.read(), self.path, self._next_folder(_SNAPSHOT))
+        self._add(self.read(), _SNAPSHOT + uuid.uuid4().hex)
 
-    def _folders(self) -> list[str]:
-        return storage.list_names(self.spark, self.path)
-
-    def _folder_of(self, change_id: str) -> str | None:
-        return next((name for name in self._folders() if _label(name) == f"change-{change_id}"), None)
-
-    def _next_folder(self, label: str) -> str:
-        last = max((int(name.partition("-")[0]) for name in self._folders()), default=0)
-        return f"{last + 1:010d}-{label}"
+    def _add(self, rows: DataFrame, label: str) -> None:
+        storage.write_once(rows, self.path, storage.part_for(self.spark, self.path, label).name)
 
     def _live_paths(self) -> list[str]:
         """The last snapshot and the changes after it."""
-        names = self._folders()
-        start = max((at for at, name in enumerate(names) if _label(name) == _SNAPSHOT), default=0)
-        return [f"{self.path}/{name}" for name in names[start:]]
-
-
-def _label(folder_name: str) -> str:
-    return folder_name.partition("-")[2]
+        parts = storage.numbered_parts(self.spark, self.path)
+        start = max((at for at, part in enumerate(parts) if part.label.startswith(_SNAPSHOT)), default=0)
+        return [f"{self.path}/{part.name}" for part in parts[start:]]

@@ -1,9 +1,11 @@
 """Paths on the cluster's shared file system, and intermediate tables that outlive executors."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +58,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # Joined in the JVM, so that a long listing crosses to Python in one call.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -155,6 +160,30 @@ def write_once(rows: DataFrame, folder: str, name: str) -> None:
         rows.write.parquet(draft)
 
 
+class Part(NamedTuple):
+    """One of a sequence of subfolders. Its label makes adding it a second time recognisable."""
+
+    number: int
+    label: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.label}"
+
+
+def numbered_parts(spark: SparkSession, folder: str) -> list[Part]:
+    """The parts in ``folder``, oldest first."""
+    matches = (re.fullmatch(r"(\d{10})-(.+)", name) for name in list_names(spark, folder))
+    return [Part(int(match[1]), match[2]) for match in matches if match]
+
+
+def part_for(spark: SparkSession, folder: str, label: str) -> Part:
+    """The part of ``folder`` that has this label already, or else the next one to add."""
+    parts = numbered_parts(spark, folder)
+    following = Part(parts[-1].number + 1 if parts else 1, label)
+    return next((part for part in parts if part.label == label), following)
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Store ``rows`` in a table divided by ``column``, replacing only the divisions they cover.
 

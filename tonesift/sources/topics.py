@@ -120,17 +120,19 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet records below ``path``; an archive of a broker reads the same way.
 
-    Each publishing task appends to the partition of its own number. A delivery appears at once
-    or not at all, and only once. There may be one publisher at a time.
+    Each publishing task appends to the partition of its own number, and each delivery has its own
+    range of offsets, so publishing needs no shuffle and no look at older records. A delivery
+    appears at once or not at all, and only once. There may be one publisher at a time.
     """
 
     path: str
     name: str = COMMENT_TOPIC
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        part = storage.part_for(messages.sparkSession, self.path, delivery or uuid.uuid4().hex)
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         records = messages.select(
-            (row_in_task + self._next_offset(messages.sparkSession)).alias("msg_offset"),
+            (part.number * _ROWS_PER_TASK + row_in_task).alias("msg_offset"),
             F.spark_partition_id().alias("msg_partition"),
             F.lit(self.name).alias("topic"),
             "msg_key",
@@ -139,7 +141,7 @@ class FolderTopic:
             F.lit(0).alias("msg_time_type"),
             "msg_headers",
         )
-        storage.write_once(records, self.path, delivery or uuid.uuid4().hex)
+        storage.write_once(records, self.path, part.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return storage.read_parts(spark, self.path, RECORD_SCHEMA).where(F.col("topic") == self.name)
@@ -149,11 +151,6 @@ class FolderTopic:
             storage.make_folder(spark, self.path)
         return tables.stream_parquet(spark, self.path, RECORD_SCHEMA).where(F.col("topic") == self.name)
 
-    def _next_offset(self, spark: SparkSession) -> int:
-        if not storage.list_names(spark, self.path):
-            return 0
-        return self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
-
 
 def open_topic(location: str, name: str = COMMENT_TOPIC, **kafka_settings) -> Topic:
     """The topic ``name`` at ``kafka://host:port[,host:port]``, or else in the folder ``location``."""

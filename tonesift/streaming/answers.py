@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonesift.functions.scores import DEFAULT_THRESHOLD
-from tonesift.functions.times import micros_between, whole_millis
+from tonesift.functions.times import hour_number, micros_between, whole_millis
 from tonesift.operators.inference import with_labels
 from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.streaming import runs
@@ -25,18 +25,24 @@ def pair_answers(
     clock_skew: timedelta = timedelta(minutes=1),
     deadline: timedelta = timedelta(minutes=10),
     threshold: float = DEFAULT_THRESHOLD,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Log every message, and every answer dated from ``clock_skew`` before it to ``deadline`` after.
 
     An outer join could call a message unanswered only by giving up on late answers. Instead the
     message is logged at once and ``read_pairs`` hides that entry when a pair has turned up.
+    Nothing is dropped for lateness unless ``max_lateness`` is given to bound the state.
     """
-    sent = first_deliveries(records.select(*MESSAGE_KEY, "msg_time"), MESSAGE_KEY, "msg_time")
-    labelled = with_labels(answers, threshold).select(*MESSAGE_KEY, "request_id", "answered_at", "prediction")
     sent_at, answered_at = F.col("msg_time"), F.col("answered_at")
+    earliest, latest = sent_at - F.lit(clock_skew), sent_at + F.lit(deadline)
+    sent = first_deliveries(records.select(*MESSAGE_KEY, sent_at), MESSAGE_KEY, "msg_time", max_lateness)
+    labelled = with_labels(answers, threshold).select(*MESSAGE_KEY, "request_id", answered_at, "prediction")
+    given = first_deliveries(labelled, ["request_id"], "answered_at", max_lateness)
+    # The hour is part of the join key, so that a record asked about without end fills no one task.
     pairs = (
-        sent.join(first_deliveries(labelled, ["request_id"], "answered_at"), list(MESSAGE_KEY))
-        .where(answered_at.between(sent_at - F.lit(clock_skew), sent_at + F.lit(deadline)))
+        sent.withColumn("hour", F.explode(F.sequence(hour_number(earliest), hour_number(latest))))
+        .join(given.withColumn("hour", hour_number(answered_at)), [*MESSAGE_KEY, "hour"])
+        .where(answered_at.between(earliest, latest))
         .withColumn("wait_ms", whole_millis(micros_between(sent_at, answered_at)))
         .select(*MESSAGE_KEY, "request_id", "wait_ms", "prediction")
     )

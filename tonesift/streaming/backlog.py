@@ -34,26 +34,25 @@ def work_off_backlog(
     run: Run,
     output: str,
     intake: int = DEFAULT_INTAKE,
-    files_per_batch: int = 8,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Score each distinct message of ``backlog``, at most ``intake`` per partition and batch.
 
-    Partitions are taken in offset order, and ``run.interval`` sets the pace. A batch is written
-    as ``files_per_batch`` files; raise that along with ``intake``. The files are kept with the
-    checkpoint, so a restart continues where it stopped, and must use the same two settings.
+    Partitions are taken in offset order, and ``run.interval`` sets the pace. A batch is laid out
+    as one file per core. The files are kept with the checkpoint, so a restart continues with the
+    backlog and the intake of the first start.
     """
-    if intake < 1 or files_per_batch < 1:
-        raise ValueError("a batch needs room for at least one message and one file")
-    spark = backlog.sparkSession
-    files_per_batch = min(files_per_batch, intake)
-    home, layout = f"{run.checkpoint}/backlog", f"intake-{intake}-in-{files_per_batch}-files"
-    laid_out = storage.list_names(spark, home)
-    if not laid_out:
-        with storage.drafting(spark, home, layout) as draft:
+    if intake < 1:
+        raise ValueError("a batch needs room for at least one message")
+    spark, home = backlog.sparkSession, f"{run.checkpoint}/backlog"
+    if not storage.list_names(spark, home):
+        files_per_batch = min(intake, spark.sparkContext.defaultParallelism)
+        with storage.drafting(spark, home, f"{intake}-in-{files_per_batch}") as draft:
             _lay_out(backlog, draft, intake, files_per_batch)
-    elif laid_out != [layout]:
-        raise ValueError(f"the checkpoint was started with other settings: {laid_out[0]}")
+    (layout,) = storage.list_names(spark, home)
+    first_intake, files_per_batch = map(int, layout.split("-in-"))
+    if intake != first_intake:
+        raise ValueError(f"the checkpoint was started with other settings: an intake of {first_intake}")
 
     def write(batch: DataFrame, batch_no: int) -> None:
         size = Observation()

@@ -1,9 +1,8 @@
 """Letting each record of a stream through once, however often it is delivered."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +16,10 @@ def first_deliveries(
     store. With ``max_lateness``, such as ``"7 days"``, older keys are forgotten and rows that
     late are dropped.
     """
-    identity = [*keys, time]
-    thinned = _thin_copies(rows, identity)
+    thinned = _thin_copies(rows, keys, time)
     if max_lateness is not None:
         thinned = thinned.withWatermark(time, max_lateness)
-    return thinned.dropDuplicates(identity)
+    return thinned.dropDuplicates([*keys, time])
 
 
 def first_sendings(records: DataFrame, max_lateness: str | None = None) -> DataFrame:
@@ -35,17 +33,15 @@ def first_sendings(records: DataFrame, max_lateness: str | None = None) -> DataF
     return first_deliveries(sendings, ["msg_partition", "_digest"], "msg_time", max_lateness).drop("_digest")
 
 
-def _thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Keep one row per key of each Arrow batch.
 
     Streaming deduplication has no map-side step, so without this every copy of a record that
     floods the topic would be shuffled to the same task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys).append_column("_row", pa.array(np.arange(len(batch)))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    @F.pandas_udf("boolean")
+    def is_first(identity: pd.DataFrame) -> pd.Series:
+        return ~identity.duplicated()
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.where(is_first.asNondeterministic()(F.struct(*keys, F.unix_micros(time))))
