@@ -63,6 +63,15 @@ def messages(data_dir: str) -> dict[tuple[int, int], dict]:
     return {row["key"]: row for row in records(data_dir)}
 
 
+def word_pieces(word: str, ranks: dict[tuple[str, str], int]) -> list[str]:
+    pieces = (" ".join(word) + "</w>").split(" ")
+    while pairs := [pair for pair in zip(pieces, pieces[1:]) if pair in ranks]:
+        left, right = min(pairs, key=ranks.get)
+        spelled = "".join(f" {piece} " for piece in pieces)
+        pieces = spelled.replace(f" {left}  {right} ", f" {left}{right} ").split()
+    return pieces
+
+
 class PlainModel:
     """A stored model, run on one text at a time."""
 
@@ -75,15 +84,8 @@ class PlainModel:
         (self.head,) = (row for row in read(data_dir, "model_heads") if row["model_name"] == name)
 
     def tokens(self, text: str) -> list[int]:
-        ids = []
-        for word in text.split():
-            pieces = (" ".join(word) + "</w>").split(" ")
-            while pairs := [pair for pair in zip(pieces, pieces[1:]) if pair in self.ranks]:
-                left, right = min(pairs, key=self.ranks.get)
-                spelled = "".join(f" {piece} " for piece in pieces)
-                pieces = spelled.replace(f" {left}  {right} ", f" {left}{right} ").split()
-            ids += [self.ids.get(piece, self.ids["<unk>"]) for piece in pieces]
-        return ids
+        pieces = (piece for word in text.split() for piece in word_pieces(word, self.ranks))
+        return [self.ids.get(piece, self.ids["<unk>"]) for piece in pieces]
 
     def pooled(self, tokens: list[int]) -> np.ndarray:
         return np.mean([self.vectors[token] for token in [self.ids["<s>"], *tokens[:254], self.ids["</s>"]]], axis=0)

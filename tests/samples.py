@@ -80,7 +80,8 @@ def comment_div(content: str) -> str:
 
 def post(post_id, content: str, quotes=None, when: str = "2024-03-04T07:00:00+07:00") -> str:
     quote = "" if quotes is None else f'<blockquote data-quote="{quotes}">an said: old</blockquote>'
-    return f'<article data-post="{post_id}" data-author="an"><time datetime="{when}"></time>{comment_div(quote + content)}</article>'
+    body = f'<time datetime="{when}"></time>{comment_div(quote + content)}'
+    return f'<article data-post="{post_id}" data-author="an">{body}</article>'
 
 
 def _release() -> dict[str, list[tuple]]:

@@ -70,6 +70,10 @@ STREAM = "--checkpoint {here}/checkpoint"
         "watch-pages --pages {data}/forum_pages.parquet --output {here}/out " + STREAM,
         "refit-output --corpus {data}/review_files.parquet --model {data} --output {here}/out",
         "pair-answers --answers {data}/raw_logits.parquet --output {here}/out " + f"{ARCHIVE} {STREAM}",
+        "harvest-new --pages {data}/forum_pages.parquet --since 2024-03-04T01:00 --topic {here}/out",
+        "cluster --model {data} --clusters 3 --output {here}/out " + ARCHIVE,
+        "count-distinct --output {here}/out " + ARCHIVE,
+        f"score-to-topic {SCORING} {STREAM}",
         f"score-archive {SCORING}",
         f"update-results {SCORING}",
         f"update-results --since 2024-03-10T00:00Z {SCORING}",
@@ -99,6 +103,19 @@ def test_train(spark, tmp_path, tonesift):
     assert WordModel.load(spark, f"{tmp_path}/model").letters == "ü"
 
 
+@pytest.mark.parametrize(
+    "line",
+    ["train", f"self-train {ARCHIVE}", "refit-output --model {data}", "calibrate --model {data}"],
+    ids=lambda line: line.split()[0],
+)
+def test_a_saved_model_can_score_the_topic(spark, tmp_path, tonesift, awkward_dir, line):
+    tonesift(line + " --corpus {data}/review_files.parquet --output {here}/model")
+    tonesift("score --model {here}/model --output {here}/out " + f"{ARCHIVE} {STREAM}")
+    results = exports.read_json_lines(spark, f"{tmp_path}/out", scorer.RESULT_SCHEMA)
+    expected = [(row["value"],) for row in brute_force.records(awkward_dir) if row["comment"]]
+    assert_same_rows(results.dropna(subset="prediction").select("value"), expected)
+
+
 def test_a_query_without_an_output_is_printed(tonesift, capsys):
     tonesift("query --name offset_audit --data {data}")
     assert "smoke-test" in capsys.readouterr().out

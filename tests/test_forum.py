@@ -1,18 +1,22 @@
 """The harvest, against examples and against a brute-force version with a parser of its own."""
 
+import time
 from collections import Counter, defaultdict
+from html.parser import HTMLParser
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests import brute_force
+from tests import brute_force, samples
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import comment_div
+from tests.samples import at, comment_div
+from tonesift.jobs import collect
 from tonesift.operators import harvest, posts
 from tonesift.operators.markup import Page, Selector
 from tonesift.plans import forum, streams
+from tonesift.sources.topics import FolderTopic
 
 
 @pytest.mark.parametrize(
@@ -25,22 +29,61 @@ from tonesift.plans import forum, streams
         (comment_div("a<![if unknown]>b<![nonsense>c"), [["a", "b", "c"]]),
         (comment_div("&nbsp;"), [[]]),
         ("<b>" * 20_000 + comment_div("deep"), [["deep"]]),
+        ('<div itemprop="text">a<a href="/x', [["a"]]),
+        ('<div itemprop="text">a<!-- b</div>', [["a"]]),
+        ("<div itemprop=text id=/x/>a</div><div itemprop=text />b", [["a"], []]),
     ],
-    ids=["inline", "nested", "entities", "less-than", "marked-section", "blank", "deep"],
+    ids=["inline", "nested", "entities", "less-than", "marked", "blank", "deep", "cut-tag", "cut-comment", "slashes"],
 )
 def test_text_nodes(html, expected):
     page = Page(html)
     assert [page.texts(found) for found in page.find(Selector("div", "itemprop", "text"))] == expected
 
 
-# Made-up broken markup.
+# Pieces of made-up broken markup.
+_DEBRIS = [*"<>/!-[]?&#;=\"' x\0", "div", "script", "<![", "<!--", "&#x", "9" * 5_000]
+
+
 @settings(max_examples=2_000, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>/!-[]?&#;=\"' x\0", "div", "script", "<![", "<!--", "&#x", "9" * 5_000])).map("".join))
+@given(st.lists(st.sampled_from(_DEBRIS)).map("".join))
 def test_no_markup_raises(html):
     page = Page(html)
     assert all(page.texts(found) is not None for found in page.find(Selector("div")))
 
 
+@pytest.mark.parametrize("piece", ["<a ", '<a x=">" ', "<!--", "<script>", "<script ", "<b></i>", "<a x='", "</"])
+def test_hostile_markup_is_read_in_linear_time(piece):
+    started = time.process_time()
+    Page(piece * 100_000)
+    assert time.process_time() - started < 5
+
+
+class StandardReader(HTMLParser):
+    """The start tags and the text of a page, as the standard library reads them."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.attributes, self.texts = defaultdict(list), []
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.attributes[tag].append(dict(attrs))
+
+    def handle_data(self, data):
+        if data.strip() and self.cdata_elem not in ("script", "style"):
+            self.texts.append(data.strip())
+
+
+@pytest.mark.parametrize("table", ["forum_pages", "pages"])
+def test_pages_are_read_as_the_standard_library_reads_them(larger_dir, table):
+    for row in brute_force.read(larger_dir, table):
+        page, standard = Page(f"<all>{row['html']}"), StandardReader(f"<all>{row['html']}")
+        assert page.texts(0) == standard.texts
+        for tag in standard.attributes.keys() - {"script", "style"}:
+            assert [page.attributes(found) for found in page.find(Selector(tag))] == standard.attributes[tag]
+
+
 def test_extract_elements(spark, data_dir):
     expected = [
         (page["page_id"], found["pos"], found["node"].ancestors, list(found["node"].texts()))
@@ -100,6 +143,32 @@ def test_comment_changes(spark, data_dir):
     assert_same_rows(forum.comment_changes(spark, data_dir), expected)
 
 
+def test_each_comment_is_published_when_a_fetch_first_shows_it(spark, data_dir):
+    expected, before = [], defaultdict(Counter)
+    for page in brute_force.good_fetches(data_dir):
+        shown = Counter(found["comment"] for found in brute_force.kept(page["html"]))
+        expected += [(page["page_id"], comment) for comment in (shown - before[page["url"]]).elements()]
+        before[page["url"]] = shown
+    assert_same_rows(forum.publish_new_comments(spark, data_dir), expected)
+
+
+def test_a_later_harvest_sends_only_what_came_since(spark, tmp_path):
+    fetches = [(day, "u", at(days=day), 200, "".join(map(comment_div, "abb"[: 1 + 2 * day]))) for day in (0, 1)]
+    topic = FolderTopic(str(tmp_path))
+    collect.publish_new_comments(spark.createDataFrame(samples.table("forum_pages", fetches)), topic, at(days=1))
+    assert rows_of(topic.read(spark).select("msg_value")) == [(b'{"comment":"b"}',)] * 2
+
+
+def test_reply_tone(spark, data_dir):
+    model, known = brute_force.PlainModel(data_dir), brute_force.posts(data_dir)
+    labels = {post_id: model.score(brute_force.clean(post[-1] or ""))[0] for post_id, post in known.items()}
+    pairs = [(labels.get(post[-2]), labels[post_id]) for post_id, post in known.items()]
+    pairs = [pair for pair in pairs if None not in pair]
+    n_quoted = Counter(quoted for quoted, _ in pairs)
+    expected = [(*pair, count, count / n_quoted[pair[0]]) for pair, count in Counter(pairs).items()]
+    assert_same_rows(forum.reply_tone(spark, data_dir), expected)
+
+
 def test_harvest_posts(spark, data_dir):
     expected = [(post_id, *post) for post_id, post in brute_force.posts(data_dir).items()]
     assert_same_rows(forum.harvest_posts(spark, data_dir), expected)
@@ -145,3 +214,13 @@ def test_a_very_long_thread_is_expanded_whole_and_by_several_tasks(spark):
     numbers, tasks = zip(*rows_of(pages))
     assert sorted(numbers) == list(range(1, 100_002))
     assert len(set(tasks)) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
+def test_an_address_that_many_threads_list_is_harvested_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    threads = session.range(8_000).selectExpr("id AS thread_id", "'t' AS base_url", "1 AS num_pages")
+    pages = session.createDataFrame(samples.table("forum_pages", [(1, "t/page-1", at(), 200, comment_div("a"))]))
+    ids, tasks = zip(*rows_of(harvest.thread_comments(threads, pages).select("thread_id", F.spark_partition_id())))
+    assert sorted(ids) == list(range(8_000))
+    assert max(Counter(tasks).values()) < 2_000

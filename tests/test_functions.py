@@ -1,5 +1,6 @@
 """Column expressions, against examples and against Python's own string and JSON handling."""
 
+import itertools
 import json
 import math
 import sys
@@ -36,6 +37,8 @@ def test_cleaning_examples(spark):
         None: None,
     }
     assert apply(spark, text.clean_text, list(cases)) == list(cases.values())
+    survives = [None if cleaned is None else cleaned != "" for cleaned in cases.values()]
+    assert apply(spark, text.survives_cleaning, list(cases)) == survives
 
 
 def test_cleaning_and_splitting_treat_every_code_point_as_python_does(spark):
@@ -62,6 +65,14 @@ def test_invalid_utf8_is_replaced_as_python_does(spark, contents):
     assert apply(spark, text.decode_utf8, contents, pa.binary()) == expected
 
 
+def test_every_short_run_of_troublesome_bytes_is_replaced_as_python_does(spark):
+    # Made-up corrupted text: the bytes at the edges of UTF-8's ranges, in every order.
+    edges = b"a\x80\x8f\x90\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xf5"
+    contents = [bytes(run) for run in itertools.product(edges, repeat=4)]
+    expected = [content.decode(errors="replace") for content in contents]
+    assert apply(spark, text.decode_utf8, contents, pa.binary()) == expected
+
+
 def test_very_long_texts_are_processed_whole(spark):
     body = "a" + " " * 500_000 + '\\"' * 200_000 + "z"
     assert apply(spark, text.strip_text, [f" {body} "]) == [body]

@@ -13,10 +13,11 @@ from tests.comparing import assert_same_rows, rows_of
 from tonesift.learning import bayes, clusters, refit, self_training, themes
 from tonesift.learning.logistic import fit_logistic
 from tonesift.models import release
+from tonesift.models.base import ModelError
 from tonesift.operators.inference import classify
 from tonesift.plans import training
 from tonesift.plans.inputs import Inputs
-from tonesift.sources.storage import small_table
+from tonesift.sources.tables import small_table
 
 
 def usable_reviews(data_dir: str, split: str | None = None) -> list[dict]:
@@ -31,6 +32,23 @@ def test_the_trained_classifier_is_naive_bayes_on_the_training_files(spark, data
     assert_same_rows(training.train_classifier(spark, data_dir), expected, tolerance=1e-6)
 
 
+def test_the_served_classifier_gives_every_record_its_naive_bayes_score(spark, data_dir):
+    predict, expected = brute_force.naive_bayes(usable_reviews(data_dir, "train")), []
+    for row in brute_force.records(data_dir):
+        p1 = row["comment"] and predict(brute_force.clean(row["comment"]))
+        expected.append((*row["key"], None if p1 is None else int(p1 > 0.3), p1))
+    assert_same_rows(training.serve_trained_classifier(spark, data_dir), expected, tolerance=1e-6)
+
+
+def test_only_a_complete_and_small_word_model_can_be_served(spark, monkeypatch):
+    examples = small_table(spark, "label int, comment string", [(1, "good"), (0, "bad")])
+    with pytest.raises(ModelError, match="both labels"):
+        bayes.train(examples.where("label = 1")).for_serving("half")
+    monkeypatch.setattr(bayes, "MAX_BROADCAST_BYTES", 0)
+    with pytest.raises(ModelError, match="too many to broadcast"):
+        bayes.train(examples).for_serving("large")
+
+
 def test_each_fold_is_predicted_from_the_other_folds_only(spark, data_dir, caplog):
     with caplog.at_level(logging.INFO, "tonesift"):
         rows = rows_of(training.cross_validate_classifier(spark, data_dir))
@@ -117,6 +135,14 @@ def test_calibration_minimises_the_training_loss(spark, data_dir):
         assert losses == pytest.approx(expected)
 
 
+def test_a_calibrated_model_gives_the_calibrated_probabilities(spark, model, plain_model):
+    texts = small_table(spark, "text string", [("good",), ("bad",)])
+    scored = classify(texts, "text", refit.with_calibration(model, slope=0.5, intercept=-1.0))
+    margins = {text: plain_model.margin(plain_model.tokens(text)) for text in ("good", "bad")}
+    expected = [(text, brute_force.sigmoid(0.5 * margin - 1)) for text, margin in margins.items()]
+    assert_same_rows(scored.select("text", "p1"), expected)
+
+
 def test_the_refitted_layer_matches_gradient_descent(spark, data_dir):
     model, files = brute_force.PlainModel(data_dir), usable_reviews(data_dir)
     hidden = {file["file_path"]: model.hidden(model.tokens(file["cleaned"])) for file in files}

@@ -1,12 +1,16 @@
 """The operators behind large groups, and the properties of query plans that matter at scale."""
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tonesift.operators import audits, corpus, messages
-from tonesift.operators.ordering import top_per_group, with_group_size, with_preceding
+from tonesift.operators.groups import top_distinct_per_group, top_per_group, with_group_size, with_preceding
 from tonesift.plans.catalog import named_queries
 from tonesift.plans.inputs import Inputs
 from tonesift.sources import tables
@@ -46,6 +50,14 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in below_shuffle
 
 
+def test_copies_take_one_place_among_the_top_rows(skewed):
+    copied = skewed.withColumn("copy", F.explode(F.lit(list(range(5))))).drop("copy").union(skewed)
+    expected = rows_of(top_per_group(skewed, ["key"], ["n", "id"], 3))
+    assert_same_rows(top_distinct_per_group(copied, ["key"], ["n", "id"], 3), expected)
+    first_stage = plan_of(top_distinct_per_group(skewed, ["key"], ["n", "id"], 3)).rpartition("Exchange")[2]
+    assert "WindowGroupLimit" in first_stage
+
+
 def test_group_sizes_match_a_plain_window(skewed):
     rows = skewed.fillna(-1)
     expected = rows.withColumn("size", F.count("*").over(Window.partitionBy("key")))
@@ -64,6 +76,16 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     assert "Exchange" not in plan_of(tables.spread(spark.range(0, 10, 1, cores + 1)))
 
 
+@pytest.mark.parametrize("rows_per_group, is_shuffled", [(100_000, True), (100, False)])
+def test_a_file_with_many_splits_is_spread_if_it_has_few_row_groups(spark, tmp_path, rows_per_group, is_shuffled):
+    path, session = str(tmp_path / "100% of it.parquet"), spark.newSession()
+    pq.write_table(pa.table({"n": range(100_000)}), path, row_group_size=rows_per_group)
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", os.path.getsize(path) // cores)
+    plan = plan_of(tables.spread(session.read.parquet(path)))
+    assert ("Exchange" in plan) == (is_shuffled and cores > 1)
+
+
 def test_scoring_needs_no_shuffle_and_reads_only_what_it_uses(spark, generated_dir, model):
     archive = Inputs(spark, generated_dir).table("topic_messages").where(F.col("topic") == "incoming-order")
     plan = plan_of(messages.result_rows(messages.score(archive, model)).where("prediction = 1"))
@@ -90,7 +112,9 @@ def test_text_and_payload_handling_stay_in_the_jvm(spark, generated_dir):
         "harvest_posts",
         "model_logits",
         "reconcile_answers",
+        "review_queue",
         "threshold_sweep",
+        "vocabulary_gaps",
         "word_attribution",
         "worst_errors",
     ],

@@ -9,6 +9,8 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tonesift.models import release
 from tonesift.models.base import ModelError, TextModel
 from tonesift.models.pooled import PooledModel
+from tonesift.models.subwords import SPECIAL_PIECES, SubwordTokenizer
 from tonesift.operators import evaluation, inference
 from tonesift.operators.traffic import stratified_sample
 from tonesift.plans import corpus, scoring, traffic
@@ -55,6 +58,25 @@ def test_merges_apply_to_all_occurrences_before_the_next_rank(model):
     ]
 
 
+_STEMS = st.text("ab😍", min_size=1, max_size=2)
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(
+    st.lists(st.tuples(_STEMS, _STEMS | _STEMS.map("{}</w>".format)), unique=True, max_size=60),
+    st.lists(st.text("aaab😍? ", max_size=30)),
+)
+def test_any_merge_rules_give_the_pieces_of_merging_word_by_word(rules, texts):
+    known = {*SPECIAL_PIECES, "a", "a</w>", "b", *(left + right for left, right in rules[::2])}
+    ids = {piece: number for number, piece in enumerate(sorted(known))}
+    ranks = {rule: -3 * place for place, rule in enumerate(rules)}
+    expected = [
+        [ids.get(piece, ids["<unk>"]) for word in text.split() for piece in brute_force.word_pieces(word, ranks)]
+        for text in texts
+    ]
+    assert SubwordTokenizer(ids, ranks).encode(pa.array(["cut", *texts])[1:]).to_pylist() == expected
+
+
 def test_the_tokenizer_splits_at_exactly_the_white_space(model, plain_model):
     texts = [f"a{chr(point)}b" for point in (*range(0x3100), 0xFEFF)]
     assert model.tokenizer.encode(pa.array(texts)).to_pylist() == [plain_model.tokens(text) for text in texts]

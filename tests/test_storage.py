@@ -16,12 +16,13 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.samples import at, record
 from tonesift.jobs import collect, results, score_cache, summaries
 from tonesift.models import release
-from tonesift.sources import exports, storage, topics
+from tonesift.sources import exports, scratch, tables, topics
 from tonesift.sources.keyed_table import KeyedTable
 from tonesift.sources.topics import FolderTopic, KafkaTopic, to_messages
 
 # Made-up texts that CSV writers and readers tend to damage.
-CSV_TRAPS = [*samples.TEXTS, "", " ", "\n", "\r", "a\rb", "\t", '"', '""', "\\", '\\"', ",", "#a", "\0a", "\ufeffa", "NA"]
+CSV_TRAPS = ["", " ", "\n", "\r", "a\rb", "\t", '"', '""', "\\", '\\"', ",", "#a", "\0a", "\ufeffa", "NA"]
+CSV_TRAPS += samples.TEXTS
 
 
 def frame(spark, name, rows):
@@ -90,10 +91,10 @@ def test_kafka_subscription_settings_and_columns(spark):
     topic = topics.open_topic("kafka://a:1,b:2", "comments", starting_offsets="latest", records_per_batch=40)
     with (
         mock.patch.object(DataStreamReader, "options", autospec=True, side_effect=lambda self, **_: self) as options,
-        mock.patch.object(DataStreamReader, "load", return_value=storage.small_table(spark, connector_schema)),
+        mock.patch.object(DataStreamReader, "load", return_value=tables.small_table(spark, connector_schema)),
     ):
         records = topic.subscribe(spark)
-    assert records.schema == storage.small_table(spark, topics.RECORD_SCHEMA).schema
+    assert records.schema == tables.small_table(spark, topics.RECORD_SCHEMA).schema
     expected = {
         "kafka.bootstrap.servers": "a:1,b:2",
         "subscribe": "comments",
@@ -108,7 +109,7 @@ def test_kafka_publishing_settings_and_columns(spark):
         mock.patch.object(DataFrameWriter, "options", autospec=True, side_effect=lambda self, **_: self) as options,
         mock.patch.object(DataFrameWriter, "save", autospec=True) as save,
     ):
-        KafkaTopic("a:1").publish(to_messages(storage.small_table(spark, "comment string")))
+        KafkaTopic("a:1").publish(to_messages(tables.small_table(spark, "comment string")))
     assert save.call_args.args[0]._df.columns == ["key", "value", "headers"]
     assert {"topic": "incoming-order", "kafka.bootstrap.servers": "a:1"}.items() <= options.call_args.kwargs.items()
 
@@ -119,7 +120,7 @@ def table(spark, tmp_path):
 
 
 def upsert(table, rows, change_id=None):
-    table.upsert(storage.small_table(table.spark, table.schema, rows), change_id)
+    table.upsert(tables.small_table(table.spark, table.schema, rows), change_id)
 
 
 def test_upserts_replace_rows_and_a_known_change_is_ignored_even_after_folding(table):
@@ -142,12 +143,12 @@ def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, table):
 
 
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, tmp_path):
-    session = mock.Mock(conf={storage.SHARED_FOLDER_SETTING: str(tmp_path)})
-    assert storage.work_folder(session, "a").startswith(f"{tmp_path}/")
+    session = mock.Mock(conf={scratch.SHARED_FOLDER_SETTING: str(tmp_path)})
+    assert scratch.work_folder(session, "a").startswith(f"{tmp_path}/")
     session.conf, session.sparkContext.master = {}, "yarn"
     session.sparkContext.getCheckpointDir.return_value = None
-    with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER_SETTING):
-        storage.work_folder(session, "a")
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.work_folder(session, "a")
 
 
 def test_a_rerun_replaces_only_the_days_it_covers(spark, tmp_path, model):
@@ -181,3 +182,9 @@ def test_the_cache_scores_only_new_comments_and_loads_a_week_once(spark, tmp_pat
     old, new = (brute_force.PlainModel(awkward_dir, name) for name in ("v1", "v2"))
     expected = [("good", old.score("good")[1], 2), ("bad", new.score("bad")[1], 1)]
     assert_same_rows(cache.read().select("comment", "p1", "n_seen"), expected)
+
+
+def test_a_week_is_finished_when_the_next_monday_begins(spark):
+    records = frame(spark, "topic_messages", [record(0, "a", days=7, seconds=-1), record(1, "a", days=7)])
+    finished = [score_cache.finished_weeks(records, now).count() for now in (at(days=7, seconds=-1), at(days=7))]
+    assert finished == [0, 1]

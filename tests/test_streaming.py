@@ -18,9 +18,10 @@ from tests.samples import AWKWARD, TOPIC, at, comment_div, record
 from tests.test_scoring import FussyModel
 from tonesift.functions.payloads import sent_comment
 from tonesift.plans import sql, streams
-from tonesift.sources import exports, folders, storage, tables
+from tonesift.sources import exports, folders, parts, tables
 from tonesift.sources.topics import FolderTopic, header
-from tonesift.streaming import answers, backlog, collect, monitors, scorer
+from tonesift.streaming import answers, backlog, collect, monitors, runs, scorer
+from tonesift.streaming.repeats import first_records, first_sendings
 from tonesift.streaming.runs import Run
 
 RECORDS = [row for row in AWKWARD["topic_messages"] if row[2] == TOPIC]
@@ -113,6 +114,13 @@ def test_a_following_stream_prints_records_as_they_arrive(inbox, run, model):
         query.stop()
 
 
+def test_each_record_is_answered_once_on_the_result_topic(spark, inbox, run, output, model):
+    topic = FolderTopic(output, "results")
+    run_roughly(lambda: scorer.publish_results(inbox.stream(), model, run, topic), run, {inbox: RECORDS})
+    answered = topic.read(spark).select(header("msg_offset", "bigint"), header("msg_partition", "int"), "msg_key")
+    assert_same_rows(answered, [(offset, partition, key) for offset, partition, _, key, *_ in RECORDS])
+
+
 def test_routes_survive_a_replay(spark, inbox, run, output, model, awkward_dir):
     outputs = {route: f"{output}/{route}" for route in scorer.ROUTE_SCHEMAS}
     run_roughly(lambda: scorer.route_results(inbox.stream(), model, run, outputs), run, {inbox: RECORDS})
@@ -130,7 +138,7 @@ def test_a_record_that_the_model_fails_on_is_quarantined(spark, inbox, run, outp
 
 
 def read_route(spark, folder: str, route: str) -> list[tuple]:
-    return rows_of(storage.read_parts(spark, folder, scorer.ROUTE_SCHEMAS[route]))
+    return rows_of(parts.read_parts(spark, folder, scorer.ROUTE_SCHEMAS[route]))
 
 
 def test_resends_are_recognised_across_restarts(spark, inbox, run, output, model, awkward_dir):
@@ -154,6 +162,34 @@ def test_monitors_count_each_message_once(spark, inbox, run, output, model, awkw
     assert_matches_sql(monitor.report(spark, output), sql.statement(name), awkward_dir)
 
 
+def test_seen_offsets_are_remembered_in_little_state_and_rows_pass_unchanged(spark, tmp_path, run, output):
+    session = counting_state(spark)
+    # The clocks of this zone go back in the middle of these records.
+    session.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+    offsets = [*range(-40_000, 40_000), -(2**63), 2**63 - 1]
+    rows = [record(offset, None, b"k" if n % 2 else None, days=33, seconds=n) for n, offset in enumerate(offsets)]
+    inbox, columns = Inbox(session, tmp_path, "topic_messages"), ["msg_partition", "msg_offset", "msg_time", "msg_key"]
+    for delivery in rows[::2] + rows[:1] * 40_000, rows:
+        inbox.deliver(delivery)
+        query = runs.to_files(first_records(inbox.stream().select(*columns)), output, run)
+    assert_same_rows(spark.read.parquet(output), rows_of(samples.table("topic_messages", rows).select(columns)))
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 6
+
+
+def test_state_goes_to_disk_without_changing_the_session(spark, inbox, run, output):
+    inbox.deliver(RECORDS)
+    query = runs.to_files(first_sendings(inbox.stream()), output, run)
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert all(spark.conf.get(key, None) is None for key in runs.STATE_STORE_DEFAULTS)
+
+
+def counting_state(spark):
+    """A session whose streams report how many rows their state holds."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    return session
+
+
 def reports_after(deliveries, monitor, inbox, model, run, output, *columns, **settings) -> list[list[tuple]]:
     reports = []
     for rows in deliveries:
@@ -197,14 +233,15 @@ def test_answers_pair_up_however_the_streams_interleave(spark, tmp_path, inbox,
     assert_matches_sql(answers.read_pairs(spark, output), sql.statement("stream_join_answers"), awkward_dir)
 
 
-def test_a_lateness_limit_bounds_the_state_of_the_pairing(spark, tmp_path, inbox, run, output):
-    logged, n_kept = Inbox(spark, tmp_path, "raw_logits"), []
+def test_a_lateness_limit_bounds_the_state_of_the_pairing(spark, tmp_path, run, output):
+    session, n_kept = counting_state(spark), []
+    inbox, logged = Inbox(session, tmp_path, "topic_messages"), Inbox(session, tmp_path, "raw_logits")
     for day in range(3):
         inbox.deliver([record(day, "good", days=day)])
         logged.deliver([(day, 0, day, at(days=day, seconds=1), [0.0, 0.0])])
         query = answers.pair_answers(inbox.stream(), logged.stream(), run, output, max_lateness="1 hour")
         n_kept.append(sum(state.numRowsTotal for state in query.lastProgress.stateOperators))
-    assert n_kept[0] == n_kept[-1]
+    assert n_kept[0] == n_kept[-1] > 0
     assert_same_rows(answers.read_pairs(spark, output), [(0, day, day, 1000, 1) for day in range(3)])
 
 
@@ -279,7 +316,7 @@ def test_a_paced_backlog_resumes_and_really_limits_its_intake(spark, run, output
 
     crash_before_commit(run)
     backlog.work_off_backlog(waiting, model, paced, output, intake=3)
-    rows = rows_of(storage.read_parts(spark, output, backlog.OUTPUT_SCHEMA))
+    rows = rows_of(parts.read_parts(spark, output, backlog.OUTPUT_SCHEMA))
     assert len(rows) == 14
     assert_throttled(rows, 3)
     with pytest.raises(ValueError, match="other settings"):

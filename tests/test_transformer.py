@@ -13,7 +13,7 @@ from tonesift.models import transformer
 from tonesift.models.base import ModelError
 from tonesift.models.networks import TorchNetwork
 from tonesift.models.tokenizer_files import open_tokenizer
-from tonesift.sources.storage import small_table
+from tonesift.sources.tables import small_table
 
 START, PAD, END, UNKNOWN, OK, NO, O_CONTINUED, K = range(8)
 N_WEIGHTS = 20_000
@@ -117,8 +117,8 @@ def test_fine_tuning_learns_and_saves_a_complete_folder(spark, folder, tmp_path)
     examples = small_table(spark, "label int, comment string", [(1, "ok k"), (0, "no k"), (1, ""), (0, None)] * 200)
     examples_per_task = 200 // spark.sparkContext.defaultParallelism + 1
     schedule = Schedule(n_epochs=2, learning_rate=0.3, batch_size=4, examples_per_task=examples_per_task)
-    output = tmp_path / "tuned"
-    losses = fine_tuning.fine_tune(examples, str(folder), str(output), schedule, Framework(("model.onnx",), LinearNetwork))
+    output, framework = tmp_path / "tuned", Framework(("model.onnx",), LinearNetwork)
+    losses = fine_tuning.fine_tune(examples, str(folder), str(output), schedule, framework)
     assert len(losses) == 4 and losses == sorted(losses, reverse=True)
     weights = np.fromfile(output / "model.onnx", np.float32)
     assert weights[~OK] > 1 and weights[~NO] < -1

@@ -37,6 +37,11 @@ def clean_text(text: Column, letters: str = VIETNAMESE_LETTERS) -> Column:
     return F.regexp_replace(text, _outside_alphabet(letters), "")
 
 
+def survives_cleaning(text: Column, letters: str = VIETNAMESE_LETTERS) -> Column:
+    """Whether ``clean_text`` leaves anything. This stops at the first character that stays."""
+    return text.rlike(f"[{_literal(string.ascii_letters + WHITESPACE + letters)}]")
+
+
 def clean_by_language(text: Column, language: Column, letters: Mapping[str, str]) -> Column:
     """Clean each text with the extra ``letters`` of its language; other languages have none."""
     cleaned = clean_text(text, "")
@@ -66,11 +71,6 @@ def has_text(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def has_words(text: Column) -> Column:
-    """Whether the text holds anything but white space."""
-    return text.rlike(f"[^{_SPACE}]")
-
-
 def _outside_alphabet(letters: str) -> str:
     """A pattern for one character that cleaning deletes.
 

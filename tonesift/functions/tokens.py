@@ -30,3 +30,7 @@ def used_positions(n_tokens: Column, width: int = INPUT_WIDTH) -> Column:
 
 def is_truncated(n_tokens: Column, width: int = INPUT_WIDTH) -> Column:
     return n_tokens > width - FRAME_TOKENS
+
+
+def count_token(token_ids: Column, token_id: int) -> Column:
+    return F.size(token_ids) - F.size(F.array_remove(token_ids, token_id))

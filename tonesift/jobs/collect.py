@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tonesift.functions.text import VIETNAMESE_LETTERS, file_text
 from tonesift.operators import corpus, harvest
 from tonesift.operators.harvest import HarvestRules
-from tonesift.sources import exports, folders, storage
+from tonesift.sources import exports, folders, scratch, tables
 from tonesift.sources.topics import Topic, header, to_messages
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ def ingest_reviews(files: DataFrame, snapshot: str, topic: Topic, letters: str =
     Returns the number of reviews. Without any, nothing is written and an older snapshot stays.
     """
     cleaned = corpus.reviews(files, letters).select(F.col("cleaned").alias("comment"))
-    with storage.cached(cleaned) as comments:
+    with scratch.cached(cleaned) as comments:
         n_comments = comments.count()
         if n_comments == 0:
             log.warning("The corpus holds no reviews; %s is left as it is", snapshot)
@@ -44,6 +45,21 @@ def publish_harvest(
     topic.publish(to_messages(harvest.thread_comments(threads, pages, rules), headers=list(FORUM_HEADERS)))
 
 
+def publish_new_comments(
+    pages: DataFrame, topic: Topic, since: datetime | None = None, rules: HarvestRules = HarvestRules()
+) -> None:
+    """Publish only the comments that a fetch shows beyond those of the fetch before it.
+
+    With ``since``, earlier fetches count as sent already. The ``page_id`` travels as a header.
+    """
+    added = harvest.comment_changes(pages, rules).where(F.col("delta") > 0)
+    if since is not None:
+        recent = pages.where(F.col("fetched_at") >= F.lit(since)).select("page_id").distinct()
+        added = added.join(recent, "page_id")
+    comments = added.select("page_id", F.explode(F.array_repeat("comment", "delta")).alias("comment"))
+    topic.publish(to_messages(comments, headers=["page_id"]))
+
+
 def forum_origin() -> list[Column]:
     """The ``FORUM_HEADERS`` of a harvested record, as typed columns."""
     return [header(name, data_type) for name, data_type in FORUM_HEADERS.items()]
@@ -63,4 +79,4 @@ def compact_files(root: str, folder_list: DataFrame, output: str) -> DataFrame:
 
 def store_by_source(sources: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Write the comments of all ``sources`` as one table divided by source, and return it."""
-    return storage.replace_partitions(corpus.union_by_source(sources), output, "source")
+    return tables.replace_partitions(corpus.union_by_source(sources), output, "source")

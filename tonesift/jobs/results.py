@@ -10,7 +10,7 @@ from tonesift.functions.scores import DEFAULT_THRESHOLD
 from tonesift.models.base import TextModel
 from tonesift.operators import messages
 from tonesift.operators.messages import MESSAGE_KEY
-from tonesift.sources import exports, storage
+from tonesift.sources import exports, tables
 from tonesift.sources.keyed_table import KeyedTable
 
 CSV_EXPORT_SCHEMA = "msg_partition int, msg_offset bigint, comment string, prediction int"
@@ -31,7 +31,7 @@ def store_daily_scores(
     scored = messages.drop_repeats(messages.score(records, model, threshold))
     results = scored.select(*MESSAGE_KEY, "msg_day", "thread", "prediction", "p0", "p1")
     # Rebalancing gives each day few files, and splits a day that is too much for one task.
-    return storage.replace_partitions(results.hint("rebalance", "msg_day"), output, "msg_day")
+    return tables.replace_partitions(results.hint("rebalance", "msg_day"), output, "msg_day")
 
 
 def export_csv(

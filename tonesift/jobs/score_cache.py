@@ -1,16 +1,16 @@
 """A stored score for each distinct comment, so that only unseen texts go through the model."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesift.functions.scores import DEFAULT_THRESHOLD
-from tonesift.functions.times import week_start
+from tonesift.functions.times import utc_date, week_start
 from tonesift.models.base import TextModel
 from tonesift.operators import messages
 from tonesift.operators.inference import classify
-from tonesift.sources import storage
+from tonesift.sources import filesystem, scratch, tables
 from tonesift.sources.keyed_table import KeyedTable
 
 
@@ -23,17 +23,21 @@ def cache_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["comment"])
 
 
+def finished_weeks(records: DataFrame, now: datetime) -> DataFrame:
+    """The records of the calendar weeks that are over by ``now``."""
+    return records.where(utc_date(F.col("msg_time")) < week_start(utc_date(F.lit(now))))
+
+
 def load_weeks(
     cache: KeyedTable, records: DataFrame, model: TextModel, threshold: float = DEFAULT_THRESHOLD
 ) -> list[date]:
     """Merge the archive into the cache one calendar week at a time, oldest first.
 
-    A week is loaded once and skipped from then on, so pass only weeks that are complete.
+    A week is loaded once and skipped from then on, so pass only ``finished_weeks``.
     Returns the Mondays of the weeks that this call loaded.
     """
     sightings = (
-        messages.decode(records)
-        .where(F.isnotnull("comment"))
+        messages.comments(records)
         .select(*messages.MESSAGE_KEY, "comment", "msg_time", "msg_day")
         .distinct()
         .groupBy(week_start(F.col("msg_day")).alias("week"), "comment")
@@ -43,9 +47,9 @@ def load_weeks(
             F.max("msg_time").alias("last_seen"),
         )
     )
-    folder = storage.work_folder(cache.spark, "weekly-comments")
-    by_week = storage.replace_partitions(sightings, folder, "week")
-    mondays = (name.removeprefix("week=") for name in storage.list_names(cache.spark, folder))
+    folder = scratch.work_folder(cache.spark, "weekly-comments")
+    by_week = tables.replace_partitions(sightings, folder, "week")
+    mondays = (name.removeprefix("week=") for name in filesystem.list_names(cache.spark, folder))
     new_weeks = [date.fromisoformat(monday) for monday in mondays if not cache.has_applied(monday)]
     for week in new_weeks:
         changes = _merged(by_week.where(F.col("week") == week), cache.read(), model, threshold)

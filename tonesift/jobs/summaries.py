@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tonesift.functions.times import week_start
 from tonesift.operators import messages
-from tonesift.sources import storage
+from tonesift.sources import tables
 
 # HyperLogLog with 2^14 registers: about 16 KiB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -17,8 +17,7 @@ def store_daily_sketches(records: DataFrame, output: str) -> DataFrame:
     Days that ``records`` does not cover stay as they are.
     """
     fingerprints = (
-        messages.decode(records)
-        .where(F.isnotnull("comment"))
+        messages.comments(records)
         .select(
             *messages.MESSAGE_KEY,
             "msg_day",
@@ -35,7 +34,7 @@ def store_daily_sketches(records: DataFrame, output: str) -> DataFrame:
             F.hll_sketch_agg("thread_hash", SKETCH_BITS).alias("threads"),
         )
     )
-    return storage.replace_partitions(daily, output, "msg_day")
+    return tables.replace_partitions(daily, output, "msg_day")
 
 
 def distinct_counts(daily: DataFrame) -> DataFrame:

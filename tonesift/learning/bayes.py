@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from tonesift.functions import text
 from tonesift.functions.scores import sigmoid
 from tonesift.functions.text import VIETNAMESE_LETTERS
-from tonesift.sources.storage import materialize, small_table
+from tonesift.models.base import ModelError
+from tonesift.models.words import WordSumModel, WordTokenizer
+from tonesift.sources.filesystem import exists
+from tonesift.sources.scratch import materialize
+from tonesift.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -47,24 +51,65 @@ class WordModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``comment`` by ``p1``. The other columns together must identify a row."""
-        evidence = _evidence(rows, self.weights, ["word"], self.letters, self.n_bytes)
+        return self.predict_from_words(to_words(rows, self.letters))
+
+    def predict_from_words(self, rows: DataFrame) -> DataFrame:
+        """Like ``predict``, for rows that have been through ``to_words``."""
+        evidence = _evidence(rows, self.weights, ["word"], self.n_bytes)
         return evidence.withColumn("p1", sigmoid(F.col("evidence") + F.lit(self.prior))).drop("evidence")
 
+    def for_serving(self, name: str) -> WordSumModel:
+        """The same classifier for the scoring operators and streams, if it is small enough to broadcast."""
+        if self.prior is None:
+            raise ModelError(f"model {name} was not trained on both labels")
+        if self.n_bytes > MAX_BROADCAST_BYTES:
+            raise ModelError(f"model {name} takes {self.n_bytes} bytes, too many to broadcast; use predict instead")
+        table = self.weights.toArrow()
+        tokenizer = WordTokenizer(table["word"].combine_chunks(), self.letters)
+        return WordSumModel(name, tokenizer, table["weight"].to_numpy(), self.prior)
+
     def save(self, folder: str) -> None:
         """Write the model, with its text preparation, to a new folder."""
         self.weights.write.parquet(f"{folder}/weights")
         settings = [(self.prior, self.letters, self.n_bytes)]
         small_table(self.weights.sparkSession, self._SETTINGS, settings).write.parquet(f"{folder}/settings")
 
+    @staticmethod
+    def is_saved_in(spark: SparkSession, folder: str) -> bool:
+        return all(exists(spark, f"{folder}/{part}") for part in ("weights", "settings"))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WordModel":
         settings = spark.read.schema(cls._SETTINGS).parquet(f"{folder}/settings").first()
         return cls(spark.read.schema("word string, weight double").parquet(f"{folder}/weights"), *settings)
 
 
-def train(examples: DataFrame, letters: str = VIETNAMESE_LETTERS, weight: Column | None = None) -> WordModel:
-    """Fit a model with add-one smoothing. An example counts ``weight`` times, by default once."""
-    counts = materialize(_word_counts(examples, [], letters, weight), "word-counts")
+def to_words(rows: DataFrame, letters: str = VIETNAMESE_LETTERS) -> DataFrame:
+    """Replace ``comment`` by the ``words`` of its cleaned form."""
+    return rows.withColumn("words", text.words(text.clean_text(F.col("comment"), letters))).drop("comment")
+
+
+def train(examples: DataFrame, letters: str = VIETNAMESE_LETTERS) -> WordModel:
+    """Fit a model with add-one smoothing."""
+    return from_counts(word_counts(to_words(examples, letters)), letters)
+
+
+def word_counts(examples: DataFrame, *keys: str) -> DataFrame:
+    """``n_0`` and ``n_1`` for each of the examples' ``words``: its occurrences under either label."""
+    occurrences = examples.select(*keys, "label", F.explode(F.array_append("words", _EVERY_EXAMPLE)).alias("word"))
+    return occurrences.groupBy(*keys, "word").agg(
+        *(F.count_if(F.col("label") == label).alias(f"n_{label}") for label in (0, 1))
+    )
+
+
+def add_up(counts: DataFrame, *keys: str) -> DataFrame:
+    """Merge the rows that a union of ``word_counts`` has for the same word."""
+    return counts.groupBy(*keys, "word").agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1"))
+
+
+def from_counts(counts: DataFrame, letters: str) -> WordModel:
+    """The model for the ``word_counts`` of text that was cleaned with ``letters``."""
+    counts = materialize(counts, "word-counts")
     totals = counts.agg(*_totals()).first()
     log_odds = _log_odds(F.lit(_smoothed_total_ratio(totals))).alias("weight")
     weights = counts.where(F.col("word") != _EVERY_EXAMPLE).select("word", log_odds)
@@ -79,15 +124,10 @@ def cross_validate(
     Comments that are equal after cleaning share a fold. Words are counted once, per fold; each
     fold's model is then the sum of the other folds' counts. Each fold's accuracy is logged.
     """
-    fold = F.pmod(F.xxhash64(F.lit(seed), text.clean_text(F.col("comment"), letters)), F.lit(n_folds))
-    examples = materialize(examples.withColumn("fold", fold.cast("int")), "folds")
-    counts = materialize(
-        _word_counts(examples, ["fold"], letters)
-        .withColumn("fold", F.explode(F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))))
-        .groupBy("fold", "word")
-        .agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1")),
-        "word-counts",
-    )
+    fold = F.pmod(F.xxhash64(F.lit(seed), "words"), F.lit(n_folds)).cast("int")
+    examples = materialize(to_words(examples, letters).withColumn("fold", fold), "folds")
+    other_folds = F.explode(F.array_remove(F.lit(list(range(n_folds))), F.col("fold")))
+    counts = materialize(add_up(word_counts(examples, "fold").withColumn("fold", other_folds), "fold"), "word-counts")
     totals = {row.fold: row for row in counts.groupBy("fold").agg(*_totals()).collect()}
 
     def per_fold(figure: Callable[[Row], float | None]) -> Column:
@@ -97,7 +137,7 @@ def cross_validate(
     log_odds = _log_odds(per_fold(_smoothed_total_ratio)).alias("weight")
     weights = counts.where(F.col("word") != _EVERY_EXAMPLE).select("fold", "word", log_odds)
     n_bytes = sum(row.n_bytes for row in totals.values())
-    evidence = _evidence(examples, weights, ["fold", "word"], letters, n_bytes)
+    evidence = _evidence(examples, weights, ["fold", "word"], n_bytes)
     held_out = evidence.withColumn("p1", sigmoid(F.col("evidence") + per_fold(_prior))).drop("evidence")
     held_out = materialize(held_out, "held-out")
     for row in sorted(held_out.groupBy("fold").agg(accuracy()).collect()):
@@ -110,19 +150,6 @@ def accuracy() -> Column:
     return F.avg(((F.col("p1") > 0.5).cast("int") == F.col("label")).cast("double")).alias("accuracy")
 
 
-def _words(letters: str) -> Column:
-    return text.words(text.clean_text(F.col("comment"), letters))
-
-
-def _word_counts(examples: DataFrame, keys: list[str], letters: str, weight: Column | None = None) -> DataFrame:
-    """``n_0`` and ``n_1`` per word: its occurrences under each label."""
-    word = F.explode(F.array_append(_words(letters), _EVERY_EXAMPLE)).alias("word")
-    occurrences = examples.select(*keys, "label", F.lit(1 if weight is None else weight).alias("n"), word)
-    return occurrences.groupBy(*keys, "word").agg(
-        *(F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(f"n_{label}") for label in (0, 1))
-    )
-
-
 def _totals() -> list[Column]:
     is_word = F.col("word") != _EVERY_EXAMPLE
     sums = {"n_words": F.when(is_word, 1), "n_bytes": F.octet_length("word") + _BYTES_PER_ROW}
@@ -146,11 +173,11 @@ def _log_odds(total_ratio: Column) -> Column:
     return F.rint(exact / _WEIGHT_STEP) * _WEIGHT_STEP
 
 
-def _evidence(rows: DataFrame, weights: DataFrame, keys: list[str], letters: str, n_bytes: int) -> DataFrame:
-    """Replace ``comment`` by ``evidence``, the summed weights of its known words."""
-    identity = rows.drop("comment").columns
+def _evidence(rows: DataFrame, weights: DataFrame, keys: list[str], n_bytes: int) -> DataFrame:
+    """Replace ``words`` by ``evidence``, the summed weights of those that are known."""
+    identity = rows.drop("words").columns
     return (
-        rows.select(*identity, F.explode_outer(_words(letters)).alias("word"))
+        rows.select(*identity, F.explode_outer("words").alias("word"))
         .join(F.broadcast(weights) if n_bytes <= MAX_BROADCAST_BYTES else weights, keys, "left")
         .groupBy(*identity)
         .agg(F.zeroifnull(F.sum("weight")).alias("evidence"))

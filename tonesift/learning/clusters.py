@@ -1,77 +1,133 @@
-"""Grouping comments by their vectors with k-means."""
+"""Grouping comments by their vectors with k-means.
 
-from collections.abc import Sequence
+From a random start, k-means needs dozens of passes over the table, and it takes several starts to
+avoid a poor result. So one pass first condenses all rows into small cells, and the starts are tried
+on those. The best of them then needs only a few more passes over all rows.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import logging
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonesift.sources.storage import cached, materialize, small_table
+from tonesift.learning.batch_sums import as_matrix, sum_over_batches
+from tonesift.sources.scratch import materialize_and_measure
+from tonesift.sources.tables import small_table
+
+log = logging.getLogger(__name__)
 
 MEANS_SCHEMA = "cluster_no int, n_members bigint, mean array<double>"
 
-Point = list[float]
+_CELLS_PER_CLUSTER = 64
+_STEPS_PER_START = 30
+
+
+@dataclass(frozen=True)
+class _Division:
+    """All rows, each given to the nearest of the ``centres``. Centres that got no row are left out."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    moved_share: float
 
 
 def cluster(
-    rows: DataFrame, k: int = 8, n_starts: int = 2, max_iterations: int = 40, seed: int = 0
+    rows: DataFrame, k: int = 8, n_starts: int = 20, tolerance: float = 0.03, max_passes: int = 50, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows`` by ``vector`` into ``k`` non-empty clusters, or one per distinct vector.
 
     Returns the rows with ``cluster_no`` and the ``distance`` to their cluster's mean in place of
-    the vector, and the table of those means. The best of ``n_starts`` k-means runs is used.
+    the vector, and the table of those means. At most the share ``tolerance`` of the rows lies
+    nearer to the mean of another cluster.
     """
     spark = rows.sparkSession
-    rows = materialize(rows, "vectors")
-    if rows.isEmpty():
+    rows, (n_distinct,) = materialize_and_measure(rows, "vectors", F.approx_count_distinct(F.xxhash64("vector")))
+    if n_distinct == 0:
         nothing = {"cluster_no": F.lit(0), "distance": F.lit(0.0)}
         return rows.withColumns(nothing).drop("vector"), small_table(spark, MEANS_SCHEMA)
 
-    with cached(rows.select(array_to_vector("vector").alias("features"))) as points:
-        fits = [KMeans(k=k, maxIter=max_iterations, seed=seed + start).fit(points) for start in range(n_starts)]
-    centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
-
-    # k-means may leave a cluster empty; the vector farthest from its centre then founds a new one.
-    while True:
-        occupied = _cluster_means(rows, centres)
-        centres = [centres[number] for number, _, _ in occupied]
-        outlier = _farthest(rows, centres) if len(centres) < k else None
-        if outlier is None:
+    vectors, random = rows.select("vector"), np.random.default_rng(seed)
+    cells = _divide(vectors, _draw_centres(vectors, k * _CELLS_PER_CLUSTER / n_distinct, seed))
+    k = min(k, len(cells.centres))
+    starts = [_cluster_cells(cells, k, random) for _ in range(n_starts)]
+    clusters = _divide(vectors, min(starts, key=lambda centres: cells.sizes @ _squared_gaps(cells.means, centres)))
+    for _ in range(max_passes):
+        if len(clusters.centres) < k:
+            outlier = cells.centres[_squared_gaps(cells.centres, clusters.centres).argmax()]
+            clusters = _divide(vectors, np.vstack([clusters.centres, outlier]))
+            continue
+        improved = _divide(vectors, clusters.means, earlier=clusters.centres)
+        if improved.moved_share <= tolerance:
             break
-        centres.append(outlier)
+        clusters = improved
+    else:
+        log.warning("The clusters did not settle in %d passes", max_passes)
+
+    numbered = list(zip(range(k), clusters.sizes.tolist(), clusters.means.tolist()))
+    return _members(rows, clusters), small_table(spark, MEANS_SCHEMA, numbered)
+
+
+def _draw_centres(vectors: DataFrame, share: float, seed: int) -> np.ndarray:
+    """About ``share`` of the distinct vectors. They are drawn by their hash, so copies count once."""
+    lottery = F.abs(F.xxhash64(F.lit(seed), "vector") / 2.0**63)
+    drawn = vectors.where(lottery <= share).distinct().toArrow()["vector"].combine_chunks()
+    return np.unique(as_matrix(drawn).round(12), axis=0)
+
+
+def _divide(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> _Division:
+    """One pass over all rows. A row has moved if its nearest of the ``earlier`` centres has another number."""
+
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        points = as_matrix(batch["vector"])
+        nearest = _nearest(points, centres)
+        moved = nearest != (nearest if earlier is None else _nearest(points, earlier))
+        return _sums_by(nearest, [np.ones(len(points)), moved, *points.T], len(centres))
+
+    totals = sum_over_batches(vectors, tally, (len(centres), 2 + centres.shape[1]))
+    occupied = totals[:, 0] > 0
+    sizes, moved, sums = np.split(totals[occupied], [1, 2], axis=1)
+    return _Division(centres[occupied], sizes.ravel().astype(int), sums / sizes, moved.sum() / sizes.sum())
+
+
+def _cluster_cells(cells: _Division, k: int, random: np.random.Generator) -> np.ndarray:
+    """The centres of one k-means++ run on the cells' means, each weighted by its cell's size."""
+    centres, odds = cells.means[:0], cells.sizes
+    for _ in range(k):
+        centres = np.vstack([centres, random.choice(cells.means, p=odds / odds.sum())])
+        odds = cells.sizes * _squared_gaps(cells.means, centres)
+    for _ in range(_STEPS_PER_START):
+        totals = _sums_by(_nearest(cells.means, centres), [cells.sizes, *cells.means.T * cells.sizes], k)
+        totals = totals[totals[:, 0] > 0]
+        centres = totals[:, 1:] / totals[:, :1]
+    return centres
 
-    means = [mean for _, _, mean in occupied]
-    members = (
-        rows.withColumn("cluster_no", _nearest(centres))
-        .withColumn("distance", F.sqrt(F.get(_squared_distances(means), "cluster_no")))
-        .drop("vector")
-    )
-    numbered = [(number, size, mean) for number, (_, size, mean) in enumerate(occupied)]
-    return members, small_table(spark, MEANS_SCHEMA, numbered)
 
+def _members(rows: DataFrame, clusters: _Division) -> DataFrame:
+    @F.arrow_udf("cluster_no int, distance double")
+    def place(vectors: pa.Array) -> pa.Array:
+        points = as_matrix(vectors)
+        nearest = _nearest(points, clusters.centres).astype(np.int32)
+        distances = np.linalg.norm(points - clusters.means[nearest], axis=1)
+        return pa.StructArray.from_arrays([nearest, distances], ["cluster_no", "distance"])
 
-def _cluster_means(rows: DataFrame, centres: Sequence[Point]) -> list[tuple[int, int, Point]]:
-    """Number, size and mean vector of each centre's cluster, unless that is empty."""
-    mean = F.array(*(F.avg(F.get("vector", axis)) for axis in range(len(centres[0]))))
-    return sorted(rows.groupBy(_nearest(centres)).agg(F.count("*"), mean).collect())
+    return rows.withColumn("vector", place("vector")).select("*", "vector.*").drop("vector")
 
 
-def _farthest(rows: DataFrame, centres: Sequence[Point]) -> Point | None:
-    """The vector farthest from its nearest centre; None if every vector is a centre."""
-    gap = F.array_min(_squared_distances(centres))
-    return rows.agg(F.max_by("vector", F.nullif(gap, F.lit(0.0)))).first()[0]
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's nearest centre. Measuring from the first centre keeps small differences accurate."""
+    points, centres = points - centres[0], centres - centres[0]
+    closeness = points @ centres.T
+    closeness -= (centres**2).sum(axis=1) / 2
+    return closeness.argmax(axis=1)
 
 
-def _nearest(centres: Sequence[Point]) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _squared_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points - centres[_nearest(points, centres)]) ** 2).sum(axis=1)
 
 
-def _squared_distances(points: Sequence[Point]) -> Column:
-    """From ``vector`` to each point. Written out term by term, so that it compiles to plain code."""
-    sums = (
-        " + ".join(f"pow(vector[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(point))
-        for point in points
-    )
-    return F.expr(f"array({', '.join(sums)})")
+def _sums_by(groups: np.ndarray, columns: list[np.ndarray], n_groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in columns])

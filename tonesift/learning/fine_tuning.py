@@ -22,7 +22,7 @@ from tonesift.models.networks import TORCH_LAYOUT, TorchNetwork, TrainableNetwor
 from tonesift.models.tokenizer_files import TOKENIZER_LAYOUTS
 from tonesift.models.transformer import ShippedFiles, padded, shipped_tokenizer
 from tonesift.session import ship_package
-from tonesift.sources import storage
+from tonesift.sources import filesystem, scratch, tables
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +35,16 @@ _COPY_SCHEMA = "start bigint, n_examples bigint, loss double, weights array<floa
 
 @dataclass(frozen=True)
 class Schedule:
-    """Adam's settings. Copies are averaged after each task has seen about ``examples_per_task``."""
+    """Adam's settings, and how the work is shared.
+
+    Every core trains a copy, up to ``max_copies``. They are averaged after about ``examples_per_task`` each.
+    """
 
     n_epochs: int = 3
     learning_rate: float = 2e-5
     batch_size: int = 32
     examples_per_task: int = 4_096
+    max_copies: int = 256
     width: int = INPUT_WIDTH
     seed: int = 0
 
@@ -85,22 +89,22 @@ def fine_tune(
         log.info("Step %d has training loss %.4f", len(losses), loss)
 
     for name, content in network.export(weights).items():
-        storage.write_bytes(spark, f"{output}/{name}", content)
+        filesystem.write_bytes(spark, f"{output}/{name}", content)
     for name in trainer.tokenizer_files.names:
-        storage.copy_file(spark, f"{pretrained}/{name}", f"{output}/{name}")
+        filesystem.copy_file(spark, f"{pretrained}/{name}", f"{output}/{name}")
     return losses
 
 
 def _steps(examples: DataFrame, schedule: Schedule) -> Iterator[DataFrame]:
-    """Each step's examples, dealt to one task per core. An epoch's steps hold every example once."""
+    """Each step's examples, dealt to one task per copy. An epoch's steps hold every example once."""
     spark = examples.sparkSession
-    n_tasks = spark.sparkContext.defaultParallelism
-    numbered = storage.materialize(examples.withColumn("example_id", F.monotonically_increasing_id()), "examples")
+    n_tasks = min(spark.sparkContext.defaultParallelism, schedule.max_copies)
+    numbered = scratch.materialize(examples.withColumn("example_id", F.monotonically_increasing_id()), "examples")
     n_steps = math.ceil(numbered.count() / (n_tasks * schedule.examples_per_task))
-    step_no = F.pmod(F.xxhash64(F.lit(schedule.seed), "example_id"), F.lit(n_steps))
-    dealt = numbered.withColumn("step_no", step_no)
+    dealt = numbered.withColumn("step_no", F.pmod(F.xxhash64(F.lit(schedule.seed), "example_id"), F.lit(n_steps)))
     if n_steps > 1:
-        dealt = storage.replace_partitions(dealt.hint("rebalance", "step_no"), storage.work_folder(spark, "steps"), "step_no")
+        folder = scratch.work_folder(spark, "steps")
+        dealt = tables.replace_partitions(dealt.hint("rebalance", "step_no"), folder, "step_no")
     for epoch in range(schedule.n_epochs):
         shuffled = F.xxhash64(F.lit(schedule.seed), F.lit(epoch), "example_id")
         for number in range(n_steps):

@@ -4,13 +4,13 @@ Spark ML's solver neither penalises an intercept nor fits a constant feature, an
 passes for the precision that Newton's method reaches in a handful.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tonesift.learning.batch_sums import as_matrix, sum_over_batches
 
 
 @dataclass(frozen=True)
@@ -54,23 +54,15 @@ def fit_logistic(
 def _mean_derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:
     """The number of examples, and their mean loss with its gradient and Hessian."""
     size = len(weights)
-    n_entries = 2 + size + size * size
 
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(n_entries)
-        for batch in batches:
-            x = np.ones((len(batch), size))
-            x[:, :-1] = batch["features"].flatten().to_numpy().reshape(len(batch), size - 1)
-            labels, margins = batch["label"].to_numpy(), x @ weights
-            p1 = np.exp(-np.logaddexp(0, -margins))
-            loss = np.logaddexp(0, np.where(labels == 1, -margins, margins)).sum()
-            curvature = (x.T * (p1 * (1 - p1))) @ x
-            sums += np.concatenate([[len(batch), loss], (p1 - labels) @ x, curvature.ravel()])
-        yield pa.record_batch({"entry": np.arange(n_entries), "value": sums})
+    def derivatives(batch: pa.RecordBatch) -> np.ndarray:
+        x = np.column_stack([as_matrix(batch["features"]), np.ones(len(batch))])
+        labels, margins = batch["label"].to_numpy(), x @ weights
+        p1 = np.exp(-np.logaddexp(0, -margins))
+        loss = np.logaddexp(0, np.where(labels == 1, -margins, margins)).sum()
+        curvature = (x.T * (p1 * (1 - p1))) @ x
+        return np.concatenate([[len(batch), loss], (p1 - labels) @ x, curvature.ravel()])
 
-    totals = np.zeros(n_entries)
-    per_task = examples.select("features", "label").mapInArrow(task_sums, "entry bigint, value double")
-    for entry, value in per_task.groupBy("entry").agg(F.sum("value")).collect():
-        totals[entry] = value
+    totals = sum_over_batches(examples.select("features", "label"), derivatives, (2 + size + size * size,))
     means = totals / max(totals[0], 1)
     return int(totals[0]), means[1], means[2 : 2 + size], means[2 + size :].reshape(size, size)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonesift.functions.scores import log_loss, sigmoid
@@ -13,7 +13,8 @@ from tonesift.learning.logistic import LogisticFit, fit_logistic
 from tonesift.models.pooled import Layer, PooledModel
 from tonesift.operators.corpus import TEST_SPLIT, TRAIN_SPLIT
 from tonesift.operators.inference import with_vector
-from tonesift.sources.storage import materialize, small_table
+from tonesift.sources.scratch import materialize
+from tonesift.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -50,18 +51,26 @@ def calibrate(scored: DataFrame, model_names: Sequence[str], penalty: float = 1e
         scored.where(F.isnotnull("p1")).select("model_name", "split", "label", difference.alias("margin")),
         "margins",
     )
-    margin, label, rows = F.col("margin"), F.col("label"), []
-    for name in model_names:
-        own = margins.where(F.col("model_name") == name).withColumn("features", F.array(margin))
-        fit = fit_logistic(own.where(F.col("split") == TRAIN_SPLIT), 1, penalty)
-        _report(f"calibration of {name}", fit)
-        slope = float(fit.weights[0])
-        losses = F.avg(log_loss(margin, label)), F.avg(log_loss(slope * margin + fit.bias, label))
-        rows.append((name, fit.n_examples, slope, fit.bias, *own.where(F.col("split") == TEST_SPLIT).agg(*losses).first()))
+    rows = [(name, *_fit_scaling(margins.where(F.col("model_name") == name), name, penalty)) for name in model_names]
     return small_table(scored.sparkSession, CALIBRATION_SCHEMA, rows)
 
 
-def _p1_from_features(output: Layer):
+def with_calibration(model: PooledModel, slope: float, intercept: float) -> PooledModel:
+    """The model whose own probabilities are the calibrated ones, so that any scorer can use them."""
+    return replace(model, output=Layer(slope * model.output.weights, slope * model.output.bias + [0.0, intercept]))
+
+
+def _fit_scaling(margins: DataFrame, name: str, penalty: float) -> tuple:
+    """The figures of ``CALIBRATION_SCHEMA`` for one model."""
+    margin, label, split = F.col("margin"), F.col("label"), F.col("split")
+    fit = fit_logistic(margins.where(split == TRAIN_SPLIT).withColumn("features", F.array(margin)), 1, penalty)
+    _report(f"calibration of {name}", fit)
+    slope = float(fit.weights[0])
+    losses = F.avg(log_loss(margin, label)), F.avg(log_loss(slope * margin + fit.bias, label))
+    return fit.n_examples, slope, fit.bias, *margins.where(split == TEST_SPLIT).agg(*losses).first()
+
+
+def _p1_from_features(output: Layer) -> Column:
     weights, bias = output.weights[1] - output.weights[0], output.bias[1] - output.bias[0]
     return sigmoid(sum((F.get("features", at) * weight for at, weight in enumerate(weights.tolist())), F.lit(bias)))
 

@@ -3,14 +3,17 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonesift.functions import text
 from tonesift.functions.text import VIETNAMESE_LETTERS
 from tonesift.learning import bayes
 from tonesift.learning.bayes import WordModel
-from tonesift.sources.storage import materialize
+from tonesift.sources.scratch import materialize, materialize_and_measure
+from tonesift.sources.tables import small_table
+
+REPORT_SCHEMA = "generation int, n_adopted_class0 bigint, n_adopted_class1 bigint, test_accuracy double"
 
 
 @dataclass(frozen=True)
@@ -33,27 +36,44 @@ def self_train(
     """Yield the model of the ``labelled`` comments alone, then each retrained generation.
 
     Every generation labels the distinct unlabelled comments afresh and adopts those of which it
-    is at least ``confidence`` sure. They count ``adopted_weight`` each, so that they add words
-    without drowning the human labels. Stops early when nothing is adopted.
+    is at least ``confidence`` sure. However many they are, together they count ``adopted_weight``
+    times as much as the labelled ones, so they add words without drowning the human labels.
+    Stops early when nothing is adopted.
     """
-    cleaned = text.clean_text(F.col("comment"), letters).alias("comment")
-    labelled = materialize(labelled.select("label", cleaned, F.lit(1.0).alias("weight")), "labelled")
-    # Ids are handed out before the write, so they stay the same however often the pool is read.
-    pool = unlabelled.select(cleaned).distinct().withColumn("comment_id", F.monotonically_increasing_id())
-    pool = materialize(pool, "unlabelled").where(text.has_words(F.col("comment")))
-
-    model = bayes.train(labelled, letters)
+    labelled, (n_labelled,) = materialize_and_measure(
+        bayes.to_words(labelled.select("label", "comment"), letters), "labelled", F.count("*")
+    )
+    taught = materialize(bayes.word_counts(labelled), "word-counts")
+    model = bayes.from_counts(taught, letters)
     yield Generation(model)
-    p1 = F.col("p1")
+
+    # Ids are handed out before the write, so they stay the same however often the pool is read.
+    distinct = unlabelled.select(text.clean_text(F.col("comment"), letters).alias("cleaned")).distinct()
+    pool = materialize(distinct.withColumn("comment_id", F.monotonically_increasing_id()), "unlabelled")
+    words, p1, label = text.words(F.col("cleaned")).alias("words"), F.col("p1"), F.col("label")
     for _ in range(n_generations):
-        sure = model.predict(pool).where(F.greatest(p1, 1 - p1) >= confidence)
-        tally = Observation()
-        guesses = sure.select("comment_id", (p1 > 0.5).cast("int").alias("label")).observe(
-            tally, *(F.count_if(F.col("label") == label).alias(f"n_adopted_class{label}") for label in (0, 1))
-        )
-        adopted = pool.join(materialize(guesses, "guesses"), "comment_id").drop("comment_id")
-        if not any(tally.get.values()):
+        sure = model.predict_from_words(pool.select("comment_id", words)).where(F.greatest(p1, 1 - p1) >= confidence)
+        guesses = sure.select("comment_id", (p1 > 0.5).cast("int").alias("label"))
+        guesses, n_adopted = materialize_and_measure(guesses, "guesses", F.count_if(label == 0), F.count_if(label == 1))
+        if not any(n_adopted):
             return
-        examples = labelled.unionByName(adopted.withColumn("weight", F.lit(adopted_weight)))
-        model = bayes.train(examples, letters, F.col("weight"))
-        yield Generation(model, **tally.get)
+        weight = adopted_weight * n_labelled / sum(n_adopted)
+        guessed = bayes.word_counts(pool.join(guesses, "comment_id").select(label, words))
+        weighted = guessed.withColumns({count: F.col(count) * weight for count in ("n_0", "n_1")})
+        model = bayes.from_counts(bayes.add_up(taught.unionByName(weighted)), letters)
+        yield Generation(model, *n_adopted)
+
+
+def self_train_and_save(
+    labelled: DataFrame, unlabelled: DataFrame, held_out: DataFrame, output: str, letters: str = VIETNAMESE_LETTERS
+) -> DataFrame:
+    """Save the last generation to the new folder ``output``; return one row of figures per generation.
+
+    ``test_accuracy`` is measured on the labelled comments ``held_out``, which influence no model.
+    """
+    held_out, rows = materialize(bayes.to_words(held_out, letters), "held-out"), []
+    for number, generation in enumerate(self_train(labelled, unlabelled, letters=letters)):
+        test_accuracy = generation.model.predict_from_words(held_out).agg(bayes.accuracy()).first()[0]
+        rows.append((number, generation.n_adopted_class0, generation.n_adopted_class1, test_accuracy))
+    generation.model.save(output)
+    return small_table(labelled.sparkSession, REPORT_SCHEMA, rows)

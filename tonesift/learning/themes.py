@@ -1,56 +1,72 @@
-"""Recurring themes in a set of comments, by latent Dirichlet allocation."""
+"""Recurring themes in a set of comments.
+
+A short comment is about one thing, so the model is a mixture of unigrams: every comment draws its
+words from one theme. It is fitted by expectation maximisation, with one pass over the comments per step.
+"""
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonesift.learning.batch_sums import sum_over_batches
 from tonesift.operators.traffic import with_board
-from tonesift.sources.storage import materialize, small_table
+from tonesift.session import ship_package
+from tonesift.sources.scratch import materialize, materialize_and_measure
+from tonesift.sources.tables import small_table
 
 THEME_SCHEMA = "theme_no int, typical_words array<string>"
 
+# Occurrences credited to every word in every theme, and the spread of the random first log odds.
+_SMOOTHING = 0.1
+_START_NOISE = 0.05
+
 
 def find_themes(
     comments: DataFrame,
-    n_themes: int = 8,
+    n_themes: int = 10,
     n_typical_words: int = 10,
     vocabulary_size: int = 20_000,
     min_comments: int = 5,
     max_share: float = 0.1,
+    n_passes: int = 12,
     seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """Learn themes from ``comment``; return the rows with their ``theme_no``, and the themes.
 
-    The model's vocabulary is the most frequent words that occur in at least ``min_comments``
-    comments and in at most ``max_share`` of them, which leaves out typos and filler words. A
-    comment with none of these words keeps its row, with a null theme.
+    Each wording is learned from once, so a stock phrase does not become a theme by repetition. The
+    model's vocabulary is the most frequent words that occur in at least ``min_comments`` wordings
+    and in at most ``max_share`` of them, which leaves out typos and filler words. A comment with
+    none of these words keeps its row, with a null theme.
     """
     spark = comments.sparkSession
-    letter_runs = F.regexp_extract_all(F.lower("comment"), F.lit(r"[\p{L}\p{M}]+"), 0)
-    worded = materialize(comments.withColumn("words", letter_runs).drop("comment"), "theme-words")
-    max_comments = max(min_comments, max_share * worded.count())
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=vocabulary_size, minDF=min_comments, maxDF=max_comments
-    ).fit(worded)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return worded.drop("words").withColumn("theme_no", F.lit(None).cast("int")), small_table(spark, THEME_SCHEMA)
-
-    counted = counter.transform(worded).drop("words")
-    model = LDA(k=n_themes, seed=seed, maxIter=20, subsamplingRate=0.1, learningOffset=1.0).fit(counted)
-    mixture = F.col("mixture")
-    main_theme = F.when(F.array_max(mixture) > 0, F.array_position(mixture, F.array_max(mixture)) - 1)
-    assigned = (
-        model.transform(counted)
-        .withColumn("mixture", vector_to_array("topicDistribution"))
-        .select(*worded.drop("words").columns, main_theme.cast("int").alias("theme_no"))
-    )
-    typical = _typical_words(model.topicsMatrix().toArray(), n_typical_words)
-    themes = [(number, [vocabulary[word] for word in words]) for number, words in enumerate(typical)]
-    return assigned, small_table(spark, THEME_SCHEMA, themes)
+    ship_package(spark)
+    comments = materialize(comments, "comments")
+    words = F.regexp_extract_all(F.lower("comment"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    wordings = comments.select("comment").distinct().select(words.alias("words"))
+    wordings, (n_wordings,) = materialize_and_measure(wordings, "wordings", F.count("*"))
+    vocabulary = _vocabulary(wordings, vocabulary_size, min_comments, max(min_comments, max_share * n_wordings))
+    if len(vocabulary) == 0:
+        unassigned = comments.drop("comment").withColumn("theme_no", F.lit(None).cast("int"))
+        return unassigned, small_table(spark, THEME_SCHEMA)
+
+    encoded = materialize(wordings.select(_encoded(F.col("words"), vocabulary).alias("word_ids")), "wordings")
+    log_odds = np.random.default_rng(seed).normal(0, _START_NOISE, (n_themes, len(vocabulary) + 1))
+    for _ in range(n_passes):
+        counts = _expected_counts(encoded, log_odds) + _SMOOTHING
+        log_odds = np.log(counts)
+        log_odds[:, :-1] -= np.log(counts[:, :-1].sum(axis=1, keepdims=True))
+
+    @F.arrow_udf("int")
+    def likeliest_theme(texts: pa.Array) -> pa.Array:
+        word_ids = _word_ids(texts, vocabulary)
+        themes = _theme_scores(word_ids, log_odds).argmax(axis=0)
+        return pa.array(themes, pa.int32(), mask=word_ids.value_lengths().to_numpy() == 0)
+
+    typical = [vocabulary.take(ids).to_pylist() for ids in _typical_words(counts[:, :-1], n_typical_words)]
+    assigned = comments.withColumn("theme_no", likeliest_theme(words)).drop("comment")
+    return assigned, small_table(spark, THEME_SCHEMA, list(enumerate(typical)))
 
 
 def shares_by_board(assigned: DataFrame, themes: DataFrame, threads: DataFrame) -> DataFrame:
@@ -66,8 +82,49 @@ def shares_by_board(assigned: DataFrame, themes: DataFrame, threads: DataFrame)
     )
 
 
-def _typical_words(word_by_theme: np.ndarray, n_words: int) -> np.ndarray:
+def _vocabulary(wordings: DataFrame, size: int, at_least: float, at_most: float) -> pa.Array:
+    counts = wordings.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    chosen = counts.where(F.col("count").between(at_least, at_most)).orderBy(F.desc("count"), "word").limit(size)
+    return chosen.toArrow()["word"].combine_chunks()
+
+
+def _encoded(words: Column, vocabulary: pa.Array) -> Column:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return _word_ids(texts, vocabulary)
+
+    return encode(words)
+
+
+def _word_ids(texts: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
+    """The places in the vocabulary of each text's known words."""
+    ids = pc.index_in(texts.values, vocabulary)
+    n_known_before = np.append(0, np.cumsum(ids.is_valid()))
+    return pa.ListArray.from_arrays(n_known_before[texts.offsets], ids.drop_null())
+
+
+def _theme_scores(word_ids: pa.ListArray, log_odds: np.ndarray) -> np.ndarray:
+    """Each theme's log odds for each text. ``log_odds`` has a column per word, then one of priors."""
+    text_of, ids = word_ids.value_parent_indices().to_numpy(), word_ids.flatten().to_numpy()
+    return np.array([np.bincount(text_of, theme.take(ids), len(word_ids)) + theme[-1] for theme in log_odds])
+
+
+def _expected_counts(encoded: DataFrame, log_odds: np.ndarray) -> np.ndarray:
+    """Per theme, its part of each word's occurrences and, in the last column, of the texts."""
+
+    def counts(batch: pa.RecordBatch) -> np.ndarray:
+        word_ids = batch["word_ids"]
+        scores = _theme_scores(word_ids, log_odds)
+        shares = np.exp(scores - np.logaddexp.reduce(scores))
+        ids, lengths = word_ids.flatten().to_numpy(), word_ids.value_lengths().to_numpy()
+        by_word = [np.bincount(ids, share.repeat(lengths), log_odds.shape[1] - 1) for share in shares]
+        return np.column_stack([by_word, shares.sum(axis=1)])
+
+    return sum_over_batches(encoded, counts, log_odds.shape)
+
+
+def _typical_words(word_counts: np.ndarray, n_words: int) -> np.ndarray:
     """Per theme, the words that add most to its divergence from the comments as a whole."""
-    within = word_by_theme / word_by_theme.sum(axis=0)
-    overall = word_by_theme.sum(axis=1, keepdims=True) / word_by_theme.sum()
-    return np.argsort(-within * np.log(within / overall), axis=0, kind="stable")[:n_words].T
+    within = word_counts / word_counts.sum(axis=1, keepdims=True)
+    overall = word_counts.sum(axis=0) / word_counts.sum()
+    return np.argsort(-within * np.log(within / overall), kind="stable")[:, :n_words]

@@ -12,13 +12,17 @@ class ModelError(ValueError):
 
 
 class Tokenizer(Protocol):
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """All token ids of each text, without start and end tokens."""
+
+
+class NetworkTokenizer(Tokenizer, Protocol):
+    """A tokenizer that also has the tokens that frame and pad a network's input."""
+
     start_id: int
     end_id: int
     pad_id: int
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """All token ids of each text, without start and end tokens."""
-
 
 class TextModel(ABC):
     """A two-class text classifier that travels to the executors and runs there in batches."""

@@ -92,11 +92,13 @@ class PooledModel(TextModel):
 
     def _sums(self, ids: pa.Array, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The sum of the embeddings of ``ids[start:end]`` for each start and end."""
-        # The extra row lets a range end after the last token.
-        rows = np.append(pc.index_in(ids, pa.array(self.token_ids)).to_numpy(), 0)
-        edges = np.column_stack([starts, ends]).ravel()
-        sums = np.array([np.add.reduceat(values.take(rows), edges)[::2] for values in self.embeddings.T])
-        return np.where(ends > starts, sums, 0.0).T
+        lengths = ends - starts
+        firsts, filled = lengths.cumsum() - lengths, lengths > 0
+        covered = ids.take(np.repeat(starts - firsts, lengths) + np.arange(lengths.sum()))
+        rows = pc.index_in(covered, pa.array(self.token_ids)).to_numpy().astype(np.intp)
+        sums = np.zeros((self.embeddings.shape[1], len(lengths)))
+        sums[:, filled] = [np.add.reduceat(values.take(rows), firsts[filled]) for values in self.embeddings.T]
+        return sums.T
 
     def _framed_mean(self, sums: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
         is_frame = np.isin(self.token_ids, [self.tokenizer.start_id, self.tokenizer.end_id])

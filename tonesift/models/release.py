@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tonesift.models.base import ModelError
 from tonesift.models.pooled import Layer, PooledModel
 from tonesift.models.subwords import SubwordTokenizer
-from tonesift.sources import storage, tables
+from tonesift.sources import filesystem, tables
 
 DEFAULT_MODEL = "v1"
 TOKENIZER_TABLES = ("subword_vocab", "subword_merges")
@@ -77,10 +77,10 @@ def save_model(spark: SparkSession, model: PooledModel, folder: str) -> None:
 def _fetch(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, pa.Table]:
     """Load the named tables in one job, having made sure that they are there and small."""
     paths = {name: tables.table_path(folder, name) for name in names}
-    missing = [path for path in paths.values() if not storage.exists(spark, path)]
+    missing = [path for path in paths.values() if not filesystem.exists(spark, path)]
     if missing:
         raise ModelError(f"model tables are missing: {', '.join(missing)}")
-    _require_small(folder, sum(storage.size_in_bytes(spark, path) for path in paths.values()))
+    _require_small(folder, sum(filesystem.size_in_bytes(spark, path) for path in paths.values()))
     parts = [tables.read_table(spark, paths[name], name).withColumn("table", F.lit(name)) for name in names]
     rows: DataFrame = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     loaded = rows.toArrow()

@@ -1,8 +1,8 @@
 """Byte-pair tokenization with a stored vocabulary and merge rules."""
 
 from collections.abc import Mapping
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -12,14 +12,13 @@ from tonesift.models.base import ModelError
 SPECIAL_PIECES = ("<s>", "</s>", "<pad>", "<unk>")
 WORD_END = "</w>"
 
-_REMEMBERED_WORDS = 500_000
+_ABSORBED = -1
 
 
 class SubwordTokenizer:
     """Splits text at white space and each word into vocabulary pieces.
 
-    Arrow splits a batch and finds its distinct words; Python sees only the words that this
-    worker has not met lately.
+    All distinct words of a batch are worked on together, as one array of numbered pieces.
     """
 
     def __init__(self, vocabulary: Mapping[str, int], merge_ranks: Mapping[tuple[str, str], int]):
@@ -29,7 +28,16 @@ class SubwordTokenizer:
         self.vocabulary = vocabulary
         self.merge_ranks = merge_ranks
         self.start_id, self.end_id, self.pad_id, self.unknown_id = map(vocabulary.get, SPECIAL_PIECES)
-        self._known_words: dict[str, list[int]] = {}
+
+        # Rules may pass through pieces that the vocabulary lacks. The last number stands for all others.
+        rules = [(left, right, left + right) for left, right in sorted(merge_ranks, key=merge_ranks.get)]
+        numbers = {piece: number for number, piece in enumerate(set(vocabulary).union(*rules))}
+        self._token_ids = np.array([*(vocabulary.get(piece, self.unknown_id) for piece in numbers), self.unknown_id])
+        lefts, rights, self._results = np.array([numbers[p] for rule in rules for p in rule], np.int64).reshape(-1, 3).T
+        self._pairs = pa.array(self._pair_keys(lefts, rights))
+        singles = [piece for piece in numbers if len(piece.removesuffix(WORD_END)) == 1]
+        self._single_keys = pa.array([2 * ord(piece[0]) + piece.endswith(WORD_END) for piece in singles], pa.uint32())
+        self._single_numbers = np.array([*map(numbers.get, singles), len(numbers)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """All token ids of each text, without start and end tokens."""
@@ -39,27 +47,46 @@ class SubwordTokenizer:
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each single word."""
-        if len(self._known_words) > _REMEMBERED_WORDS:
-            self._known_words.clear()
         distinct = words.dictionary_encode()
-        known = self._known_words
-        ids = [known.get(word) or self._learn(word) for word in distinct.dictionary.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int64())).take(distinct.indices)
-
-    def _learn(self, word: str) -> list[int]:
-        ids = [self.vocabulary.get(piece, self.unknown_id) for piece in self._pieces(word)]
-        self._known_words[word] = ids
-        return ids
-
-    def _pieces(self, word: str) -> list[str]:
-        """Start from code points and keep joining the neighbours with the lowest merge rank."""
-        ranks = self.merge_ranks
-        pieces = [*word[:-1], word[-1] + WORD_END] if word else []
-        while listed := ranks.keys() & pairwise(pieces):
-            left, right = min(listed, key=ranks.get)
-            at = pieces.index(left)
-            while at < len(pieces) - 1:
-                if pieces[at] == left and pieces[at + 1] == right:
-                    pieces[at] += pieces.pop(at + 1)
-                at += 1
-        return pieces
+        pieces, word_of = self._code_points(distinct.dictionary)
+        self._join_neighbours(pieces, word_of)
+        remaining = pieces != _ABSORBED
+        ends = np.bincount(word_of[remaining], minlength=len(distinct.dictionary)).cumsum()
+        return pa.ListArray.from_arrays(np.append(0, ends), self._token_ids[pieces[remaining]]).take(distinct.indices)
+
+    def _code_points(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words end to end as pieces of one code point, and the number of each piece's word."""
+        word_of = np.repeat(np.arange(len(words)), pc.utf8_length(words))
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), "")[0].as_py()
+        ends_word = np.diff(word_of, append=len(words)) > 0
+        keys = 2 * np.frombuffer(text.encode("utf-32-le"), "<u4") + ends_word
+        return self._single_numbers[_positions(keys, self._single_keys)], word_of
+
+    def _join_neighbours(self, pieces: np.ndarray, word_of: np.ndarray) -> None:
+        """In every word, apply the first rule that fits, until none does. Changes ``pieces`` in place."""
+        no_rule = len(self._pairs)
+        active = np.arange(len(pieces))
+        while len(active):
+            current, starts = pieces[active], np.flatnonzero(np.diff(word_of[active], prepend=-1))
+            rules = _positions(self._pair_keys(current, np.roll(current, -1)), self._pairs)
+            rules[starts - 1] = no_rule
+            best = np.repeat(np.minimum.reduceat(rules, starts), np.diff(starts, append=len(active)))
+            unfinished = best < no_rule
+            joins = _without_overlaps(np.flatnonzero(unfinished & (rules == best)))
+            pieces[active[joins]], pieces[active[joins + 1]] = self._results[rules[joins]], _ABSORBED
+            unfinished[joins + 1] = False
+            active = active[unfinished]
+
+    def _pair_keys(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        return lefts * len(self._token_ids) + rights
+
+
+def _positions(keys: np.ndarray, listed: pa.Array) -> np.ndarray:
+    """Where each key stands in ``listed``; one past the end if it is absent."""
+    return np.array(pc.index_in(keys, listed).fill_null(len(listed)))
+
+
+def _without_overlaps(positions: np.ndarray) -> np.ndarray:
+    """Of each run of consecutive positions, the first, the third and so on."""
+    run_starts = np.maximum.accumulate(np.where(np.diff(positions, prepend=-2) > 1, positions, 0))
+    return positions[(positions - run_starts) % 2 == 0]

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 
-from tonesift.models.base import ModelError, Tokenizer
+from tonesift.models.base import ModelError, NetworkTokenizer
 from tonesift.models.subwords import WORD_END, SubwordTokenizer
 
 # The sets of files that make a tokenizer, in order of preference.
@@ -31,7 +31,7 @@ class LibraryTokenizer:
         return pa.array(self.encode_batch(texts.to_pylist()), pa.list_(pa.int64()))
 
 
-def open_tokenizer(paths: Mapping[str, str]) -> Tokenizer:
+def open_tokenizer(paths: Mapping[str, str]) -> NetworkTokenizer:
     """The tokenizer in local files, given as paths by the names in ``TOKENIZER_LAYOUTS``."""
     if "bpe.codes" in paths:
         return _from_codes(paths["vocab.txt"], paths["bpe.codes"])

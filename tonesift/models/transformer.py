@@ -16,10 +16,10 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from tonesift.functions.tokens import FRAME_TOKENS, INPUT_WIDTH
-from tonesift.models.base import ModelError, TextModel, Tokenizer
+from tonesift.models.base import ModelError, NetworkTokenizer, TextModel
 from tonesift.models.networks import NETWORK_LAYOUTS, Network, open_network
 from tonesift.models.tokenizer_files import TOKENIZER_LAYOUTS, open_tokenizer
-from tonesift.sources import storage
+from tonesift.sources import filesystem, scratch
 
 
 @dataclass(frozen=True)
@@ -32,15 +32,15 @@ class ShippedFiles:
     @classmethod
     def ship(cls, spark: SparkSession, folder: str, layouts: Sequence[tuple[str, ...]]) -> "ShippedFiles":
         """Send the first of the ``layouts`` whose files are all in ``folder``."""
-        present = set(storage.list_names(spark, folder))
+        present = set(filesystem.list_names(spark, folder))
         names = next((layout for layout in layouts if present.issuperset(layout)), None)
         if names is None:
             raise ModelError(f"{folder} must hold {' or '.join(' with '.join(layout) for layout in layouts)}")
         # Spark tells files apart by name alone, so each is sent as a copy with a name of its own.
-        prefix, copies = uuid.uuid4().hex, storage.work_folder(spark, "model-files")
+        prefix, copies = uuid.uuid4().hex, scratch.work_folder(spark, "model-files")
         for name in names:
-            storage.copy_file(spark, f"{folder}/{name}", f"{copies}/{prefix}-{name}")
-            spark.sparkContext.addFile(storage.qualified_uri(spark, f"{copies}/{prefix}-{name}"))
+            filesystem.copy_file(spark, f"{folder}/{name}", f"{copies}/{prefix}-{name}")
+            spark.sparkContext.addFile(filesystem.qualified_uri(spark, f"{copies}/{prefix}-{name}"))
         return cls(prefix, names)
 
     def local_paths(self) -> Mapping[str, str]:
@@ -58,7 +58,7 @@ class TransformerModel(TextModel):
     batch_size: int = 64
 
     @property
-    def tokenizer(self) -> Tokenizer:
+    def tokenizer(self) -> NetworkTokenizer:
         return shipped_tokenizer(self.tokenizer_files)
 
     def logits(self, tokens: pa.ListArray) -> np.ndarray:
@@ -83,7 +83,7 @@ def load_transformer(
     return model
 
 
-def padded(tokens: pa.ListArray, tokenizer: Tokenizer, width: int) -> tuple[np.ndarray, np.ndarray]:
+def padded(tokens: pa.ListArray, tokenizer: NetworkTokenizer, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Input ids and attention mask of a batch, at most ``width`` wide."""
     kept = pc.list_slice(tokens, 0, width - FRAME_TOKENS)
     lengths = kept.value_lengths().to_numpy()[:, None]
@@ -95,7 +95,7 @@ def padded(tokens: pa.ListArray, tokenizer: Tokenizer, width: int) -> tuple[np.n
 
 
 @lru_cache(maxsize=4)
-def shipped_tokenizer(files: ShippedFiles) -> Tokenizer:
+def shipped_tokenizer(files: ShippedFiles) -> NetworkTokenizer:
     return open_tokenizer(files.local_paths())
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonesift.functions.times import micros_between, whole_millis
+from tonesift.operators.groups import with_preceding
 from tonesift.operators.inference import with_labels
 from tonesift.operators.messages import MESSAGE_KEY, decode
-from tonesift.operators.ordering import with_preceding
 
 # A partition is worked on in blocks of this many offsets, so its size never matters to one task.
 OFFSETS_PER_BLOCK = 1 << 14

@@ -40,6 +40,13 @@ def reviews(files: DataFrame, letters: str = VIETNAMESE_LETTERS) -> DataFrame:
     )
 
 
+def examples(labelled: DataFrame, split: str | None = None, letters: str = VIETNAMESE_LETTERS) -> DataFrame:
+    """``file_path``, ``label`` and ``comment`` of one split's reviews, or of all, unless cleaning empties them."""
+    if split is not None:
+        labelled = labelled.where(F.col("split") == split)
+    return labelled.where(text.survives_cleaning(F.col("comment"), letters)).select("file_path", "label", "comment")
+
+
 def inventory(files: DataFrame) -> DataFrame:
     """Per folder: its files and bytes, how many are reviews, and how long those are.
 

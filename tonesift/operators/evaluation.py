@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tonesift.functions.scores import DEFAULT_THRESHOLD, TIE_DECIMALS, score_bin, threshold_label
 from tonesift.operators.corpus import TEST_SPLIT, TRAIN_SPLIT
-from tonesift.operators.ordering import top_per_group, with_preceding
-from tonesift.sources.storage import materialize, small_table
+from tonesift.operators.groups import top_per_group, with_preceding
+from tonesift.sources.scratch import materialize
+from tonesift.sources.tables import small_table
 
 THRESHOLD_DECIMALS = 6
 

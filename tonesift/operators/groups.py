@@ -1,4 +1,4 @@
-"""Order-dependent operators that stay parallel when one group holds most of the rows."""
+"""Rankings, running totals and sizes per group that stay parallel when one group holds most of the rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +9,11 @@ _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 1024
 
 
+def salt(*columns: str) -> Column:
+    """One of a fixed number of values, chosen by ``columns``, with which to split a large group."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, place: str = "place"
 ) -> DataFrame:
@@ -23,10 +28,22 @@ def top_per_group(
         return candidates.withColumn(place, number).where(F.col(place) <= k)
 
     if k >= int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
-        rows = cut(rows, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))])
+        rows = cut(rows, [*keys, salt(*rows.columns)])
     return cut(rows, keys)
 
 
+def top_distinct_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, place: str = "place"
+) -> DataFrame:
+    """Like ``top_per_group``, where copies of a row count once. Only copies may tie in ``order``.
+
+    Each task's own first ``k`` are found before copies are merged, so the other rows are never shuffled.
+    """
+    rank_in_task = F.dense_rank().over(Window.partitionBy(*keys, "_task").orderBy(*order))
+    ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn(place, rank_in_task)
+    return top_per_group(ranked.where(F.col(place) <= k).drop("_task", place).distinct(), keys, order, k, place)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's one row with the greatest ``order`` columns."""
     return top_per_group(rows, keys, [F.desc(column) for column in order], 1, "_place").drop("_place")
@@ -73,7 +90,7 @@ def with_preceding(
 
 def with_group_size(rows: DataFrame, key: str, row_id: str, size: str) -> DataFrame:
     """Add ``size``, the number of rows with the same non-null ``key``, without gathering a group."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))
+    salted = rows.withColumn("_salt", salt(row_id))
     shares = salted.groupBy(key, "_salt").count()
     sizes = shares.select(key, "_salt", F.sum("count").over(Window.partitionBy(key)).alias(size))
     return salted.join(sizes, [key, "_salt"]).select(*rows.columns, size)

@@ -1,5 +1,6 @@
 """From a crawl list and stored forum pages to cleaned comments. Nothing here fetches a page."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tonesift.functions import text, times
 from tonesift.operators import markup
+from tonesift.operators.groups import latest_per_key, salt, with_preceding
 from tonesift.operators.markup import Selector
-from tonesift.operators.ordering import latest_per_key, with_preceding
 
 # Of several fetches, the one with the greatest of these is the latest.
 FETCH_ORDER = ("fetched_at", "page_id")
@@ -79,53 +80,50 @@ def kept_comments(pages: DataFrame, rules: HarvestRules = HarvestRules()) -> Dat
 
 
 def with_page_comments(pages: DataFrame, rules: HarvestRules = HarvestRules()) -> DataFrame:
-    """Replace ``html`` by ``comments``, the array of the page's kept ``pos`` and ``comment``."""
+    """Replace ``html`` by two arrays, keeping one row per page.
 
-    def joined(element: Column) -> Column:
-        return F.array_join(element["text_nodes"], " ")
+    ``judged`` has the ``pos``, ``text`` and ``verdict`` of every comment element, and ``comments``
+    the ``pos`` and cleaned ``comment`` of those that are kept.
+    """
 
-    def cleaned(element: Column) -> Column:
-        comment = text.clean_text(joined(element), rules.letters)
-        return F.struct(element["pos"].alias("pos"), comment.alias("comment"))
+    def judge(found: Column) -> Column:
+        joined = F.array_join(found["text_nodes"], " ")
+        verdict = rules.verdict(found["ancestors"], joined)
+        return F.struct(found["pos"].alias("pos"), joined.alias("text"), verdict.alias("verdict"))
 
-    kept = F.filter("elements", lambda found: rules.verdict(found["ancestors"], joined(found)) == "kept")
-    parsed = markup.with_elements(pages, rules.selector)
-    return parsed.withColumn("comments", F.transform(kept, cleaned)).drop("elements")
+    def clean(kept: Column) -> Column:
+        return F.struct(kept["pos"].alias("pos"), text.clean_text(kept["text"], rules.letters).alias("comment"))
 
+    return (
+        markup.with_elements(pages, rules.selector)
+        .withColumn("judged", F.transform("elements", judge))
+        .withColumn("comments", F.transform(F.filter("judged", lambda found: found["verdict"] == "kept"), clean))
+        .drop("elements")
+    )
 
-def thread_comments(threads: DataFrame, pages: DataFrame, rules: HarvestRules = HarvestRules()) -> DataFrame:
-    """``thread_id``, ``page_no``, ``pos`` and ``comment`` from each listed page's latest fetch.
 
-    A page is parsed once, however many threads list it; unlisted and older fetches never are.
-    """
-    manifest = page_manifest(threads)
-    comments = kept_comments(_latest_listed(pages, manifest), rules).select("url", "pos", "comment")
-    return comments.join(manifest, "url").select("thread_id", "page_no", "pos", "comment")
+def thread_comments(threads: DataFrame, pages: DataFrame, rules: HarvestRules = HarvestRules()) -> DataFrame:
+    """``thread_id``, ``page_no``, ``pos`` and ``comment`` from each listed page's latest fetch."""
+    comments = _read_listed_pages(threads, pages, lambda latest: kept_comments(latest, rules))
+    return comments.select("thread_id", "page_no", "pos", "comment")
 
 
 def funnel(threads: DataFrame, pages: DataFrame, rules: HarvestRules = HarvestRules()) -> DataFrame:
     """Per listed thread: its pages listed and fetched, and its elements by verdict."""
-    manifest = page_manifest(threads)
-    verdict, element_text = F.col("verdict"), F.array_join("text_nodes", " ")
-    is_emptied = (verdict == "kept") & (text.clean_text(element_text, rules.letters) == "")
-    per_page = (
-        markup.with_elements(_latest_listed(pages, manifest), rules.selector)
-        .select("url", F.inline_outer("elements"))
-        .withColumn("verdict", F.when(F.isnotnull("pos"), rules.verdict(F.col("ancestors"), element_text)))
-        .groupBy("url")
-        .agg(
-            F.lit(1).alias("n_fetched"),
-            *(F.count_if(verdict == name).alias(f"n_{name}") for name in VERDICTS),
-            F.count_if(is_emptied).alias("n_empty"),
-        )
-    )
-    counts = ["n_listed", *per_page.drop("url").columns]
+    per_page = {
+        "n_fetched": F.lit(1),
+        **{f"n_{verdict}": _occurrences("judged.verdict", verdict) for verdict in VERDICTS},
+        "n_empty": _occurrences("comments.comment", ""),
+    }
+
+    def count(latest: DataFrame) -> DataFrame:
+        return with_page_comments(latest, rules).withColumns(per_page)
+
     return (
-        manifest.withColumn("n_listed", F.lit(1))
-        .join(per_page, "url", "left")
-        .unionByName(threads.select("thread_id"), allowMissingColumns=True)
+        threads.select("thread_id", F.greatest("num_pages", F.lit(0)).alias("n_listed"))
+        .unionByName(_read_listed_pages(threads, pages, count), allowMissingColumns=True)
         .groupBy("thread_id")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ["n_listed", *per_page]))
     )
 
 
@@ -181,6 +179,19 @@ def comment_changes(pages: DataFrame, rules: HarvestRules = HarvestRules()) -> D
     )
 
 
-def _latest_listed(pages: DataFrame, manifest: DataFrame) -> DataFrame:
-    latest = latest_per_key(pages, ["url"], FETCH_ORDER)
-    return latest.join(manifest, "url", "left_semi").select("url", "html")
+def _read_listed_pages(threads: DataFrame, pages: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``page_manifest``, each with what ``read`` makes of its URL's latest fetch.
+
+    A page is read once, however many threads list it; unlisted and older fetches never are. The
+    listings of one URL are split by a salt, and its result is copied only to the salts in use.
+    """
+    # The manifest may be far larger than the crawl list that Spark estimates it by, so it is never broadcast.
+    manifest = page_manifest(threads).withColumn("salt", salt("thread_id"))
+    listed = manifest.groupBy("url").agg(F.collect_set("salt").alias("salts"))
+    latest = latest_per_key(pages, ["url"], FETCH_ORDER).select("url", "html")
+    results = read(latest.join(listed.hint("merge"), "url")).withColumn("salt", F.explode("salts"))
+    return results.join(manifest.hint("merge"), ["url", "salt"]).drop("salts", "salt")
+
+
+def _occurrences(array: str, value: str) -> Column:
+    return F.size(array) - F.size(F.array_remove(array, value))

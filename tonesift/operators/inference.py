@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tonesift.functions import scores, tokens
 from tonesift.functions.scores import DEFAULT_THRESHOLD
-from tonesift.models.base import TextModel, Tokenizer
+from tonesift.models.base import NetworkTokenizer, TextModel, Tokenizer
 from tonesift.models.pooled import PooledModel
 from tonesift.session import ship_package
 
@@ -34,7 +34,7 @@ def with_token_ids(rows: DataFrame, text: str, tokenizer: Tokenizer) -> DataFram
 
 
 def with_model_inputs(
-    rows: DataFrame, text: str, tokenizer: Tokenizer, width: int = tokens.INPUT_WIDTH
+    rows: DataFrame, text: str, tokenizer: NetworkTokenizer, width: int = tokens.INPUT_WIDTH
 ) -> DataFrame:
     """Add the fixed-width ``input_ids`` and ``attention_mask``, and whether they are ``truncated``."""
     ids, n_tokens = F.col("token_ids"), F.array_size("token_ids")

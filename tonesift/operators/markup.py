@@ -1,10 +1,11 @@
-"""Finding elements in a column of HTML, with the standard library's tolerant parser."""
+"""Finding elements in a column of HTML."""
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,31 +17,24 @@ from tonesift.session import ship_package
 # The elements that HTML defines to have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Python refuses to read a number of thousands of digits. Eight are already beyond Unicode.
-_ENDLESS_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-
-_ELEMENT = pa.struct(
-    [("pos", pa.int32()), ("ancestors", pa.list_(pa.string())), ("text_nodes", pa.list_(pa.string()))]
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_ATTRIBUTES = rf"[^>=/]*+(?:(?:=\s*+{_VALUE}|/(?!>))[^>=/]*+)*+"
+_ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+(=)\s*+({_VALUE}))?", re.ASCII)
+
+# Anything that is not text. Whatever is left open runs to the end of the page.
+_MARKUP = re.compile(
+    rf"""<(?: (?i: script(?=[\s>]) {_ATTRIBUTES} > .*? (?:</script\s*>|\Z) )
+            | (?i: style(?=[\s>]) {_ATTRIBUTES} > .*? (?:</style\s*>|\Z) )
+            | (?P<name>/?[a-zA-Z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) (?P<self_closed>/?) (?:>|\Z)
+            | !-- (?:-?>|.*?(?:-->|\Z))
+            | [!?/] [^>]*+ (?:>|\Z) )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 
+# Python refuses to read a number of thousands of digits. Eight are already beyond Unicode.
+_ENDLESS_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-@dataclass(slots=True, eq=False)
-class Element:
-    """An element whose content is ``Page.nodes[start:end]``; ``end`` is None if it never closes."""
-
-    tag: str
-    attributes: dict[str, str | None]
-    parent: "Element | None"
-    start: int
-    end: int | None = None
-
-    def ancestors(self) -> list[str]:
-        """The names of the enclosing elements, outermost first."""
-        names, element = [], self.parent
-        while element is not None:
-            names.append(element.tag)
-            element = element.parent
-        return names[::-1]
+_ELEMENT = pa.struct([("pos", pa.int32()), ("ancestors", pa.list_(pa.string())), ("text_nodes", pa.list_(pa.string()))])
 
 
 @dataclass(frozen=True)
@@ -51,96 +45,88 @@ class Selector:
     attribute: str | None = None
     value: str | None = None
 
+    def accepts(self, attributes: Mapping[str, str | None]) -> bool:
+        if self.attribute is None:
+            return True
+        name = self.attribute.lower()
+        return name in attributes and self.value in (None, attributes[name])
+
 
-class Page(HTMLParser):
-    """A parsed page: its elements and runs of text as one list in document order.
+class Page:
+    """A page split at its tags. An element is known by the number of its start tag.
 
     An end tag closes the nearest open element of its name and all inside it; a stray one closes
     nothing, and no element is closed or implied otherwise. Scripts, styles and comments hold
     nothing. No markup raises an error.
     """
 
-    CDATA_CONTENT_ELEMENTS = ("script", "style")
-    RCDATA_CONTENT_ELEMENTS = ()
-
     def __init__(self, html: str):
-        super().__init__()
-        self.nodes: list[Element | str] = []
-        self._innermost: Element | None = None
-        self._n_open: Counter[str] = Counter()
-        self._in_text = False
-        self.feed(_ENDLESS_ENTITY.sub(r"&#\1", html))
-        self.close()
-
-    def find(self, selector: Selector, within: Element | None = None) -> Iterator[Element]:
-        """The matching elements at any depth, in the order of their start tags."""
-        tag, name = selector.tag.lower(), selector.attribute and selector.attribute.lower()
-        for node in self.nodes if within is None else self.nodes[within.start : within.end]:
-            if isinstance(node, Element) and node.tag == tag and (not name or name in node.attributes):
-                if selector.value is None or node.attributes[name] == selector.value:
-                    yield node
-
-    def texts(self, element: Element, without: str | None = None) -> list[str]:
-        """An element's stripped, non-empty runs of text, skipping elements named ``without``."""
-        runs, resume_at = [], 0
-        for at, node in enumerate(self.nodes[element.start : element.end], element.start):
-            if at < resume_at:
+        parts = _MARKUP.split(_ENDLESS_ENTITY.sub(r"&#\1", html))
+        self._names = names = [name and name.lower() for name in parts[1::4]]
+        self._attributes, self_closed, self._text_after = parts[2::4], parts[3::4], parts[4::4]
+        self._parents, self._ends = parents, ends = [None] * len(names), [len(names)] * len(names)
+
+        innermost, n_open = None, defaultdict(int)
+        for tag, name in enumerate(names):
+            if name is None:
                 continue
-            if isinstance(node, str):
-                runs.append(node.strip())
-            elif node.tag == without:
-                resume_at = node.end or len(self.nodes)
-        return [run for run in runs if run]
-
-    def handle_starttag(self, tag, attrs):
-        self._in_text = False
-        element = Element(tag, dict(attrs), self._innermost, len(self.nodes) + 1)
-        self.nodes.append(element)
-        if tag in VOID_TAGS:
-            element.end = element.start
-        else:
-            self._innermost = element
-            self._n_open[tag] += 1
-
-    def handle_endtag(self, tag):
-        self._in_text = False
-        while self._n_open[tag]:
-            closed, self._innermost = self._innermost, self._innermost.parent
-            closed.end = len(self.nodes)
-            self._n_open[closed.tag] -= 1
-            if closed.tag == tag:
-                break
-
-    def handle_data(self, data):
-        if self._in_text:
-            self.nodes[-1] += data
-        elif self._innermost is None or self._innermost.tag not in self.CDATA_CONTENT_ELEMENTS:
-            self.nodes.append(data)
-            self._in_text = True
-
-    def handle_comment(self, data):
-        self._in_text = False
-
-    handle_decl = handle_pi = unknown_decl = handle_comment
-
-    def parse_marked_section(self, i, report=1):
-        # Browsers read "<![...>" as a comment; the inherited method raises on unknown keywords.
-        return self.parse_bogus_comment(i, report)
-
-    def updatepos(self, i, j):
-        # Line numbers are not used, so they are not counted.
-        return j
-
-
-def read_pages(
-    pages: DataFrame, column: str, read: Callable[[Page], list[tuple]], item: pa.StructType
-) -> DataFrame:
+            if name[0] == "/":
+                name, closed = name[1:], None
+                while closed != name and n_open[name]:
+                    closed, ends[innermost], innermost = names[innermost], tag, parents[innermost]
+                    n_open[closed] -= 1
+            elif name in VOID_TAGS or self_closed[tag]:
+                parents[tag], ends[tag] = innermost, tag
+            else:
+                parents[tag], innermost = innermost, tag
+                n_open[name] += 1
+
+    def find(self, selector: Selector, within: int | None = None) -> Iterator[int]:
+        """The matching elements at any depth, in the order of their start tags."""
+        names, wanted = self._names, selector.tag.lower()
+        tags = range(len(names)) if within is None else range(within + 1, self._ends[within])
+        return (tag for tag in tags if names[tag] == wanted and selector.accepts(self.attributes(tag)))
+
+    def attributes(self, element: int) -> Mapping[str, str | None]:
+        """The decoded values by lower-case name; None for an attribute without a value."""
+        return _read_attributes(self._attributes[element])
+
+    def ancestors(self, element: int) -> list[str]:
+        """The names of the enclosing elements, outermost first."""
+        names = []
+        while (element := self._parents[element]) is not None:
+            names.append(self._names[element])
+        return names[::-1]
+
+    def texts(self, element: int, without: str | None = None) -> list[str]:
+        """An element's decoded, stripped, non-empty runs of text, skipping elements named ``without``."""
+        runs, tag = [], element
+        while tag < self._ends[element]:
+            if run := unescape(self._text_after[tag]).strip():
+                runs.append(run)
+            tag += 1
+            if without and tag < self._ends[element] and self._names[tag] == without:
+                tag = self._ends[tag]
+        return runs
+
+
+@lru_cache(maxsize=1_024)
+def _read_attributes(source: str) -> Mapping[str, str | None]:
+    return {
+        name.lower(): unescape(value[1:-1] if value.startswith(("'", '"')) else value) if has_value else None
+        for name, has_value, value in _ATTRIBUTE.findall(source)
+    }
+
+
+def read_pages(pages: DataFrame, column: str, read: Callable[[Page], list[tuple]], item: pa.StructType) -> DataFrame:
     """Replace ``html`` by ``column``, the array of ``item`` records that ``read`` finds in it."""
     ship_package(pages.sparkSession)
 
     @F.arrow_udf(from_arrow_type(pa.list_(item)))
     def parse_html(bodies: pa.Array) -> pa.Array:
-        return pa.array([read(Page(body.as_py() or "")) for body in bodies], pa.list_(item))
+        distinct = bodies.fill_null("").dictionary_encode()
+        found = pa.array([read(Page(body.as_py())) for body in distinct.dictionary], pa.list_(item))
+        return found.take(distinct.indices)
 
     # Otherwise the optimizer may copy the call into a filter and parse each page twice.
     return pages.withColumn(column, parse_html.asNondeterministic()("html")).drop("html")
@@ -150,7 +136,7 @@ def with_elements(pages: DataFrame, selector: Selector) -> DataFrame:
     """Replace ``html`` by ``elements``: each match's ``pos``, ``ancestors`` and ``text_nodes``."""
 
     def matches(page: Page) -> list[tuple]:
-        return [(pos, found.ancestors(), page.texts(found)) for pos, found in enumerate(page.find(selector))]
+        return [(pos, page.ancestors(found), page.texts(found)) for pos, found in enumerate(page.find(selector))]
 
     return read_pages(pages, "elements", matches, _ELEMENT)
 

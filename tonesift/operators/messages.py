@@ -1,4 +1,4 @@
-"""Topic records as comments and scores. All but ``drop_repeats`` are stateless on a stream."""
+"""Topic records as comments and scores. Decoding and scoring are stateless, so they serve streams too."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tonesift.functions import payloads, scores, text, times
 from tonesift.functions.scores import DEFAULT_THRESHOLD
 from tonesift.models.base import TextModel
-from tonesift.operators.inference import classify
+from tonesift.models.pooled import PooledModel
+from tonesift.operators.inference import classify, with_vector
 
 # What identifies a record within its topic. Rows that agree in these are copies.
 MESSAGE_KEY = ("msg_partition", "msg_offset")
@@ -23,6 +24,11 @@ def decode(records: DataFrame) -> DataFrame:
     return records.withColumns(as_text).select("*", F.inline(F.array(payloads.read_payload(F.col("value")))))
 
 
+def comments(records: DataFrame) -> DataFrame:
+    """The decoded records that have a comment."""
+    return decode(records).where(F.isnotnull("comment"))
+
+
 def score(records: DataFrame, model: TextModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Decode and classify each record. One without a comment keeps its row, with null scores."""
     return classify(decode(records), "comment", model, threshold)
@@ -37,6 +43,11 @@ def drop_repeats(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(MESSAGE_KEY))
 
 
+def vectors(records: DataFrame, model: PooledModel) -> DataFrame:
+    """Partition, offset and the model's pooled ``vector`` of each archived message with a comment."""
+    return drop_repeats(with_vector(comments(records), "comment", model).select(*MESSAGE_KEY, "vector"))
+
+
 def result_rows(scored: DataFrame) -> DataFrame:
     """The scorer's output: the whole payload, the label as a float, the probabilities as JSON."""
     return scored.select(

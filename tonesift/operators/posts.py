@@ -1,18 +1,17 @@
 """Whole forum posts, and the chains that their quotes form."""
 
-from functools import reduce
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonesift.functions.times import parse_instant
 from tonesift.operators import markup
+from tonesift.operators.groups import latest_per_key, with_group_size
 from tonesift.operators.harvest import FETCH_ORDER, HarvestRules
-from tonesift.operators.markup import Element, Page, Selector
-from tonesift.operators.ordering import latest_per_key, with_group_size
-from tonesift.sources.storage import materialize
+from tonesift.operators.markup import Page, Selector
+from tonesift.sources.scratch import materialize, materialize_and_measure
 
+_ARTICLE, _TIME = Selector("article", "data-post"), Selector("time")
 _POST = pa.struct(
     [("pos", pa.int32())]
     + [(name, pa.string()) for name in ("post_id", "author", "posted_at", "quoted_post", "own_text")]
@@ -27,8 +26,7 @@ def latest_posts(pages: DataFrame, rules: HarvestRules = HarvestRules()) -> Data
     """
 
     def posts_of(page: Page) -> list[tuple]:
-        articles = page.find(Selector("article", "data-post"))
-        return [(pos, *_read_post(page, article, rules)) for pos, article in enumerate(articles)]
+        return [(pos, *_read_post(page, article, rules)) for pos, article in enumerate(page.find(_ARTICLE))]
 
     typed = {
         "post_id": _whole_number(F.col("post_id")),
@@ -49,53 +47,73 @@ def latest_posts(pages: DataFrame, rules: HarvestRules = HarvestRules()) -> Data
 def quote_chains(posts: DataFrame) -> DataFrame:
     """Each post's ``root_post``, its ``depth`` below it and the ``tree_size`` of that root.
 
-    A post's parent is the post it quotes, if that is known and has a smaller id. Every post
-    points at an ancestor and then repeatedly takes over that ancestor's pointer, so a chain of
-    length n needs about log2(n) joins. Posts that have reached their root are not written again.
+    A post's parent is the post it quotes, if that is known and has a smaller id. Every reply
+    points at its parent and then repeatedly takes over the pointer of the post it points at, so
+    a chain of length n needs about log2(n) joins.
     """
     links = materialize(posts.select("post_id", "quoted_post"), "quotes")
-    known = links.select(F.col("post_id").alias("parent"))
-    quotes_older = (F.col("quoted_post") == F.col("parent")) & (F.col("parent") < F.col("post_id"))
-    pointers = links.join(known, quotes_older, "left").select(
-        "post_id",
-        F.coalesce("parent", "post_id").alias("root_post"),
-        F.isnotnull("parent").cast("int").alias("depth"),
-        F.isnull("parent").alias("at_root"),
+    replies = (
+        links.where(F.col("quoted_post") < F.col("post_id"))
+        .withColumnRenamed("quoted_post", "root_post")
+        .join(links.select(F.col("post_id").alias("root_post")), "root_post", "left_semi")
+        .withColumns({"depth": F.lit(1), "is_settled": F.lit(False)})
     )
+    n_climbing = None
+    while n_climbing != 0:
+        replies, (n_climbing,) = materialize_and_measure(_jump(replies), "quotes", F.count_if(~F.col("is_settled")))
 
-    settled: list[DataFrame] = []
-    while True:
-        progress = Observation()
-        counted = pointers.observe(progress, F.count_if(~F.col("at_root")).alias("n_climbing"))
-        pointers = materialize(counted, "quotes")
-        settled.append(pointers.where("at_root"))
-        if progress.get["n_climbing"] == 0:
-            break
-        climbing = pointers.where(~F.col("at_root"))
-        pointers = _jump(climbing, reduce(DataFrame.unionByName, [*settled, climbing]))
-
-    chains = reduce(DataFrame.unionByName, settled).drop("at_root")
+    chains = links.join(replies, "post_id", "left").select(
+        "post_id", F.coalesce("root_post", "post_id").alias("root_post"), F.zeroifnull("depth").alias("depth")
+    )
     return with_group_size(chains, "root_post", "post_id", "tree_size")
 
 
-def _jump(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Move each pointer on to where its target points."""
-    pairs = climbing.alias("post").join(everyone.alias("up"), F.col("post.root_post") == F.col("up.post_id"))
-    depth = F.col("post.depth") + F.col("up.depth")
-    return pairs.select("post.post_id", "up.root_post", depth.alias("depth"), "up.at_root")
+def reply_tone(classified: DataFrame) -> DataFrame:
+    """Per label of a quoted post and label of a reply to it: the replies, and their share under the first.
+
+    Replies are counted per quoted post before the join, so a much-quoted post brings two rows to it.
+    """
+    scored = classified.where(F.isnotnull("prediction"))
+    labelled = materialize(scored.select("post_id", "quoted_post", "prediction"), "posts")
+    replies = (
+        labelled.where(F.isnotnull("quoted_post"))
+        .groupBy(F.col("quoted_post").alias("post_id"), F.col("prediction").alias("reply_prediction"))
+        .count()
+    )
+    n_replies = F.col("n_replies")
+    return (
+        replies.join(labelled, "post_id")
+        .groupBy(F.col("prediction").alias("quoted_prediction"), "reply_prediction")
+        .agg(F.sum("count").alias("n_replies"))
+        .withColumn("share", n_replies / F.sum(n_replies).over(Window.partitionBy("quoted_prediction")))
+    )
+
+
+def _jump(replies: DataFrame) -> DataFrame:
+    """Move each pointer on to where its target points. One whose target is no reply has found its root.
+
+    Settled replies stay out of the join, and adaptive execution splits those under a much-quoted post.
+    """
+    targets = replies.select(F.col("post_id").alias("root_post"), F.struct(*replies.columns).alias("target"))
+    climbed = replies.where(~F.col("is_settled")).join(targets, "root_post", "left")
+    return climbed.select(
+        "post_id",
+        F.coalesce("target.root_post", "root_post").alias("root_post"),
+        (F.col("depth") + F.zeroifnull("target.depth")).alias("depth"),
+        F.coalesce("target.is_settled", F.lit(True)).alias("is_settled"),
+    ).unionByName(replies.where("is_settled"))
 
 
-def _read_post(page: Page, article: Element, rules: HarvestRules) -> tuple:
-    time = next(page.find(Selector("time"), article), None)
-    quote = next(page.find(Selector(rules.quote_tag, "data-quote"), article), None)
-    bodies = page.find(rules.selector, article)
-    body = next((found for found in bodies if rules.quote_tag not in found.ancestors()), None)
+def _read_post(page: Page, article: int, rules: HarvestRules) -> tuple:
+    times = (page.attributes(time).get("datetime") for time in page.find(_TIME, article))
+    quotes = page.find(Selector(rules.quote_tag, "data-quote"), article)
+    bodies = (body for body in page.find(rules.selector, article) if rules.quote_tag not in page.ancestors(body))
     return (
-        article.attributes["data-post"],
-        article.attributes.get("data-author"),
-        time and time.attributes.get("datetime"),
-        quote and quote.attributes["data-quote"],
-        body and " ".join(page.texts(body, without=rules.quote_tag)),
+        page.attributes(article)["data-post"],
+        page.attributes(article).get("data-author"),
+        next(times, None),
+        next((page.attributes(quote)["data-quote"] for quote in quotes), None),
+        next((" ".join(page.texts(body, without=rules.quote_tag)) for body in bodies), None),
     )
 
 

@@ -1,4 +1,4 @@
-"""Reports on classified traffic. Inputs have one row per message, with ``msg_day`` and scores."""
+"""Reports on classified traffic. Unless noted, inputs have one row per message, with ``msg_day`` and scores."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonesift.functions.scores import DEFAULT_THRESHOLD, TIE_DECIMALS, score_bin, threshold_label
+from tonesift.operators.groups import top_distinct_per_group, top_per_group
 from tonesift.operators.messages import MESSAGE_KEY
-from tonesift.operators.ordering import top_per_group
-from tonesift.sources.storage import materialize, small_table
+from tonesift.sources.scratch import materialize
+from tonesift.sources.tables import small_table
 
 NO_BOARD = "(none)"
 
@@ -32,22 +33,24 @@ def model_disagreement(messages: DataFrame, threshold: float = DEFAULT_THRESHOLD
 
 
 def borderline(scored: DataFrame, k: int = 20, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per day, the ``k`` messages whose score is nearest to the threshold, with their ``place``."""
+    """Per day, the ``k`` messages whose score is nearest to the threshold. Repeated rows count once."""
+    details = [*MESSAGE_KEY, "comment", "p1", "prediction"]
     distance = F.round(F.abs(F.col("p1") - threshold), TIE_DECIMALS)
-    return top_per_group(scored, ["msg_day"], [distance, *MESSAGE_KEY], k)
+    queue = top_distinct_per_group(scored.select("msg_day", *details), ["msg_day"], [distance, *MESSAGE_KEY], k)
+    return queue.select("msg_day", "place", *details)
 
 
 def stratified_sample(scored: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
     """``k`` messages per day and class, or all of fewer, with ``draw_no`` and sampling ``weight``.
 
     Messages are drawn in the order of a seeded hash of their identity, so the sample depends on
-    neither row order nor partitioning.
+    neither row order nor partitioning. Repeated rows count once.
     """
-    strata, n_messages = ["msg_day", "prediction"], F.count("*")
+    strata, n_messages = ["msg_day", "prediction"], F.count_distinct(*MESSAGE_KEY)
     messages = materialize(scored.select(*strata, *MESSAGE_KEY, "comment"), "sample-frame")
     weights = messages.groupBy(*strata).agg((n_messages / F.least(n_messages, F.lit(k))).alias("weight"))
     lottery = [F.xxhash64(F.lit(seed), *MESSAGE_KEY), *MESSAGE_KEY]
-    drawn = top_per_group(messages, strata, lottery, k, "draw_no")
+    drawn = top_distinct_per_group(messages, strata, lottery, k, "draw_no")
     return drawn.join(weights, strata).select(*strata, "draw_no", "weight", *MESSAGE_KEY, "comment")
 
 

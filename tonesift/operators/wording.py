@@ -1,23 +1,28 @@
 """Which words and phrases lie behind the classifier's decisions, and how long the inputs are."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonesift.functions import text
 from tonesift.functions.scores import TIE_DECIMALS, sigmoid
-from tonesift.functions.tokens import FRAME_TOKENS, is_truncated, used_positions
+from tonesift.functions.tokens import FRAME_TOKENS, count_token, is_truncated, used_positions
 from tonesift.models.pooled import PooledModel
-from tonesift.operators.inference import share
-from tonesift.operators.ordering import top_per_group
+from tonesift.models.subwords import SubwordTokenizer
+from tonesift.operators.groups import top_per_group
+from tonesift.operators.inference import share, with_token_ids
 
 # Leaving out each word takes a vector per word, so a batch is worked on in slices.
 _TEXTS_AT_A_TIME = 500
 
+# With this many buckets for each phrase that could be frequent, rare phrases alone fill none.
+_BUCKETS_PER_FREQUENT_PHRASE = 8
+
 
 def strongest_word(rows: DataFrame, text_column: str, model: PooledModel) -> DataFrame:
     """For each text with words, the one whose removal moves ``p1`` most; the earliest on a tie.
@@ -81,23 +86,43 @@ def class_words(scored: DataFrame, k: int = 30, smoothing: int = 10) -> DataFram
 def frequent_phrases(scored: DataFrame, min_share: float = 0.0005) -> DataFrame:
     """Per predicted class, the two-word phrases that make up at least ``min_share`` of all.
 
-    The counts are exact. Each task counts its phrases before the shuffle, so a stock phrase
-    costs one row per task.
+    The counts are exact, yet the mass of rare phrases is never shuffled (Park, Chen and Yu, 1995).
+    A first pass counts a fixed number of hash buckets. A frequent phrase lies in a frequent
+    bucket, so the second pass counts only the phrases of those.
     """
-    next_word = F.get("words", F.col("word_no") + 1)
-    counts = (
+    n_buckets = math.ceil(_BUCKETS_PER_FREQUENT_PHRASE / min_share)
+    pairs = (
         scored.select("prediction", text.words(F.col("comment")).alias("words"))
         .select("*", F.posexplode_outer("words").alias("word_no", "word"))
-        .where(next_word.isNotNull())
-        .groupBy("prediction", F.concat_ws(" ", "word", next_word).alias("phrase"))
-        .agg(F.count("*").alias("n_estimate"))
+        .withColumn("next_word", F.get("words", F.col("word_no") + 1))
+        .where(F.isnotnull("next_word"))
+        .withColumn("bucket", F.pmod(F.xxhash64("word", "next_word"), F.lit(n_buckets)).cast("int"))
     )
-    totals = counts.groupBy("prediction").agg(F.sum("n_estimate").alias("n_phrases"))
-    # The broadcast side has one row for each of the two classes.
+    frequent_buckets = (
+        pairs.groupBy("prediction", "bucket")
+        .count()
+        .withColumn("n_phrases", F.sum("count").over(Window.partitionBy("prediction")))
+        .where(F.col("count") / F.col("n_phrases") >= min_share)
+    )
+    # At most 1 / min_share buckets of each class are frequent, which bounds the broadcast.
     return (
-        counts.join(F.broadcast(totals), "prediction")
+        pairs.join(F.broadcast(frequent_buckets), ["prediction", "bucket"])
+        .groupBy("prediction", F.concat_ws(" ", "word", "next_word").alias("phrase"), "n_phrases")
+        .agg(F.count("*").alias("n_estimate"))
         .where(F.col("n_estimate") / F.col("n_phrases") >= min_share)
-        .select("prediction", "phrase", "n_phrases", "n_estimate")
+    )
+
+
+def vocabulary_gaps(comments: DataFrame, tokenizer: SubwordTokenizer, k: int = 100) -> DataFrame:
+    """The ``k`` words with unknown tokens that occur in the most messages. Each word is tokenized once."""
+    words = comments.select(F.explode(F.array_distinct(text.words(F.col("comment")))).alias("word"))
+    tokenized = with_token_ids(words.groupBy("word").agg(F.count("*").alias("n_messages")), "word", tokenizer)
+    n_unknown = count_token(F.col("token_ids"), tokenizer.unknown_id)
+    return (
+        tokenized.select("word", "n_messages", F.size("token_ids").alias("n_tokens"), n_unknown.alias("n_unknown"))
+        .where(F.col("n_unknown") > 0)
+        .orderBy(F.desc("n_messages"), "word")
+        .limit(k)
     )
 
 

@@ -9,7 +9,7 @@ from tonesift.jobs import collect
 from tonesift.operators import corpus, harvest
 from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.plans.inputs import Inputs
-from tonesift.sources import exports, storage
+from tonesift.sources import exports, scratch, tables
 from tonesift.sources.topics import FolderTopic, to_messages
 
 # The lower-case letters beyond ASCII of French, German and Spanish.
@@ -45,10 +45,10 @@ def cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the corpus, and return what the CSV snapshot and the topic hold afterwards."""
-    folder = storage.work_folder(spark, "ingest")
+    folder = scratch.work_folder(spark, "ingest")
     snapshot, topic = f"{folder}/snapshot", FolderTopic(f"{folder}/topic")
     if not collect.ingest_reviews(Inputs(spark, data_dir).spread("review_files"), snapshot, topic):
-        return storage.small_table(spark, f"sink string, {collect.SNAPSHOT_SCHEMA}")
+        return tables.small_table(spark, f"sink string, {collect.SNAPSHOT_SCHEMA}")
     saved = exports.read_csv(spark, snapshot, collect.SNAPSHOT_SCHEMA)
     published = topic.read(spark).select(F.lit("topic").alias("sink"), sent_comment(F.col("msg_value")))
     return saved.select(F.lit("csv").alias("sink"), "comment").unionByName(published)
@@ -56,7 +56,7 @@ def ingest_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the turns of conversations as comments, and return the messages on the topic."""
-    topic = FolderTopic(storage.work_folder(spark, "topic"))
+    topic = FolderTopic(scratch.work_folder(spark, "topic"))
     topic.publish(to_messages(Inputs(spark, data_dir).table("conversations"), "text"))
     return topic.read(spark).select(
         text.decode_utf8(F.col("msg_key")).alias("msg_key"),
@@ -74,7 +74,7 @@ def union_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         "forum": harvest.thread_comments(inputs.table("forum_threads"), inputs.table("forum_pages")),
         "topic": sent.distinct(),
     }
-    return collect.store_by_source(sources, storage.work_folder(spark, "comments"))
+    return collect.store_by_source(sources, scratch.work_folder(spark, "comments"))
 
 
 def _n_deleted(original: str) -> Column:

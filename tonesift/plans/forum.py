@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesift.functions.payloads import sent_comment
+from tonesift.functions.text import clean_text
 from tonesift.jobs import collect
 from tonesift.operators import harvest, inference, markup, posts, traffic
 from tonesift.operators.harvest import HarvestRules
 from tonesift.operators.markup import Selector
 from tonesift.plans.inputs import Inputs
-from tonesift.sources import storage
-from tonesift.sources.topics import FolderTopic
+from tonesift.sources import scratch
+from tonesift.sources.topics import FolderTopic, header
 
 # The short advertisements on general web pages, as an example of a site with other markup.
 ADVERT_RULES = HarvestRules(Selector("div", "class", "ad"), marker_word="the", max_chars=53)
@@ -35,7 +36,7 @@ def filter_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_forum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned comments of the listed threads, and return the messages as rows."""
-    inputs, topic = Inputs(spark, data_dir), FolderTopic(storage.work_folder(spark, "topic"))
+    inputs, topic = Inputs(spark, data_dir), FolderTopic(scratch.work_folder(spark, "topic"))
     collect.publish_harvest(inputs.table("forum_threads"), inputs.table("forum_pages"), topic)
     return topic.read(spark).select(*collect.forum_origin(), sent_comment(F.col("msg_value")))
 
@@ -68,11 +69,25 @@ def comment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.comment_changes(Inputs(spark, data_dir).table("forum_pages"))
 
 
+def publish_new_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each comment when a fetch first shows it, instead of with every harvest; return the messages."""
+    topic = FolderTopic(scratch.work_folder(spark, "topic"))
+    collect.publish_new_comments(Inputs(spark, data_dir).table("forum_pages"), topic)
+    return topic.read(spark).select(header("page_id", "bigint"), sent_comment(F.col("msg_value")))
+
+
 def quote_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post traced through its quotes to the post that started the argument."""
     return posts.quote_chains(harvest_posts(spark, data_dir))
 
 
+def reply_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether replies share the mood of the posts they quote, which the harvest's quote rules hide."""
+    inputs = Inputs(spark, data_dir)
+    own_words = clean_text(F.col("own_text"))
+    return posts.reply_tone(inference.classify(harvest_posts(spark, data_dir), own_words, inputs.model))
+
+
 def thread_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board's ten threads with the most unfavourable harvested comments."""
     inputs = Inputs(spark, data_dir)

@@ -49,6 +49,9 @@ class Inputs:
     def reviews(self) -> DataFrame:
         return corpus.reviews(self.spread("review_files"))
 
+    def examples(self, split: str | None = None) -> DataFrame:
+        return corpus.examples(self.reviews(), split)
+
     def scored_reviews(self) -> DataFrame:
         """One row per model and review, cleaned as in production."""
         return inference.classify_with_each(self.reviews(), "cleaned", list(self.models.values()))
@@ -67,12 +70,16 @@ class Inputs:
 
     def comments(self) -> DataFrame:
         """The decoded records that have a comment, repeated ones included."""
-        return messages.decode(self.records()).where(F.isnotnull("comment"))
+        return messages.comments(self.records())
 
     def classified_messages(self) -> DataFrame:
         """One row per message with the production model's scores, null where it failed."""
         return messages.drop_repeats(messages.score(self.records(), self.model))
 
+    def scored_records(self) -> DataFrame:
+        """The records that the production model could score, repeated ones included."""
+        return messages.score(self.records(), self.model).where(F.isnotnull("prediction"))
+
     def scored_messages(self) -> DataFrame:
         """``classified_messages`` without the failed ones."""
-        return self.classified_messages().where(F.isnotnull("prediction"))
+        return messages.drop_repeats(self.scored_records())

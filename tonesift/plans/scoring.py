@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonesift.functions.tokens import count_token
 from tonesift.jobs import results, score_cache
 from tonesift.operators import inference, messages, wording
 from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.plans.inputs import SUCCESSOR_MODEL, Inputs
-from tonesift.sources import exports, storage
+from tonesift.sources import exports, scratch
 
 
 def extract_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,10 +20,14 @@ def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment on the topic as subword token ids, and how many of them are unknown."""
     inputs = Inputs(spark, data_dir)
     comments = _decoded_messages(inputs).where(F.isnotnull("comment"))
-    n_known = F.size(F.array_remove("token_ids", inputs.tokenizer.unknown_id))
-    return inference.with_token_ids(comments, "comment", inputs.tokenizer).select(
-        *MESSAGE_KEY, "token_ids", (F.size("token_ids") - n_known).alias("n_unknown")
-    )
+    n_unknown = count_token(F.col("token_ids"), inputs.tokenizer.unknown_id).alias("n_unknown")
+    return inference.with_token_ids(comments, "comment", inputs.tokenizer).select(*MESSAGE_KEY, "token_ids", n_unknown)
+
+
+def vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred commonest words on the topic that the model cannot read in full, to extend its vocabulary."""
+    inputs = Inputs(spark, data_dir)
+    return wording.vocabulary_gaps(_decoded_messages(inputs), inputs.tokenizer)
 
 
 def encode_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def model_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the whole archive into a table divided by day, and return that table."""
     inputs = Inputs(spark, data_dir)
-    return results.store_daily_scores(inputs.records(), inputs.model, storage.work_folder(spark, "scores"))
+    return results.store_daily_scores(inputs.records(), inputs.model, scratch.work_folder(spark, "scores"))
 
 
 def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +87,14 @@ def label_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the outside server's labels as JSON result records, and parse those back."""
-    output = storage.work_folder(spark, "result-records")
+    output = scratch.work_folder(spark, "result-records")
     results.write_result_records(label_logits(spark, data_dir), output)
     return results.read_result_records(spark, output)
 
 
 def export_scores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export scored comments as CSV for spreadsheet tools, and return the export read back."""
-    inputs, output = Inputs(spark, data_dir), storage.work_folder(spark, "export")
+    inputs, output = Inputs(spark, data_dir), scratch.work_folder(spark, "export")
     results.export_csv(inputs.records(), inputs.model, output)
     return exports.read_csv(spark, output, results.CSV_EXPORT_SCHEMA)
 
@@ -98,7 +103,7 @@ def rescore_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results table after a release: the new model rescores the week before it and all since."""
     inputs = Inputs(spark, data_dir)
     records, successor = inputs.records(), inputs.models[SUCCESSOR_MODEL]
-    table = results.results_table(spark, storage.work_folder(spark, "results"))
+    table = results.results_table(spark, scratch.work_folder(spark, "results"))
     results.load_results(table, records.where(F.col("msg_time") < F.lit(successor.live_from)), inputs.model)
     results.rescore_since(table, records, successor, successor.live_from - results.RESCORE_PERIOD)
     return table.read().drop("msg_time")
@@ -107,7 +112,7 @@ def rescore_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache of one score per distinct comment, after loading the archive week by week."""
     inputs = Inputs(spark, data_dir)
-    cache = score_cache.cache_table(spark, storage.work_folder(spark, "score-cache"))
+    cache = score_cache.cache_table(spark, scratch.work_folder(spark, "score-cache"))
     score_cache.load_weeks(cache, inputs.records(), inputs.model)
     return cache.read()
 

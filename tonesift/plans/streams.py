@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesift.functions.payloads import sent_comment
-from tonesift.functions.scores import parse_probability
+from tonesift.functions.scores import parse_probability, parse_result
+from tonesift.functions.text import decode_utf8
 from tonesift.jobs import collect
 from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.plans.inputs import Inputs
-from tonesift.sources import exports, storage
-from tonesift.sources.topics import FolderTopic, Topic
+from tonesift.sources import exports, parts, scratch
+from tonesift.sources.topics import RESULT_TOPIC, FolderTopic, Topic, header
 from tonesift.streaming import answers, backlog, monitors, scorer
 from tonesift.streaming.monitors import Monitor
 from tonesift.streaming.runs import Run
@@ -44,12 +45,12 @@ def score_stream_throttled(spark: SparkSession, data_dir: str) -> DataFrame:
     fullest = sizes.agg(F.zeroifnull(F.max("count"))).first()[0]
     intake = max(backlog.DEFAULT_INTAKE, math.ceil(fullest / BACKLOG_BATCHES))
     backlog.work_off_backlog(waiting, inputs.model, run, output, intake)
-    return storage.read_parts(spark, output, backlog.OUTPUT_SCHEMA)
+    return parts.read_parts(spark, output, backlog.OUTPUT_SCHEMA)
 
 
 def ingest_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole service: publish the cleaned corpus to a topic and classify it from there."""
-    inputs, folder = Inputs(spark, data_dir), storage.work_folder(spark, "ingest")
+    inputs, folder = Inputs(spark, data_dir), scratch.work_folder(spark, "ingest")
     topic = FolderTopic(f"{folder}/topic")
     collect.ingest_reviews(inputs.spread("review_files"), f"{folder}/snapshot", topic)
     return _score_topic(inputs, topic)
@@ -57,18 +58,33 @@ def ingest_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the harvested forum comments to a topic and classify them from there."""
-    inputs, topic = Inputs(spark, data_dir), FolderTopic(storage.work_folder(spark, "topic"))
+    inputs, topic = Inputs(spark, data_dir), FolderTopic(scratch.work_folder(spark, "topic"))
     collect.publish_harvest(inputs.table("forum_threads"), inputs.table("forum_pages"), topic)
     return _score_topic(inputs, topic, *collect.forum_origin())
 
 
+def stream_publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every record on a result topic, and return the answers as a subscriber parses them."""
+    inputs, (run, output) = Inputs(spark, data_dir), fresh_run(spark)
+    topic = FolderTopic(output, RESULT_TOPIC)
+    scorer.publish_results(inputs.record_stream(), inputs.model, run, topic)
+    parsed = topic.read(spark).withColumn("result", parse_result(F.col("msg_value").cast("string")))
+    return parsed.select(
+        header("msg_partition", "int"),
+        header("msg_offset", "bigint"),
+        decode_utf8(F.col("msg_key")).alias("thread"),
+        "result.prediction",
+        parse_probability(F.col("result.probabilities"), 1).alias("p1"),
+    )
+
+
 def stream_route_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the topic to one output per class and a quarantine, and return all three together."""
     inputs, (run, output) = Inputs(spark, data_dir), fresh_run(spark)
     outputs = {route: f"{output}/{route}" for route in scorer.ROUTE_SCHEMAS}
     scorer.route_results(inputs.record_stream(), inputs.model, run, outputs)
     routes = (
-        storage.read_parts(spark, outputs[route], schema).select(F.lit(route).alias("route"), "*")
+        parts.read_parts(spark, outputs[route], schema).select(F.lit(route).alias("route"), "*")
         for route, schema in scorer.ROUTE_SCHEMAS.items()
     )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), routes)
@@ -112,7 +128,7 @@ def stream_join_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_run(spark: SparkSession) -> tuple[Run, str]:
     """A run with a new checkpoint, and a new output folder beside it."""
-    folder = storage.work_folder(spark, "stream")
+    folder = scratch.work_folder(spark, "stream")
     return Run(f"{folder}/checkpoint"), f"{folder}/output"
 
 
@@ -127,5 +143,5 @@ def _score_topic(inputs: Inputs, topic: Topic, *origin: Column) -> DataFrame:
 
 def _monitor(inputs: Inputs, monitor: Monitor) -> DataFrame:
     run, table = fresh_run(inputs.spark)
-    monitor.start(inputs.record_stream(spread=False), inputs.model, run, table)
+    monitor.start(inputs.record_stream(), inputs.model, run, table)
     return monitor.report(inputs.spark, table)

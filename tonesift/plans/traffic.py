@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonesift.jobs import summaries
 from tonesift.operators import audits, inference, messages, traffic, wording
-from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.plans.inputs import SUCCESSOR_MODEL, Inputs
-from tonesift.sources import storage
+from tonesift.sources import scratch
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +19,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty closest calls, for a person to check."""
-    queue = traffic.borderline(Inputs(spark, data_dir).scored_messages())
-    return queue.select("msg_day", "place", *MESSAGE_KEY, "comment", "p1", "prediction")
+    return traffic.borderline(Inputs(spark, data_dir).scored_records())
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of twenty decisions per day and class, with weights."""
-    return traffic.stratified_sample(Inputs(spark, data_dir).scored_messages())
+    return traffic.stratified_sample(Inputs(spark, data_dir).scored_records())
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +57,7 @@ def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct comments and threads per day, per week and overall, from stored daily sketches."""
-    records, output = Inputs(spark, data_dir).records(), storage.work_folder(spark, "sketches")
+    records, output = Inputs(spark, data_dir).records(), scratch.work_folder(spark, "sketches")
     return summaries.distinct_counts(summaries.store_daily_sketches(records, output))
 
 

@@ -7,24 +7,38 @@ from tonesift.functions.scores import threshold_label
 from tonesift.learning import bayes, clusters, refit, self_training, themes
 from tonesift.learning.bayes import WordModel
 from tonesift.models import release
-from tonesift.operators import inference, messages
+from tonesift.operators import messages
 from tonesift.operators.corpus import TEST_SPLIT, TRAIN_SPLIT
-from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.plans.inputs import Inputs
-from tonesift.sources import storage
+from tonesift.plans.streams import fresh_run
+from tonesift.sources import scratch, tables
+from tonesift.streaming import scorer
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier on the training reviews, save it, and score the test reviews with the saved one."""
-    inputs, folder = Inputs(spark, data_dir), storage.work_folder(spark, "word-model")
-    bayes.train(_examples(inputs, TRAIN_SPLIT)).save(folder)
-    scored = WordModel.load(spark, folder).predict(_examples(inputs, TEST_SPLIT))
+    inputs, folder = Inputs(spark, data_dir), scratch.work_folder(spark, "word-model")
+    bayes.train(inputs.examples(TRAIN_SPLIT)).save(folder)
+    scored = WordModel.load(spark, folder).predict(inputs.examples(TEST_SPLIT))
     return scored.withColumn("prediction", threshold_label(F.col("p1")))
 
 
+def serve_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the topic as a stream with a model trained on the reviews, needing no pretrained weights.
+
+    Without training reviews of both labels there is no model to serve, and so no row.
+    """
+    inputs, (run, output) = Inputs(spark, data_dir), fresh_run(spark)
+    trained = bayes.train(inputs.examples(TRAIN_SPLIT))
+    if trained.prior is None:
+        return tables.small_table(spark, scorer.SCORE_SCHEMA)
+    scorer.store_scores(inputs.record_stream(), trained.for_serving("reviews"), run, output)
+    return spark.read.schema(scorer.SCORE_SCHEMA).parquet(output)
+
+
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's score from a model that never saw it, to estimate how training generalises."""
-    return bayes.cross_validate(_examples(Inputs(spark, data_dir)))
+    return bayes.cross_validate(Inputs(spark, data_dir).examples())
 
 
 def self_train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,36 +46,31 @@ def self_train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Generation 0 knows only the training reviews. Accuracy is measured on the test reviews.
     """
-    inputs, rows = Inputs(spark, data_dir), []
-    test_files = storage.materialize(_examples(inputs, TEST_SPLIT), "test-files")
-    for number, generation in enumerate(self_training.self_train(_examples(inputs, TRAIN_SPLIT), inputs.comments())):
-        test_accuracy = generation.model.predict(test_files).agg(bayes.accuracy()).first()[0]
-        rows.append((number, generation.n_adopted_class0, generation.n_adopted_class1, test_accuracy))
-    generation.model.save(storage.work_folder(spark, "word-model"))
-    schema = "generation int, n_adopted_class0 bigint, n_adopted_class1 bigint, test_accuracy double"
-    return storage.small_table(spark, schema, rows)
+    inputs, output = Inputs(spark, data_dir), scratch.work_folder(spark, "word-model")
+    training_files, test_files = inputs.examples(TRAIN_SPLIT), inputs.examples(TEST_SPLIT)
+    return self_training.self_train_and_save(training_files, inputs.comments(), test_files, output)
 
 
 def refit_output_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a new output layer to the production model, save it as a release, and compare the scores."""
     inputs = Inputs(spark, data_dir)
     model, comparison = refit.refit_output_layer(inputs.reviews(), inputs.model, f"{inputs.model.name}-refit")
-    release.save_model(spark, model, storage.work_folder(spark, "release"))
+    release.save_model(spark, model, scratch.work_folder(spark, "release"))
     return comparison
 
 
 def fit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the scale and shift that make each model's scores trustworthy probabilities."""
-    inputs = Inputs(spark, data_dir)
-    return storage.materialize(refit.calibrate(inputs.scored_reviews(), list(inputs.models)), "calibration")
+    inputs, output = Inputs(spark, data_dir), scratch.work_folder(spark, "calibration")
+    refit.calibrate(inputs.scored_reviews(), list(inputs.models)).write.parquet(output)
+    return spark.read.schema(refit.CALIBRATION_SCHEMA).parquet(output)
 
 
 def cluster_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the topic's comments into eight kinds by the model's own vectors, and save the means."""
     inputs = Inputs(spark, data_dir)
-    embedded = inference.with_vector(inputs.comments(), "comment", inputs.model)
-    members, means = clusters.cluster(messages.drop_repeats(embedded.select(*MESSAGE_KEY, "vector")))
-    means.write.parquet(storage.work_folder(spark, "cluster-means"))
+    members, means = clusters.cluster(messages.vectors(inputs.records(), inputs.model))
+    means.write.parquet(scratch.work_folder(spark, "cluster-means"))
     return members
 
 
@@ -70,11 +79,3 @@ def discover_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     unfavourable = inputs.scored_messages().where(F.col("prediction") == 0).select("thread", "comment")
     return themes.shares_by_board(*themes.find_themes(unfavourable), inputs.table("forum_threads"))
-
-
-def _examples(inputs: Inputs, split: str | None = None) -> DataFrame:
-    """The reviews of one split, or of all, that cleaning does not empty."""
-    reviews = inputs.reviews().where(F.col("cleaned") != "")
-    if split is not None:
-        reviews = reviews.where(F.col("split") == split)
-    return reviews.select("file_path", "label", "comment")

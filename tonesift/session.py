@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tonesift.sources import storage
+from tonesift.sources import filesystem, scratch
 
 ARCHIVE_NAME = "tonesift.zip"
 
@@ -15,11 +15,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams that never drop late records hold more state than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -48,6 +43,6 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{storage.work_folder(spark, 'code')}/{ARCHIVE_NAME}"
-    storage.write_bytes(spark, path, content.getvalue())
+    path = f"{scratch.work_folder(spark, 'code')}/{ARCHIVE_NAME}"
+    filesystem.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesift.session import ship_package
-from tonesift.sources import storage, tables
+from tonesift.sources import filesystem, scratch, tables
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +33,12 @@ def read_files(root: str, folders: DataFrame, suffix: str = ".txt") -> DataFrame
     """
     spark = folders.sparkSession
     ship_package(spark)
-    root_uri = storage.qualified_uri(spark, root)
+    root_uri = filesystem.qualified_uri(spark, root)
     cores = spark.sparkContext.defaultParallelism
 
     wanted = folders.select(F.rtrim("folder", F.lit("/")).alias("folder")).distinct().repartition(cores)
     listed = wanted.mapInArrow(lambda batches: _list_folders(root_uri, suffix, batches), _LISTING_SCHEMA)
-    listing = storage.materialize(listed, "listing")
+    listing = scratch.materialize(listed, "listing")
     for missing in listing.where(F.col("file_name").isNull()).repartition(1).toLocalIterator():
         log.warning("Skipping folder %s: it does not exist below %s", missing.folder, root)
 
@@ -66,7 +66,7 @@ def watch_files(spark: SparkSession, root: str, files_per_batch: int | None = No
     )
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    prefix = re.escape(storage.qualified_path(spark, root))
+    prefix = re.escape(filesystem.qualified_path(spark, root))
     return reader.load(root).select(
         F.regexp_replace("path", rf"\A{prefix}/", "").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),

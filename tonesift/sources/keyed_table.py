@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonesift.operators.ordering import latest_per_key
-from tonesift.sources import storage
+from tonesift.operators.groups import latest_per_key
+from tonesift.sources import parts, tables
 
 _CHANGE, _SNAPSHOT = "change-", "snapshot-"
 
@@ -36,7 +36,7 @@ class KeyedTable:
         """The current rows."""
         layers = [self.spark.read.schema(self.schema).parquet(path) for path in self._live_paths()]
         if not layers:
-            return storage.small_table(self.spark, self.schema)
+            return tables.small_table(self.spark, self.schema)
         if len(layers) == 1:
             return layers[0]
         numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
@@ -44,7 +44,7 @@ class KeyedTable:
         return latest_per_key(versions, self.keys, [*self.newest_by, "_layer"]).drop("_layer")
 
     def has_applied(self, change_id: str) -> bool:
-        return any(part.label == _CHANGE + change_id for part in storage.numbered_parts(self.spark, self.path))
+        return any(part.label == _CHANGE + change_id for part in parts.numbered_parts(self.spark, self.path))
 
     def upsert(self, changes: DataFrame, change_id: str | None = None) -> None:
         """Insert or replace ``changes``, one row per key. A known ``change_id`` changes nothing."""
@@ -57,10 +57,10 @@ class KeyedTable:
         self._add(self.read(), _SNAPSHOT + uuid.uuid4().hex)
 
     def _add(self, rows: DataFrame, label: str) -> None:
-        storage.write_once(rows, self.path, storage.part_for(self.spark, self.path, label).name)
+        parts.write_once(rows, self.path, parts.part_for(self.spark, self.path, label).name)
 
     def _live_paths(self) -> list[str]:
         """The last snapshot and the changes after it."""
-        parts = storage.numbered_parts(self.spark, self.path)
-        start = max((at for at, part in enumerate(parts) if part.label.startswith(_SNAPSHOT)), default=0)
-        return [f"{self.path}/{part.name}" for part in parts[start:]]
+        stored = parts.numbered_parts(self.spark, self.path)
+        start = max((at for at, part in enumerate(stored) if part.label.startswith(_SNAPSHOT)), default=0)
+        return [f"{self.path}/{part.name}" for part in stored[start:]]

@@ -1,8 +1,13 @@
-"""The Parquet input tables: their declared schemas, and batch and streaming readers."""
+"""Parquet tables: the declared schemas of the inputs, and ways to read, spread and replace them."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tonesift.sources import storage
+from tonesift.sources import filesystem
 
 SCHEMAS = {
     "review_files": "file_path string, modified_at timestamp, file_bytes binary",
@@ -31,6 +36,11 @@ SCHEMAS = {
 # By default a file stream ignores files a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+_BATCH_BYTES_PER_CORE = 2**29
+
+# Only the footers of a scan this small are worth opening to plan its work.
+_FEW_SPLITS_PER_CORE, _FEW_FILES = 4, 32
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -41,14 +51,32 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder tree of Parquet files as they arrive, or replay a single file."""
+def small_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A few given rows, or none, as a table that needs no Python worker to be read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Store ``rows`` in a table divided by ``column``, replacing only the divisions they cover.
+
+    Returns the whole table as stored.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder tree of Parquet files as they arrive, or replay a single file.
+
+    Without ``files_per_batch``, batches are sized to the cluster, so a long replay commits as it goes.
+    """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if storage.is_file(spark, path):
+    if filesystem.is_file(spark, path):
         # A file stream accepts a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
@@ -56,13 +84,21 @@ def stream_parquet(
 
 
 def spread(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Give every core a share of a Parquet scan that would leave some of them idle.
 
     A larger scan is returned as it is, so only small inputs pay for the shuffle. For a stream,
     pass the batch view of its files as ``stored``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scan = rows if stored is None else stored
-    if scan.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    return rows if _fills_cores(rows if stored is None else stored, cores) else rows.repartition(cores)
+
+
+def _fills_cores(scan: DataFrame, cores: int) -> bool:
+    """A row group is read by one task, however many splits it spans, so a small scan needs enough of both."""
+    n_splits = scan.rdd.getNumPartitions()
+    if n_splits < cores:
+        return False
+    files = scan.inputFiles() if n_splits <= _FEW_SPLITS_PER_CORE * cores else []
+    if 0 < len(files) < min(cores, _FEW_FILES):
+        return sum(filesystem.count_row_groups(scan.sparkSession, file) for file in files) >= cores
+    return True

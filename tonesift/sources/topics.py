@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesift.functions.payloads import encode_message
-from tonesift.sources import storage, tables
+from tonesift.sources import filesystem, parts, tables
 
-COMMENT_TOPIC = "incoming-order"
-RECORD_SCHEMA = f"{tables.SCHEMAS['topic_messages']}, msg_headers array<struct<key:string,value:binary>>"
+COMMENT_TOPIC, RESULT_TOPIC = "incoming-order", "comment-results"
+_HEADERS = "array<struct<key:string,value:binary>>"
+RECORD_SCHEMA = f"{tables.SCHEMAS['topic_messages']}, msg_headers {_HEADERS}"
 KAFKA_SCHEME = "kafka://"
 
 # Producer settings: request timeout, how long to wait for a batch to fill, and its size in bytes.
@@ -44,17 +45,21 @@ _ROWS_PER_TASK = 1 << 33
 
 def to_messages(rows: DataFrame, text: str = "comment", headers: Sequence[str] = ()) -> DataFrame:
     """One unkeyed message per row. The columns in ``headers`` travel beside the payload."""
-    entries = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in headers
-    ]
     return rows.select(
         F.lit(None).cast("binary").alias("msg_key"),
         encode_message(F.col(text)).cast("binary").alias("msg_value"),
-        F.array(*entries).cast("array<struct<key:string,value:binary>>").alias("msg_headers"),
+        as_headers(headers),
     )
 
 
+def as_headers(columns: Sequence[str]) -> Column:
+    """The column ``msg_headers``, with one header for each of ``columns``."""
+    entries = (
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")) for name in columns
+    )
+    return F.array(*entries).cast(_HEADERS).alias("msg_headers")
+
+
 def header(name: str, data_type: str = "string") -> Column:
     """A record's header ``name`` as a column of that name; null if absent or unreadable."""
     entry = F.try_element_at(F.filter("msg_headers", lambda item: item["key"] == name), F.lit(-1))
@@ -129,7 +134,7 @@ class FolderTopic:
     name: str = COMMENT_TOPIC
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        part = storage.part_for(messages.sparkSession, self.path, delivery or uuid.uuid4().hex)
+        part = parts.part_for(messages.sparkSession, self.path, delivery or uuid.uuid4().hex)
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         records = messages.select(
             (part.number * _ROWS_PER_TASK + row_in_task).alias("msg_offset"),
@@ -141,14 +146,14 @@ class FolderTopic:
             F.lit(0).alias("msg_time_type"),
             "msg_headers",
         )
-        storage.write_once(records, self.path, part.name)
+        parts.write_once(records, self.path, part.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return storage.read_parts(spark, self.path, RECORD_SCHEMA).where(F.col("topic") == self.name)
+        return parts.read_parts(spark, self.path, RECORD_SCHEMA).where(F.col("topic") == self.name)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        if not storage.exists(spark, self.path):
-            storage.make_folder(spark, self.path)
+        if not filesystem.exists(spark, self.path):
+            filesystem.make_folder(spark, self.path)
         return tables.stream_parquet(spark, self.path, RECORD_SCHEMA).where(F.col("topic") == self.name)
 
 

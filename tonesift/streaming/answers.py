@@ -11,7 +11,7 @@ from tonesift.functions.times import hour_number, micros_between, whole_millis
 from tonesift.operators.inference import with_labels
 from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.streaming import runs
-from tonesift.streaming.repeats import first_deliveries
+from tonesift.streaming.repeats import first_deliveries, first_records
 from tonesift.streaming.runs import Run
 
 PAIR_SCHEMA = "msg_partition int, msg_offset bigint, request_id bigint, wait_ms bigint, prediction int"
@@ -35,7 +35,7 @@ def pair_answers(
     """
     sent_at, answered_at = F.col("msg_time"), F.col("answered_at")
     earliest, latest = sent_at - F.lit(clock_skew), sent_at + F.lit(deadline)
-    sent = first_deliveries(records.select(*MESSAGE_KEY, sent_at), MESSAGE_KEY, "msg_time", max_lateness)
+    sent = first_records(records.select(*MESSAGE_KEY, sent_at), max_lateness)
     labelled = with_labels(answers, threshold).select(*MESSAGE_KEY, "request_id", answered_at, "prediction")
     given = first_deliveries(labelled, ["request_id"], "answered_at", max_lateness)
     # The hour is part of the join key, so that a record asked about without end fills no one task.

@@ -6,6 +6,7 @@ files that each hold a known share of every partition. For a live broker, set
 """
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,16 +17,18 @@ from tonesift.models.base import TextModel
 from tonesift.operators import messages
 from tonesift.operators.audits import with_position
 from tonesift.operators.messages import MESSAGE_KEY
-from tonesift.sources import storage, tables
+from tonesift.sources import filesystem, parts, tables
 from tonesift.sources.topics import RECORD_SCHEMA
 from tonesift.streaming.runs import Run
-from tonesift.streaming.scorer import SCORE_COLUMNS
+from tonesift.streaming.scorer import SCORE_COLUMNS, SCORE_SCHEMA
 
 log = logging.getLogger(__name__)
 
 # Messages per partition and batch: four a second, for a batch interval of ten seconds.
 DEFAULT_INTAKE = 40
-OUTPUT_SCHEMA = "msg_partition int, msg_offset bigint, prediction int, p1 double, batch_no bigint"
+OUTPUT_SCHEMA = f"{SCORE_SCHEMA}, batch_no bigint"
+
+_MIN_INTAKE_PER_FILE = 40
 
 
 def work_off_backlog(
@@ -39,17 +42,17 @@ def work_off_backlog(
     """Score each distinct message of ``backlog``, at most ``intake`` per partition and batch.
 
     Partitions are taken in offset order, and ``run.interval`` sets the pace. A batch is laid out
-    as one file per core. The files are kept with the checkpoint, so a restart continues with the
-    backlog and the intake of the first start.
+    as at most one file per core. The files are kept with the checkpoint, so a restart continues with
+    the backlog and the intake of the first start.
     """
     if intake < 1:
         raise ValueError("a batch needs room for at least one message")
     spark, home = backlog.sparkSession, f"{run.checkpoint}/backlog"
-    if not storage.list_names(spark, home):
-        files_per_batch = min(intake, spark.sparkContext.defaultParallelism)
-        with storage.drafting(spark, home, f"{intake}-in-{files_per_batch}") as draft:
+    if not filesystem.list_names(spark, home):
+        files_per_batch = min(math.ceil(intake / _MIN_INTAKE_PER_FILE), spark.sparkContext.defaultParallelism)
+        with filesystem.drafting(spark, home, f"{intake}-in-{files_per_batch}") as draft:
             _lay_out(backlog, draft, intake, files_per_batch)
-    (layout,) = storage.list_names(spark, home)
+    (layout,) = filesystem.list_names(spark, home)
     first_intake, files_per_batch = map(int, layout.split("-in-"))
     if intake != first_intake:
         raise ValueError(f"the checkpoint was started with other settings: an intake of {first_intake}")
@@ -57,7 +60,7 @@ def work_off_backlog(
     def write(batch: DataFrame, batch_no: int) -> None:
         size = Observation()
         numbered = batch.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        storage.write_once(numbered.observe(size, F.count("*").alias("n")), output, f"batch-{batch_no}")
+        parts.write_once(numbered.observe(size, F.count("*").alias("n")), output, f"batch-{batch_no}")
         log.info("Batch %d took in %d messages", batch_no, size.get["n"])
 
     records = tables.stream_parquet(spark, f"{home}/{layout}", RECORD_SCHEMA, files_per_batch)
@@ -72,11 +75,12 @@ def _lay_out(backlog: DataFrame, folder: str, intake: int, files_per_batch: int)
     batches stay aligned. A file stream takes the oldest files first, so age follows the number.
     """
     spark = backlog.sparkSession
-    distinct = backlog.select(*MESSAGE_KEY, "msg_value").distinct()
     segment = F.call_function("div", F.col("position") * files_per_batch, F.lit(intake))
-    segments = with_position(distinct).withColumn("segment", segment).drop("position").repartition("segment")
+    placed = with_position(backlog.select(*MESSAGE_KEY).distinct()).select(*MESSAGE_KEY, segment.alias("segment"))
+    payloads = messages.drop_repeats(backlog.select(*MESSAGE_KEY, "msg_value"))
+    segments = payloads.join(placed.hint("merge"), list(MESSAGE_KEY)).repartition("segment")
     segments.write.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(folder)
-    for name in storage.list_names(spark, folder):
-        (file_name,) = storage.list_names(spark, f"{folder}/{name}")
+    for name in filesystem.list_names(spark, folder):
+        (file_name,) = filesystem.list_names(spark, f"{folder}/{name}")
         seconds = int(name.removeprefix("segment=")) + 1
-        storage.set_modified_time(spark, f"{folder}/{name}/{file_name}", seconds * 1000)
+        filesystem.set_modified_time(spark, f"{folder}/{name}/{file_name}", seconds * 1000)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonesift.functions.text import VIETNAMESE_LETTERS
 from tonesift.operators import corpus, harvest
+from tonesift.operators.groups import latest_per_key
 from tonesift.operators.harvest import FETCH_ORDER, HarvestRules
-from tonesift.operators.ordering import latest_per_key
 from tonesift.sources.keyed_table import KeyedTable
 from tonesift.sources.topics import Topic, to_messages
 from tonesift.streaming import runs

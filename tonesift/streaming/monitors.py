@@ -20,7 +20,7 @@ from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.operators.traffic import count_of_class
 from tonesift.sources.keyed_table import KeyedTable
 from tonesift.streaming import runs
-from tonesift.streaming.repeats import first_deliveries
+from tonesift.streaming.repeats import first_records
 from tonesift.streaming.runs import Run
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -28,8 +28,12 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Monitor:
-    """``aggregate`` turns scored messages into stored rows; ``present`` turns those into a report."""
+    """``aggregate`` turns scored messages into stored rows; ``present`` turns those into a report.
 
+    The messages have their partition, offset and time, and the columns named in ``reads``.
+    """
+
+    reads: Sequence[str]
     aggregate: Transform
     schema: str
     keys: Sequence[str]
@@ -48,9 +52,9 @@ class Monitor:
 
         Nothing is dropped for lateness unless ``max_lateness`` is given to bound the state.
         """
-        needed = records.select(*MESSAGE_KEY, "msg_key", "msg_value", "msg_time")
-        distinct = first_deliveries(needed, MESSAGE_KEY, "msg_time", max_lateness)
-        figures = self.aggregate(messages.score(distinct, model, threshold))
+        # Scoring comes first, so that the payloads stay out of the shuffle that finds repeats.
+        scored = messages.score(records, model, threshold).select(*MESSAGE_KEY, "msg_time", *self.reads)
+        figures = self.aggregate(first_records(scored, max_lateness))
         return runs.to_table(figures, self._table(records.sparkSession, path), run)
 
     def report(self, spark: SparkSession, path: str) -> DataFrame:
@@ -75,7 +79,7 @@ def hourly_counts() -> Monitor:
         return hours.withColumn("hour_start", F.col("window.start")).drop("window")
 
     schema = "hour_start timestamp, n_class0 bigint, n_class1 bigint, n_failed bigint, mean_p1 double"
-    return Monitor(aggregate, schema, ["hour_start"])
+    return Monitor(["prediction", "p1"], aggregate, schema, ["hour_start"])
 
 
 def thread_totals() -> Monitor:
@@ -98,7 +102,7 @@ def thread_totals() -> Monitor:
         "thread string, n_scored bigint, n_class1 bigint, mean_p1 double, "
         "last_time timestamp, last_prediction int"
     )
-    return Monitor(aggregate, schema, ["thread"])
+    return Monitor(["thread", "prediction", "p1"], aggregate, schema, ["thread"])
 
 
 def share_alerts(
@@ -124,7 +128,7 @@ def share_alerts(
         return windows.where(F.col("n_class0") >= min_share * F.col("n_scored"))
 
     schema = "thread string, window_start timestamp, n_scored bigint, n_class0 bigint"
-    return Monitor(aggregate, schema, ["thread", "window_start"], present)
+    return Monitor(["thread", "prediction"], aggregate, schema, ["thread", "window_start"], present)
 
 
 def thread_bursts(pause_minutes: int = 30) -> Monitor:
@@ -169,4 +173,4 @@ def thread_bursts(pause_minutes: int = 30) -> Monitor:
         "thread string, slot_start timestamp, first_time timestamp, last_time timestamp, "
         "n_messages bigint, n_class0 bigint, n_class1 bigint"
     )
-    return Monitor(aggregate, schema, ["thread", "slot_start"], present)
+    return Monitor(["thread", "prediction"], aggregate, schema, ["thread", "slot_start"], present)

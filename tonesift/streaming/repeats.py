@@ -1,25 +1,44 @@
-"""Letting each record of a stream through once, however often it is delivered."""
+"""Letting each record of a stream through once, however often it is delivered.
 
-from collections.abc import Sequence
+What has been seen is remembered across batches and restarts. By default no row is too late, so
+nothing is ever forgotten. With ``max_lateness``, such as ``"7 days"``, older rows are forgotten,
+and rows that arrive so late are dropped.
+"""
 
+import warnings
+import zlib
+from collections.abc import Iterator, Sequence
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tonesift.operators.messages import MESSAGE_KEY
+from tonesift.session import ship_package
 
+# Seen offsets are kept in blocks of 2^15, so a busy partition is spread over many tasks.
+_BLOCK_BITS = 15
 
-def first_deliveries(
-    rows: DataFrame, keys: Sequence[str], time: str, max_lateness: str | None = None
-) -> DataFrame:
-    """The first row of each key, remembered across batches and restarts.
 
-    Copies share their ``time``. By default no row is too late, so every key is kept in the state
-    store. With ``max_lateness``, such as ``"7 days"``, older keys are forgotten and rows that
-    late are dropped.
+def first_records(records: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """One row per partition and offset of a topic.
+
+    Offsets are nearly consecutive, so remembering all of them takes about one bit per message: the
+    state is a compressed bitmap per block of offsets, not a row per message.
     """
-    thinned = _thin_copies(rows, keys, time)
     if max_lateness is not None:
-        thinned = thinned.withWatermark(time, max_lateness)
-    return thinned.dropDuplicates([*keys, time])
+        return first_deliveries(records, MESSAGE_KEY, "msg_time", max_lateness)
+    ship_package(records.sparkSession)
+    # Pandas gets local times, which are ambiguous when clocks go back, so times travel as numbers.
+    rows = _thin_copies(records, MESSAGE_KEY, "msg_time").withColumn("msg_time", F.unix_micros("msg_time"))
+    return (
+        rows.withColumn("_block", F.shiftright("msg_offset", _BLOCK_BITS))
+        .groupBy("msg_partition", "_block")
+        .applyInPandasWithState(_unseen_offsets, rows.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+        .withColumn("msg_time", F.timestamp_micros("msg_time"))
+    )
 
 
 def first_sendings(records: DataFrame, max_lateness: str | None = None) -> DataFrame:
@@ -27,17 +46,27 @@ def first_sendings(records: DataFrame, max_lateness: str | None = None) -> DataF
 
     The state holds a SHA-256 digest of key and payload instead of the payload itself.
     """
-    parts = (F.coalesce(F.sha2(name, 256), F.lit("null")) for name in ("msg_key", "msg_value"))
-    digest = F.unhex(F.sha2(F.concat_ws(":", *parts), 256)).alias("_digest")
-    sendings = records.select("msg_partition", "msg_key", "msg_value", "msg_time", digest)
+    parts = ("msg_key", "msg_value")
+    # The lengths mark where the key ends, and tell null from empty.
+    lengths = (F.coalesce(F.length(name), F.lit(-1)) for name in parts)
+    digest = F.unhex(F.sha2(F.concat_ws(":", *lengths, *parts), 256)).alias("_digest")
+    sendings = records.select("msg_partition", *parts, "msg_time", digest)
     return first_deliveries(sendings, ["msg_partition", "_digest"], "msg_time", max_lateness).drop("_digest")
 
 
+def first_deliveries(rows: DataFrame, keys: Sequence[str], time: str, max_lateness: str | None = None) -> DataFrame:
+    """One row per key, for any keys whose copies share their ``time``."""
+    thinned = _thin_copies(rows, keys, time)
+    if max_lateness is not None:
+        thinned = thinned.withWatermark(time, max_lateness)
+    return thinned.dropDuplicates([*keys, time])
+
+
 def _thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Keep one row per key of each Arrow batch.
 
-    Streaming deduplication has no map-side step, so without this every copy of a record that
-    floods the topic would be shuffled to the same task.
+    Stateful operators have no map-side step, so without this every copy of a record that floods
+    the topic would be shuffled to the same task.
     """
 
     @F.pandas_udf("boolean")
@@ -45,3 +74,16 @@ def _thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
         return ~identity.duplicated()
 
     return rows.where(is_first.asNondeterministic()(F.struct(*keys, F.unix_micros(time))))
+
+
+def _unseen_offsets(block: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    # PySpark pads every returned batch in a way that makes pandas fill the log with this warning.
+    warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning, "pyspark")
+    seen = np.zeros(1 << _BLOCK_BITS, bool)
+    if state.exists:
+        seen[:] = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8))
+    for batch in batches:
+        places = batch["msg_offset"] % len(seen)
+        yield batch[~(seen[places] | places.duplicated())].drop(columns="_block")
+        seen[places] = True
+    state.update((zlib.compress(np.packbits(seen)),))

@@ -9,7 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonesift.sources.keyed_table import KeyedTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Streams that never drop late records hold more state than fits on the heap, so it is kept on disk.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -31,7 +38,7 @@ class Run:
             writer = writer.trigger(processingTime=self.interval)
         elif not self.follow:
             writer = writer.trigger(availableNow=True)
-        with _state_sized_to_cluster(spark):
+        with _state_defaults(spark):
             query = writer.start()
         if not self.follow:
             self._drain(query)
@@ -80,16 +87,18 @@ def to_table(aggregates: DataFrame, table: KeyedTable, run: Run) -> StreamingQue
 
 
 @contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Start a stream with one state partition per core, unless the session names a number.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the stream that starts in the block, where the session has not chosen its own.
 
-    A stream keeps the number of its first start, and adaptive execution cannot correct it.
+    There is one state partition per core. A stream keeps the number of its first start, and
+    adaptive execution cannot correct it.
     """
-    is_chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None
-    if not is_chosen:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    defaults = {**STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        for key in unset:
+            spark.conf.unset(key)

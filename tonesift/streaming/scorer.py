@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonesift.functions.scores import DEFAULT_THRESHOLD
+from tonesift.functions.scores import DEFAULT_THRESHOLD, encode_result
 from tonesift.models.base import TextModel
 from tonesift.models.pooled import PooledModel
 from tonesift.operators import messages
 from tonesift.operators.inference import classify_with_live_model
 from tonesift.operators.messages import MESSAGE_KEY
-from tonesift.sources import storage
+from tonesift.sources import parts, scratch
+from tonesift.sources.topics import Topic, as_headers
 from tonesift.streaming import runs
 from tonesift.streaming.repeats import first_sendings
 from tonesift.streaming.runs import Run
@@ -20,6 +21,7 @@ from tonesift.streaming.runs import Run
 SCORE_COLUMNS = (*MESSAGE_KEY, "prediction", "p1")
 
 # What the jobs below write, for those who read it.
+SCORE_SCHEMA = "msg_partition int, msg_offset bigint, prediction int, p1 double"
 RESULT_SCHEMA = "value string, prediction float, probabilities string"
 RELEASE_SCHEMA = "msg_partition int, msg_offset bigint, model_name string, prediction int, p1 double"
 SENDING_SCHEMA = (
@@ -47,6 +49,21 @@ def emit_results(
     return runs.to_files(results, output, run, file_format)
 
 
+def publish_results(
+    records: DataFrame, model: TextModel, run: Run, topic: Topic, threshold: float = DEFAULT_THRESHOLD
+) -> StreamingQuery:
+    """Answer each record with a JSON result record on another ``topic``, for services that subscribe to it.
+
+    An answer keeps its record's key, and names that record's partition and offset in headers.
+    """
+    results = messages.score(records, model, threshold).select(
+        "msg_key",
+        encode_result(F.col("prediction"), F.col("p0"), F.col("p1")).cast("binary").alias("msg_value"),
+        as_headers(MESSAGE_KEY),
+    )
+    return runs.to_batches(results, topic.publish, run)
+
+
 def store_scores(
     records: DataFrame,
     model: TextModel,
@@ -113,10 +130,10 @@ def route_results(
     )
 
     def write(batch: DataFrame, batch_name: str) -> None:
-        with storage.cached(batch):
+        with scratch.cached(batch):
             for route, folder in outputs.items():
                 details = ("reason", "raw_value") if route == "quarantine" else ("comment", "p1")
                 rows = batch.where(F.col("route") == route).select(*MESSAGE_KEY, *details)
-                storage.write_once(rows, folder, batch_name)
+                parts.write_once(rows, folder, batch_name)
 
     return runs.to_batches(routed, write, run)
