@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -144,7 +145,7 @@ def test_word_attribution(spark, data_dir):
         if words := review["cleaned"].split():
             by_word = [model.tokens(word) for word in words]
             p1 = model.score(review["cleaned"])[1]
-            variants = (sum(by_word[:at] + by_word[at + 1 :], []) for at in range(len(words)))
+            variants = (list(chain(*by_word[:at], *by_word[at + 1 :])) for at in range(len(words)))
             effects = [p1 - brute_force.sigmoid(model.margin(tokens)) for tokens in variants]
             best = max(range(len(words)), key=lambda at: (round(abs(effects[at]), 9), -at))
             expected.append((review["file_path"], p1, best, words[best], effects[best]))

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 COMMENT_MEMBER = "comment"
 
+# Listed one by one, because Java looks up single members of a class much faster than a range.
+_CONTROLS = "".join(rf"\x{code:02X}" for code in range(0x20))
+
 # Spark's JSON functions forgive single quotes, raw line breaks and more. These patterns admit
 # only the tokens of RFC 8259, and the non-finite numbers that many JSON writers add to them.
 _NON_FINITE = "NaN|-?Infinity"
-_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_STRING = rf'"(?:[^"\\{_CONTROLS}]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"'
 _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _ONLY_JSON_TOKENS = rf"\A(?:[ \t\r\n\[\]{{}}:,]|{_STRING}|{_NUMBER}|true|false|null|{_NON_FINITE})++\z"
 

@@ -38,8 +38,8 @@ def export_csv(
     records: DataFrame, model: TextModel, output: str, threshold: float = DEFAULT_THRESHOLD
 ) -> None:
     """Replace the CSV export with each scored message's uncleaned comment and label."""
-    scored = messages.score(records, model, threshold).where(F.isnotnull("prediction"))
-    exports.write_csv(scored.select(*MESSAGE_KEY, "comment", "prediction").distinct(), output)
+    scored = messages.score(messages.drop_repeats(records), model, threshold).where(F.isnotnull("prediction"))
+    exports.write_csv(scored.select(*MESSAGE_KEY, "comment", "prediction"), output)
 
 
 def write_result_records(labelled: DataFrame, output: str) -> None:

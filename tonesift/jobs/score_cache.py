@@ -37,9 +37,7 @@ def load_weeks(
     Returns the Mondays of the weeks that this call loaded.
     """
     sightings = (
-        messages.comments(records)
-        .select(*messages.MESSAGE_KEY, "comment", "msg_time", "msg_day")
-        .distinct()
+        messages.comments(messages.drop_repeats(records))
         .groupBy(week_start(F.col("msg_day")).alias("week"), "comment")
         .agg(
             F.count("*").alias("n_seen"),

@@ -37,8 +37,8 @@ def score(records: DataFrame, model: TextModel, threshold: float = DEFAULT_THRES
 def drop_repeats(records: DataFrame) -> DataFrame:
     """One row per message of one topic's archive.
 
-    Apply it after decoding and scoring. The shuffle then carries only the columns that are used
-    later instead of every payload, and copies are merged before it.
+    Copies are merged within each task before the shuffle. Where the text is not needed later, apply
+    this after scoring, so that the shuffle carries a few numbers instead of every payload.
     """
     return records.dropDuplicates(list(MESSAGE_KEY))
 

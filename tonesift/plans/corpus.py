@@ -68,11 +68,11 @@ def publish_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned comments of corpus, forum and topic in one stored table, with their origins."""
     inputs = Inputs(spark, data_dir)
-    sent = inputs.comments().select(*MESSAGE_KEY, text.clean_text(F.col("comment")).alias("comment"))
+    sent = inputs.decoded_messages().where(F.isnotnull("comment"))
     sources = {
         "corpus": inputs.reviews().select("file_path", F.col("cleaned").alias("comment")),
         "forum": harvest.thread_comments(inputs.table("forum_threads"), inputs.table("forum_pages")),
-        "topic": sent.distinct(),
+        "topic": sent.select(*MESSAGE_KEY, text.clean_text(F.col("comment")).alias("comment")),
     }
     return collect.store_by_source(sources, scratch.work_folder(spark, "comments"))
 

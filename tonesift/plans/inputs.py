@@ -72,8 +72,16 @@ class Inputs:
         """The decoded records that have a comment, repeated ones included."""
         return messages.comments(self.records())
 
+    def decoded_messages(self) -> DataFrame:
+        """One decoded row per message, for queries that keep its text."""
+        return messages.decode(messages.drop_repeats(self.records(spread=False)))
+
+    def classified_texts(self) -> DataFrame:
+        """``decoded_messages`` with the production model's scores, null where it failed."""
+        return inference.classify(self.decoded_messages(), "comment", self.model)
+
     def classified_messages(self) -> DataFrame:
-        """One row per message with the production model's scores, null where it failed."""
+        """The same rows as ``classified_texts``, by a plan that is cheaper when the text is not kept."""
         return messages.drop_repeats(messages.score(self.records(), self.model))
 
     def scored_records(self) -> DataFrame:

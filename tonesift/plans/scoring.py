@@ -13,13 +13,13 @@ from tonesift.sources import exports, scratch
 
 def extract_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's payload as text, its kind, and the comment that the classifier gets from it."""
-    return _decoded_messages(Inputs(spark, data_dir)).select(*MESSAGE_KEY, "value", "kind", "comment")
+    return Inputs(spark, data_dir).decoded_messages().select(*MESSAGE_KEY, "value", "kind", "comment")
 
 
 def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment on the topic as subword token ids, and how many of them are unknown."""
     inputs = Inputs(spark, data_dir)
-    comments = _decoded_messages(inputs).where(F.isnotnull("comment"))
+    comments = inputs.decoded_messages().where(F.isnotnull("comment"))
     n_unknown = count_token(F.col("token_ids"), inputs.tokenizer.unknown_id).alias("n_unknown")
     return inference.with_token_ids(comments, "comment", inputs.tokenizer).select(*MESSAGE_KEY, "token_ids", n_unknown)
 
@@ -27,7 +27,7 @@ def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred commonest words on the topic that the model cannot read in full, to extend its vocabulary."""
     inputs = Inputs(spark, data_dir)
-    return wording.vocabulary_gaps(_decoded_messages(inputs), inputs.tokenizer)
+    return wording.vocabulary_gaps(inputs.decoded_messages(), inputs.tokenizer)
 
 
 def encode_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def exchange_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_scores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export scored comments as CSV for spreadsheet tools, and return the export read back."""
     inputs, output = Inputs(spark, data_dir), scratch.work_folder(spark, "export")
-    results.export_csv(inputs.records(), inputs.model, output)
+    results.export_csv(inputs.records(spread=False), inputs.model, output)
     return exports.read_csv(spark, output, results.CSV_EXPORT_SCHEMA)
 
 
@@ -113,10 +113,5 @@ def score_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache of one score per distinct comment, after loading the archive week by week."""
     inputs = Inputs(spark, data_dir)
     cache = score_cache.cache_table(spark, scratch.work_folder(spark, "score-cache"))
-    score_cache.load_weeks(cache, inputs.records(), inputs.model)
+    score_cache.load_weeks(cache, inputs.records(spread=False), inputs.model)
     return cache.read()
-
-
-def _decoded_messages(inputs: Inputs) -> DataFrame:
-    """Repeats are dropped first here, since the results are larger than the payloads."""
-    return messages.decode(messages.drop_repeats(inputs.records(spread=False)))

@@ -47,7 +47,7 @@ def board_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty words that most set each predicted class apart."""
-    return wording.class_words(Inputs(spark, data_dir).scored_messages())
+    return wording.class_words(Inputs(spark, data_dir).classified_texts())
 
 
 def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,5 +77,5 @@ def cluster_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What unfavourable comments are about: themes, their typical words, and their share per board."""
     inputs = Inputs(spark, data_dir)
-    unfavourable = inputs.scored_messages().where(F.col("prediction") == 0).select("thread", "comment")
+    unfavourable = inputs.classified_texts().where(F.col("prediction") == 0).select("thread", "comment")
     return themes.shares_by_board(*themes.find_themes(unfavourable), inputs.table("forum_threads"))
