@@ -25,11 +25,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     expected = sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected):
         if found != wanted:
-            assert found == tuple(
-                pytest.approx(value, rel=tolerance, abs=1e-12) if isinstance(value, float) else value
-                for value in wanted
-            )
-    assert len(actual) == len(expected)
+            close = (pytest.approx(v, rel=tolerance, abs=1e-12) if isinstance(v, float) else v for v in wanted)
+            assert found == tuple(close), f"found {found} instead of {wanted}"
+    assert len(actual) == len(expected), f"found {len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:

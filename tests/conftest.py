@@ -10,11 +10,12 @@ from tonesift.models import release
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose time zone is not UTC, so that any dependence on it shows."""
+    """A session whose time zone is not UTC and whose charset is not UTF-8, so that any dependence on them shows."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

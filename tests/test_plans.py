@@ -9,11 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tonesift.operators import audits, corpus, messages
+from tonesift.learning import bayes
+from tonesift.operators import audits, corpus, messages, posts
 from tonesift.operators.groups import top_distinct_per_group, top_per_group, with_group_size, with_preceding
 from tonesift.plans.catalog import named_queries
 from tonesift.plans.inputs import Inputs
-from tonesift.sources import tables
+from tonesift.sources import scratch, tables
 
 
 def plan_of(frame) -> str:
@@ -70,6 +71,29 @@ def test_audits_do_not_depend_on_the_block_size(spark, generated_dir, audit):
     assert_same_rows(audit(records, offsets_per_block=3), rows_of(audit(records)))
 
 
+@pytest.fixture
+def crowded(spark):
+    """A session in which a few thousand rows count as too many for one task, and nothing is broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    return session
+
+
+def test_the_replies_to_a_much_quoted_post_are_split(crowded):
+    columns = "id AS post_id", "if(id % 3 = 0, 0, id - 1) AS root_post", "1 AS depth", "id % 10 = 0 AS is_settled"
+    assert "skew=true" in final_plan_of(posts._jump(crowded.range(1, 60_000, 1, 8).selectExpr(*columns)))
+
+
+def test_the_occurrences_of_a_common_word_are_split(crowded):
+    weights = scratch.materialize(crowded.range(100).selectExpr("string(id) AS word", "1.0D AS weight"), "weights")
+    too_large = bayes.WordModel(weights, prior=0.0, letters="", n_bytes=bayes.MAX_BROADCAST_BYTES + 1)
+    texts = crowded.range(0, 30_000, 1, 8).selectExpr("id", "array('1', string(id)) AS words")
+    assert "skew=true" in final_plan_of(too_large.predict_from_words(texts))
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tables.spread(spark.range(0, 10, 1, 1)).rdd.getNumPartitions() == cores

@@ -83,6 +83,13 @@ def test_the_tokenizer_splits_at_exactly_the_white_space(model, plain_model):
     assert model.tokenizer.encode(pa.array(texts)).to_pylist() == [plain_model.tokens(text) for text in texts]
 
 
+@pytest.mark.parametrize("text", ["good ", "good  ", "good\xa0"])
+def test_the_bytes_that_follow_a_batch_in_memory_do_not_matter(model, plain_model, text):
+    offsets = pa.array([0, len(text.encode())], pa.int32()).buffers()[1]
+    batch = pa.StringArray.from_buffers(1, offsets, pa.py_buffer(text.encode() + b"\xff"))
+    assert model.tokenizer.encode(batch).to_pylist() == [plain_model.tokens(text)]
+
+
 def test_scores_do_not_depend_on_neighbours_even_in_the_last_bit(spark, generated_dir):
     model = release.load_model(spark, generated_dir)
     texts = pa.array(review["comment"] for review in brute_force.reviews(generated_dir))

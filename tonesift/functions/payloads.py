@@ -55,11 +55,12 @@ def read_payload(value: Column) -> Column:
     ``no_comment``  any other object                                     null
     ==============  ===================================================  ==================
     """
-    member = F.from_json(value, f"{COMMENT_MEMBER} variant")[COMMENT_MEMBER]
-    member_text = F.try_variant_get(member, "$", "string")
-    holds_text = (F.schema_of_variant(member) == "STRING") & (member_text != "")
+    # The variant tells only the type: Spark would decode its text with the JVM's default charset.
+    member_type = F.schema_of_variant(F.from_json(value, f"{COMMENT_MEMBER} variant")[COMMENT_MEMBER])
+    member_text = sent_comment(value)
+    holds_text = (member_type == "STRING") & (member_text != "")
     last_quoted = F.substring_index(F.substring_index(value, '"', -2), '"', 1)
-    usual_text = F.when(value.contains("\\"), sent_comment(value)).otherwise(last_quoted)
+    usual_text = F.when(value.contains("\\"), member_text).otherwise(last_quoted)
     return (
         F.when(value.isNull(), _payload("null"))
         .when(value == "", _payload("empty"))

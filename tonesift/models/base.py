@@ -5,6 +5,9 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from tonesift.functions.text import WHITESPACE
 
 
 class ModelError(ValueError):
@@ -40,3 +43,13 @@ class TextModel(ABC):
         shape = self.logits(self.tokenizer.encode(pa.array([" "]))).shape
         if shape != (1, 2):
             raise ModelError(f"model {self.name} gives logits of shape {shape} for one text")
+
+
+def split_at_whitespace(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, with an empty one wherever white space is doubled or at an end.
+
+    Arrow's ``utf8_split_whitespace`` will not do: it reads past the last text, and depending on the
+    byte it finds there, leaves that text's trailing white space in its last word.
+    """
+    other_spaces = WHITESPACE.replace(" ", "")
+    return pc.split_pattern(pc.replace_substring_regex(texts, f"[{other_spaces}]", " "), " ")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tonesift.models.base import ModelError
+from tonesift.models.base import ModelError, split_at_whitespace
 
 # The start, end, padding and unknown pieces, and the suffix of a piece that ends a word.
 SPECIAL_PIECES = ("<s>", "</s>", "<pad>", "<unk>")
@@ -41,7 +41,7 @@ class SubwordTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """All token ids of each text, without start and end tokens."""
-        words = pc.utf8_split_whitespace(texts)
+        words = split_at_whitespace(texts)
         by_word = self.encode_words(words.values)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 

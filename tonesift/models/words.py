@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tonesift.functions.text import WHITESPACE
-from tonesift.models.base import TextModel
+from tonesift.models.base import TextModel, split_at_whitespace
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,7 +20,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         alphabet = "".join(rf"\x{{{ord(char):X}}}" for char in string.ascii_letters + WHITESPACE + self.letters)
-        found = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, f"[^{alphabet}]", ""))
+        found = split_at_whitespace(pc.replace_substring_regex(texts, f"[^{alphabet}]", ""))
         return pa.ListArray.from_arrays(found.offsets, pc.index_in(found.values, self.words).fill_null(len(self.words)))
 
 
