@@ -40,6 +40,11 @@ def test_running_aggregates_match_a_plain_window(skewed):
     assert_same_rows(with_preceding(skewed, ["key"], ["id"], block, {"sum": n}, {"max": n}), rows_of(expected))
 
 
+def test_running_aggregates_never_broadcast_the_rows(skewed):
+    plan = final_plan_of(with_preceding(skewed, ["key"], ["id"], F.floor(F.col("id") / 50), {"sum": F.col("n")}))
+    assert "BuildLeft" not in plan
+
+
 @pytest.mark.parametrize("k", [3, 1_500])
 def test_top_rows_match_a_plain_window(skewed, k):
     ranked = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("n", "id")))

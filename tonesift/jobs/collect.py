@@ -55,7 +55,7 @@ def publish_new_comments(
     added = harvest.comment_changes(pages, rules).where(F.col("delta") > 0)
     if since is not None:
         recent = pages.where(F.col("fetched_at") >= F.lit(since)).select("page_id").distinct()
-        added = added.join(recent, "page_id")
+        added = added.join(recent, "page_id", "left_semi")
     comments = added.select("page_id", F.explode(F.array_repeat("comment", "delta")).alias("comment"))
     topic.publish(to_messages(comments, headers=["page_id"]))
 

@@ -68,23 +68,24 @@ def with_preceding(
     measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
     measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
     before = (Window.unboundedPreceding, -1)
-    earlier_runs = Window.partitionBy("_group").orderBy("_block").rowsBetween(*before)
-    earlier_in_run = Window.partitionBy("_group", "_block").orderBy(*order).rowsBetween(*before)
-
+    earlier_runs = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)
+    earlier_in_run = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(*before)
     # Inside a struct, a null key joins like any other value.
-    runs = rows.withColumns({"_group": F.struct(*keys), "_block": block})
-    totals = runs.groupBy("_group", "_block").agg(
-        *(aggregate(value).alias(name) for name, value, aggregate, _ in measures)
-    )
-    carry = F.struct(*(aggregate(name).over(earlier_runs).alias(name) for name, _, aggregate, _ in measures))
+    run = F.struct(*keys, "_block")
+
+    runs = rows.withColumn("_block", block)
+    totals = runs.groupBy(*keys, "_block").agg(*(total(value).alias(name) for name, value, total, _ in measures))
+    carry = F.struct(*(total(name).over(earlier_runs).alias(name) for name, _, total, _ in measures))
     results = {
-        name: combine(F.col("_carry")[name], aggregate(value).over(earlier_in_run))
-        for name, value, aggregate, combine in measures
+        name: combine(F.col("_carry")[name], total(value).over(earlier_in_run))
+        for name, value, total, combine in measures
     }
+    # Every row has its run. The join is outer so that Spark can never choose to broadcast the rows.
     return (
-        runs.join(totals.select("_group", "_block", carry.alias("_carry")), ["_group", "_block"])
+        runs.withColumn("_run", run)
+        .join(totals.select(run.alias("_run"), carry.alias("_carry")), "_run", "left")
         .withColumns(results)
-        .drop("_group", "_block", "_carry")
+        .drop("_run", "_block", "_carry")
     )
 
 
@@ -93,7 +94,7 @@ def with_group_size(rows: DataFrame, key: str, row_id: str, size: str) -> DataFr
     salted = rows.withColumn("_salt", salt(row_id))
     shares = salted.groupBy(key, "_salt").count()
     sizes = shares.select(key, "_salt", F.sum("count").over(Window.partitionBy(key)).alias(size))
-    return salted.join(sizes, [key, "_salt"]).select(*rows.columns, size)
+    return salted.join(sizes.hint("merge"), [key, "_salt"]).select(*rows.columns, size)
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -45,7 +45,8 @@ def drop_repeats(records: DataFrame) -> DataFrame:
 
 def vectors(records: DataFrame, model: PooledModel) -> DataFrame:
     """Partition, offset and the model's pooled ``vector`` of each archived message with a comment."""
-    return drop_repeats(with_vector(comments(records), "comment", model).select(*MESSAGE_KEY, "vector"))
+    embedded = with_vector(comments(records), "comment", model).where(F.isnotnull("vector"))
+    return drop_repeats(embedded.select(*MESSAGE_KEY, "vector"))
 
 
 def result_rows(scored: DataFrame) -> DataFrame:

@@ -45,4 +45,4 @@ def ship_package(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     path = f"{scratch.work_folder(spark, 'code')}/{ARCHIVE_NAME}"
     filesystem.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(filesystem.qualified_uri(spark, path))

@@ -112,8 +112,9 @@ class KafkaTopic:
         options = {
             "subscribe": self.name,
             "includeHeaders": "true",
-            # Cuts a busy partition into offset ranges, so that one task does not score it alone.
+            # These cut a busy partition into offset ranges, so that one task does not score it alone.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": "1000000",
             **intake,
             **self._connection(),
         }

@@ -78,7 +78,7 @@ def _lay_out(backlog: DataFrame, folder: str, intake: int, files_per_batch: int)
     segment = F.call_function("div", F.col("position") * files_per_batch, F.lit(intake))
     placed = with_position(backlog.select(*MESSAGE_KEY).distinct()).select(*MESSAGE_KEY, segment.alias("segment"))
     payloads = messages.drop_repeats(backlog.select(*MESSAGE_KEY, "msg_value"))
-    segments = payloads.join(placed.hint("merge"), list(MESSAGE_KEY)).repartition("segment")
+    segments = placed.join(payloads.hint("merge"), list(MESSAGE_KEY), "left").repartition("segment")
     segments.write.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(folder)
     for name in filesystem.list_names(spark, folder):
         (file_name,) = filesystem.list_names(spark, f"{folder}/{name}")
