@@ -29,7 +29,7 @@ from tonesift.sources.topics import FolderTopic
         (comment_div("a<![if unknown]>b<![nonsense>c"), [["a", "b", "c"]]),
         (comment_div("&nbsp;"), [[]]),
         ("<b>" * 20_000 + comment_div("deep"), [["deep"]]),
-        ('<div itemprop="text">a<a href="/x', [["a"]]),
+        ('<div itemprop="text">a<a href="/x', [['a<a href="/x']]),
         ('<div itemprop="text">a<!-- b</div>', [["a"]]),
         ("<div itemprop=text id=/x/>a</div><div itemprop=text />b", [["a"], []]),
     ],

@@ -122,6 +122,12 @@ def test_scoring_needs_no_shuffle_and_reads_only_what_it_uses(spark, generated_d
     assert "EqualTo(topic,incoming-order)" in plan and "ReadSchema: struct<topic:string,msg_value:binary>" in plan
 
 
+def test_a_payload_is_parsed_once_whatever_is_filtered_and_selected(spark, generated_dir):
+    decoded = messages.decode(Inputs(spark, generated_dir).table("topic_messages"))
+    filtered = decoded.where("comment IS NOT NULL AND kind <> 'plain'").select("kind", "comment")
+    assert plan_of(filtered).count("not_object") == 1
+
+
 def test_text_and_payload_handling_stay_in_the_jvm(spark, generated_dir):
     inputs = Inputs(spark, generated_dir)
     for frame in corpus.reviews(inputs.table("review_files")), messages.decode(inputs.table("topic_messages")):

@@ -25,7 +25,7 @@ _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+(=)\s*+({_VALUE}))?", re.ASCII)
 _MARKUP = re.compile(
     rf"""<(?: (?i: script(?=[\s>]) {_ATTRIBUTES} > .*? (?:</script\s*>|\Z) )
             | (?i: style(?=[\s>]) {_ATTRIBUTES} > .*? (?:</style\s*>|\Z) )
-            | (?P<name>/?[a-zA-Z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) (?P<self_closed>/?) (?:>|\Z)
+            | (?P<name>/?[a-zA-Z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) (?P<ending>/?>|\Z)
             | !-- (?:-?>|.*?(?:-->|\Z))
             | [!?/] [^>]*+ (?:>|\Z) )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
@@ -57,13 +57,17 @@ class Page:
 
     An end tag closes the nearest open element of its name and all inside it; a stray one closes
     nothing, and no element is closed or implied otherwise. Scripts, styles and comments hold
-    nothing. No markup raises an error.
+    nothing. A tag that the end of the page cuts off is text. No markup raises an error.
     """
 
     def __init__(self, html: str):
+        # Text alternates with the name, attributes and ending of each tag. Only a cut-off tag has an empty ending.
         parts = _MARKUP.split(_ENDLESS_ENTITY.sub(r"&#\1", html))
+        if parts[-2:-1] == [""]:
+            text, name, attributes = parts[-5:-2]
+            parts[-5:] = [f"{text}<{name}{attributes}"]
         self._names = names = [name and name.lower() for name in parts[1::4]]
-        self._attributes, self_closed, self._text_after = parts[2::4], parts[3::4], parts[4::4]
+        self._attributes, endings, self._text_after = parts[2::4], parts[3::4], parts[4::4]
         self._parents, self._ends = parents, ends = [None] * len(names), [len(names)] * len(names)
 
         innermost, n_open = None, defaultdict(int)
@@ -75,7 +79,7 @@ class Page:
                 while closed != name and n_open[name]:
                     closed, ends[innermost], innermost = names[innermost], tag, parents[innermost]
                     n_open[closed] -= 1
-            elif name in VOID_TAGS or self_closed[tag]:
+            elif name in VOID_TAGS or endings[tag] == "/>":
                 parents[tag], ends[tag] = innermost, tag
             else:
                 parents[tag], innermost = innermost, tag

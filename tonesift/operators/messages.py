@@ -20,8 +20,9 @@ def decode(records: DataFrame) -> DataFrame:
         "thread": text.decode_utf8(F.col("msg_key")),
         "msg_day": times.utc_date(F.col("msg_time")),
     }
+    parsed = records.withColumns(as_text).withColumn("_payload", payloads.read_payload(F.col("value")))
     # A generator of one row keeps later filters from parsing the payload a second time.
-    return records.withColumns(as_text).select("*", F.inline(F.array(payloads.read_payload(F.col("value")))))
+    return parsed.select("*", F.inline(F.array("_payload"))).drop("_payload")
 
 
 def comments(records: DataFrame) -> DataFrame:
