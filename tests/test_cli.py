@@ -1,6 +1,8 @@
 """Each command, run as a user would run it."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tonesift import cli
 from tonesift.learning.bayes import WordModel
 from tonesift.models.base import ModelError
+from tonesift.plans.catalog import named_queries
 from tonesift.sources import exports
 from tonesift.sources.topics import FolderTopic
 from tonesift.streaming import scorer
@@ -119,3 +122,11 @@ def test_a_saved_model_can_score_the_topic(spark, tmp_path, tonesift, awkward_di
 def test_a_query_without_an_output_is_printed(tonesift, capsys):
     tonesift("query --name offset_audit --data {data}")
     assert "smoke-test" in capsys.readouterr().out
+
+
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    commands = re.findall(r"^    (\S+)", cli.build_parser().format_help(), re.MULTILINE)
+    for document, names in ("README.md", commands), ("docs/queries.md", named_queries()):
+        text = (root / document).read_text(encoding="utf-8")
+        assert names and [name for name in names if f"`{name}`" not in text] == []

@@ -224,3 +224,11 @@ def test_an_address_that_many_threads_list_is_harvested_by_several_tasks(spark):
     ids, tasks = zip(*rows_of(harvest.thread_comments(threads, pages).select("thread_id", F.spark_partition_id())))
     assert sorted(ids) == list(range(8_000))
     assert max(Counter(tasks).values()) < 2_000
+
+
+def test_changes_carry_across_tasks_when_one_page_has_many_fetches_at_one_time(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    fetches = [(number, "u", at(), 200, comment_div("ab"[number // 1_500])) for number in range(3_000)]
+    changes = harvest.comment_changes(session.createDataFrame(samples.table("forum_pages", fetches)))
+    assert_same_rows(changes, [(0, "a", "u", 1), (1_500, "a", "u", -1), (1_500, "b", "u", 1)])

@@ -1,6 +1,7 @@
 """The operators behind large groups, and the properties of query plans that matter at scale."""
 
 import os
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tonesift.learning import bayes
 from tonesift.operators import audits, corpus, messages, posts
-from tonesift.operators.groups import top_distinct_per_group, top_per_group, with_group_size, with_preceding
+from tonesift.operators.groups import in_ranges, top_distinct_per_group, top_per_group, with_group_size, with_preceding
 from tonesift.plans.catalog import named_queries
 from tonesift.plans.inputs import Inputs
 from tonesift.sources import scratch, tables
@@ -83,10 +84,18 @@ def crowded(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.shuffle.partitions", 40)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionNum", 40)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     return session
 
 
+def test_ranges_split_a_large_group_evenly_and_in_order(crowded):
+    rows = crowded.range(20_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    numbers = [number for *_, number in sorted(rows_of(in_ranges(rows, ["key", "id"], "number")))]
+    assert numbers == sorted(numbers) and max(Counter(numbers).values()) < 1_500
+
+
 def test_the_replies_to_a_much_quoted_post_are_split(crowded):
     columns = "id AS post_id", "if(id % 3 = 0, 0, id - 1) AS root_post", "1 AS depth", "id % 10 = 0 AS is_settled"
     assert "skew=true" in final_plan_of(posts._jump(crowded.range(1, 60_000, 1, 8).selectExpr(*columns)))

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonesift.sources.scratch import materialize
+
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 1024
 
@@ -89,6 +91,15 @@ def with_preceding(
     )
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+    """Add ``number``, which cuts the rows into ranges of similar size along ``order``.
+
+    It gives ``with_preceding`` its blocks where the values may crowd anywhere. The result is
+    stored, because the bounds of the ranges would differ from one reading to the next.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(number, F.spark_partition_id()), "ranges")
+
+
 def with_group_size(rows: DataFrame, key: str, row_id: str, size: str) -> DataFrame:
     """Add ``size``, the number of rows with the same non-null ``key``, without gathering a group."""
     salted = rows.withColumn("_salt", salt(row_id))

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonesift.functions import text, times
+from tonesift.functions import text
 from tonesift.operators import markup
-from tonesift.operators.groups import latest_per_key, salt, with_preceding
+from tonesift.operators.groups import in_ranges, latest_per_key, salt, with_preceding
 from tonesift.operators.markup import Selector
 
 # Of several fetches, the one with the greatest of these is the latest.
@@ -156,23 +156,26 @@ def comment_changes(pages: DataFrame, rules: HarvestRules = HarvestRules()) -> D
     """
     fetches = pages.where(is_good_fetch())
     history = with_preceding(
-        fetches.select("url", *FETCH_ORDER).distinct(),
+        in_ranges(fetches.select("url", *FETCH_ORDER).distinct(), ["url", *FETCH_ORDER], "range_no"),
         keys=["url"],
         order=FETCH_ORDER,
-        block=times.hour_number(F.col("fetched_at")),
+        block=F.col("range_no"),
         maxima={"previous": F.struct(*FETCH_ORDER)},
     )
     successors = history.where(F.isnotnull("previous")).select(
         F.col("previous.page_id").alias("page_id"), F.col("page_id").alias("next_page_id")
     )
+    # Pages are parsed before copies are dropped, so that the shuffle carries comments and no markup.
+    shown = distinct_fetches(with_page_comments(fetches, rules).select("page_id", "url", "comments.comment"))
     entries = F.array(
         F.struct(F.col("page_id"), F.lit(1).alias("delta")),
         F.struct(F.col("next_page_id").alias("page_id"), F.lit(-1).alias("delta")),
     )
     return (
-        kept_comments(distinct_fetches(fetches).join(successors, "page_id", "left"), rules)
+        shown.join(successors, "page_id", "left")
         .select("comment", "url", F.inline(entries))
         .where(F.isnotnull("page_id"))
+        .withColumn("comment", F.explode("comment"))
         .groupBy("page_id", "comment", "url")
         .agg(F.sum("delta").cast("int").alias("delta"))
         .where(F.col("delta") != 0)

@@ -66,13 +66,13 @@ def harvest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that came or went between fetches of a page, so only news need be sent."""
-    return harvest.comment_changes(Inputs(spark, data_dir).table("forum_pages"))
+    return harvest.comment_changes(Inputs(spark, data_dir).spread("forum_pages"))
 
 
 def publish_new_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each comment when a fetch first shows it, instead of with every harvest; return the messages."""
     topic = FolderTopic(scratch.work_folder(spark, "topic"))
-    collect.publish_new_comments(Inputs(spark, data_dir).table("forum_pages"), topic)
+    collect.publish_new_comments(Inputs(spark, data_dir).spread("forum_pages"), topic)
     return topic.read(spark).select(header("page_id", "bigint"), sent_comment(F.col("msg_value")))
 
 
