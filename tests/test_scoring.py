@@ -78,6 +78,12 @@ def test_any_merge_rules_give_the_pieces_of_merging_word_by_word(rules, texts):
     assert SubwordTokenizer(ids, ranks).encode(pa.array(["cut", *texts])[1:]).to_pylist() == expected
 
 
+def test_a_word_of_thousands_of_characters_is_tokenized_whole(spark, generated_dir):
+    word = "".join("".join(review["comment"].split()) for review in brute_force.reviews(generated_dir)[:30])
+    encoded = release.load_tokenizer(spark, generated_dir).encode(pa.array([word]))
+    assert encoded.to_pylist() == [brute_force.PlainModel(generated_dir).tokens(word)]
+
+
 def test_the_tokenizer_splits_at_exactly_the_white_space(model, plain_model):
     texts = [f"a{chr(point)}b" for point in (*range(0x3100), 0xFEFF)]
     assert model.tokenizer.encode(pa.array(texts)).to_pylist() == [plain_model.tokens(text) for text in texts]

@@ -9,7 +9,9 @@ import numpy as np
 from tonesift.models.base import ModelError
 
 # The sets of files that make a network, in order of preference.
-ONNX_LAYOUT, TORCH_LAYOUT = NETWORK_LAYOUTS = (("model.onnx",), ("config.json", "model.pth"))
+ONNX_LAYOUT = ("model.onnx",)
+TORCH_LAYOUT = ("config.json", "model.pth")
+NETWORK_LAYOUTS = (ONNX_LAYOUT, TORCH_LAYOUT)
 
 
 class Network(Protocol):

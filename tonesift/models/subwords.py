@@ -1,6 +1,6 @@
 """Byte-pair tokenization with a stored vocabulary and merge rules."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,12 @@ class SubwordTokenizer:
         rules = [(left, right, left + right) for left, right in sorted(merge_ranks, key=merge_ranks.get)]
         numbers = {piece: number for number, piece in enumerate(set(vocabulary).union(*rules))}
         self._token_ids = np.array([*(vocabulary.get(piece, self.unknown_id) for piece in numbers), self.unknown_id])
-        lefts, rights, self._results = np.array([numbers[p] for rule in rules for p in rule], np.int64).reshape(-1, 3).T
-        self._pairs = pa.array(self._pair_keys(lefts, rights))
+        self._pairs = _key_list((numbers[left], numbers[right]) for left, right, _ in rules)
+        self._results = np.array([numbers[joined] for _, _, joined in rules], np.int64)
+        self._seams = _key_list({(ord(left[-1]), ord(right[0])) for left, right, _ in rules if left and right})
+
         singles = [piece for piece in numbers if len(piece.removesuffix(WORD_END)) == 1]
-        self._single_keys = pa.array([2 * ord(piece[0]) + piece.endswith(WORD_END) for piece in singles], pa.uint32())
+        self._singles = _key_list((ord(piece[0]), piece.endswith(WORD_END)) for piece in singles)
         self._single_numbers = np.array([*map(numbers.get, singles), len(numbers)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -48,27 +50,24 @@ class SubwordTokenizer:
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each single word."""
         distinct = words.dictionary_encode()
-        pieces, word_of = self._code_points(distinct.dictionary)
-        self._join_neighbours(pieces, word_of)
+        points, word_of = _code_points(distinct.dictionary)
+        ends_word = np.diff(word_of, append=-1) != 0
+        pieces = self._single_numbers[_positions(_key(points, ends_word), self._singles)]
+        # No rule joins across most pairs of code points, so even an endless word falls into short stretches.
+        has_no_seam = _positions(_key(points, np.roll(points, -1)), self._seams) == len(self._seams)
+        self._join_neighbours(pieces, stretch_of=np.roll(ends_word | has_no_seam, 1).cumsum())
+
         remaining = pieces != _ABSORBED
         ends = np.bincount(word_of[remaining], minlength=len(distinct.dictionary)).cumsum()
         return pa.ListArray.from_arrays(np.append(0, ends), self._token_ids[pieces[remaining]]).take(distinct.indices)
 
-    def _code_points(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The words end to end as pieces of one code point, and the number of each piece's word."""
-        word_of = np.repeat(np.arange(len(words)), pc.utf8_length(words))
-        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), "")[0].as_py()
-        ends_word = np.diff(word_of, append=len(words)) > 0
-        keys = 2 * np.frombuffer(text.encode("utf-32-le"), "<u4") + ends_word
-        return self._single_numbers[_positions(keys, self._single_keys)], word_of
-
-    def _join_neighbours(self, pieces: np.ndarray, word_of: np.ndarray) -> None:
-        """In every word, apply the first rule that fits, until none does. Changes ``pieces`` in place."""
+    def _join_neighbours(self, pieces: np.ndarray, stretch_of: np.ndarray) -> None:
+        """In every stretch, apply the first rule that fits, until none does. Changes ``pieces`` in place."""
         no_rule = len(self._pairs)
         active = np.arange(len(pieces))
         while len(active):
-            current, starts = pieces[active], np.flatnonzero(np.diff(word_of[active], prepend=-1))
-            rules = _positions(self._pair_keys(current, np.roll(current, -1)), self._pairs)
+            current, starts = pieces[active], np.flatnonzero(np.diff(stretch_of[active], prepend=-1))
+            rules = _positions(_key(current, np.roll(current, -1)), self._pairs)
             rules[starts - 1] = no_rule
             best = np.repeat(np.minimum.reduceat(rules, starts), np.diff(starts, append=len(active)))
             unfinished = best < no_rule
@@ -77,8 +76,21 @@ class SubwordTokenizer:
             unfinished[joins + 1] = False
             active = active[unfinished]
 
-    def _pair_keys(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        return lefts * len(self._token_ids) + rights
+
+def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the words end to end, and the number of each one's word."""
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), "")[0].as_py()
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+    return points, np.repeat(np.arange(len(words)), pc.utf8_length(words))
+
+
+def _key(first, second):
+    """Two numbers, or arrays of them, packed into one."""
+    return first << 32 | second
+
+
+def _key_list(pairs: Iterable[tuple[int, int]]) -> pa.Array:
+    return pa.array([_key(*pair) for pair in pairs], pa.int64())
 
 
 def _positions(keys: np.ndarray, listed: pa.Array) -> np.ndarray:

@@ -71,16 +71,19 @@ def inventory(files: DataFrame) -> DataFrame:
 
 def cleaning_loss(labelled: DataFrame, letters: str = VIETNAMESE_LETTERS) -> DataFrame:
     """Per code point that cleaning deletes from ``comment``: how often, and from how many files."""
-    lost, character = F.col("lost"), F.col("character")
+    # Each file lists its distinct deleted characters first, and then every occurrence.
+    entries = F.posexplode(F.concat("kinds", "deleted")).alias("place", "character")
+    counts_file = F.col("place") < F.col("n_kinds")
     return (
-        labelled.select("label", text.deleted_characters(F.col("comment"), letters).alias("characters"))
-        .withColumn("lost", F.array_join("characters", ""))
-        .withColumn("character", F.explode(F.array_distinct("characters")))
-        .groupBy(F.ascii(character).alias("code_point"))
+        labelled.select("label", text.deleted_characters(F.col("comment"), letters).alias("deleted"))
+        .withColumn("kinds", F.array_distinct("deleted"))
+        .withColumn("n_kinds", F.size("kinds"))
+        .select("label", "n_kinds", entries)
+        .groupBy(F.ascii("character").alias("code_point"))
         .agg(
-            F.sum(F.length(lost) - F.length(F.replace(lost, character))).alias("n_deleted"),
-            F.count("*").alias("n_files"),
-            F.count_if(F.col("label") == 1).alias("n_pos_files"),
+            F.count_if(~counts_file).alias("n_deleted"),
+            F.count_if(counts_file).alias("n_files"),
+            F.count_if(counts_file & (F.col("label") == 1)).alias("n_pos_files"),
         )
     )
 

@@ -66,24 +66,9 @@ class Page:
         if parts[-2:-1] == [""]:
             text, name, attributes = parts[-5:-2]
             parts[-5:] = [f"{text}<{name}{attributes}"]
-        self._names = names = [name and name.lower() for name in parts[1::4]]
+        self._names = [name and name.lower() for name in parts[1::4]]
         self._attributes, endings, self._text_after = parts[2::4], parts[3::4], parts[4::4]
-        self._parents, self._ends = parents, ends = [None] * len(names), [len(names)] * len(names)
-
-        innermost, n_open = None, defaultdict(int)
-        for tag, name in enumerate(names):
-            if name is None:
-                continue
-            if name[0] == "/":
-                name, closed = name[1:], None
-                while closed != name and n_open[name]:
-                    closed, ends[innermost], innermost = names[innermost], tag, parents[innermost]
-                    n_open[closed] -= 1
-            elif name in VOID_TAGS or endings[tag] == "/>":
-                parents[tag], ends[tag] = innermost, tag
-            else:
-                parents[tag], innermost = innermost, tag
-                n_open[name] += 1
+        self._parents, self._ends = _nesting(self._names, endings)
 
     def find(self, selector: Selector, within: int | None = None) -> Iterator[int]:
         """The matching elements at any depth, in the order of their start tags."""
@@ -114,6 +99,27 @@ class Page:
         return runs
 
 
+def _nesting(names: list[str | None], endings: list[str | None]) -> tuple[list[int | None], list[int]]:
+    """For each start tag, the number of its parent's start tag and of the tag at which it closes."""
+    parents, ends = [None] * len(names), [len(names)] * len(names)
+    innermost, n_open = None, defaultdict(int)
+    for tag, name in enumerate(names):
+        if name is None:
+            continue
+        if name[0] == "/":
+            name, closed = name[1:], None
+            while closed != name and n_open[name]:
+                closed, ends[innermost] = names[innermost], tag
+                innermost = parents[innermost]
+                n_open[closed] -= 1
+        elif name in VOID_TAGS or endings[tag] == "/>":
+            parents[tag], ends[tag] = innermost, tag
+        else:
+            parents[tag], innermost = innermost, tag
+            n_open[name] += 1
+    return parents, ends
+
+
 @lru_cache(maxsize=1_024)
 def _read_attributes(source: str) -> Mapping[str, str | None]:
     return {

@@ -88,12 +88,8 @@ def to_table(aggregates: DataFrame, table: KeyedTable, run: Run) -> StreamingQue
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the stream that starts in the block, where the session has not chosen its own.
-
-    There is one state partition per core. A stream keeps the number of its first start, and
-    adaptive execution cannot correct it.
-    """
-    defaults = {**STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    """Settings for the stream that starts in the block, where the session has not chosen its own."""
+    defaults = {**STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": _state_partitions(spark)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
@@ -102,3 +98,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. A stream keeps the number of its first start, so a cluster that may grow gets room to."""
+    cores = spark.sparkContext.defaultParallelism
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))) if may_grow else cores
