@@ -107,6 +107,14 @@ def test_self_training_keeps_its_held_out_accuracy(spark, larger_dir, empty_dir)
     assert rows_of(training.self_train_classifier(spark, empty_dir)) == [(0, 0, 0, None)]
 
 
+def test_self_training_first_adopts_the_distinct_comments_that_naive_bayes_is_sure_of(spark, data_dir):
+    predict = brute_force.naive_bayes(usable_reviews(data_dir, "train"))
+    pool = {brute_force.clean(row["comment"]) for row in brute_force.records(data_dir) if row["comment"]}
+    sure = Counter(p1 > 0.5 for p1 in map(predict, pool) if max(p1, 1 - p1) >= 0.95)
+    report = training.self_train_classifier(spark, data_dir).where("generation = 1").drop("test_accuracy")
+    assert rows_of(report) == ([(1, sure[False], sure[True])] if sure else [])
+
+
 def penalised_gradient(features, labels, weights, penalty: float) -> np.ndarray:
     """Zero exactly at the minimum of the convex objective."""
     x = np.column_stack([np.reshape(features, (len(labels), len(weights) - 1)), np.ones(len(labels))])
