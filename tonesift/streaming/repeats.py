@@ -32,12 +32,13 @@ def first_records(records: DataFrame, max_lateness: str | None = None) -> DataFr
         return first_deliveries(records, MESSAGE_KEY, "msg_time", max_lateness)
     ship_package(records.sparkSession)
     # Pandas gets local times, which are ambiguous when clocks go back, so times travel as numbers.
-    rows = _thin_copies(records, MESSAGE_KEY, "msg_time").withColumn("msg_time", F.unix_micros("msg_time"))
+    columns = {"msg_time": F.unix_micros("msg_time"), "_block": F.shiftright("msg_offset", _BLOCK_BITS)}
+    rows = _thin_copies(records, MESSAGE_KEY, "msg_time").withColumns(columns)
     return (
-        rows.withColumn("_block", F.shiftright("msg_offset", _BLOCK_BITS))
-        .groupBy("msg_partition", "_block")
+        rows.groupBy("msg_partition", "_block")
         .applyInPandasWithState(_unseen_offsets, rows.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
         .withColumn("msg_time", F.timestamp_micros("msg_time"))
+        .drop("_block")
     )
 
 
@@ -83,7 +84,7 @@ def _unseen_offsets(block: tuple, batches: Iterator[pd.DataFrame], state: GroupS
     if state.exists:
         seen[:] = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8))
     for batch in batches:
-        places = batch["msg_offset"] % len(seen)
-        yield batch[~(seen[places] | places.duplicated())].drop(columns="_block")
+        places, first_rows = np.unique(batch["msg_offset"].to_numpy() % len(seen), return_index=True)
+        yield batch.take(first_rows[~seen[places]])
         seen[places] = True
     state.update((zlib.compress(np.packbits(seen)),))

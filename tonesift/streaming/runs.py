@@ -103,5 +103,5 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 def _state_partitions(spark: SparkSession) -> int:
     """One per core. A stream keeps the number of its first start, so a cluster that may grow gets room to."""
     cores = spark.sparkContext.defaultParallelism
-    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))) if may_grow else cores
