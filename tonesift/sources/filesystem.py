@@ -83,6 +83,18 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """An unused path that starts with ``prefix``. What the block leaves there is removed."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        recursive = True
+        system.delete(location, recursive)
+
+
 @contextmanager
 def drafting(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     """A hidden folder for the block to fill, which then becomes ``folder/name`` all at once.
@@ -90,16 +102,12 @@ def drafting(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     Readers never see half a write. If ``folder/name`` exists or the block fails, the draft is dropped.
     Like streaming checkpoints, this needs atomic renames and one writer at a time.
     """
-    draft_path = f"{folder}/_draft-{uuid.uuid4().hex}"
-    system, draft = _resolve(spark, draft_path)
-    _, target = _resolve(spark, f"{folder}/{name}")
-    try:
+    with temporary_folder(spark, f"{folder}/_draft") as draft_path:
         yield draft_path
+        system, draft = _resolve(spark, draft_path)
+        _, target = _resolve(spark, f"{folder}/{name}")
         if not system.exists(target) and not system.rename(draft, target):
             raise OSError(f"could not commit {folder}/{name}")
-    finally:
-        recursive = True
-        system.delete(draft, recursive)
 
 
 def _settings(spark: SparkSession):

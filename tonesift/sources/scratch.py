@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tonesift.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that the cluster names in ``spark.checkpoint.dir``.
@@ -32,10 +38,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them with their lineage cut."""
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, work_folder(rows.sparkSession, purpose))
 
 
 def materialize_and_measure(rows: DataFrame, purpose: str, *aggregates: Column) -> tuple[DataFrame, list]:
@@ -46,6 +49,32 @@ def materialize_and_measure(rows: DataFrame, purpose: str, *aggregates: Column)
     return stored, [measured.get[name] for name in names]
 
 
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``materialize`` for tables that only the block needs, and that are removed after it.
+
+    Inside the block, each step also frees its shuffle files as it ends, so a job of many steps holds
+    the disk space of one. Whatever the block hands on must come from ``materialize``.
+    """
+    with filesystem.temporary_folder(spark, work_folder(spark, purpose)) as folder:
+        with setting(spark, _FREE_SHUFFLE_FILES_SETTING, "true"):
+            yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. Lineage is kept, so a lost executor's part is recomputed."""
@@ -54,3 +83,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
