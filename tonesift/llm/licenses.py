@@ -35,8 +35,8 @@ def with_licenses(
     """Add ``n_words``, the ``spans`` that cover a template, their sorted ``licenses``, and the best ``coverage``.
 
     Case of A to Z and ASCII punctuation are ignored. Matches of ``min_match`` words are chained if they are in
-    order and at most ``max_gap`` words apart, in the text and in the template. Every complete occurrence is
-    reported. An incomplete one yields to an overlapping one that covers more, as notices resemble each other.
+    order and at most ``max_gap`` words apart, in the text and in the template. Every verbatim occurrence is
+    reported. An altered one yields to an overlapping one that covers more, as notices resemble each other.
 
     A null or empty text has no words and no spans, and coverage 0. Each row is scanned alone and whole,
     with no shuffle, so repeated rows get the same answer and other columns may hold anything.
@@ -67,7 +67,8 @@ def with_licenses(
         return better & (shared * 2 > span["last_word"] - span["first_word"])
 
     def stands(span: Column) -> Column:
-        return (span["coverage"] == 1) | ~F.exists("spans", lambda other: beats(other, span))
+        verbatim = (span["coverage"] == 1) & (span["last_word"] - span["first_word"] < span["covered"])
+        return verbatim | ~F.exists("spans", lambda other: beats(other, span))
 
     rows = wrapped(docs, scan=per_text(docs.sparkSession, "text", lambda texts: list(map(scan, texts)), _SCAN))
     rows = rows.withColumn("spans", F.transform("scan.spans", described)).withColumn("spans", F.filter("spans", stands))

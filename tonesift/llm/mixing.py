@@ -84,7 +84,7 @@ def _thresholds(sized: DataFrame, sources: DataFrame, few: bool, store: Store) -
     earlier = Window.partitionBy("key").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
     for shift in range(_DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         histogram = (
-            join_per_key(sized, boundaries, "key", few)
+            join_per_key(sized, boundaries.drop("size"), "key", few)
             .where(F.col("draw").between(F.col("low"), F.col("high")) & (F.col("size") > 0))
             .groupBy("key", "remaining", F.shiftright("draw", shift).alias("bucket"))
             .agg(

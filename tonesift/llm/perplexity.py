@@ -257,7 +257,8 @@ def _answers(entries: pa.Table, lookups: pa.Table, bigram_discounts: np.ndarray,
     own = counts - bigram_discounts[np.minimum(counts, 3)]
     after_one_word = (own + discounted[before] * probability[pairs & _WORD]) / total[before]
     log_g = looked_up(keys, values, END << 2 * WORD_BITS | pairs)
-    log_p = np.log(looked_up(keys, values, asked) + after_one_word[pair_of]) + log_g[pair_of]
+    shares = np.where(asked <= _WORD, 0, looked_up(keys, values, asked))
+    log_p = np.log(shares + after_one_word[pair_of]) + log_g[pair_of]
 
     starts = run_starts(owners)
     sums = np.add.reduceat(log_p[trigram_of], starts)
