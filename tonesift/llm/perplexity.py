@@ -63,15 +63,10 @@ def train(trusted: DataFrame) -> TrigramModel:
     prepare_workers(trusted.sparkSession)
     texts = trusted.select(utf8("text").alias("text"))
     n_shards = min(texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0] // SHARD_TEXT_BYTES + 1, _MAX_SHARDS)
-
-    def counted(rows: DataFrame, emit) -> DataFrame:
-        shards = rows.mapInArrow(emit, count_shards.SCHEMA).groupBy("shard")
-        return shards.applyInArrow(_merge_counts, f"{count_shards.SCHEMA}, seen array<long>")
-
     with workspace(trusted.sparkSession, "ngrams") as store:
-        trigrams = materialize(counted(texts, partial(_trigram_counts, n_shards)), "trigrams")
-        bigrams = store(counted(trigrams, partial(_shorter_counts, 2, n_shards)))
-        unigrams = store(counted(bigrams, partial(_shorter_counts, 1, n_shards)))
+        trigrams = materialize(_counted(3, texts, n_shards), "trigrams")
+        bigrams = store(_counted(2, trigrams, n_shards))
+        unigrams = store(_counted(1, bigrams, n_shards))
         discounts = np.array([_discounts(counts) for counts in (unigrams, bigrams, trigrams)])
         return TrigramModel(trigrams, n_shards, discounts, _word_table(unigrams, bigrams, discounts))
 
@@ -168,12 +163,22 @@ def _shorter_counts(order: int, n_shards: int, batches: Iterable[pa.RecordBatch]
         yield packed(_shard_of(keys >> WORD_BITS * (order - 1), n_shards), keys, counts)
 
 
-def _merge_counts(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's counts. Its first row also says how many of its n-grams were seen once, and up to four times."""
-    keys, counts = merged(batches)
-    rows = packed(np.full(len(keys), shard[0].as_py()), keys, counts)
-    seen = [np.bincount(np.minimum(counts, 5), minlength=6)[1:5], *[None] * (len(rows) - 1)]
-    yield rows.append_column("seen", pa.array(seen, pa.list_(pa.int64())))
+def _counted(order: int, rows: DataFrame, n_shards: int) -> DataFrame:
+    """The counts of one order, from texts or from the order above.
+
+    Each shard's first row also says how many of its n-grams were ``seen`` once, and up to four times.
+    """
+
+    def merge(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = merged(batches)
+        result = packed(np.full(len(keys), shard[0].as_py()), keys, counts)
+        # First words are stored among the trigrams, but are bigrams.
+        seen = np.bincount(np.minimum(counts[keys > _WORD] if order == 3 else counts, 5), minlength=6)[1:5]
+        yield result.append_column("seen", pa.array([seen, *[None] * (len(result) - 1)], pa.list_(pa.int64())))
+
+    emit = partial(_trigram_counts, n_shards) if order == 3 else partial(_shorter_counts, order, n_shards)
+    shards = rows.mapInArrow(emit, count_shards.SCHEMA).groupBy("shard")
+    return shards.applyInArrow(merge, f"{count_shards.SCHEMA}, seen array<long>")
 
 
 def _discounts(counts: DataFrame) -> Sequence[float]:
