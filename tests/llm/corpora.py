@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "\nTwo  WORDS\n",
-    "no break and wide spaces  　 x\x1cy \x85z",
-    "ÀÉ İstanbul ΟΔΟΣ é ́x 漢字 😀😀 nul\x00byte",
+    "no\u00a0break and\u2003wide spaces \u00a0\u3000 x\x1cy \x85z",
+    "ÀÉ İstanbul ΟΔΟΣ e\u0301 \u0301x 漢字 😀😀 nul\x00byte",
     "it's we'll  <|endoftext|> 12345   <|endoftext|><|startoftext|>'re",
 ]
 

@@ -16,7 +16,11 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("abc", min_size=1, max_size=9), min_size=1, max_size=4), st.text("abcd", max_size=25), st.integers(1, 3))
+@given(
+    templates=st.lists(st.text("abc", min_size=1, max_size=9), min_size=1, max_size=4),
+    text=st.text("abcd", max_size=25),
+    min_match=st.integers(1, 3),
+)
 def test_the_automaton_finds_every_maximal_match(templates, text, min_match):
     expected = {}
     for number, template in enumerate(templates):
@@ -31,7 +35,7 @@ def test_the_automaton_finds_every_maximal_match(templates, text, min_match):
 def test_base_phrases_are_found_wherever_a_plain_search_finds_them(spark, corpus_dir, tmp_path):
     texts = [doc["text"] for doc in stored(corpus_dir, "documents")] + [
         "CC-BY-NC cc_by_nc cc by cc by nc, UNDER\nthe (MIT) licenSe",
-        "under the under the mit licenses; cc by ncé; cc by nc; apache license version 20",
+        "under the under the mit licenses; cc by ncé; cc\u00a0by nc; apache license version 20",
         f"{NOTICES[1].text} {NOTICES[1].text}",
     ]
     pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
@@ -52,9 +56,14 @@ def test_matches_chain_across_small_edits_but_not_out_of_order_or_far_apart(spar
     mit = NOTICES[0].text
     half = mit.index("distribute")
     reworded = mit.replace("obtaining", "who gets").replace("merge, publish,", "")
-    texts = [f"{prose(0, 10)} {reworded} {prose(1, 10)}", mit[half:] + mit[:half], f"{mit[:half]} {prose(0, 30)} {mit[half:]}"]
+    texts = [
+        f"{prose(0, 10)} {reworded} {prose(1, 10)}",
+        mit[half:] + mit[:half],
+        f"{mit[:half]} {prose(0, 30)} {mit[half:]}",
+    ]
     edited, swapped, torn = with_licenses(numbered(spark, texts)).orderBy("doc_id").collect()
-    assert [(span.label, span.first_word, span.last_word) for span in edited.spans] == [("mit", 10, edited.n_words - 11)]
+    (span,) = edited.spans
+    assert (span.label, span.first_word, span.last_word) == ("mit", 10, edited.n_words - 11)
     assert edited.coverage == 1 - 3 / len(re.findall(r"\w+", mit))
     assert swapped.licenses == torn.licenses == []
 

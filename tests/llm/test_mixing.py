@@ -15,7 +15,7 @@ def reshared_targets(sizes: dict, weights: dict) -> dict:
     while True:
         rest = sum(sizes.values()) - sum(3 * sizes[source] for source in full)
         weight = sum(weights[source] for source in sizes.keys() - full)
-        targets = {source: 3 * size if source in full else rest * weights[source] / weight for source, size in sizes.items()}
+        targets = {source: 3 * sizes[source] if source in full else rest * weights[source] / weight for source in sizes}
         above = {source for source in sizes if targets[source] > 3 * sizes[source]}
         if not above:
             return targets
@@ -68,6 +68,6 @@ def test_nulls_repeated_rows_missing_weights_and_clashing_columns(spark):
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    sources = ["", "B", "a", "￿", "😀", None]
+    sources = ["", "B", "a", "\uffff", "😀", None]
     weights = mixing.cycled_weights(table(spark, [(source,) for source in sources * 2], "source string"), (5, 2, 1))
     assert dict(weights.collect()) == dict(zip(sources, [5, 2, 1, 5, 2, 1]))

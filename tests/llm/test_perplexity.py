@@ -24,7 +24,8 @@ class PlainKneserNey:
             n = Counter(count for gram, count in counts.items() if len(gram) == order)
             self.discounts[order] = [0, 0.5, 1, 1.5]
             if all(n[k] for k in (1, 2, 3, 4)):
-                self.discounts[order][1:] = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+                y = n[1] / (n[1] + 2 * n[2])
+                self.discounts[order][1:] = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
 
     @staticmethod
     def events(text):
@@ -70,7 +71,8 @@ def test_each_language_is_cut_at_its_own_quantile_and_ties_stay(spark, monkeypat
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     values = {"en": [1.0, 2.0, 3.0, 4.0, None], "de": [50.0, 60.0, 60.0, 70.0], None: [9.0, 99.0], "fr": [None]}
     rows = [(1, lang, value) for lang, own in values.items() for value in own]
-    judged = perplexity.with_language_cut(table(spark, rows, "doc_id long, lang string, perplexity double"), 0.5).collect()
+    scored = table(spark, rows, "doc_id long, lang string, perplexity double")
+    judged = perplexity.with_language_cut(scored, 0.5).collect()
     assert len(judged) == len(rows)
     assert sorted(row.perplexity for row in judged if row.kept) == [1, 2, 9, 50, 60, 60]
 

@@ -33,7 +33,7 @@ def test_components_are_those_of_comparing_every_pair(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("distance, bucket_variants", [(4, 2**20), (3, 2**20), (1, 2**20), (4, 1500), (2, 1)])
-def test_random_walks_link_up_to_the_distance_however_buckets_are_divided(spark, monkeypatch, distance, bucket_variants):
+def test_random_walks_link_up_to_the_distance_however_buckets_divide(spark, monkeypatch, distance, bucket_variants):
     monkeypatch.setattr(simhash, "MAX_BUCKET_VARIANTS", bucket_variants)
     rng, walk = random.Random(distance), [0]
     for _ in range(300):

@@ -52,14 +52,14 @@ def test_removal_is_exact_for_any_window_and_with_crowded_anchors(spark, monkeyp
     monkeypatch.setattr(substrings, "SHARD_BYTES", shard_bytes)
     rng, shared = random.Random(0), prose(0, 70).replace("word", "wörd").split()
     quoting = [
-        f"{prose(seed, rng.randrange(40))} {' '.join(shared[rng.randrange(30) :][:rng.randint(25, 37)])} {prose(-seed, 9)}"
+        " ".join([prose(seed, rng.randrange(40)), *shared[rng.randrange(30) :][: rng.randint(25, 37)], prose(-seed, 9)])
         for seed in range(1, 120)
     ]
     periodic = ["a " * 35, "b " * 36, "c d " * 18, "e f " * 300, f"{prose(500, 20)} " * 3]
     texts = [*ODD_TEXTS, *quoting, *periodic, *(prose(seed, 150, n_known=2) for seed in range(10))]
     found = substrings.without_repeats(numbered(spark, texts), window).orderBy("doc_id").collect()
     assert [words(row.text) for row in found] == plainly_kept(texts, window)
-    assert [row.n_removed for row in found] == [len(words(text)) - len(words(row.text)) for text, row in zip(texts, found)]
+    assert all(row.n_removed == len(words(text)) - len(words(row.text)) for text, row in zip(texts, found))
 
 
 def test_layout_repeated_rows_null_ids_and_clashing_columns(spark):

@@ -12,8 +12,8 @@ from tonesift.llm.encoding import Encoder, read_definition
 from tonesift.llm.tokens import Chunking, with_token_counts
 
 FRAGMENTS = [
-    *["a", "word", " the", " ", " ", "  ", "\n", "\r\n", " ", " ", "\x1c", "\x85", "'", "'ll", "'s", "l"],
-    *["1", "234", "!", "...", "é", "e", "́", "̣", "Σ", "İ", "漢", "😀", "ᄀ", "ᅡ"],
+    *["a", "word", " the", " ", " ", "  ", "\n", "\r\n", "\u00a0", "\u2003", "\x1c", "\x85", "'", "'ll", "'s", "l"],
+    *["1", "234", "!", "...", "é", "e", "\u0301", "\u0323", "Σ", "İ", "漢", "😀", "\u1100", "\u1161"],
     *["<|endoftext|>", "<|", "|>", "x" * 90, " " * 90, "7" * 90],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), min_size=60, max_size=200).map("".join)
@@ -22,7 +22,8 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS), min_size=60, max_size=200).map("".j
 @pytest.fixture(scope="module", params=["bytes", "words", "prefixed"])
 def both(request) -> tuple[Encoder, Tokenizer]:
     """An encoder beside the plain library. The last kind cannot be encoded word by word."""
-    steps = json.loads(read_definition(queries.PACKING_TOKENIZER if request.param == "words" else queries.COUNTING_TOKENIZER))
+    name = queries.PACKING_TOKENIZER if request.param == "words" else queries.COUNTING_TOKENIZER
+    steps = json.loads(read_definition(name))
     if request.param == "prefixed":
         steps["pre_tokenizer"]["add_prefix_space"] = True
     return Encoder(json.dumps(steps)), Tokenizer.from_str(json.dumps(steps))

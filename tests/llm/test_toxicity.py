@@ -33,13 +33,15 @@ def test_held_out_labels_change_no_score(spark, corpus_dir, tmp_path):
     flipped = [row | {"toxic": 1} if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0 else row for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{corpus_dir}/documents.parquet"), tmp_path / "documents.parquet")
-    before, after = (queries.toxicity_scores(spark, str(own)).select("doc_id", "score") for own in (corpus_dir, tmp_path))
+    before = queries.toxicity_scores(spark, corpus_dir).select("doc_id", "score")
+    after = queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "score")
     assert dict(after.collect()) == pytest.approx(dict(before.collect()), abs=1e-6)
 
 
 def test_an_insult_is_found_in_any_case_and_at_any_place_of_a_long_text(spark, trained):
     long = "x" * (2**17 - 4)
-    texts = [prose(900, 40), f"{prose(900, 40)} ZÖRGL", f"{long} zörgl", f"{long * 3} zörgl", "xxxxxxxx zörgl", *ODD_TEXTS]
+    texts = [prose(900, 40), f"{prose(900, 40)} ZÖRGL", f"{long} zörgl", f"{long * 3} zörgl", "xxxxxxxx zörgl"]
+    texts += ODD_TEXTS
     rows = toxicity.with_toxicity(numbered(spark, texts), trained).orderBy("doc_id").collect()
     assert [row.predicted for row in rows] == [0, 1, 1, 1, 1] + [0] * len(ODD_TEXTS)
     assert rows[2].score == rows[3].score == rows[4].score

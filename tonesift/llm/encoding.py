@@ -160,7 +160,7 @@ class Encoder:
 
 
 def _piece_starts(encoding: Encoding, shift: int, low: int, high: int) -> dict[int, int]:
-    """The first token of each piece, by where it begins, for those from ``low`` to ``high`` characters past ``shift``."""
+    """The first token of each piece that begins from ``low`` to ``high`` characters past ``shift``, by that place."""
 
     def start_of(token: int) -> int:
         return encoding.token_to_chars(token)[0] - shift

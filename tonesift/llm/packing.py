@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonesift.llm.frames import broadcast_if_small, unwrapped, wrapped
-from tonesift.llm.tokens import id_pieces
+from tonesift.llm.tokens import Chunking, id_pieces
 from tonesift.sources.scratch import materialize
 from tonesift.sources.tables import small_table
 
@@ -22,6 +22,8 @@ SEQUENCE_TOKENS = 4096
 # The pieces of a common length are ranked in several lots. Lots grow so that their number stays bounded.
 MIN_LOT_PIECES, MAX_EXTRA_LOTS = 256, 2**18
 
+_CHUNKING = Chunking(huge=2**16)
+
 
 class Placement(NamedTuple):
     """``n_pieces`` of one length go, ``per_sequence`` side by side from ``offset``, into consecutive sequences."""
@@ -40,9 +42,9 @@ def cut_into_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int
     Gives ``doc_id, start, length, doc_tokens`` and ``ids``, as little-endian unsigned 32-bit numbers. A null
     or empty text is the end id alone. Every row is cut, also a repeated one or one without an id.
     """
-    cut = docs.select("doc_id", id_pieces(docs.sparkSession, definition, end_id, capacity).alias("pieces"))
+    cut = docs.select("doc_id", id_pieces(docs.sparkSession, definition, end_id, capacity, _CHUNKING).alias("pieces"))
     n_bytes = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + F.length(piece))
-    pieces = cut.withColumn("n_bytes", n_bytes).select("doc_id", "n_bytes", F.posexplode("pieces").alias("number", "ids"))
+    pieces = cut.withColumn("n_bytes", n_bytes).select("*", F.posexplode("pieces").alias("number", "ids"))
     return pieces.select(
         "doc_id",
         (F.col("number").cast("long") * capacity).alias("start"),

@@ -94,7 +94,8 @@ def with_perplexity(docs: DataFrame, model: TrigramModel, passes: int = 5) -> Da
         entries = model.trigrams.groupBy("shard").applyInArrow(
             lambda counts: _entries(counts, discounts[2], tasks), "tasks array<long>, pairs binary"
         )
-        joined = entries.select(F.explode("tasks").alias("shard"), "pairs").groupBy("shard").cogroup(lookups.groupBy("shard"))
+        copied = entries.select(F.explode("tasks").alias("shard"), "pairs")
+        joined = copied.groupBy("shard").cogroup(lookups.groupBy("shard"))
         return joined.applyInArrow(
             lambda entries, lookups: _answers(entries, lookups, discounts[1], words), "key long, log_p double, n long"
         )

@@ -130,9 +130,10 @@ def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries that share their ``key``, by which they must sort first, with another one."""
 
     def beside_twin(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda entry, i: (key(entry) == key(F.get(ordered, i - 1))) | (key(entry) == key(F.get(ordered, i + 1)))
-        )
+        def like_neighbour(entry: Column, place: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, like_neighbour)
 
     return _let(F.sort_array(entries), beside_twin)
 

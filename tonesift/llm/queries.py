@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonesift.llm import licenses, mixing, packing, perplexity, quality_rules, simhash, substrings, tokens, top_k, toxicity
+from tonesift.llm import (
+    licenses,
+    mixing,
+    packing,
+    perplexity,
+    quality_rules,
+    simhash,
+    substrings,
+    tokens,
+    top_k,
+    toxicity,
+)
 from tonesift.llm.encoding import read_definition
 from tonesift.llm.frames import broadcast_if_small
 from tonesift.llm.license_templates import BASE_PHRASES

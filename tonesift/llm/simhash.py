@@ -31,6 +31,9 @@ MAX_BUCKET_VARIANTS = 2**20
 
 _ROUTING_BITS, _VARIANTS_AT_ONCE, _SHINGLES_AT_ONCE = 16, 2**18, 2**15
 
+# A fingerprint is tiny but emits over a hundred rows, so these tasks cannot be sized by bytes.
+_EMITTERS_PER_TASK = 2**17
+
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per document: ``doc_id``, its 64-bit ``fingerprint`` and its ``component_id``.
@@ -63,7 +66,8 @@ def drop_near_duplicates(
 def fingerprint_roots(fingerprints: DataFrame, max_distance: int, store: Store) -> DataFrame:
     """``node, root``: each of the distinct ``fingerprints`` that is linked to a smaller one, with the smallest."""
     radius = math.ceil(max_distance / 2)
-    routed = reduce(DataFrame.union, _routed_variants(fingerprints, radius, store))
+    n_tasks = fingerprints.sparkSession.sparkContext.defaultParallelism + fingerprints.count() // _EMITTERS_PER_TASK
+    routed = reduce(DataFrame.union, _routed_variants(fingerprints.repartition(n_tasks), radius, store))
     in_buckets = routed.repartition("bucket").sortWithinPartitions("bucket")
     return components.roots(in_buckets.mapInArrow(partial(_links, max_distance), "node long, root long"), store)
 
@@ -77,7 +81,8 @@ def _grouped(docs: DataFrame, member: Column, shingle_words: int, max_distance:
     with workspace(spark, "simhash") as store:
         members = store(docs.select(member.alias("member"), fingerprint.alias("fingerprint")))
         members = members.withColumn("salt", salt_of("member"))
-        distinct = store(members.groupBy("fingerprint").agg(F.min("member").alias("own"), salts_in_use("salt").alias("salts")))
+        per_fingerprint = F.min("member").alias("own"), salts_in_use("salt").alias("salts")
+        distinct = store(members.groupBy("fingerprint").agg(*per_fingerprint))
         roots = fingerprint_roots(distinct.select("fingerprint"), max_distance, store).toDF("fingerprint", "root")
         rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         named = with_group_total(rooted, "root", salt_of("fingerprint"), "first", F.min("own"))

@@ -83,7 +83,8 @@ def _repeated_spans(passages: DataFrame, window: int, store: Store, divisible: b
     """``owner, first, stop`` for the parts of ``passages`` that are at least a window long and occur twice."""
     digest = F.unhex(F.sha2("passage", 256)).alias("digest")
     places = passages.withColumn("salt", salt_of("owner", "start"))
-    merged = places.groupBy("anchor", "passage").agg(F.sum("copies").alias("copies"), salts_in_use("salt").alias("salts"))
+    per_passage = F.sum("copies").alias("copies"), salts_in_use("salt").alias("salts")
+    merged = places.groupBy("anchor", "passage").agg(*per_passage)
     distinct = store(merged).select(F.struct(digest, "salts").alias("owner"), "anchor", "passage", "copies")
 
     load, crowded = F.sum(F.length("passage")), F.col("load") > SHARD_BYTES
@@ -172,11 +173,12 @@ def _passages(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
             spans = zip(text_of.tolist(), starts.tolist(), (starts + runs.field("n_windows") + window - 1).tolist())
             passages = pa.array([b" ".join(words[text][start:stop]) for text, start, stop in spans], pa.binary())
             owners = batch["owner"][rows].take(text_of)
-            yield pa.record_batch({"owner": owners, "start": starts, "anchor": runs.field("anchor"), "passage": passages})
+            anchors = runs.field("anchor")
+            yield pa.record_batch({"owner": owners, "start": starts, "anchor": anchors, "passage": passages})
 
 
 def _long_matches(window: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in whole_groups(batches, "anchor", lambda rows: pc.binary_length(rows["passage"]).to_numpy(), shard_bytes):
+    for shard in whole_groups(batches, "anchor", lambda rows: np.array(pc.binary_length(rows["passage"])), shard_bytes):
         words = pc.split_pattern(shard["passage"].combine_chunks(), " ")
         bounds = words.offsets.to_numpy()
         symbols = np.insert(words.flatten().dictionary_encode().indices.to_numpy() + 1, bounds[1:], END)

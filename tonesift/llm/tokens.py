@@ -21,7 +21,7 @@ _SLICE_BYTES = 2**22
 class Chunking:
     """A text of over ``huge`` bytes is encoded ``chunk`` characters at a time, overlapping by at least ``overlap``."""
 
-    huge: int = 2**16
+    huge: int = 2**14
     chunk: int = 2**14
     overlap: int = 256
 
@@ -40,7 +40,7 @@ def with_token_counts(docs: DataFrame, definition: str, chunking: Chunking = Chu
     return docs.withColumn("n_tokens", count)
 
 
-def id_pieces(spark: SparkSession, definition: str, end_id: int, length: int, chunking: Chunking = Chunking()) -> Column:
+def id_pieces(spark: SparkSession, definition: str, end_id: int, length: int, chunking: Chunking) -> Column:
     """The ids of ``text`` and then ``end_id``, cut every ``length`` ids; each piece as little-endian 32-bit numbers."""
 
     def pieces(parts: Iterable[Sequence[int]]) -> list[bytes]:

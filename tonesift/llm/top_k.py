@@ -45,7 +45,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, scale: int = 1
     offered = candidates.select("*", _each_of(n_blocks).alias("block"), _one_of(n_shards).alias("shard"))
     # Tiles cost far more than their bytes suggest, so adaptive execution must not merge their tasks.
     n_tasks = min(n_blocks * n_shards, 16 * spark.sparkContext.defaultParallelism)
-    asking, offered = (side.repartition(n_tasks, "block", "shard").groupBy("block", "shard") for side in (asking, offered))
+    tile = ["block", "shard"]
+    asking, offered = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (asking, offered))
     lists = asking.cogroup(offered).applyInArrow(
         lambda block, shard: _tile(block, shard, k, scale),
         "query_id long, branch long, hits array<struct<loss: long, vec_id: long>>",
@@ -55,7 +56,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, scale: int = 1
         lists = parents.agg(F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"))
         n_shards = math.ceil(n_shards / FAN_IN)
     hits = lists.select("query_id", F.posexplode("hits").alias("place", "hit"))
-    return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.loss")).alias("score"))
+    rank, score = F.col("place") + 1, -F.col("hit.loss")
+    return hits.select("query_id", rank.alias("rank"), "hit.vec_id", score.alias("score"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
