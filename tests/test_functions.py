@@ -93,6 +93,23 @@ def test_payload_examples(spark):
     assert_read_as_python_does(spark, [None, *(value.decode(errors="replace") for value in PAYLOADS[1:])])
 
 
+def test_the_last_outermost_comment_counts_whatever_it_holds(spark):
+    members = ['"comment":"a"', '"comment":{"k":1,"k":2}', '"comment":[{"k":1,"k":2}]', '"x":{"comment":"b"}']
+    members += [r'"c\u006Fmmen\u0074" : "\u00e9\ud83d\ude0d\"\\"', '"Comment":"c"', '"x":[1,"comment",",{"]']
+    assert_read_as_python_does(spark, [f"{{{a},{b}}}" for a, b in itertools.product(members, repeat=2)])
+
+
+def test_size_and_depth_do_not_change_how_a_payload_is_read(spark):
+    deep = '[{"a":' * 1_001 + "0" + "}]" * 1_001
+    extras = [f'"n":{deep}', f'"n":{"9" * 5_000}', f'"{"n" * 50_001}":0']
+    values = [*(f'{{"comment":"a",{extra}}}' for extra in extras), deep, deep[:-1] + "}"]
+    found = apply(spark, payloads.read_payload, values)
+    assert [payload["kind"] for payload in found] == ["json"] * 3 + ["not_object", "plain"]
+    assert [payload["comment"] for payload in found[:3]] == ["a"] * 3
+    endless = "a😍\n" * 70_000 + "x" * 20_000_000
+    assert apply(spark, payloads.read_payload, [json.dumps({"comment": endless})])[0]["comment"] == endless
+
+
 _FRAGMENTS = [*'{}[],:" \n\\\'-.e01', '"comment"', '"comment":', '"a"', "null", "true", "NaN", "Infinity", "\\u00e9"]
 _DOCUMENTS = st.recursive(
     st.none() | st.booleans() | st.floats() | st.integers() | st.text('a"\\\n é', max_size=3),

@@ -1,4 +1,8 @@
-"""Message payloads: writing a comment as JSON, and finding the comment in whatever arrives."""
+"""Message payloads: writing a comment as JSON, and finding the comment in whatever arrives.
+
+Spark's JSON functions cannot say whether a payload is JSON. They forgive single quotes and trailing
+text, and refuse deep nesting and long numbers or names. So patterns decide, and Spark only unescapes.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,16 +12,28 @@ COMMENT_MEMBER = "comment"
 # Listed one by one, because Java looks up single members of a class much faster than a range.
 _CONTROLS = "".join(rf"\x{code:02X}" for code in range(0x20))
 
-# Spark's JSON functions forgive single quotes, raw line breaks and more. These patterns admit
-# only the tokens of RFC 8259, and the non-finite numbers that many JSON writers add to them.
-_NON_FINITE = "NaN|-?Infinity"
+# The tokens of RFC 8259, and the non-finite numbers that many JSON writers add to them.
+_GAP = r"[ \t\r\n]*+"
 _STRING = rf'"(?:[^"\\{_CONTROLS}]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"'
-_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_ONLY_JSON_TOKENS = rf"\A(?:[ \t\r\n\[\]{{}}:,]|{_STRING}|{_NUMBER}|true|false|null|{_NON_FINITE})++\z"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|-?Infinity"
+_NAME = f"{_GAP}{_STRING}{_GAP}:"
+
+# A value that holds no other, with the brackets that open before it and close after it.
+_LEAF = (
+    rf"(?:{_GAP}(?:\[(?!{_GAP}\])|\{{{_NAME}))*+"
+    rf"{_GAP}(?:{_STRING}|{_NUMBER}|true|false|null|\[{_GAP}\]|\{{{_GAP}\}})[\]}} \t\r\n]*+"
+)
+_TOKENS_IN_ORDER = rf"\A{_LEAF}(?:,(?:{_NAME})?+{_LEAF})*+\z"
+_STRUCTURE = rf"[{{,]{_NAME}{_GAP}(?:{_STRING})?+|{_STRING}|[\[\]{{}},]"
+_COMMENT_NAME = rf'\A.{_GAP}"' + "".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in COMMENT_MEMBER) + f'"{_GAP}:{_GAP}'
 
 # What most senders write: just the one member, with a non-empty text. This needs no further check.
 _USUAL_PAYLOAD = rf'\A\{{"{COMMENT_MEMBER}": ?(?!""){_STRING}\}}\z'
 
+# Spark unescapes this much at once. A piece ends inside neither an escape nor a surrogate pair.
+_PIECE_CHARS = 100_000
+_PIECE = rf"(?:\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\u....|\\.|[^\\\"]){{1,{_PIECE_CHARS}}}+"
+
 
 def encode_message(text: Column) -> Column:
     """The JSON text ``{"comment": ...}``, with non-ASCII characters left unescaped."""
@@ -29,20 +45,8 @@ def sent_comment(payload: Column) -> Column:
     return F.from_json(payload.cast("string"), f"{COMMENT_MEMBER} string")[COMMENT_MEMBER].alias("comment")
 
 
-def is_json(value: Column) -> Column:
-    """Whether the whole text is exactly one JSON value.
-
-    Spark stops reading at the end of the first value, so ``123 abc`` would pass as a number. Put
-    in an array, a whole value is one element, and leaves the array open for a second.
-    """
-    finite = F.regexp_replace(value, _NON_FINITE, "null")
-    alone = F.json_array_length(F.concat(F.lit("["), finite, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), finite, F.lit(",0]")))
-    return value.rlike(_ONLY_JSON_TOKENS) & alone.eqNullSafe(1) & followed.eqNullSafe(2)
-
-
 def read_payload(value: Column) -> Column:
-    """A struct of the payload's ``kind`` and the ``comment`` that the classifier gets.
+    """A struct of the payload's ``kind`` and the ``comment`` that the classifier gets, at any size or depth.
 
     ==============  ===================================================  ==================
     kind            payload                                              comment
@@ -55,21 +59,45 @@ def read_payload(value: Column) -> Column:
     ``no_comment``  any other object                                     null
     ==============  ===================================================  ==================
     """
-    # The variant tells only the type: Spark would decode its text with the JVM's default charset.
-    member_type = F.schema_of_variant(F.from_json(value, f"{COMMENT_MEMBER} variant")[COMMENT_MEMBER])
-    member_text = sent_comment(value)
-    holds_text = (member_type == "STRING") & (member_text != "")
+
+    def verdict(seen: Column) -> Column:
+        return (
+            F.when(~seen["open"].eqNullSafe(""), _payload("plain", value))
+            .when(~value.rlike(r"\A\s*\{"), _payload("not_object"))
+            .when(F.length(seen["literal"]) > 2, _payload("json", _unescaped(seen["literal"])))
+            .otherwise(_payload("no_comment"))
+        )
+
     last_quoted = F.substring_index(F.substring_index(value, '"', -2), '"', 1)
-    usual_text = F.when(value.contains("\\"), member_text).otherwise(last_quoted)
+    usual_text = F.when(value.contains("\\"), sent_comment(value)).otherwise(last_quoted)
+    nothing_seen = F.struct(F.lit("").alias("open"), F.lit("").alias("literal"))
     return (
         F.when(value.isNull(), _payload("null"))
         .when(value == "", _payload("empty"))
-        .when(value.rlike(_USUAL_PAYLOAD), _payload("json", usual_text))
-        .when(~is_json(value), _payload("plain", value))
-        .when(~value.rlike(r"\A\s*\{"), _payload("not_object"))
-        .when(holds_text, _payload("json", member_text))
-        .otherwise(_payload("no_comment"))
+        .when((F.octet_length(value) <= _PIECE_CHARS) & value.rlike(_USUAL_PAYLOAD), _payload("json", usual_text))
+        .when(~value.rlike(_TOKENS_IN_ORDER), _payload("plain", value))
+        .otherwise(F.aggregate(F.regexp_extract_all(value, F.lit(_STRUCTURE), 0), nothing_seen, _follow, verdict))
+    )
+
+
+def _follow(seen: Column, token: Column) -> Column:
+    """Track the ``open`` brackets, null once they do not match, and the ``literal`` of the last outermost comment."""
+    before, mark = seen["open"], F.substring(token, 1, 1)
+    after = (
+        F.when(mark == '"', before)
+        .when(mark.isin("[", "{"), F.concat(mark, before))
+        .when(~before.startswith(F.when(token.isin(",", "]"), "[").otherwise("{")), None)
+        .when(mark == ",", before)
+        .otherwise(F.substr(before.cast("binary"), F.lit(2)).cast("string"))
     )
+    is_comment = (after == "{") & token.rlike(_COMMENT_NAME)
+    literal = F.when(is_comment, F.regexp_replace(token, _COMMENT_NAME, "")).otherwise(seen["literal"])
+    return F.struct(after.alias("open"), literal.alias("literal"))
+
+
+def _unescaped(literal: Column) -> Column:
+    pieces = F.array_join(F.regexp_extract_all(literal, F.lit(_PIECE), 0), '","')
+    return F.array_join(F.from_json(F.concat(F.lit('["'), pieces, F.lit('"]')), "array<string>"), "")
 
 
 def _payload(kind: str, comment: Column | None = None) -> Column:
