@@ -33,13 +33,14 @@ class FussyModel(TextModel):
 
     inner: PooledModel
     fatal_length: int
+    error: type[Exception] = RuntimeError
 
     def __post_init__(self):
         self.name, self.tokenizer, self.width = "fussy", self.inner.tokenizer, self.inner.width
 
     def logits(self, tokens):
         if self.fatal_length in tokens.value_lengths().to_pylist():
-            raise RuntimeError("cannot score this")
+            raise self.error("cannot score this")
         return self.inner.logits(tokens)
 
 
@@ -115,6 +116,12 @@ def test_a_model_that_fails_on_anything_fails_the_job(spark, model):
         inference.classify(texts_frame(spark, ["good"]), "text", FussyModel(model, fatal_length=0)).collect()
 
 
+@pytest.mark.parametrize("error", [MemoryError, OSError])
+def test_a_lack_of_resources_fails_the_task_and_not_the_text(spark, model, error):
+    with pytest.raises(PythonException, match=error.__name__):
+        inference.classify(texts_frame(spark, ["good"]), "text", FussyModel(model, 1, error)).collect()
+
+
 def test_the_threshold_is_a_setting(spark, model):
     frame = texts_frame(spark, ["good", "bad"])
     labels = [rows_of(inference.classify(frame, "text", model, cut).select("prediction")) for cut in (0, 0.3, 1)]

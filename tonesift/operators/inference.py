@@ -185,16 +185,20 @@ def _text_udf(
 ) -> Callable[[str | Column], Column]:
     """A UDF that applies the function returned by ``load`` to each batch's distinct texts.
 
-    An error in ``load`` fails the task. An error in the function costs only the text behind it.
+    An error in ``load``, which runs once per task, fails the task. An error in the function costs only
+    the text behind it.
     """
+    function = None
 
     def run(texts: pa.Array) -> pa.Array:
+        nonlocal function
         if skip_empty:
             texts = pc.if_else(pc.equal(texts, ""), None, texts)
         distinct = texts.dictionary_encode()
         if len(distinct.dictionary) == 0:
             return pa.nulls(len(texts), result_type)
-        return _isolating_errors(load(), distinct.dictionary, result_type).take(distinct.indices)
+        function = function or load()
+        return _isolating_errors(function, load, distinct.dictionary, result_type).take(distinct.indices)
 
     run.__name__ = name
     # Otherwise the optimizer copies the call into filters on its result and runs the model twice.
@@ -202,15 +206,22 @@ def _text_udf(
 
 
 def _isolating_errors(
-    function: Callable[[pa.Array], pa.Array], texts: pa.Array, result_type: pa.DataType
+    function: Callable[[pa.Array], pa.Array], check: Callable[[], object], texts: pa.Array, result_type: pa.DataType
 ) -> pa.Array:
-    """Apply ``function``; on an error, halve the batch until the bad text stands alone."""
+    """Apply ``function``; on an error, halve the batch until the bad text stands alone.
+
+    A text is blamed only if ``check`` still passes, and never for a lack of memory or a failing disk.
+    Those fail the task, which Spark then retries.
+    """
     try:
         return function(texts)
+    except (MemoryError, OSError):
+        raise
     except Exception as error:
         if len(texts) == 1:
+            check()
             log.warning("A text could not be processed and gets a null result: %r", error)
             return pa.nulls(1, result_type)
     middle = len(texts) // 2
     halves = (texts[:middle], texts[middle:])
-    return pa.concat_arrays([_isolating_errors(function, half, result_type) for half in halves])
+    return pa.concat_arrays([_isolating_errors(function, check, half, result_type) for half in halves])
