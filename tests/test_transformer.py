@@ -115,8 +115,7 @@ def test_a_torch_model_names_the_packages_it_needs():
 
 def test_fine_tuning_learns_and_saves_a_complete_folder(spark, folder, tmp_path):
     examples = small_table(spark, "label int, comment string", [(1, "ok k"), (0, "no k"), (1, ""), (0, None)] * 200)
-    examples_per_task = 200 // spark.sparkContext.defaultParallelism + 1
-    schedule = Schedule(n_epochs=2, learning_rate=0.3, batch_size=4, examples_per_task=examples_per_task)
+    schedule = Schedule(n_epochs=2, learning_rate=0.3, batch_size=4, examples_per_task=26, n_copies=8)
     output, framework = tmp_path / "tuned", Framework(("model.onnx",), LinearNetwork)
     losses = fine_tuning.fine_tune(examples, str(folder), str(output), schedule, framework)
     assert len(losses) == 4 and losses == sorted(losses, reverse=True)
@@ -124,3 +123,13 @@ def test_fine_tuning_learns_and_saves_a_complete_folder(spark, folder, tmp_path)
     assert weights[~OK] > 1 and weights[~NO] < -1
     assert len(weights) == N_WEIGHTS and not weights[:~K].any()
     assert (output / "bpe.codes").read_text() == (folder / "bpe.codes").read_text()
+
+
+def test_the_optimiser_remembers_its_moments_from_step_to_step(spark, folder, tmp_path):
+    examples = small_table(spark, "label int, comment string", [(1, "ok")])
+    framework = Framework(("model.onnx",), LinearNetwork)
+    fine_tuning.fine_tune(examples, str(folder), str(tmp_path / "tuned"), Schedule(2, 0.5, n_copies=2), framework)
+    first, second = 0.5, 1 / (1 + np.exp(3 * 0.5))
+    mean, square = (0.9 * first + second) / 1.9, (0.999 * first**2 + second**2) / 1.999
+    weights = np.fromfile(tmp_path / "tuned" / "model.onnx", np.float32)
+    assert weights[~OK] == pytest.approx(0.5 + 0.5 * mean / np.sqrt(square), rel=1e-4)

@@ -1,7 +1,8 @@
 """Fine-tuning all weights of a transformer across the cluster, by averaging locally trained copies.
 
 In each step every task trains its own copy on its share of the examples, and Spark averages the
-copies. A step is an ordinary job over stored input, so a lost executor costs only its tasks.
+copies together with their optimiser's state. A step is an ordinary job over stored input, so a lost
+executor costs only its tasks. The tests run this with a linear network; it has not been run with PyTorch.
 """
 
 import logging
@@ -26,7 +27,7 @@ from tonesift.sources import filesystem, scratch, tables
 
 log = logging.getLogger(__name__)
 
-# The weights are broadcast and gathered once per step, so there may be this many bytes of them.
+# The weights and their two moments are broadcast and gathered once per step, which bounds their bytes.
 MAX_WEIGHT_BYTES = 2**30
 
 _WEIGHTS_PER_ROW = 8_192
@@ -37,14 +38,14 @@ _COPY_SCHEMA = "start bigint, n_examples bigint, loss double, weights array<floa
 class Schedule:
     """Adam's settings, and how the work is shared.
 
-    Every core trains a copy, up to ``max_copies``. They are averaged after about ``examples_per_task`` each.
+    ``n_copies`` are trained, on a cluster of any size, and averaged after about ``examples_per_task`` each.
     """
 
     n_epochs: int = 3
     learning_rate: float = 2e-5
     batch_size: int = 32
     examples_per_task: int = 4_096
-    max_copies: int = 256
+    n_copies: int = 8
     width: int = INPUT_WIDTH
     seed: int = 0
 
@@ -82,13 +83,13 @@ def fine_tune(
     if weights.nbytes > MAX_WEIGHT_BYTES:
         raise ModelError(f"{weights.nbytes} bytes of weights are too many to average in every step")
 
-    losses = []
+    state, losses = _Adam.first_state(weights), []
     for shares in _steps(examples.where(has_text(F.col("comment"))).select("comment", "label"), schedule):
-        weights, loss = trainer.step(shares, weights)
+        state, loss = trainer.step(shares, state)
         losses.append(loss)
         log.info("Step %d has training loss %.4f", len(losses), loss)
 
-    for name, content in network.export(weights).items():
+    for name, content in network.export(state[: len(weights)]).items():
         filesystem.write_bytes(spark, f"{output}/{name}", content)
     for name in trainer.tokenizer_files.names:
         filesystem.copy_file(spark, f"{pretrained}/{name}", f"{output}/{name}")
@@ -98,7 +99,7 @@ def fine_tune(
 def _steps(examples: DataFrame, schedule: Schedule) -> Iterator[DataFrame]:
     """Each step's examples, dealt to one task per copy. An epoch's steps hold every example once."""
     spark = examples.sparkSession
-    n_tasks = min(spark.sparkContext.defaultParallelism, schedule.max_copies)
+    n_tasks = schedule.n_copies
     numbered = scratch.materialize(examples.withColumn("example_id", F.monotonically_increasing_id()), "examples")
     n_steps = math.ceil(numbered.count() / (n_tasks * schedule.examples_per_task))
     dealt = numbered.withColumn("step_no", F.pmod(F.xxhash64(F.lit(schedule.seed), "example_id"), F.lit(n_steps)))
@@ -118,45 +119,53 @@ class _Trainer:
     framework: Framework
     schedule: Schedule
 
-    def step(self, shares: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, float]:
-        """The average of the copies trained from ``weights``, and their mean loss."""
-        start = shares.sparkSession.sparkContext.broadcast(weights)
+    def step(self, shares: DataFrame, state: np.ndarray) -> tuple[np.ndarray, float]:
+        """The average of the copies trained from ``state``, and their mean loss."""
+        start = shares.sparkSession.sparkContext.broadcast(state)
         copies = shares.mapInArrow(lambda batches: self._train_copy(start.value, batches), _COPY_SCHEMA)
         # Each stretch of the weights is averaged by itself, so no task holds all the copies.
         averaged = copies.groupBy("start").applyInArrow(_average, _COPY_SCHEMA).toArrow().sort_by("start")
         start.destroy()
         if averaged.num_rows == 0:
-            return weights, math.nan
+            return state, math.nan
         return averaged["weights"].combine_chunks().flatten().to_numpy(), averaged["loss"][0].as_py()
 
-    def _train_copy(self, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _train_copy(self, state: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, network = shipped_tokenizer(self.tokenizer_files), _opened(self.network_files, self.framework)
-        adam, n_examples, summed_loss = _Adam(self.schedule.learning_rate), 0, 0.0
+        adam, n_examples, summed_loss = _Adam(state, self.schedule.learning_rate), 0, 0.0
         for batch in batches:
             tokens, labels = tokenizer.encode(batch["comment"]), batch["label"].to_numpy().astype(np.int64)
             for first in range(0, len(batch), self.schedule.batch_size):
                 rows = slice(first, first + self.schedule.batch_size)
                 inputs = padded(tokens[rows], tokenizer, self.schedule.width)
-                loss, gradient = network.gradient(weights, *inputs, labels[rows])
-                weights = weights - adam.update(gradient)
+                loss, gradient = network.gradient(adam.weights, *inputs, labels[rows])
+                adam.update(gradient)
                 summed_loss += loss * len(labels[rows])
             n_examples += len(batch)
-        for start in range(0, len(weights) if n_examples else 0, _WEIGHTS_PER_ROW):
-            yield _stretch(start, n_examples, summed_loss / n_examples, weights[start : start + _WEIGHTS_PER_ROW])
+        for start in range(0, len(state) if n_examples else 0, _WEIGHTS_PER_ROW):
+            yield _stretch(start, n_examples, summed_loss / n_examples, adam.state[start : start + _WEIGHTS_PER_ROW])
 
 
 class _Adam:
-    """The update rule of Kingma and Ba (2015), with their recommended decay rates."""
+    """The update rule of Kingma and Ba (2015), with their recommended decay rates.
 
-    def __init__(self, learning_rate: float):
-        self.learning_rate, self.n_updates, self.mean, self.square = learning_rate, 0, 0.0, 0.0
+    Its state is one vector: the weights, their two moments, and how much of each moment's average has been
+    filled so far. All of these may be averaged over copies.
+    """
+
+    def __init__(self, state: np.ndarray, learning_rate: float):
+        self.state, self.learning_rate = state.copy(), learning_rate
+        (self.weights, self.mean, self.square), self.filled = self.state[:-2].reshape(3, -1), self.state[-2:]
+
+    @staticmethod
+    def first_state(weights: np.ndarray) -> np.ndarray:
+        return np.pad(weights, (0, 2 * len(weights) + 2))
 
-    def update(self, gradient: np.ndarray) -> np.ndarray:
-        self.n_updates += 1
-        self.mean = 0.9 * self.mean + 0.1 * gradient
-        self.square = 0.999 * self.square + 0.001 * gradient**2
-        mean, square = self.mean / (1 - 0.9**self.n_updates), self.square / (1 - 0.999**self.n_updates)
-        return self.learning_rate * mean / (np.sqrt(square) + 1e-8)
+    def update(self, gradient: np.ndarray) -> None:
+        self.mean += 0.1 * (gradient - self.mean)
+        self.square += 0.001 * (gradient**2 - self.square)
+        self.filled += [0.1, 0.001] * (1 - self.filled)
+        self.weights -= self.learning_rate * self.mean / self.filled[0] / (np.sqrt(self.square / self.filled[1]) + 1e-8)
 
 
 @lru_cache(maxsize=1)
