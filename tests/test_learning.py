@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter, defaultdict
+from itertools import islice, permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -104,14 +105,14 @@ def test_self_training_keeps_its_held_out_accuracy(spark, larger_dir, empty_dir)
     first, *_, last = sorted(rows_of(training.self_train_classifier(spark, larger_dir)))
     assert first[:3] == (0, 0, 0) and min(last[1:3]) > 1_000
     assert last[3] > max(0.7, first[3] - 0.02)
-    assert rows_of(training.self_train_classifier(spark, empty_dir)) == [(0, 0, 0, None)]
+    assert rows_of(training.self_train_classifier(spark, empty_dir)) == [(0, 0, 0, None, True)]
 
 
 def test_self_training_first_adopts_the_distinct_comments_that_naive_bayes_is_sure_of(spark, data_dir):
     predict = brute_force.naive_bayes(usable_reviews(data_dir, "train"))
     pool = {brute_force.clean(row["comment"]) for row in brute_force.records(data_dir) if row["comment"]}
     sure = Counter(p1 > 0.5 for p1 in map(predict, pool) if max(p1, 1 - p1) >= 0.95)
-    report = training.self_train_classifier(spark, data_dir).where("generation = 1").drop("test_accuracy")
+    report = training.self_train_classifier(spark, data_dir).where("generation = 1").drop("test_accuracy", "saved")
     assert rows_of(report) == ([(1, sure[False], sure[True])] if sure else [])
 
 
@@ -217,17 +218,27 @@ def test_themes_recover_planted_subjects(spark):
     subjects = [["late", "courier", "wait", "lost"], ["cold", "stale", "salty", "raw"], ["price", "fee", "bill", "tip"]]
     random = np.random.default_rng(0)
     planted = [(n % 3, " ".join(["the", *random.choice(subjects[n % 3], 6)])) for n in range(900)]
-    comments = small_table(spark, "subject int, comment string", [*planted, (None, "the unheard-of")])
-    assigned, found = themes.find_themes(comments, n_themes=3, n_typical_words=4, max_share=0.5)
-    words = dict(rows_of(found))
+    comments = small_table(spark, "subject int, comment string", [*planted, (None, "10/10")])
+    assigned, found = themes.find_themes(comments, n_themes=3, n_typical_words=4)
+    words = dict(rows_of(found.where("converged").select("theme_no", "typical_words")))
     pairs = Counter(rows_of(assigned))
     assert pairs.pop((None, None)) == 1 and sorted(pairs.values()) == [300] * 3
     assert all(sorted(words[theme]) == sorted(subjects[subject]) for subject, theme in pairs)
 
 
+def test_a_theme_is_found_although_twenty_thousand_words_are_commoner_than_its_own(spark):
+    common = ["".join(letters) for letters in islice(product("abcdefghijklm", repeat=4), 21_000)]
+    bulk = [(0, " ".join(common[shift:] + common[:shift])) for shift in range(30)]
+    planted = [(1, " ".join(words)) for words in permutations(["soggy", "stale", "salty", "raw"])]
+    assigned, found = themes.find_themes(small_table(spark, "subject int, comment string", bulk + planted), 2, 4)
+    theme_of = dict(pairs := set(rows_of(assigned)))
+    assert len(pairs) == len(set(theme_of.values())) == 2
+    assert set(found.where(F.col("theme_no") == theme_of[1]).first().typical_words) == set(planted[0][1].split())
+
+
 def test_theme_shares_cover_every_unfavourable_comment(spark, data_dir):
     report, shares = rows_of(training.discover_themes(spark, data_dir)), defaultdict(float)
-    for board, _, _, share, _ in report:
+    for board, _, _, share, *_ in report:
         shares[board] += share
     assert list(shares.values()) == pytest.approx([1] * len(shares))
     unfavourable = Inputs(spark, data_dir).scored_messages().where(F.col("prediction") == 0)

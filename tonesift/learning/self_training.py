@@ -1,6 +1,6 @@
 """Adapting a classifier to unlabelled comments by retraining it on its own confident predictions."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from tonesift.learning.bayes import WordModel
 from tonesift.sources.scratch import materialize, materialize_and_measure
 from tonesift.sources.tables import small_table
 
-REPORT_SCHEMA = "generation int, n_adopted_class0 bigint, n_adopted_class1 bigint, test_accuracy double"
+REPORT_SCHEMA = "generation int, n_adopted_class0 bigint, n_adopted_class1 bigint, test_accuracy double, saved boolean"
 
 
 @dataclass(frozen=True)
@@ -67,13 +67,25 @@ def self_train(
 def self_train_and_save(
     labelled: DataFrame, unlabelled: DataFrame, held_out: DataFrame, output: str, letters: str = VIETNAMESE_LETTERS
 ) -> DataFrame:
-    """Save the last generation to the new folder ``output``; return one row of figures per generation.
+    """Save the best generation to the new folder ``output``; return one row of figures per generation.
 
-    ``test_accuracy`` is measured on the labelled comments ``held_out``, which influence no model.
+    Which is best, the earliest on a tie, is decided by a trial that sets a fifth of ``labelled`` aside to
+    validate on. ``test_accuracy`` is measured on the labelled comments ``held_out``, which influence nothing.
     """
-    held_out, rows = materialize(bayes.to_words(held_out, letters), "held-out"), []
-    for number, generation in enumerate(self_train(labelled, unlabelled, letters=letters)):
-        test_accuracy = generation.model.predict_from_words(held_out).agg(bayes.accuracy()).first()[0]
-        rows.append((number, generation.n_adopted_class0, generation.n_adopted_class1, test_accuracy))
-    generation.model.save(output)
+
+    def accuracies(generations: Iterable[Generation], examples: DataFrame) -> list[float | None]:
+        words = materialize(bayes.to_words(examples, letters), "held-out")
+        return [own.model.predict_from_words(words).agg(bayes.accuracy()).first()[0] for own in generations]
+
+    generations, validated = list(self_train(labelled, unlabelled, letters=letters)), [None]
+    if len(generations) > 1:
+        set_aside = F.pmod(F.xxhash64("comment"), F.lit(5)) == 0
+        trial = self_train(labelled.where(~set_aside), unlabelled, len(generations) - 1, letters=letters)
+        validated = accuracies(trial, labelled.where(set_aside))
+    best = max(range(len(validated)), key=lambda number: validated[number] or 0)
+    generations[best].model.save(output)
+    rows = [
+        (number, own.n_adopted_class0, own.n_adopted_class1, accuracy, number == best)
+        for number, (own, accuracy) in enumerate(zip(generations, accuracies(generations, held_out)))
+    ]
     return small_table(labelled.sparkSession, REPORT_SCHEMA, rows)

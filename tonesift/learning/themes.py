@@ -2,21 +2,26 @@
 
 A short comment is about one thing, so the model is a mixture of unigrams: every comment draws its
 words from one theme. It is fitted by expectation maximisation, with one pass over the comments per step.
+Words are hashed, so that all of them count in a model of bounded size.
 """
 
+import logging
+import math
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonesift.learning.batch_sums import sum_over_batches
+from tonesift.operators.groups import top_per_group
 from tonesift.operators.traffic import with_board
 from tonesift.session import ship_package
-from tonesift.sources.scratch import materialize, materialize_and_measure
-from tonesift.sources.tables import small_table
+from tonesift.sources.scratch import materialize, workspace
+
+log = logging.getLogger(__name__)
 
-THEME_SCHEMA = "theme_no int, typical_words array<string>"
+WORD_BUCKETS = 2**18
 
 # Occurrences credited to every word in every theme, and the spread of the random first log odds.
 _SMOOTHING = 0.1
@@ -27,50 +32,42 @@ def find_themes(
     comments: DataFrame,
     n_themes: int = 10,
     n_typical_words: int = 10,
-    vocabulary_size: int = 20_000,
-    min_comments: int = 5,
-    max_share: float = 0.1,
-    n_passes: int = 12,
+    tolerance: float = 1e-4,
+    max_passes: int = 500,
     seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """Learn themes from ``comment``; return the rows with their ``theme_no``, and the themes.
 
-    Each wording is learned from once, so a stock phrase does not become a theme by repetition. The
-    model's vocabulary is the most frequent words that occur in at least ``min_comments`` wordings
-    and in at most ``max_share`` of them, which leaves out typos and filler words. A comment with
-    none of these words keeps its row, with a null theme.
+    Each wording is learned from once, so a stock phrase does not become a theme by repetition.
+    Every word counts, and only a comment without any word has a null theme.
+
+    The fit goes on until a pass adds less than ``tolerance`` to the log-likelihood per word. The themes
+    carry that ``log_likelihood``, whether it ``converged``, and ``typical_words`` from exact counts.
     """
-    spark = comments.sparkSession
-    ship_package(spark)
+    ship_package(comments.sparkSession)
     comments = materialize(comments, "comments")
     words = F.regexp_extract_all(F.lower("comment"), F.lit(r"[\p{L}\p{M}]+"), 0)
-    wordings = comments.select("comment").distinct().select(words.alias("words"))
-    wordings, (n_wordings,) = materialize_and_measure(wordings, "wordings", F.count("*"))
-    vocabulary = _vocabulary(wordings, vocabulary_size, min_comments, max(min_comments, max_share * n_wordings))
-    if len(vocabulary) == 0:
-        unassigned = comments.drop("comment").withColumn("theme_no", F.lit(None).cast("int"))
-        return unassigned, small_table(spark, THEME_SCHEMA)
-
-    encoded = materialize(wordings.select(_encoded(F.col("words"), vocabulary).alias("word_ids")), "wordings")
-    log_odds = np.random.default_rng(seed).normal(0, _START_NOISE, (n_themes, len(vocabulary) + 1))
-    for _ in range(n_passes):
-        counts = _expected_counts(encoded, log_odds) + _SMOOTHING
-        log_odds = np.log(counts)
-        log_odds[:, :-1] -= np.log(counts[:, :-1].sum(axis=1, keepdims=True))
-
-    @F.arrow_udf("int")
-    def likeliest_theme(texts: pa.Array) -> pa.Array:
-        word_ids = _word_ids(texts, vocabulary)
-        themes = _theme_scores(word_ids, log_odds).argmax(axis=0)
-        return pa.array(themes, pa.int32(), mask=word_ids.value_lengths().to_numpy() == 0)
-
-    typical = [vocabulary.take(ids).to_pylist() for ids in _typical_words(counts[:, :-1], n_typical_words)]
-    assigned = comments.withColumn("theme_no", likeliest_theme(words)).drop("comment")
-    return assigned, small_table(spark, THEME_SCHEMA, list(enumerate(typical)))
+    with workspace(comments.sparkSession, "themes") as store:
+        wordings = store(comments.select("comment").distinct().select(words.alias("words")))
+        encoded = store(wordings.select(_buckets(F.col("words")).alias("buckets")))
+        buckets = np.sort(encoded.select(F.explode("buckets")).distinct().toArrow()[0].to_numpy())
+        start = np.random.default_rng(seed).normal(0, _START_NOISE, (n_themes, len(buckets) + 1))
+        log_odds, likelihood, converged = _fit(encoded, buckets, start, tolerance, max_passes)
+
+        @F.arrow_udf("int")
+        def likeliest_theme(texts: pa.Array) -> pa.Array:
+            themes = _theme_scores(texts, np.searchsorted(buckets, texts.flatten()), log_odds).argmax(axis=0)
+            return pa.array(themes, pa.int32(), mask=texts.value_lengths().fill_null(0).to_numpy() == 0)
+
+        sorted_out = wordings.withColumn("theme_no", likeliest_theme(_buckets(F.col("words"))))
+        counts = store(sorted_out.withColumn("word", F.explode("words")).groupBy("theme_no", "word").count())
+        fit = {"log_likelihood": F.lit(likelihood), "converged": F.lit(converged)}
+        themes = materialize(_typical_words(counts, n_typical_words).withColumns(fit), "themes")
+    return comments.withColumn("theme_no", likeliest_theme(_buckets(words))).drop("comment"), themes
 
 
 def shares_by_board(assigned: DataFrame, themes: DataFrame, threads: DataFrame) -> DataFrame:
-    """Per board and theme: its comments, their share of the board's, and the theme's words."""
+    """Per board and theme: its comments, their share of the board's, and the theme's columns."""
     n_comments = F.col("n_comments")
     return (
         with_board(assigned.groupBy("thread", "theme_no").count(), threads)
@@ -78,53 +75,63 @@ def shares_by_board(assigned: DataFrame, themes: DataFrame, threads: DataFrame)
         .agg(F.sum("count").alias("n_comments"))
         .withColumn("board_share", n_comments / F.sum(n_comments).over(Window.partitionBy("board")))
         .join(themes, "theme_no", "left")
-        .select("board", "theme_no", "n_comments", "board_share", "typical_words")
+        .select("board", "theme_no", "n_comments", "board_share", *themes.drop("theme_no").columns)
     )
 
 
-def _vocabulary(wordings: DataFrame, size: int, at_least: float, at_most: float) -> pa.Array:
-    counts = wordings.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    chosen = counts.where(F.col("count").between(at_least, at_most)).orderBy(F.desc("count"), "word").limit(size)
-    return chosen.toArrow()["word"].combine_chunks()
-
-
-def _encoded(words: Column, vocabulary: pa.Array) -> Column:
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _word_ids(texts, vocabulary)
-
-    return encode(words)
+def _buckets(words: Column) -> Column:
+    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(WORD_BUCKETS)))
 
 
-def _word_ids(texts: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
-    """The places in the vocabulary of each text's known words."""
-    ids = pc.index_in(texts.values, vocabulary)
-    n_known_before = np.append(0, np.cumsum(ids.is_valid()))
-    return pa.ListArray.from_arrays(n_known_before[texts.offsets], ids.drop_null())
+def _fit(
+    encoded: DataFrame, buckets: np.ndarray, log_odds: np.ndarray, tolerance: float, max_passes: int
+) -> tuple[np.ndarray, float, bool]:
+    """The log odds of the ``buckets`` in use, their log-likelihood per word, and whether that has settled."""
+    likelihood, gain = -math.inf, math.inf
+    for pass_no in range(1, max_passes + 1):
+        sums = _expected_counts(encoded, buckets, log_odds)
+        by_word, by_text = sums[:, :-2] + _SMOOTHING, sums[:, -2] + _SMOOTHING
+        log_odds = np.log(np.column_stack([by_word / by_word.sum(axis=1, keepdims=True), by_text / by_text.sum()]))
+        # The random start is no distribution, and next to it gains are small but growing.
+        if pass_no > 1:
+            reached = float(sums[:, -1].sum() / (sums[:, :-2].sum() or 1))
+            likelihood, gain, gain_before = reached, abs(reached - likelihood), gain
+            if gain < tolerance and gain <= gain_before < math.inf:
+                log.info("Themes settled after %d passes, at a log-likelihood of %.4f per word", pass_no, likelihood)
+                return log_odds, likelihood, True
+    log.warning("Themes had not settled after %d passes; the last one gained %g per word", max_passes, gain)
+    return log_odds, likelihood, False
 
 
-def _theme_scores(word_ids: pa.ListArray, log_odds: np.ndarray) -> np.ndarray:
-    """Each theme's log odds for each text. ``log_odds`` has a column per word, then one of priors."""
-    text_of, ids = word_ids.value_parent_indices().to_numpy(), word_ids.flatten().to_numpy()
-    return np.array([np.bincount(text_of, theme.take(ids), len(word_ids)) + theme[-1] for theme in log_odds])
+def _theme_scores(texts: pa.ListArray, columns: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    """Each theme's log odds for each text. ``log_odds`` has the words' ``columns``, then one of priors."""
+    text_of = texts.value_parent_indices().to_numpy()
+    return np.array([np.bincount(text_of, theme.take(columns), len(texts)) + theme[-1] for theme in log_odds])
 
 
-def _expected_counts(encoded: DataFrame, log_odds: np.ndarray) -> np.ndarray:
-    """Per theme, its part of each word's occurrences and, in the last column, of the texts."""
+def _expected_counts(encoded: DataFrame, buckets: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    """Per theme, its part of each bucket's occurrences, then of the texts, then of their log-likelihood."""
 
     def counts(batch: pa.RecordBatch) -> np.ndarray:
-        word_ids = batch["word_ids"]
-        scores = _theme_scores(word_ids, log_odds)
-        shares = np.exp(scores - np.logaddexp.reduce(scores))
-        ids, lengths = word_ids.flatten().to_numpy(), word_ids.value_lengths().to_numpy()
-        by_word = [np.bincount(ids, share.repeat(lengths), log_odds.shape[1] - 1) for share in shares]
-        return np.column_stack([by_word, shares.sum(axis=1)])
+        texts = batch["buckets"]
+        columns, lengths = np.searchsorted(buckets, texts.flatten()), texts.value_lengths().to_numpy()
+        scores = _theme_scores(texts, columns, log_odds)
+        likelihoods = np.logaddexp.reduce(scores)
+        shares = np.exp(scores - likelihoods)
+        by_word = [np.bincount(columns, share.repeat(lengths), len(buckets)) for share in shares]
+        return np.column_stack([by_word, shares.sum(axis=1), shares @ likelihoods])
 
-    return sum_over_batches(encoded, counts, log_odds.shape)
+    return sum_over_batches(encoded, counts, (len(log_odds), len(buckets) + 2))
 
 
-def _typical_words(word_counts: np.ndarray, n_words: int) -> np.ndarray:
+def _typical_words(counts: DataFrame, n_words: int) -> DataFrame:
     """Per theme, the words that add most to its divergence from the comments as a whole."""
-    within = word_counts / word_counts.sum(axis=1, keepdims=True)
-    overall = word_counts.sum(axis=0) / word_counts.sum()
-    return np.argsort(-within * np.log(within / overall), kind="stable")[:, :n_words]
+    sizes = counts.groupBy("theme_no").agg(F.sum("count").alias("in_theme"))
+    sizes = sizes.withColumn("in_all", F.sum("in_theme").over(Window.partitionBy(F.lit(0))))
+    within = F.col("count") / F.col("in_theme")
+    overall = F.sum("count").over(Window.partitionBy("word")) / F.col("in_all")
+    # The broadcast side has one row per theme.
+    rated = counts.join(F.broadcast(sizes), "theme_no").withColumn("divergence", within * F.log(within / overall))
+    best = top_per_group(rated, ["theme_no"], [F.desc("divergence"), "word"], n_words)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("theme_no").agg(in_order.alias("typical_words"))
