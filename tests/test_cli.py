@@ -2,19 +2,29 @@
 
 import re
 import shlex
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests import brute_force
-from tests.comparing import assert_same_rows, rows_of
+from tests import brute_force, samples
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.samples import at, comment_div
 from tonesift import cli
+from tonesift.functions.payloads import sent_comment
+from tonesift.jobs.score_cache import cache_table
 from tonesift.learning.bayes import WordModel
 from tonesift.models.base import ModelError
+from tonesift.operators.messages import MESSAGE_KEY
+from tonesift.plans import sql
 from tonesift.plans.catalog import named_queries
 from tonesift.sources import exports
 from tonesift.sources.topics import FolderTopic
 from tonesift.streaming import scorer
+from tonesift.streaming.answers import read_pairs
+from tonesift.streaming.collect import current_comments
 
 
 @pytest.fixture
@@ -61,37 +71,121 @@ SCORING = ARCHIVE + " --model {data} --threshold 0.5 --output {here}/out"
 STREAM = "--checkpoint {here}/checkpoint"
 
 
+def written(spark, folder: Path, *columns):
+    return spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(str(folder)).select(*columns)
+
+
+def published(spark, folder: Path):
+    return written(spark, folder, sent_comment(F.col("msg_value")))
+
+
+@pytest.fixture
+def scored(awkward_dir, plain_model) -> list[dict]:
+    """The topic's records, with their score and their label at the threshold of ``SCORING``."""
+    rows = [row | {"p1": plain_model.score(row["comment"])[1]} for row in brute_force.records(awkward_dir)]
+    return [row | {"label": None if row["p1"] is None else int(row["p1"] > 0.5)} for row in rows]
+
+
 @pytest.mark.usefixtures("corpus_tree")
+def test_commands_that_read_a_folder_tree(spark, tmp_path, tonesift):
+    (tmp_path / "corpus/test/pos/_empty.txt").touch()
+    tonesift("compact --corpus {here}/corpus --folders test/pos --output {here}/table")
+    assert_same_rows(written(spark, tmp_path / "table", "comment"), [("good 10",), ("",)])
+    tonesift("watch-corpus --corpus {here}/corpus --topic {here}/topic " + STREAM)
+    assert_same_rows(published(spark, tmp_path / "topic"), [("bad",), ("good ",), ("",)])
+
+
+def test_commands_that_take_any_table(spark, tmp_path, tonesift, awkward_dir):
+    tonesift("publish --input {data}/conversations.parquet --topic {here}/topic")
+    turns = [(turn["text"],) for turn in brute_force.read(awkward_dir, "conversations")]
+    assert_same_rows(published(spark, tmp_path / "topic"), turns)
+    tonesift("classify --input {data}/documents.parquet --model {data} --model-name v2 --output {here}/scores")
+    successor = brute_force.PlainModel(awkward_dir, "v2")
+    expected = [(doc["doc_id"], *successor.score(doc["text"])) for doc in brute_force.read(awkward_dir, "documents")]
+    assert_same_rows(written(spark, tmp_path / "scores", "doc_id", "prediction", "p1"), expected)
+    tonesift("query --name offset_audit --data {data} --output {here}/audit")
+    assert_matches_sql(written(spark, tmp_path / "audit", "*"), sql.statement("offset_audit"), awkward_dir)
+
+
+def test_commands_that_read_pages(spark, tmp_path, tonesift, capsys):
+    shown = [(1, 10, "ab"), (2, 10, "bc"), (3, 9, "d"), (4, 17, "e")]
+    fetches = [(day, f"t/page-{page}", at(days=day), 200, "".join(map(comment_div, own))) for day, page, own in shown]
+    pq.write_table(samples.table("forum_pages", fetches), tmp_path / "pages")
+    tonesift("harvest-thread --pages {here}/pages --address t")
+    assert capsys.readouterr().out.splitlines() == [f'{{"comment": "{comment}"}}' for comment in "dbc"]
+    tonesift("harvest-new --pages {here}/pages --sent {here}/sent --topic {here}/topic")
+    assert_same_rows(published(spark, tmp_path / "topic"), zip("abcde"))
+    tonesift("watch-pages --pages {here}/pages --output {here}/table " + STREAM)
+    assert_same_rows(current_comments(spark, f"{tmp_path}/table").select("comment"), zip("bcde"))
+
+
 @pytest.mark.parametrize(
-    "line",
+    "command, first_day",
     [
-        "compact --corpus {here}/corpus --folders test/pos --output {here}/out",
-        "publish --input {data}/conversations.parquet --topic {here}/out",
-        "classify --input {data}/documents.parquet --model {data} --model-name v2 --output {here}/out",
-        "query --name offset_audit --data {data} --output {here}/out",
-        "watch-corpus --corpus {here}/corpus --topic {here}/out " + STREAM,
-        "watch-pages --pages {data}/forum_pages.parquet --output {here}/out " + STREAM,
-        "refit-output --corpus {data}/review_files.parquet --model {data} --output {here}/out",
-        "pair-answers --answers {data}/raw_logits.parquet --output {here}/out " + f"{ARCHIVE} {STREAM}",
-        "harvest-new --pages {data}/forum_pages.parquet --since 2024-03-04T01:00 --topic {here}/out",
-        "cluster --model {data} --clusters 3 --output {here}/out " + ARCHIVE,
-        "count-distinct --output {here}/out " + ARCHIVE,
-        f"score-to-topic {SCORING} {STREAM}",
-        f"score-archive {SCORING}",
-        f"update-results {SCORING}",
-        f"update-results --since 2024-03-10T00:00Z {SCORING}",
-        f"update-cache {SCORING}",
-        f"route {SCORING} {STREAM}",
-        f"score-once --max-lateness '7 days' {SCORING} {STREAM}",
-        f"score-by-release {SCORING} {STREAM}",
-        f"score-backlog {SCORING} {STREAM}",
-        f"monitor --figures totals {SCORING} {STREAM}",
+        ("score-archive", -9_000),
+        ("update-results", -9_000),
+        ("update-results --since 2024-03-10T00:00Z", 6),
+        (f"score-throttled --intake 1000 {STREAM}", -9_000),
     ],
-    ids=lambda line: line.split()[0],
 )
-def test_command_writes_rows(spark, tmp_path, tonesift, line):
-    tonesift(line)
-    assert spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/out").count() > 0
+def test_commands_that_label_each_message(spark, tmp_path, tonesift, scored, command, first_day):
+    tonesift(f"{command} {SCORING}")
+    expected = {(*row["key"], row["label"], row["p1"]) for row in scored if row["msg_time"] >= at(days=first_day)}
+    assert_same_rows(written(spark, tmp_path / "out", *scorer.SCORE_COLUMNS), expected)
+
+
+def test_score_to_topic(spark, tmp_path, tonesift, scored):
+    tonesift(f"score-to-topic {SCORING} {STREAM}")
+    labels = [json.loads(value)["prediction"] for (value,) in rows_of(written(spark, tmp_path / "out", "msg_value"))]
+    assert Counter(labels) == Counter(row["label"] for row in scored)
+
+
+def test_route(spark, tmp_path, tonesift, scored):
+    tonesift(f"route {SCORING} {STREAM}")
+    for label, route in (0, "class_0"), (1, "class_1"), (None, "quarantine"):
+        expected = [row["key"] for row in scored if row["label"] == label]
+        assert_same_rows(written(spark, tmp_path / "out" / route, *MESSAGE_KEY), expected)
+
+
+def test_update_cache(spark, tmp_path, tonesift, scored):
+    tonesift(f"update-cache {SCORING}")
+    seen = Counter(own[1:] for own in {(row["key"], row["comment"], row["label"]) for row in scored if row["comment"]})
+    cache = cache_table(spark, f"{tmp_path}/out").read().select("comment", "prediction", "n_seen")
+    assert_same_rows(cache, [(*own, count) for own, count in seen.items()])
+
+
+def test_monitor(spark, tmp_path, tonesift, scored):
+    tonesift(f"monitor --figures totals {SCORING} {STREAM}")
+    favourable = {row["key"]: row["msg_key"] for row in scored if row["label"] == 1 and row["msg_key"] is not None}
+    totals = written(spark, tmp_path / "out", "thread", "n_class1").where("n_class1 > 0")
+    assert_same_rows(totals, Counter(key.decode(errors="replace") for key in favourable.values()).items())
+
+
+@pytest.mark.parametrize(
+    "command, name",
+    [("score-once --max-lateness '7 days'", "stream_drop_resends"), ("score-by-release", "stream_model_rollover")],
+)
+def test_commands_that_store_what_a_query_returns(spark, tmp_path, tonesift, awkward_dir, command, name):
+    tonesift(f"{command} {SCORING} --threshold 0.3 {STREAM}")
+    assert_matches_sql(written(spark, tmp_path / "out", "*"), sql.statement(name), awkward_dir)
+
+
+def test_pair_answers(spark, tmp_path, tonesift, awkward_dir):
+    tonesift("pair-answers --answers {data}/raw_logits.parquet --output {here}/out " + f"{ARCHIVE} {STREAM}")
+    assert_matches_sql(read_pairs(spark, f"{tmp_path}/out"), sql.statement("stream_join_answers"), awkward_dir)
+
+
+def test_commands_that_cover_each_comment(spark, tmp_path, tonesift, scored):
+    commented = {row["key"] for row in scored if row["comment"]}
+    tonesift("cluster --model {data} --clusters 3 --output {here}/clusters " + ARCHIVE)
+    tonesift("distill --answers {data}/raw_logits.parquet --cutoff 2024-03-25 --output {here}/distilled " + ARCHIVE)
+    tonesift("learn-compounds --corpus {data}/review_files.parquet --output {here}/compounds")
+    tonesift("segment --compounds {here}/compounds --output {here}/segmented " + ARCHIVE)
+    for folder, result in ("clusters/members", "cluster_no"), ("distilled/scores", "p1"), ("segmented", "segmented"):
+        assert_same_rows(written(spark, tmp_path / folder, *MESSAGE_KEY, result).dropna().drop(result), commented)
+    assert_same_rows(written(spark, tmp_path / "clusters/means", "cluster_no"), zip(range(3)))
+    tonesift("count-distinct --output {here}/sketches " + ARCHIVE)
+    assert rows_of(written(spark, tmp_path / "sketches", F.sum("n_messages"))) == [(len(commented),)]
 
 
 def test_export_csv(spark, tmp_path, tonesift, awkward_dir):

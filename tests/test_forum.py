@@ -1,5 +1,6 @@
 """The harvest, against examples and against a brute-force version with a parser of its own."""
 
+import json
 import time
 from collections import Counter, defaultdict
 from html.parser import HTMLParser
@@ -148,15 +149,34 @@ def test_each_comment_is_published_when_a_fetch_first_shows_it(spark, data_dir):
     for page in brute_force.good_fetches(data_dir):
         shown = Counter(found["comment"] for found in brute_force.kept(page["html"]))
         expected += [(page["page_id"], comment) for comment in (shown - before[page["url"]]).elements()]
-        before[page["url"]] = shown
+        before[page["url"]] |= shown
     assert_same_rows(forum.publish_new_comments(spark, data_dir), expected)
 
 
-def test_a_later_harvest_sends_only_what_came_since(spark, tmp_path):
-    fetches = [(day, "u", at(days=day), 200, "".join(map(comment_div, "abb"[: 1 + 2 * day]))) for day in (0, 1)]
-    topic = FolderTopic(str(tmp_path))
-    collect.publish_new_comments(spark.createDataFrame(samples.table("forum_pages", fetches)), topic, at(days=1))
-    assert rows_of(topic.read(spark).select("msg_value")) == [(b'{"comment":"b"}',)] * 2
+def test_nothing_is_sent_twice_and_a_fetch_stored_late_still_counts(spark, tmp_path):
+    topic, fetches = FolderTopic(str(tmp_path / "topic")), []
+
+    def harvest_with(*shown: tuple[int, str]) -> int:
+        fetches.extend((day, "u", at(days=day), 200, "".join(map(comment_div, comments))) for day, comments in shown)
+        pages = spark.createDataFrame(samples.table("forum_pages", fetches))
+        return collect.publish_new_comments(pages, topic, str(tmp_path / "sent"))
+
+    assert [harvest_with((1, "ab"), (2, "a"), (3, "ab")), harvest_with(), harvest_with((0, "bbc"))] == [2, 0, 2]
+    assert sorted(json.loads(row.msg_value)["comment"] for row in topic.read(spark).collect()) == list("abbc")
+
+
+def test_one_thread_is_printed_whole_and_in_reading_order(spark, data_dir, capsys):
+    threads = [thread for thread in brute_force.read(data_dir, "forum_threads") if (thread["num_pages"] or 0) > 0]
+    longest = min(threads, key=lambda thread: (-thread["num_pages"], thread["thread_id"]), default={})
+    comments = sorted(row[1:] for row in brute_force.harvest(data_dir) if row[0] == longest.get("thread_id"))
+    assert_same_rows(forum.harvest_thread(spark, data_dir), [(number, *row) for number, row in enumerate(comments, 1)])
+    assert list(map(json.loads, capsys.readouterr().out.splitlines())) == [{"comment": row[-1]} for row in comments]
+
+
+@pytest.mark.parametrize("hidden", ["<script>a</script x>", "<script>a</scripts></SCRIPT/>", "<style>a</style\nx>"])
+def test_the_end_tag_of_a_script_or_style_may_have_a_tail(hidden):
+    page = Page(hidden + comment_div("x"))
+    assert [page.texts(found) for found in page.find(Selector("div"))] == [["x"]]
 
 
 def test_reply_tone(spark, data_dir):

@@ -1,12 +1,15 @@
 """The operators behind large groups, and the properties of query plans that matter at scale."""
 
 import os
+import re
+import uuid
 from collections import Counter
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
@@ -16,6 +19,7 @@ from tonesift.operators.groups import in_ranges, top_distinct_per_group, top_per
 from tonesift.plans.catalog import named_queries
 from tonesift.plans.inputs import Inputs
 from tonesift.sources import scratch, tables
+from tonesift.streaming import answers
 
 
 def plan_of(frame) -> str:
@@ -96,9 +100,39 @@ def test_ranges_split_a_large_group_evenly_and_in_order(crowded):
     assert numbers == sorted(numbers) and max(Counter(numbers).values()) < 1_500
 
 
+def most_rows_in_a_task(session, job: Callable[[], DataFrame]) -> int:
+    """The most rows that any one task read from a shuffle while ``job`` and its result were computed."""
+    context, group = session.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job().write.format("noop").mode("overwrite").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
+    greatest = context._gateway.new_array(context._jvm.double, 1)
+    greatest[0] = 1.0
+    summaries = (store.taskSummary(stage, 0, greatest) for stage in stages)
+    return max(own.get().shuffleReadMetrics().readRecords().head() for own in summaries if own.isDefined())
+
+
 def test_the_replies_to_a_much_quoted_post_are_split(crowded):
-    columns = "id AS post_id", "if(id % 3 = 0, 0, id - 1) AS root_post", "1 AS depth", "id % 10 = 0 AS is_settled"
-    assert "skew=true" in final_plan_of(posts._jump(crowded.range(1, 60_000, 1, 8).selectExpr(*columns)))
+    quoting = crowded.range(0, 60_000, 1, 8).selectExpr("id AS post_id", "if(id % 3 = 0, 0, id - 1) AS quoted_post")
+    assert 0 < most_rows_in_a_task(crowded, lambda: posts.quote_chains(quoting)) < 7_000
+
+
+def test_the_answers_to_a_much_asked_record_are_split(crowded, tmp_path):
+    rows, key = crowded.range(0, 60_000, 1, 8), ("0 AS msg_partition", "if(id % 3 = 0, 0, id) AS msg_offset")
+    sent = rows.selectExpr(*key, "timestamp_seconds(0) AS msg_time")
+    given = rows.selectExpr(*key, "id AS request_id", "timestamp_seconds(1) AS answered_at", "1 AS prediction")
+    sent.unionByName(given, allowMissingColumns=True).write.parquet(str(tmp_path / "log"))
+    assert 0 < most_rows_in_a_task(crowded, lambda: answers.read_pairs(crowded, str(tmp_path / "log"))) < 7_000
+
+
+@pytest.mark.parametrize("name", ["extract_comments", "board_rollup"])
+def test_repeated_records_are_merged_without_sorting(spark, generated_dir, name):
+    assert not re.search(r"SortAggregate\(key=\[[^\]]*msg_offset", plan_of(named_queries()[name](spark, generated_dir)))
 
 
 def test_the_occurrences_of_a_common_word_are_split(crowded):

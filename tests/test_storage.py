@@ -16,7 +16,8 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.samples import at, record
 from tonesift.jobs import collect, results, score_cache, summaries
 from tonesift.models import release
-from tonesift.sources import exports, scratch, tables, topics
+from tonesift.plans.corpus import union_comments
+from tonesift.sources import exports, filesystem, outbox, scratch, tables, topics
 from tonesift.sources.keyed_table import KeyedTable
 from tonesift.sources.topics import FolderTopic, KafkaTopic, to_messages
 
@@ -184,7 +185,51 @@ def test_the_cache_scores_only_new_comments_and_loads_a_week_once(spark, tmp_pat
     assert_same_rows(cache.read().select("comment", "p1", "n_seen"), expected)
 
 
-def test_a_week_is_finished_when_the_next_monday_begins(spark):
-    records = frame(spark, "topic_messages", [record(0, "a", days=7, seconds=-1), record(1, "a", days=7)])
-    finished = [score_cache.finished_weeks(records, now).count() for now in (at(days=7, seconds=-1), at(days=7))]
-    assert finished == [0, 1]
+def test_the_cache_counts_a_late_message_once_even_after_a_failed_load(spark, tmp_path, model):
+    cache = score_cache.cache_table(spark, str(tmp_path))
+    records = frame(spark, "topic_messages", [record(0, "good", days=7, seconds=-1), record(1, "good")] * 2)
+    score_cache.load_weeks(cache, records.where("msg_offset = 0"), model)
+    with mock.patch.object(KeyedTable, "upsert", side_effect=OSError), pytest.raises(OSError):
+        score_cache.load_weeks(cache, records, model)
+    assert [score_cache.load_weeks(cache, records, model) for _ in range(2)] == [[at().date()], []]
+    assert rows_of(cache.read().select("n_seen", "first_seen", "scored_week")) == [(2, at(), at().date())]
+
+
+def test_small_upserts_list_nothing_and_leave_a_large_layer_alone(table):
+    upsert(table, [(str(number), number) for number in range(20_000)], "large")
+    with mock.patch.object(filesystem, "list_names", side_effect=AssertionError):
+        for number in range(4):
+            upsert(table, [(str(number), -1)])
+    assert any("change-large" in path for path in table.read().inputFiles())
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert rows_of(table.read().agg(F.count("*"), F.count_if(F.col("n") < 0))) == [(20_000, 4)]
+
+
+def test_a_delivery_that_broke_off_is_repeated_under_its_name(spark, tmp_path):
+    send, folder = mock.Mock(side_effect=[OSError, None, None]), str(tmp_path / "outbox")
+    with pytest.raises(OSError):
+        outbox.send_new(spark.range(2), ["id"], folder, send)
+    assert [outbox.send_new(spark.range(3), ["id"], folder, send) for _ in range(2)] == [1, 0]
+    (_, broken), (again, repeated), (new, later) = (call.args for call in send.call_args_list)
+    assert broken == repeated != later
+    assert (sorted(rows_of(again)), rows_of(new)) == ([(0,), (1,)], [(2,)])
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with scratch.workspace(spark, "test") as store:
+        brief = store(spark.range(3))
+        lasting = scratch.materialize(brief, "test")
+    assert not any(filesystem.exists(spark, path) for path in brief.inputFiles())
+    assert lasting.count() == 3
+
+
+def test_the_union_keeps_every_comment_with_its_origin_in_one_folder_per_source(spark, data_dir):
+    sent = ((key, row["comment"]) for key, row in brute_force.messages(data_dir).items() if row["comment"])
+    expected = [
+        *(("corpus", review["file_path"], review["cleaned"]) for review in brute_force.reviews(data_dir)),
+        *(("forum", f"{thread}/{page}/{pos}", comment) for thread, page, pos, comment in brute_force.harvest(data_dir)),
+        *(("topic", f"{partition}/{offset}", brute_force.clean(comment)) for (partition, offset), comment in sent),
+    ]
+    union = union_comments(spark, data_dir)
+    assert_same_rows(union, expected)
+    assert {path.split("/")[-2] for path in union.inputFiles()} == {f"source={row[0]}" for row in expected}

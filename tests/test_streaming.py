@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import brute_force, samples
@@ -18,9 +19,9 @@ from tests.samples import AWKWARD, TOPIC, at, comment_div, record
 from tests.test_scoring import FussyModel
 from tonesift.functions.payloads import sent_comment
 from tonesift.plans import sql, streams
-from tonesift.sources import exports, folders, parts, tables
+from tonesift.sources import exports, parts, tables
 from tonesift.sources.topics import FolderTopic, header
-from tonesift.streaming import answers, backlog, collect, monitors, runs, scorer
+from tonesift.streaming import answers, collect, monitors, runs, scorer, throttle
 from tonesift.streaming.repeats import first_records, first_sendings
 from tonesift.streaming.runs import Run
 
@@ -114,6 +115,18 @@ def test_a_following_stream_prints_records_as_they_arrive(inbox, run, model):
         query.stop()
 
 
+def test_the_console_shows_as_many_whole_rows_as_asked(spark, inbox, run, model):
+    inbox.deliver([record(offset, f"good {'x' * 30} {offset}") for offset in range(25)])
+    console, printed = spark._jvm.scala.Console, spark._jvm.java.io.ByteArrayOutputStream()
+    redirect, before = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$").setOutDirect, console.out()
+    redirect(spark._jvm.java.io.PrintStream(printed, True))
+    try:
+        scorer.emit_results(inbox.stream(), model, run, rows_shown=25)
+    finally:
+        redirect(before)
+    assert all(f'{{"comment": "good {"x" * 30} {offset}"}}' in printed.toString() for offset in range(25))
+
+
 def test_each_record_is_answered_once_on_the_result_topic(spark, inbox, run, output, model):
     topic = FolderTopic(output, "results")
     run_roughly(lambda: scorer.publish_results(inbox.stream(), model, run, topic), run, {inbox: RECORDS})
@@ -162,7 +175,7 @@ def test_monitors_count_each_message_once(spark, inbox, run, output, model, awkw
     assert_matches_sql(monitor.report(spark, output), sql.statement(name), awkward_dir)
 
 
-def test_seen_offsets_are_remembered_in_little_state_and_rows_pass_unchanged(spark, tmp_path, run, output):
+def test_each_offset_is_remembered_once_and_rows_pass_unchanged(spark, tmp_path, run, output):
     session = counting_state(spark)
     # The clocks of this zone go back in the middle of these records.
     session.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
@@ -173,7 +186,7 @@ def test_seen_offsets_are_remembered_in_little_state_and_rows_pass_unchanged(spa
         inbox.deliver(delivery)
         query = runs.to_files(first_records(inbox.stream().select(*columns)), output, run)
     assert_same_rows(spark.read.parquet(output), rows_of(samples.table("topic_messages", rows).select(columns)))
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 6
+    assert query.lastProgress.stateOperators[0].numRowsTotal == len(offsets)
 
 
 def test_state_goes_to_disk_without_changing_the_session(spark, inbox, run, output):
@@ -229,19 +242,16 @@ def test_a_lateness_limit_drops_only_what_is_later(inbox, run, output, model):
 def test_answers_pair_up_however_the_streams_interleave(spark, tmp_path, inbox, run, output, awkward_dir):
     logged = Inbox(spark, tmp_path, "raw_logits")
     deliveries = {inbox: RECORDS * 2, logged: AWKWARD["raw_logits"] * 2}
-    run_roughly(lambda: answers.pair_answers(inbox.stream(), logged.stream(), run, output), run, deliveries)
+    run_roughly(lambda: answers.log_answers(inbox.stream(), logged.stream(), run, output), run, deliveries)
     assert_matches_sql(answers.read_pairs(spark, output), sql.statement("stream_join_answers"), awkward_dir)
 
 
-def test_a_lateness_limit_bounds_the_state_of_the_pairing(spark, tmp_path, run, output):
-    session, n_kept = counting_state(spark), []
-    inbox, logged = Inbox(session, tmp_path, "topic_messages"), Inbox(session, tmp_path, "raw_logits")
-    for day in range(3):
+def test_the_pairing_keeps_no_state_and_no_answer_arrives_too_late(spark, tmp_path, inbox, run, output):
+    logged = Inbox(spark, tmp_path, "raw_logits")
+    for day, answered in enumerate([2, 1, 0]):
         inbox.deliver([record(day, "good", days=day)])
-        logged.deliver([(day, 0, day, at(days=day, seconds=1), [0.0, 0.0])])
-        query = answers.pair_answers(inbox.stream(), logged.stream(), run, output, max_lateness="1 hour")
-        n_kept.append(sum(state.numRowsTotal for state in query.lastProgress.stateOperators))
-    assert n_kept[0] == n_kept[-1] > 0
+        logged.deliver([(answered, 0, answered, at(days=answered, seconds=1), [0.0, 0.0])])
+        assert not answers.log_answers(inbox.stream(), logged.stream(), run, output).lastProgress.stateOperators
     assert_same_rows(answers.read_pairs(spark, output), [(0, day, day, 1000, 1) for day in range(3)])
 
 
@@ -252,14 +262,17 @@ def test_arriving_files_are_published_once(spark, tmp_path, run, output, awkward
     assert_same_rows(topic.read(spark).select(header("file_path"), sent_comment(F.col("msg_value"))), expected)
 
 
-def test_a_watched_file_counts_however_old_it_is(spark, tmp_path, run, output):
+def test_a_watched_file_is_sent_once_however_old_empty_or_hidden_it_is(spark, tmp_path, run, output):
     root, topic = tmp_path / "a corpus", FolderTopic(output)
-    (root / "pos").mkdir(parents=True)
-    for name, modified in ("new (1).txt", 1_700_000_000), ("old.txt", 1_000):
-        (root / "pos" / name).write_text("good!\n")
-        os.utime(root / "pos" / name, (modified, modified))
-        collect.publish_reviews(folders.watch_files(spark, str(root)), topic, run)
-    assert_same_rows(topic.read(spark).select(header("file_path")), [("pos/new (1).txt",), ("pos/old.txt",)])
+    first = {"pos/new (1).txt": "good!\n", "pos/.dot.txt": "dot", "pos/notes.md": "x", "old/1.txt": "x"}
+    for delivery in first, {"pos/empty.txt": "", "_late/neg/_under.txt": "under"}:
+        for path, content in delivery.items():
+            (root / path).parent.mkdir(parents=True, exist_ok=True)
+            (root / path).write_text(content)
+            os.utime(root / path, (1_000, 1_700_000_000 if delivery is first else 1_000))
+        collect.watch_corpus(spark, str(root), topic, run)
+    expected = {"pos/new (1).txt": "good", "pos/.dot.txt": "dot", "pos/empty.txt": "", "_late/neg/_under.txt": "under"}
+    assert_same_rows(topic.read(spark).select(header("file_path"), sent_comment(F.col("msg_value"))), expected.items())
 
 
 def test_two_streams_do_not_take_each_others_batches_for_replays(spark, tmp_path, output):
@@ -307,17 +320,29 @@ def test_throttling_delays_messages_but_keeps_each_once(spark, data_dir):
     assert_throttled(rows, max(40, math.ceil(fullest / 5)))
 
 
-def test_a_paced_backlog_resumes_and_really_limits_its_intake(spark, run, output, model):
-    waiting = [record(offset * 50_000, "good", partition=offset % 4 // 3) for offset in range(14)]
-    waiting = spark.createDataFrame(samples.table("topic_messages", waiting * 2))
-    paced = Run(run.checkpoint, interval="100 milliseconds")
-    query = backlog.work_off_backlog(waiting, model, paced, output, intake=3)
-    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [6, 3, 3, 2]
+def test_the_limit_holds_per_partition_while_the_topic_grows_and_across_a_crash(spark, inbox, run, output, model):
+    topic = FolderTopic(str(inbox.folder))
 
-    crash_before_commit(run)
-    backlog.work_off_backlog(waiting, model, paced, output, intake=3)
-    rows = rows_of(parts.read_parts(spark, output, backlog.OUTPUT_SCHEMA))
-    assert len(rows) == 14
+    def batches(classifier):
+        steps = throttle.throttled_batches(spark, topic, classifier, run.checkpoint, output, intake=3)
+        return ({partition: share.n_messages for partition, share in batch.items()} for batch in steps)
+
+    inbox.deliver([record(number * 50_000, "good") for number in range(7)] * 2 + [record(-5, None, partition=1)])
+    running = batches(model)
+    assert next(running) == {0: 3, 1: 1}
+    inbox.deliver([record(10**6, "bad"), *(record(number, "bad", partition=2) for number in range(4))])
+    assert next(running) == {0: 3, 2: 3}
+    with pytest.raises(PySparkException, match="cannot score this"):
+        next(batches(FussyModel(model, fatal_length=0)))
+
+    inbox.deliver([record(10**7, "good"), record(0, "good", partition=1)])
+    throttle.score_throttled(spark, topic, model, Run(run.checkpoint, interval="100 milliseconds"), output, intake=3)
+    rows = rows_of(parts.read_parts(spark, output, throttle.OUTPUT_SCHEMA))
     assert_throttled(rows, 3)
-    with pytest.raises(ValueError, match="other settings"):
-        backlog.work_off_backlog(waiting, model, paced, output, intake=4)
+    assert Counter((row[-1], row[0]) for row in rows if row[-1] > 1) == {(2, 0): 2, (2, 2): 1, (3, 0): 1, (3, 1): 1}
+    assert len(rows) == len({row[:2] for row in rows}) == 15
+
+
+def test_a_failing_step_fails_its_stream(spark, run):
+    with pytest.raises(PySparkException, match="division by zero"):
+        run.repeat(spark, (1 / number for number in (1, 0)))

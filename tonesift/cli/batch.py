@@ -1,7 +1,6 @@
 """Commands that classify and report on stored data."""
 
 from argparse import Namespace
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +47,9 @@ def update_results(spark: SparkSession, args: Namespace) -> None:
 
 @commands.taking(TOPIC, MODEL, OUTPUT)
 def update_cache(spark: SparkSession, args: Namespace) -> None:
-    """Merge a topic's finished weeks into the cache of one score per distinct comment."""
+    """Merge a topic's new messages into the cache of one score per distinct comment."""
     cache = score_cache.cache_table(spark, args.output)
-    finished = score_cache.finished_weeks(options.archive(spark, args), datetime.now(UTC))
-    score_cache.load_weeks(cache, finished, options.model(spark, args), args.threshold)
+    score_cache.load_weeks(cache, options.archive(spark, args), options.model(spark, args), args.threshold)
 
 
 @commands.taking(TOPIC, OUTPUT)

@@ -5,15 +5,20 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tonesift.cli import options
-from tonesift.cli.options import CORPUS, LETTERS, OUTPUT, RULES, SINCE, STREAM, TEXT_TABLE, TOPIC, Commands, option
+from tonesift.cli.options import CORPUS, LETTERS, OUTPUT, RULES, STREAM, TEXT_TABLE, TOPIC, Commands, option
 from tonesift.jobs import collect
-from tonesift.sources import folders, tables, topics
-from tonesift.streaming.collect import publish_reviews, track_pages
+from tonesift.operators.harvest import DEFAULT_PAGES
+from tonesift.sources import tables, topics
+from tonesift.streaming import collect as watching
 
 commands = Commands()
 
 SNAPSHOT = option("--snapshot", "folder of the CSV snapshot, which is replaced")
 PAGES = option("--pages", "Parquet table of stored fetches")
+THREAD = [
+    *option("--address", "the thread's address; its page n is at <address>/page-<n>"),
+    *option("--page-count", "how many pages to read", type=int, default=DEFAULT_PAGES),
+]
 
 
 @commands.taking(CORPUS, SNAPSHOT, TOPIC, LETTERS)
@@ -30,11 +35,18 @@ def harvest(spark: SparkSession, args: Namespace) -> None:
     collect.publish_harvest(threads, pages, options.topic(args), options.rules(args))
 
 
-@commands.taking(PAGES, TOPIC, SINCE, RULES)
+@commands.taking(THREAD, PAGES, RULES)
+def harvest_thread(spark: SparkSession, args: Namespace) -> None:
+    """Print the cleaned comments on the stored pages of one thread, one message per line."""
+    pages = tables.read_table(spark, args.pages, "forum_pages")
+    collect.print_thread(pages, args.address, args.page_count, options.rules(args))
+
+
+@commands.taking(PAGES, TOPIC, option("--sent", "durable folder that records what has been published"), RULES)
 def harvest_new(spark: SparkSession, args: Namespace) -> None:
-    """Publish only the comments that each fetch adds to its page; with --since, only for fetches from then on."""
+    """Publish the comments of stored pages that no earlier run has published."""
     pages = tables.read_table(spark, args.pages, "forum_pages")
-    collect.publish_new_comments(pages, options.topic(args), args.since, options.rules(args))
+    collect.publish_new_comments(pages, options.topic(args), args.sent, options.rules(args))
 
 
 @commands.taking(TEXT_TABLE, TOPIC)
@@ -52,11 +64,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 @commands.taking(option("--corpus", "root of the folder tree to watch"), TOPIC, STREAM, LETTERS)
 def watch_corpus(spark: SparkSession, args: Namespace) -> None:
     """Clean and publish review files as they arrive."""
-    publish_reviews(folders.watch_files(spark, args.corpus), options.topic(args), options.run(args), args.letters)
+    watching.watch_corpus(spark, args.corpus, options.topic(args), options.run(args), args.letters)
 
 
 @commands.taking(PAGES, OUTPUT, STREAM, RULES)
 def watch_pages(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of each forum page's current comments while fetches arrive."""
     fetches = tables.stream_parquet(spark, args.pages, tables.SCHEMAS["forum_pages"])
-    track_pages(fetches, args.output, options.run(args), options.rules(args))
+    watching.track_pages(fetches, args.output, options.run(args), options.rules(args))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tonesift.cli import options
 from tonesift.cli.collecting import SNAPSHOT, ingest
 from tonesift.cli.options import MODEL, OUTPUT, RELEASE, STREAM, SUBSCRIPTION, THRESHOLD, TOPIC, Commands, option
+from tonesift.learning.bayes import WordModel
 from tonesift.models import release
 from tonesift.models.base import TextModel
 from tonesift.sources import tables, topics
-from tonesift.streaming import answers, backlog, monitors, scorer
-from tonesift.streaming.runs import Run
+from tonesift.streaming import answers, monitors, scorer, throttle
+from tonesift.streaming.runs import ROWS_SHOWN, Run
 
 commands = Commands()
 
@@ -23,9 +24,12 @@ MONITORS = {
 }
 
 SCORING = SUBSCRIPTION + MODEL + STREAM
-JSON_OUTPUT = option("--output", "folder of JSON lines; the console if omitted", default=None)
+JSON_OUTPUT = [
+    *option("--output", "folder of JSON lines; the console if omitted", default=None),
+    *option("--rows-shown", "how many rows of each batch the console shows", type=int, default=ROWS_SHOWN),
+]
 LATENESS = option("--max-lateness", 'bound the state by dropping records later than, say, "7 days"', default=None)
-INTAKE = option("--intake", "the most messages per partition and batch", type=int, default=backlog.DEFAULT_INTAKE)
+INTAKE = option("--intake", "the most messages per partition and batch", type=int, default=throttle.DEFAULT_INTAKE)
 ANSWERS = option("--answers", "Parquet folder of the server's answers")
 RESULT_TOPIC = [
     *option("--output", "where the result topic is: kafka://host:port, or a folder"),
@@ -36,7 +40,7 @@ RESULT_TOPIC = [
 @commands.taking(SCORING, JSON_OUTPUT)
 def score(spark: SparkSession, args: Namespace) -> None:
     """Classify every record of a topic as it arrives."""
-    scorer.emit_results(*_scoring(spark, args), args.output, threshold=args.threshold)
+    scorer.emit_results(*_scoring(spark, args), args.output, threshold=args.threshold, rows_shown=args.rows_shown)
 
 
 @commands.taking(options.CORPUS, SNAPSHOT, options.LETTERS, SCORING, JSON_OUTPUT)
@@ -45,7 +49,7 @@ def ingest_and_score(spark: SparkSession, args: Namespace) -> None:
     # The model is loaded first, so that nothing is published when it is missing.
     scoring = _scoring(spark, args)
     ingest(spark, args)
-    scorer.emit_results(*scoring, args.output, threshold=args.threshold)
+    scorer.emit_results(*scoring, args.output, threshold=args.threshold, rows_shown=args.rows_shown)
 
 
 @commands.taking(SCORING, RESULT_TOPIC)
@@ -67,11 +71,18 @@ def score_by_release(spark: SparkSession, args: Namespace) -> None:
     scorer.store_scores_by_release(records, models, options.run(args), args.output, args.threshold)
 
 
+@commands.taking(SUBSCRIPTION, option("--model", "folder of a trained word model"), THRESHOLD, STREAM, OUTPUT)
+def score_by_words(spark: SparkSession, args: Namespace) -> None:
+    """Classify a topic with a trained word model of any size."""
+    model, records = WordModel.load(spark, args.model), options.subscription(spark, args)
+    scorer.store_word_scores(records, model, options.run(args), args.output, args.threshold)
+
+
 @commands.taking(TOPIC, MODEL, STREAM, OUTPUT, INTAKE)
-def score_backlog(spark: SparkSession, args: Namespace) -> None:
-    """Work off what a topic holds in batches of bounded size."""
-    model, waiting = options.model(spark, args), options.topic(args).read(spark)
-    backlog.work_off_backlog(waiting, model, options.run(args), args.output, args.intake, args.threshold)
+def score_throttled(spark: SparkSession, args: Namespace) -> None:
+    """Classify a topic, also while it grows, taking a bounded number of messages per partition and batch."""
+    model, topic = options.model(spark, args), options.topic(args)
+    throttle.score_throttled(spark, topic, model, options.run(args), args.output, args.intake, args.threshold)
 
 
 @commands.taking(SCORING, OUTPUT)
@@ -89,17 +100,12 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     figures.report(spark, args.output).show(truncate=False)
 
 
-@commands.taking(SUBSCRIPTION, ANSWERS, THRESHOLD, STREAM, OUTPUT, LATENESS)
+@commands.taking(SUBSCRIPTION, ANSWERS, THRESHOLD, STREAM, OUTPUT)
 def pair_answers(spark: SparkSession, args: Namespace) -> None:
-    """Pair a topic's records with an outside model server's answers."""
-    answers.pair_answers(
-        options.subscription(spark, args),
-        tables.stream_parquet(spark, args.answers, tables.SCHEMAS["raw_logits"]),
-        options.run(args),
-        args.output,
-        threshold=args.threshold,
-        max_lateness=args.max_lateness,
-    )
+    """Log a topic's records and an outside model server's answers, and print the first of their pairs."""
+    given = tables.stream_parquet(spark, args.answers, tables.SCHEMAS["raw_logits"])
+    answers.log_answers(options.subscription(spark, args), given, options.run(args), args.output, args.threshold)
+    answers.read_pairs(spark, args.output).show()
 
 
 def _scoring(spark: SparkSession, args: Namespace) -> tuple[DataFrame, TextModel, Run]:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesift.cli import options
-from tonesift.cli.options import CORPUS, LETTERS, MODEL_NAME, OUTPUT, RELEASE, TOPIC, Commands, option
-from tonesift.learning import bayes, clusters, fine_tuning, refit, self_training
+from tonesift.cli.options import CORPUS, LETTERS, MODEL_NAME, OUTPUT, RELEASE, THRESHOLD, TOPIC, Commands, option
+from tonesift.learning import bayes, clusters, compounds, distillation, fine_tuning, refit, self_training
 from tonesift.models import release
 from tonesift.operators import corpus, inference, messages
 from tonesift.operators.corpus import TEST_SPLIT, TRAIN_SPLIT
+from tonesift.operators.messages import MESSAGE_KEY
+from tonesift.sources import tables
 
 commands = Commands()
 
@@ -71,6 +73,35 @@ def cluster(spark: SparkSession, args: Namespace) -> None:
     means.write.parquet(f"{args.output}/means")
 
 
+@commands.taking(
+    TOPIC,
+    option("--answers", "Parquet table of the server's answers"),
+    option("--cutoff", "ISO 8601 time from which messages are held out", type=options.instant),
+    THRESHOLD,
+    OUTPUT,
+)
+def distill(spark: SparkSession, args: Namespace) -> None:
+    """Imitate an outside model server, and score a topic's comments; writes the subfolders model and scores."""
+    comments = messages.comments(messages.drop_repeats(options.archive(spark, args), "msg_value", "msg_time"))
+    answers = tables.read_table(spark, args.answers, "raw_logits")
+    scores = distillation.distill(comments, answers, args.cutoff, f"{args.output}/model", args.threshold)
+    scores.write.parquet(f"{args.output}/scores")
+
+
+@commands.taking(CORPUS, OUTPUT)
+def learn_compounds(spark: SparkSession, args: Namespace) -> None:
+    """Save the compound words that the reviews join with underscores."""
+    compounds.learn_compounds(corpus.reviews(options.corpus_files(spark, args)), args.output)
+
+
+@commands.taking(TOPIC, option("--compounds", "what learn-compounds saved"), OUTPUT)
+def segment(spark: SparkSession, args: Namespace) -> None:
+    """Write a topic's comments with their compound words joined, ready for classify --column segmented."""
+    comments = messages.comments(messages.drop_repeats(options.archive(spark, args), "msg_value"))
+    known = compounds.load_compounds(spark, args.compounds)
+    compounds.segment(comments.select(*MESSAGE_KEY, "comment"), list(MESSAGE_KEY), known).write.parquet(args.output)
+
+
 def _reviews(spark: SparkSession, args: Namespace) -> DataFrame:
     return corpus.reviews(options.corpus_files(spark, args), args.letters)
 

@@ -60,6 +60,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
 
 
+def spaced_words(text: Column) -> Column:
+    """Each word with the white space before it, and then any that ends the text."""
+    return F.regexp_extract_all(text, F.lit(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"), 0)
+
+
 def contains_word(text: Column, word: str) -> Column:
     """Whether ``word`` occurs, in that case, with no letter, number or underscore touching it."""
     whole_word = rf"(?:\A|[^\p{{L}}\p{{N}}_]){_literal(word)}(?![\p{{L}}\p{{N}}_])"

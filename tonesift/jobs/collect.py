@@ -1,8 +1,9 @@
 """Jobs that gather comments and hand them on: corpus ingest, forum harvest and file compaction."""
 
+import json
 import logging
+import sys
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tonesift.functions.text import VIETNAMESE_LETTERS, file_text
 from tonesift.operators import corpus, harvest
 from tonesift.operators.harvest import HarvestRules
-from tonesift.sources import exports, folders, scratch, tables
+from tonesift.sources import exports, folders, outbox, scratch, tables
 from tonesift.sources.topics import Topic, header, to_messages
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,9 @@ SNAPSHOT_SCHEMA = "comment string"
 # The headers that tell where a harvested comment was posted, and their types.
 FORUM_HEADERS = {"thread_id": "bigint", "page_no": "int", "pos": "int"}
 
+# The characters that end a line although JSON leaves them unescaped.
+_ESCAPED_LINE_ENDS = {code: f"\\u{code:04x}" for code in (0x85, 0x2028, 0x2029)}
+
 
 def ingest_reviews(files: DataFrame, snapshot: str, topic: Topic, letters: str = VIETNAMESE_LETTERS) -> int:
     """Clean each review, overwrite the CSV ``snapshot`` and publish one message per review.
@@ -45,19 +49,31 @@ def publish_harvest(
     topic.publish(to_messages(harvest.thread_comments(threads, pages, rules), headers=list(FORUM_HEADERS)))
 
 
-def publish_new_comments(
-    pages: DataFrame, topic: Topic, since: datetime | None = None, rules: HarvestRules = HarvestRules()
-) -> None:
-    """Publish only the comments that a fetch shows beyond those of the fetch before it.
+def print_thread(
+    pages: DataFrame, base_url: str, num_pages: int = harvest.DEFAULT_PAGES, rules: HarvestRules = HarvestRules()
+) -> DataFrame:
+    """Print each comment of one thread as a message on a line of its own, in reading order; return the lines.
+
+    They are fetched one partition at a time, so the thread may be of any length.
+    """
+    lines = harvest.one_thread(pages, base_url, num_pages, rules)
+    ascii_only = (sys.stdout.encoding or "utf-8").lower() != "utf-8"
+    for line in lines.orderBy("line_no").select("comment").toLocalIterator():
+        print(json.dumps(line.asDict(), ensure_ascii=ascii_only).translate(_ESCAPED_LINE_ENDS))
+    return lines
 
-    With ``since``, earlier fetches count as sent already. The ``page_id`` travels as a header.
+
+def publish_new_comments(pages: DataFrame, topic: Topic, sent: str, rules: HarvestRules = HarvestRules()) -> int:
+    """Publish the comments that the folder ``sent`` has no record of, and return how many they are.
+
+    A page's comment is sent as often as any one fetch has shown it, so one that vanishes and returns is
+    not sent again, and fetches may be stored in any order. The ``page_id`` travels as a header.
     """
-    added = harvest.comment_changes(pages, rules).where(F.col("delta") > 0)
-    if since is not None:
-        recent = pages.where(F.col("fetched_at") >= F.lit(since)).select("page_id").distinct()
-        added = added.join(recent, "page_id", "left_semi")
-    comments = added.select("page_id", F.explode(F.array_repeat("comment", "delta")).alias("comment"))
-    topic.publish(to_messages(comments, headers=["page_id"]))
+
+    def send(comments: DataFrame, delivery: str) -> None:
+        topic.publish(to_messages(comments, headers=["page_id"]), delivery)
+
+    return outbox.send_new(harvest.first_showings(pages, rules), ["url", "comment", "occurrence"], sent, send)
 
 
 def forum_origin() -> list[Column]:

@@ -28,8 +28,8 @@ def store_daily_scores(
 
     A rerun replaces the days that it covers and leaves the others.
     """
-    scored = messages.drop_repeats(messages.score(records, model, threshold))
-    results = scored.select(*MESSAGE_KEY, "msg_day", "thread", "prediction", "p0", "p1")
+    scored = messages.score(records, model, threshold)
+    results = messages.drop_repeats(scored, "msg_day", "thread", "prediction", "p0", "p1")
     # Rebalancing gives each day few files, and splits a day that is too much for one task.
     return tables.replace_partitions(results.hint("rebalance", "msg_day"), output, "msg_day")
 
@@ -38,8 +38,8 @@ def export_csv(
     records: DataFrame, model: TextModel, output: str, threshold: float = DEFAULT_THRESHOLD
 ) -> None:
     """Replace the CSV export with each scored message's uncleaned comment and label."""
-    scored = messages.score(messages.drop_repeats(records), model, threshold).where(F.isnotnull("prediction"))
-    exports.write_csv(scored.select(*MESSAGE_KEY, "comment", "prediction"), output)
+    scored = messages.score(messages.drop_repeats(records, "msg_value"), model, threshold)
+    exports.write_csv(scored.where(F.isnotnull("prediction")).select(*MESSAGE_KEY, "comment", "prediction"), output)
 
 
 def write_result_records(labelled: DataFrame, output: str) -> None:

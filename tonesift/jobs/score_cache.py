@@ -1,65 +1,74 @@
 """A stored score for each distinct comment, so that only unseen texts go through the model."""
 
-from datetime import date, datetime
+import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesift.functions.scores import DEFAULT_THRESHOLD
-from tonesift.functions.times import utc_date, week_start
+from tonesift.functions.times import week_start
 from tonesift.models.base import TextModel
 from tonesift.operators import messages
 from tonesift.operators.inference import classify
+from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.sources import filesystem, scratch, tables
 from tonesift.sources.keyed_table import KeyedTable
 
+_COUNTED_SCHEMA = "msg_partition int, msg_offset bigint"
+
 
 def cache_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The cache at ``path``. It belongs to one model and threshold."""
+    """The cache at ``path``, keyed by the SHA-256 ``digest`` of a comment. It belongs to one model and threshold."""
     schema = (
-        "comment string, prediction int, p1 double, n_seen bigint, "
+        "digest binary, comment string, prediction int, p1 double, n_seen bigint, "
         "first_seen timestamp, last_seen timestamp, scored_week date"
     )
-    return KeyedTable(spark, path, schema, ["comment"])
-
-
-def finished_weeks(records: DataFrame, now: datetime) -> DataFrame:
-    """The records of the calendar weeks that are over by ``now``."""
-    return records.where(utc_date(F.col("msg_time")) < week_start(utc_date(F.lit(now))))
+    return KeyedTable(spark, path, schema, ["digest"])
 
 
 def load_weeks(
     cache: KeyedTable, records: DataFrame, model: TextModel, threshold: float = DEFAULT_THRESHOLD
 ) -> list[date]:
-    """Merge the archive into the cache one calendar week at a time, oldest first.
+    """Merge the messages that the cache has not counted yet, one calendar week at a time, oldest first.
 
-    A week is loaded once and skipped from then on, so pass only ``finished_weeks``.
-    Returns the Mondays of the weeks that this call loaded.
+    So a late message is counted once, and loading a week again changes nothing. Returns the Mondays of the
+    weeks that had new messages.
     """
-    sightings = (
-        messages.comments(messages.drop_repeats(records))
-        .groupBy(week_start(F.col("msg_day")).alias("week"), "comment")
-        .agg(
-            F.count("*").alias("n_seen"),
-            F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
-        )
-    )
-    folder = scratch.work_folder(cache.spark, "weekly-comments")
-    by_week = tables.replace_partitions(sightings, folder, "week")
-    mondays = (name.removeprefix("week=") for name in filesystem.list_names(cache.spark, folder))
-    new_weeks = [date.fromisoformat(monday) for monday in mondays if not cache.has_applied(monday)]
-    for week in new_weeks:
-        changes = _merged(by_week.where(F.col("week") == week), cache.read(), model, threshold)
-        cache.upsert(changes, week.isoformat())
-    return new_weeks
+    spark = cache.spark
+    uncounted = messages.drop_repeats(records, "msg_value", "msg_time").join(_counted(cache), list(MESSAGE_KEY), "anti")
+    monday = week_start(F.col("msg_day")).alias("week")
+    new = messages.comments(uncounted).select(*MESSAGE_KEY, "comment", "msg_time", monday)
+    with filesystem.temporary_folder(spark, scratch.work_folder(spark, "weekly-comments")) as folder:
+        by_week = tables.replace_partitions(new, folder, "week")
+        weeks = [date.fromisoformat(name.removeprefix("week=")) for name in filesystem.list_names(spark, folder)]
+        for week in weeks:
+            own, change_id = by_week.where(F.col("week") == week), f"{week}-{uuid.uuid4().hex}"
+            own.select(*MESSAGE_KEY).write.parquet(f"{cache.path}/_counted/{change_id}")
+            cache.upsert(_merged(own, cache, model, threshold), change_id)
+    return weeks
 
 
-def _merged(sightings: DataFrame, stored: DataFrame, model: TextModel, threshold: float) -> DataFrame:
-    """The cache rows for one week's comments: counts added to known ones, scores for new ones."""
-    known = stored.select("comment", F.struct(*stored.drop("comment").columns).alias("known"))
+def _counted(cache: KeyedTable) -> DataFrame:
+    """The messages behind the counts. A list is written before its upsert, and holds once that has been applied."""
+    folder = f"{cache.path}/_counted"
+    lists = [f"{folder}/{name}" for name in filesystem.list_names(cache.spark, folder) if cache.has_applied(name)]
+    if not lists:
+        return tables.small_table(cache.spark, _COUNTED_SCHEMA)
+    return cache.spark.read.schema(_COUNTED_SCHEMA).parquet(*lists)
+
+
+def _merged(new: DataFrame, cache: KeyedTable, model: TextModel, threshold: float) -> DataFrame:
+    """The cache rows for one week's new messages: counts added to known comments, scores for the others."""
+    digested = new.withColumn("digest", F.unhex(F.sha2("comment", 256)))
+    sightings = digested.groupBy("digest", "comment", "week").agg(
+        F.count("*").alias("n_seen"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
+    )
+    stored = cache.read(digested.select("digest").distinct())
+    known = stored.select("digest", F.struct(*stored.drop("digest", "comment").columns).alias("known"))
     unseen_text = F.when(F.isnull("known"), F.col("comment"))
-    return classify(sightings.join(known, "comment", "left"), unseen_text, model, threshold).select(
+    return classify(sightings.join(known, "digest", "left"), unseen_text, model, threshold).select(
+        "digest",
         "comment",
         F.coalesce("known.prediction", "prediction").alias("prediction"),
         F.coalesce("known.p1", "p1").alias("p1"),

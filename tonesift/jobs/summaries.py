@@ -26,7 +26,7 @@ def store_daily_sketches(records: DataFrame, output: str) -> DataFrame:
         )
     )
     daily = (
-        messages.drop_repeats(fingerprints)
+        fingerprints.distinct()
         .groupBy("msg_day")
         .agg(
             F.count("*").alias("n_messages"),

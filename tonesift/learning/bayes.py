@@ -63,7 +63,7 @@ class WordModel:
         if self.prior is None:
             raise ModelError(f"model {name} was not trained on both labels")
         if self.n_bytes > MAX_BROADCAST_BYTES:
-            raise ModelError(f"model {name} takes {self.n_bytes} bytes, too many to broadcast; use predict instead")
+            raise ModelError(f"model {name} takes {self.n_bytes} bytes, too many to broadcast; use score-by-words")
         table = self.weights.toArrow()
         tokenizer = WordTokenizer(table["word"].combine_chunks(), self.letters)
         return WordSumModel(name, tokenizer, table["weight"].to_numpy(), self.prior)

@@ -108,5 +108,15 @@ def with_group_size(rows: DataFrame, key: str, row_id: str, size: str) -> DataFr
     return salted.join(sizes.hint("merge"), [key, "_salt"]).select(*rows.columns, size)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *row_id: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``table``, which has few rows per key, without bringing one key's ``rows`` to one task.
+
+    They are split by a salt from ``row_id``, and the table's rows are copied only to the salts in use.
+    """
+    salted = rows.withColumn("_salt", salt(*row_id))
+    shares = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(shares, [*keys, "_salt"], how).drop("_salt")
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.zeroifnull(left) + F.zeroifnull(right)

@@ -10,10 +10,13 @@ from tonesift.functions import text
 from tonesift.operators import markup
 from tonesift.operators.groups import in_ranges, latest_per_key, salt, with_preceding
 from tonesift.operators.markup import Selector
+from tonesift.sources.scratch import materialize
+from tonesift.sources.tables import small_table
 
 # Of several fetches, the one with the greatest of these is the latest.
 FETCH_ORDER = ("fetched_at", "page_id")
 VERDICTS = ("quoted", "marker", "too_long", "kept")
+DEFAULT_PAGES = 16
 
 _PAGES_PER_STRETCH = 10_000
 
@@ -108,6 +111,17 @@ def thread_comments(threads: DataFrame, pages: DataFrame, rules: HarvestRules =
     return comments.select("thread_id", "page_no", "pos", "comment")
 
 
+def one_thread(
+    pages: DataFrame, base_url: str, num_pages: int = DEFAULT_PAGES, rules: HarvestRules = HarvestRules()
+) -> DataFrame:
+    """``page_no``, ``pos`` and ``comment`` of the thread at ``base_url``, with ``line_no`` from 1 in reading order."""
+    schema = "thread_id bigint, base_url string, num_pages int"
+    listing = small_table(pages.sparkSession, schema, [(0, base_url, num_pages)])
+    comments = materialize(thread_comments(listing, pages.where(F.col("url").startswith(base_url)), rules), "thread")
+    numbered = with_preceding(comments, [], ["page_no", "pos"], F.shiftright("page_no", 8), sums={"above": F.lit(1)})
+    return numbered.select((F.col("above") + 1).alias("line_no"), "page_no", "pos", "comment")
+
+
 def funnel(threads: DataFrame, pages: DataFrame, rules: HarvestRules = HarvestRules()) -> DataFrame:
     """Per listed thread: its pages listed and fetched, and its elements by verdict."""
     per_page = {
@@ -182,6 +196,20 @@ def comment_changes(pages: DataFrame, rules: HarvestRules = HarvestRules()) -> D
     )
 
 
+def first_showings(pages: DataFrame, rules: HarvestRules = HarvestRules()) -> DataFrame:
+    """Per ``url``, ``comment`` and ``occurrence`` of it on the page, the first good fetch's ``page_id`` to show it."""
+    parsed = with_page_comments(pages.where(is_good_fetch()), rules)
+    shown = distinct_fetches(parsed.select("url", *FETCH_ORDER, "comments"))
+    return (
+        shown.select("url", *FETCH_ORDER, F.explode("comments.comment").alias("comment"))
+        .groupBy("url", *FETCH_ORDER, "comment")
+        .count()
+        .withColumn("occurrence", F.explode(F.sequence(F.lit(1), "count")))
+        .groupBy("url", "comment", "occurrence")
+        .agg(F.min_by("page_id", F.struct(*FETCH_ORDER)).alias("page_id"))
+    )
+
+
 def _read_listed_pages(threads: DataFrame, pages: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``page_manifest``, each with what ``read`` makes of its URL's latest fetch.
 

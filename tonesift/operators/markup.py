@@ -23,8 +23,8 @@ _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+(=)\s*+({_VALUE}))?", re.ASCII)
 
 # Anything that is not text. Whatever is left open runs to the end of the page.
 _MARKUP = re.compile(
-    rf"""<(?: (?i: script(?=[\s>]) {_ATTRIBUTES} > .*? (?:</script\s*>|\Z) )
-            | (?i: style(?=[\s>]) {_ATTRIBUTES} > .*? (?:</style\s*>|\Z) )
+    rf"""<(?: (?i: script(?=[\s>]) {_ATTRIBUTES} > .*? (?:</script(?=[\s/>]) [^>]*+ >|\Z) )
+            | (?i: style(?=[\s>]) {_ATTRIBUTES} > .*? (?:</style(?=[\s/>]) [^>]*+ >|\Z) )
             | (?P<name>/?[a-zA-Z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) (?P<ending>/?>|\Z)
             | !-- (?:-?>|.*?(?:-->|\Z))
             | [!?/] [^>]*+ (?:>|\Z) )""",

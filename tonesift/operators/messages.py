@@ -14,12 +14,12 @@ MESSAGE_KEY = ("msg_partition", "msg_offset")
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Add the payload as ``value``, its ``kind`` and ``comment``, the ``thread`` and ``msg_day``."""
-    as_text = {
-        "value": text.decode_utf8(F.col("msg_value")),
-        "thread": text.decode_utf8(F.col("msg_key")),
-        "msg_day": times.utc_date(F.col("msg_time")),
-    }
+    """Add the payload as ``value``, its ``kind`` and ``comment``, and from key and time ``thread`` and ``msg_day``."""
+    as_text = {"value": text.decode_utf8(F.col("msg_value"))}
+    if "msg_key" in records.columns:
+        as_text["thread"] = text.decode_utf8(F.col("msg_key"))
+    if "msg_time" in records.columns:
+        as_text["msg_day"] = times.utc_date(F.col("msg_time"))
     parsed = records.withColumns(as_text).withColumn("_payload", payloads.read_payload(F.col("value")))
     # A generator of one row keeps later filters from parsing the payload a second time.
     return parsed.select("*", F.inline(F.array("_payload"))).drop("_payload")
@@ -35,19 +35,22 @@ def score(records: DataFrame, model: TextModel, threshold: float = DEFAULT_THRES
     return classify(decode(records), "comment", model, threshold)
 
 
-def drop_repeats(records: DataFrame) -> DataFrame:
-    """One row per message of one topic's archive.
+def drop_repeats(records: DataFrame, *columns: str) -> DataFrame:
+    """One row per message of one topic's archive, with its key and ``columns``.
 
-    Copies are merged within each task before the shuffle. Where the text is not needed later, apply
-    this after scoring, so that the shuffle carries a few numbers instead of every payload.
+    Copies are identical, so they are merged by hashing, first within each task. Where the text is not needed
+    later, apply this after scoring, so that the shuffle carries a few numbers instead of every payload.
     """
-    return records.dropDuplicates(list(MESSAGE_KEY))
+    rows = records.select(*MESSAGE_KEY, *columns)
+    # Copies scored in different batches may differ in their last digits, so scores are not compared.
+    scores = [name for name, kind in rows.dtypes if kind in ("double", "array<double>")]
+    return rows.dropDuplicates([name for name in rows.columns if name not in scores])
 
 
 def vectors(records: DataFrame, model: PooledModel) -> DataFrame:
     """Partition, offset and the model's pooled ``vector`` of each archived message with a comment."""
     embedded = with_vector(comments(records), "comment", model).where(F.isnotnull("vector"))
-    return drop_repeats(embedded.select(*MESSAGE_KEY, "vector"))
+    return drop_repeats(embedded, "vector")
 
 
 def result_rows(scored: DataFrame) -> DataFrame:

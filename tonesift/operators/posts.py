@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tonesift.functions.times import parse_instant
 from tonesift.operators import markup
-from tonesift.operators.groups import latest_per_key, with_group_size
+from tonesift.operators.groups import latest_per_key, look_up, with_group_size
 from tonesift.operators.harvest import FETCH_ORDER, HarvestRules
 from tonesift.operators.markup import Page, Selector
-from tonesift.sources.scratch import materialize, materialize_and_measure
+from tonesift.sources.scratch import materialize, workspace
 
 _ARTICLE, _TIME = Selector("article", "data-post"), Selector("time")
 _POST = pa.struct(
@@ -51,21 +51,18 @@ def quote_chains(posts: DataFrame) -> DataFrame:
     points at its parent and then repeatedly takes over the pointer of the post it points at, so
     a chain of length n needs about log2(n) joins.
     """
-    links = materialize(posts.select("post_id", "quoted_post"), "quotes")
-    replies = (
-        links.where(F.col("quoted_post") < F.col("post_id"))
-        .withColumnRenamed("quoted_post", "root_post")
-        .join(links.select(F.col("post_id").alias("root_post")), "root_post", "left_semi")
-        .withColumns({"depth": F.lit(1), "is_settled": F.lit(False)})
-    )
-    n_climbing = None
-    while n_climbing != 0:
-        replies, (n_climbing,) = materialize_and_measure(_jump(replies), "quotes", F.count_if(~F.col("is_settled")))
+    with workspace(posts.sparkSession, "quotes") as store:
+        links = store(posts.select("post_id", "quoted_post"))
+        quoting = links.where(F.col("quoted_post") < F.col("post_id")).withColumnRenamed("quoted_post", "root_post")
+        replies = look_up(quoting, links.select(F.col("post_id").alias("root_post")), ["root_post"], "post_id")
+        replies = store(replies.withColumns({"depth": F.lit(1), "is_settled": F.lit(False)}))
+        while replies.where(~F.col("is_settled")).count():
+            replies = store(_jump(replies))
 
-    chains = links.join(replies, "post_id", "left").select(
-        "post_id", F.coalesce("root_post", "post_id").alias("root_post"), F.zeroifnull("depth").alias("depth")
-    )
-    return with_group_size(chains, "root_post", "post_id", "tree_size")
+        chains = links.join(replies, "post_id", "left").select(
+            "post_id", F.coalesce("root_post", "post_id").alias("root_post"), F.zeroifnull("depth").alias("depth")
+        )
+        return with_group_size(materialize(chains, "chains"), "root_post", "post_id", "tree_size")
 
 
 def reply_tone(classified: DataFrame) -> DataFrame:
@@ -92,10 +89,10 @@ def reply_tone(classified: DataFrame) -> DataFrame:
 def _jump(replies: DataFrame) -> DataFrame:
     """Move each pointer on to where its target points. One whose target is no reply has found its root.
 
-    Settled replies stay out of the join, and adaptive execution splits those under a much-quoted post.
+    Settled replies stay out of the join, and a salt splits those under a much-quoted post.
     """
     targets = replies.select(F.col("post_id").alias("root_post"), F.struct(*replies.columns).alias("target"))
-    climbed = replies.where(~F.col("is_settled")).join(targets, "root_post", "left")
+    climbed = look_up(replies.where(~F.col("is_settled")), targets, ["root_post"], "post_id", how="left")
     return climbed.select(
         "post_id",
         F.coalesce("target.root_post", "root_post").alias("root_post"),

@@ -69,9 +69,7 @@ def score_quantiles(
 
 def score_drift(scored: DataFrame, baseline: DataFrame, n_bins: int = 10) -> DataFrame:
     """Per day, the population stability index of its scores against the ``baseline`` scores."""
-    n_scored, bin_no = F.count("p1"), score_bin(F.col("p1"), n_bins)
-    smoothed = ((F.count_if(bin_no == number) + 1) / (n_scored + n_bins) for number in range(n_bins))
-    shares = F.array(*smoothed).alias("shares")
+    n_scored, shares = F.count("p1"), _smoothed_shares(F.col("p1"), n_bins).alias("shares")
     terms = F.zip_with("shares", "baseline_shares", lambda day, base: (day - base) * F.log(day / base))
     return (
         scored.groupBy("msg_day")
@@ -82,6 +80,28 @@ def score_drift(scored: DataFrame, baseline: DataFrame, n_bins: int = 10) -> Dat
     )
 
 
+def true_share(scored: DataFrame, labelled: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Per day, the share of class 1 that best explains its scores, whatever the threshold.
+
+    A day's scores are taken for a mixture of those that ``labelled`` rows of either ``label`` get. The
+    likelihood is concave in the share, so its peak is found by bisection. It is flat, and the share
+    null, if the labels are equally likely in every bin that the day uses.
+    """
+    by_label = (_smoothed_shares(F.when(F.col("label") == label, F.col("p1")), n_bins) for label in (1, 0))
+    bins = [(F.col("counts")[number], a, b) for number, (a, b) in enumerate(zip(*labelled.agg(*by_label).first()))]
+
+    def halve(share: Column, step_no: Column) -> Column:
+        slope = sum(count * (a - b) / (share * (a - b) + b) for count, a, b in bins)
+        return share + F.signum(slope) * F.pow(0.5, step_no)
+
+    peak = F.round(F.aggregate(F.sequence(F.lit(2), F.lit(52)), F.lit(0.5), halve), 12)
+    n_telling = sum(count * int(a != b) for count, a, b in bins)
+    counts = F.array(*_bin_counts(F.col("p1"), n_bins)).alias("counts")
+    plain = F.count("p1").alias("n_scored"), F.avg("prediction").alias("class1_share")
+    days = scored.groupBy("msg_day").agg(*plain, counts)
+    return days.withColumn("corrected_share", F.when(n_telling > 0, peak)).drop("counts")
+
+
 def with_board(per_thread: DataFrame, threads: DataFrame) -> DataFrame:
     """Add the ``board`` under which each row's ``thread`` was first listed, or ``(none)``.
 
@@ -144,3 +164,11 @@ def unfavourable_threads(
 def count_of_class(label: int) -> Column:
     """The aggregate ``n_class0`` or ``n_class1``."""
     return F.count_if(F.col("prediction") == label).alias(f"n_class{label}")
+
+
+def _bin_counts(p1: Column, n_bins: int) -> list[Column]:
+    return [F.count_if(p1.isNotNull() & (score_bin(p1, n_bins) == number)) for number in range(n_bins)]
+
+
+def _smoothed_shares(p1: Column, n_bins: int) -> Column:
+    return F.array(*((count + 1) / (F.count(p1) + n_bins) for count in _bin_counts(p1, n_bins)))

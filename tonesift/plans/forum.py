@@ -41,6 +41,14 @@ def harvest_forum(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read(spark).select(*collect.forum_origin(), sent_comment(F.col("msg_value")))
 
 
+def harvest_thread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the messages of the longest listed thread from just its address and page count; return the lines."""
+    inputs = Inputs(spark, data_dir)
+    threads = inputs.table("forum_threads").where(F.col("num_pages") > 0).orderBy(F.desc("num_pages"), "thread_id")
+    base_url, num_pages = threads.select("base_url", "num_pages").first() or ("", 0)
+    return collect.print_thread(inputs.table("forum_pages"), base_url, num_pages)
+
+
 def harvest_other_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same harvester on general web pages, with another selector, marker word and limit."""
     kept = harvest.kept_comments(Inputs(spark, data_dir).spread("pages"), ADVERT_RULES)
@@ -72,7 +80,8 @@ def comment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_new_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each comment when a fetch first shows it, instead of with every harvest; return the messages."""
     topic = FolderTopic(scratch.work_folder(spark, "topic"))
-    collect.publish_new_comments(Inputs(spark, data_dir).spread("forum_pages"), topic)
+    pages = Inputs(spark, data_dir).spread("forum_pages")
+    collect.publish_new_comments(pages, topic, scratch.work_folder(spark, "sent"))
     return topic.read(spark).select(header("page_id", "bigint"), sent_comment(F.col("msg_value")))
 
 

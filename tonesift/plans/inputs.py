@@ -72,22 +72,22 @@ class Inputs:
         """The decoded records that have a comment, repeated ones included."""
         return messages.comments(self.records())
 
-    def decoded_messages(self) -> DataFrame:
-        """One decoded row per message, for queries that keep its text."""
-        return messages.decode(messages.drop_repeats(self.records(spread=False)))
+    def decoded_messages(self, *columns: str) -> DataFrame:
+        """One decoded row per message, for queries that keep its text; ``columns`` are those wanted beside it."""
+        return messages.decode(messages.drop_repeats(self.records(spread=False), "msg_value", *columns))
 
-    def classified_texts(self) -> DataFrame:
+    def classified_texts(self, *columns: str) -> DataFrame:
         """``decoded_messages`` with the production model's scores, null where it failed."""
-        return inference.classify(self.decoded_messages(), "comment", self.model)
+        return inference.classify(self.decoded_messages(*columns), "comment", self.model)
 
-    def classified_messages(self) -> DataFrame:
-        """The same rows as ``classified_texts``, by a plan that is cheaper when the text is not kept."""
-        return messages.drop_repeats(messages.score(self.records(), self.model))
+    def classified_messages(self, *columns: str) -> DataFrame:
+        """Each message's scores and decoded ``columns``, by a plan that is cheaper when the text is not kept."""
+        return messages.drop_repeats(messages.score(self.records(), self.model), "prediction", "p1", *columns)
 
     def scored_records(self) -> DataFrame:
         """The records that the production model could score, repeated ones included."""
         return messages.score(self.records(), self.model).where(F.isnotnull("prediction"))
 
-    def scored_messages(self) -> DataFrame:
+    def scored_messages(self, *columns: str) -> DataFrame:
         """``classified_messages`` without the failed ones."""
-        return messages.drop_repeats(self.scored_records())
+        return messages.drop_repeats(self.scored_records(), "prediction", "p1", *columns)

@@ -42,7 +42,7 @@ def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     tokenized = inference.with_token_ids(inputs.comments(), "comment", inputs.tokenizer)
     lengths = tokenized.withColumn("n_tokens", F.array_size("token_ids"))
-    return wording.token_budget(messages.drop_repeats(lengths))
+    return wording.token_budget(messages.drop_repeats(lengths, "n_tokens"))
 
 
 def model_logits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +114,4 @@ def score_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     cache = score_cache.cache_table(spark, scratch.work_folder(spark, "score-cache"))
     score_cache.load_weeks(cache, inputs.records(spread=False), inputs.model)
-    return cache.read()
+    return cache.read().drop("digest")

@@ -12,9 +12,9 @@ from tonesift.functions.text import decode_utf8
 from tonesift.jobs import collect
 from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.plans.inputs import Inputs
-from tonesift.sources import exports, parts, scratch
+from tonesift.sources import exports, parts, scratch, tables
 from tonesift.sources.topics import RESULT_TOPIC, FolderTopic, Topic, header
-from tonesift.streaming import answers, backlog, monitors, scorer
+from tonesift.streaming import answers, monitors, scorer, throttle
 from tonesift.streaming.monitors import Monitor
 from tonesift.streaming.runs import Run
 
@@ -40,12 +40,9 @@ def score_stream_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stream_throttled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the archive as a backlog, with an intake limit that needs about five batches."""
     inputs, (run, output) = Inputs(spark, data_dir), fresh_run(spark)
-    waiting = inputs.records(spread=False)
-    sizes = waiting.select(*MESSAGE_KEY).distinct().groupBy("msg_partition").count()
-    fullest = sizes.agg(F.zeroifnull(F.max("count"))).first()[0]
-    intake = max(backlog.DEFAULT_INTAKE, math.ceil(fullest / BACKLOG_BATCHES))
-    backlog.work_off_backlog(waiting, inputs.model, run, output, intake)
-    return parts.read_parts(spark, output, backlog.OUTPUT_SCHEMA)
+    archive = FolderTopic(tables.table_path(data_dir, "topic_messages"))
+    throttle.score_throttled(spark, archive, inputs.model, run, output, backlog_intake(archive.read(spark)))
+    return parts.read_parts(spark, output, throttle.OUTPUT_SCHEMA)
 
 
 def ingest_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +119,17 @@ def stream_thread_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with the outside server's timely answers to it, or alone if it got none."""
     inputs, (run, output) = Inputs(spark, data_dir), fresh_run(spark)
-    answers.pair_answers(inputs.record_stream(spread=False), inputs.stream("raw_logits"), run, output)
+    answers.log_answers(inputs.record_stream(spread=False), inputs.stream("raw_logits"), run, output)
     return answers.read_pairs(spark, output)
 
 
+def backlog_intake(records: DataFrame) -> int:
+    """The limit under which the fullest partition takes ``BACKLOG_BATCHES``, or the default if that is more."""
+    sizes = records.select(*MESSAGE_KEY).distinct().groupBy("msg_partition").count()
+    fullest = sizes.agg(F.zeroifnull(F.max("count"))).first()[0]
+    return max(throttle.DEFAULT_INTAKE, math.ceil(fullest / BACKLOG_BATCHES))
+
+
 def fresh_run(spark: SparkSession) -> tuple[Run, str]:
     """A run with a new checkpoint, and a new output folder beside it."""
     folder = scratch.work_folder(spark, "stream")

@@ -1,9 +1,11 @@
 """Reports on the topic archive: what the classifier decided, and how healthy the topic is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonesift.jobs import summaries
 from tonesift.operators import audits, inference, messages, traffic, wording
+from tonesift.operators.corpus import TEST_SPLIT
 from tonesift.plans.inputs import SUCCESSOR_MODEL, Inputs
 from tonesift.sources import scratch
 
@@ -14,7 +16,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     both = inference.with_p1_of_models(
         inputs.comments(), "comment", old_p1=inputs.model, new_p1=inputs.models[SUCCESSOR_MODEL]
     )
-    return traffic.model_disagreement(messages.drop_repeats(both))
+    return traffic.model_disagreement(messages.drop_repeats(both, "msg_day", "old_p1", "new_p1"))
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,18 +33,25 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's scores have moved from those of the labelled corpus."""
     inputs = Inputs(spark, data_dir)
     baseline = inference.classify(inputs.reviews(), "cleaned", inputs.model)
-    return traffic.score_drift(inputs.scored_messages(), baseline)
+    return traffic.score_drift(inputs.scored_messages("msg_day"), baseline)
+
+
+def estimate_true_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's really favourable share, corrected for the errors that the classifier makes on the test reviews."""
+    inputs = Inputs(spark, data_dir)
+    labelled = inference.classify(inputs.reviews().where(F.col("split") == TEST_SPLIT), "cleaned", inputs.model)
+    return traffic.true_share(inputs.scored_messages("msg_day"), labelled)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's score percentiles, to see where a threshold would cut the traffic."""
-    return traffic.score_quantiles(Inputs(spark, data_dir).scored_messages())
+    return traffic.score_quantiles(Inputs(spark, data_dir).scored_messages("msg_day"))
 
 
 def board_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and favourable share by forum board and day, with subtotals and a total."""
     inputs = Inputs(spark, data_dir)
-    return traffic.board_rollup(inputs.classified_messages(), inputs.table("forum_threads"))
+    return traffic.board_rollup(inputs.classified_messages("thread", "msg_day"), inputs.table("forum_threads"))
 
 
 def class_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +61,7 @@ def class_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-word phrases that make up at least 0.05% of a predicted class's phrases."""
-    return wording.frequent_phrases(Inputs(spark, data_dir).scored_messages())
+    return wording.frequent_phrases(Inputs(spark, data_dir).scored_messages("comment"))
 
 
 def approx_distinct_comments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,24 @@
 """Learning new models, and improving the stored ones."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesift.functions.scores import threshold_label
-from tonesift.learning import bayes, clusters, refit, self_training, themes
+from tonesift.learning import bayes, clusters, compounds, distillation, refit, self_training, themes
 from tonesift.learning.bayes import WordModel
 from tonesift.models import release
-from tonesift.operators import messages
+from tonesift.operators import inference, messages
 from tonesift.operators.corpus import TEST_SPLIT, TRAIN_SPLIT
+from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.plans.inputs import Inputs
 from tonesift.plans.streams import fresh_run
-from tonesift.sources import scratch, tables
+from tonesift.sources import parts, scratch
 from tonesift.streaming import scorer
 
+HELD_OUT_FROM = datetime(2024, 3, 25, tzinfo=UTC)
+
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier on the training reviews, save it, and score the test reviews with the saved one."""
@@ -26,14 +31,32 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the topic as a stream with a model trained on the reviews, needing no pretrained weights.
 
-    Without training reviews of both labels there is no model to serve, and so no row.
+    Without training reviews of both labels, every score is null.
     """
     inputs, (run, output) = Inputs(spark, data_dir), fresh_run(spark)
-    trained = bayes.train(inputs.examples(TRAIN_SPLIT))
-    if trained.prior is None:
-        return tables.small_table(spark, scorer.SCORE_SCHEMA)
-    scorer.store_scores(inputs.record_stream(), trained.for_serving("reviews"), run, output)
-    return spark.read.schema(scorer.SCORE_SCHEMA).parquet(output)
+    scorer.store_word_scores(inputs.record_stream(spread=False), bayes.train(inputs.examples(TRAIN_SPLIT)), run, output)
+    return parts.read_parts(spark, output, scorer.SCORE_SCHEMA)
+
+
+def distill_outside_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from an outside server's logged answers, and give its likely judgement of every comment on the topic."""
+    inputs, output = Inputs(spark, data_dir), scratch.work_folder(spark, "distilled-model")
+    comments = inputs.decoded_messages("msg_time").where(F.isnotnull("comment"))
+    return distillation.distill(comments, inputs.table("raw_logits"), HELD_OUT_FROM, output)
+
+
+def segment_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the reviews' compound words in the topic's comments too, and classify them before and after."""
+    inputs, saved = Inputs(spark, data_dir), scratch.work_folder(spark, "compounds")
+    compounds.learn_compounds(inputs.reviews(), saved)
+    comments = inputs.decoded_messages().where(F.isnotnull("comment")).select(*MESSAGE_KEY, "comment")
+    segmented = compounds.segment(comments, list(MESSAGE_KEY), compounds.load_compounds(spark, saved))
+    # An unchanged text goes through the model once.
+    changed = segmented.withColumn("changed", F.nullif("segmented", "comment"))
+    scored = inference.with_p1_of_texts(changed, inputs.model, new_p1="changed", old_p1="comment")
+    p1, old_label = F.coalesce("new_p1", "old_p1"), threshold_label(F.col("old_p1")).alias("old_prediction")
+    label = threshold_label(p1).alias("prediction")
+    return scored.select(*MESSAGE_KEY, "segmented", "n_joined", p1.alias("p1"), label, old_label)
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +100,5 @@ def cluster_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What unfavourable comments are about: themes, their typical words, and their share per board."""
     inputs = Inputs(spark, data_dir)
-    unfavourable = inputs.classified_texts().where(F.col("prediction") == 0).select("thread", "comment")
+    unfavourable = inputs.classified_texts("msg_key").where(F.col("prediction") == 0).select("thread", "comment")
     return themes.shares_by_board(*themes.find_themes(unfavourable), inputs.table("forum_threads"))

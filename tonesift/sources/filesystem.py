@@ -5,8 +5,11 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_SIGNS_OF_OVERWRITING = ("ChecksumException", "EOFException", "FileNotFoundException")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
@@ -60,19 +63,25 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def set_modified_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Create one file; fails if it exists, unless told to ``overwrite``."""
     system, location = _resolve(spark, path)
-    system.setTimes(location, epoch_millis, -1)
-    if system.getFileStatus(location).getModificationTime() != epoch_millis:
-        raise OSError(f"the file system of {path} cannot set modification times")
+    with closing(system.create(location, overwrite)) as stream:
+        stream.write(content)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create one new file; fails if it exists."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if it is missing, or caught while it is being overwritten."""
     system, location = _resolve(spark, path)
-    overwrite = False
-    with closing(system.create(location, overwrite)) as stream:
-        stream.write(content)
+    if not system.exists(location):
+        return None
+    try:
+        with closing(system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _SIGNS_OF_OVERWRITING:
+            return None
+        raise
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:

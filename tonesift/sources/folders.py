@@ -1,13 +1,14 @@
 """Folders of small files as a table with one row per file.
 
 Spark's file sources skip empty files and names that start with a dot or an underscore, but in a
-corpus those are reviews like any other. So the batch reader lists and opens the files in tasks,
+corpus those are reviews like any other. So the files are listed and opened in tasks,
 through Arrow's file systems (local or mounted, HDFS, S3, GCS, Azure).
 """
 
 import logging
-import re
+import posixpath
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,7 +20,7 @@ from tonesift.sources import filesystem, scratch, tables
 
 log = logging.getLogger(__name__)
 
-_LISTING_SCHEMA = "folder string, file_name string, modified_at timestamp"
+_LISTING_SCHEMA = "folder string, path string, is_folder boolean, modified_at timestamp"
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_TASK = 50_000
 
@@ -31,64 +32,63 @@ def read_files(root: str, folders: DataFrame, suffix: str = ".txt") -> DataFrame
     skipped. Returns ``file_path`` (relative to ``root``), ``modified_at`` and ``file_bytes``.
     Names are shuffled before any file is opened, so a huge folder is read by many tasks.
     """
-    spark = folders.sparkSession
+    listing = scratch.materialize(_entries(root, folders), "listing")
+    for missing in listing.where(F.isnull("path")).repartition(1).toLocalIterator():
+        log.warning("Skipping folder %s: it does not exist below %s", missing.folder, root)
+    return with_content(root, _files(listing, suffix))
+
+
+def list_tree(spark: SparkSession, root: str, suffix: str, store: scratch.Store) -> DataFrame:
+    """``file_path`` and ``modified_at`` of the files at any depth below ``root``, listed by tasks level by level."""
+    levels, folders = [], tables.small_table(spark, "folder string", [("",)])
+    while not folders.isEmpty():
+        levels.append(store(_entries(root, folders)))
+        folders = levels[-1].where("is_folder").select(F.col("path").alias("folder"))
+    return _files(reduce(DataFrame.union, levels), suffix)
+
+
+def with_content(root: str, files: DataFrame) -> DataFrame:
+    """Add ``file_bytes`` to a stored listing of files below ``root``."""
+    spark = files.sparkSession
     ship_package(spark)
     root_uri = filesystem.qualified_uri(spark, root)
-    cores = spark.sparkContext.defaultParallelism
-
-    wanted = folders.select(F.rtrim("folder", F.lit("/")).alias("folder")).distinct().repartition(cores)
-    listed = wanted.mapInArrow(lambda batches: _list_folders(root_uri, suffix, batches), _LISTING_SCHEMA)
-    listing = scratch.materialize(listed, "listing")
-    for missing in listing.where(F.col("file_name").isNull()).repartition(1).toLocalIterator():
-        log.warning("Skipping folder %s: it does not exist below %s", missing.folder, root)
 
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
         system, base = fs.FileSystem.from_uri(root_uri)
         return pa.array([_read(system, f"{base}/{path}") for path in paths.to_pylist()], pa.binary())
 
-    files = listing.where(F.col("file_name").isNotNull()).select(
-        F.concat_ws("/", "folder", "file_name").alias("file_path"), "modified_at"
-    )
-    tasks = max(cores, listing.count() // _FILES_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
     return files.repartition(tasks, "file_path").withColumn("file_bytes", content("file_path"))
 
 
-def watch_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Files below ``root`` as they arrive, with the columns of ``read_files``.
+def _entries(root: str, folders: DataFrame) -> DataFrame:
+    """A row per file and subfolder in ``folders``, and a row without a path per missing folder."""
+    spark = folders.sparkSession
+    ship_package(spark)
+    wanted = folders.select(F.rtrim("folder", F.lit("/")).alias("folder")).distinct()
+    list_folders = partial(_list_folders, filesystem.qualified_uri(spark, root))
+    return wanted.repartition(spark.sparkContext.defaultParallelism, "folder").mapInArrow(list_folders, _LISTING_SCHEMA)
 
-    This is Spark's own file stream, so it does not see empty files or hidden names.
-    """
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFileAge=tables.ANY_FILE_AGE)
-    )
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    prefix = re.escape(filesystem.qualified_path(spark, root))
-    return reader.load(root).select(
-        F.regexp_replace("path", rf"\A{prefix}/", "").alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def _list_folders(
-    root_uri: str, suffix: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A row per matching file, and a row without a file name per missing folder."""
+
+def _files(listing: DataFrame, suffix: str) -> DataFrame:
+    files = listing.where(~F.col("is_folder") & F.col("path").endswith(suffix))
+    return files.select(F.col("path").alias("file_path"), "modified_at")
+
+
+def _list_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, base = fs.FileSystem.from_uri(root_uri)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            names, times = [None], [None]
+            paths, kinds, times = [None], [None], [None]
             if system.get_file_info(f"{base}/{folder}").type == fs.FileType.Directory:
                 entries = system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
-                files = [entry for entry in entries if entry.is_file and entry.path.endswith(suffix)]
-                names, times = [file.base_name for file in files], [file.mtime for file in files]
+                paths = [posixpath.join(folder, entry.base_name) for entry in entries]
+                kinds, times = [not entry.is_file for entry in entries], [entry.mtime for entry in entries]
             columns = {
-                "folder": pa.repeat(folder, len(names)),
-                "file_name": pa.array(names, pa.string()),
+                "folder": pa.repeat(folder, len(paths)),
+                "path": pa.array(paths, pa.string()),
+                "is_folder": pa.array(kinds, pa.bool_()),
                 "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
             }
             yield from pa.table(columns).to_batches(_NAMES_PER_BATCH)

@@ -1,7 +1,8 @@
 """A Parquet table with one row per key that takes upserts."""
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,20 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesift.operators.groups import latest_per_key
-from tonesift.sources import parts, tables
+from tonesift.sources import filesystem, parts, tables
 
-_CHANGE, _SNAPSHOT = "change-", "snapshot-"
+_CHANGE, _SNAPSHOT, _MANIFEST = "change-", "snapshot-", "_layers.json"
+
+# A fold leaves a layer alone if it is this many times the size of all newer ones.
+_SIZE_RATIO = 2
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows under ``path``, unique by ``keys``.
 
-    An upsert adds one numbered folder that holds only the changed rows, so its cost follows the
-    change and not the table, and an interrupted upsert leaves the table as it was. Reading takes
-    each key's newest row: that with the greatest ``newest_by`` columns, then the one written
-    last. After ``fold_after`` upserts the current rows are written as a snapshot; the content of
-    older folders is never read again and may be expired by a retention rule.
+    An upsert adds one layer, a numbered folder that holds only the changed rows and a manifest of the
+    layers in use, so an interrupted upsert leaves the table as it was. Reading takes each key's newest
+    row: that with the greatest ``newest_by`` columns, then the one written last.
+
+    Beyond ``fold_after`` layers the newest are folded into one. An older layer is rewritten only when
+    the changes have grown large against it, so the cost follows the changes and not the table. Folders
+    that the latest manifest does not name are never read again, and their files may be expired.
     """
 
     spark: SparkSession
@@ -32,35 +38,41 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     fold_after: int = 32
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        layers = [self.spark.read.schema(self.schema).parquet(path) for path in self._live_paths()]
-        if not layers:
-            return tables.small_table(self.spark, self.schema)
-        if len(layers) == 1:
-            return layers[0]
-        numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-        versions = reduce(DataFrame.unionByName, numbered)
-        return latest_per_key(versions, self.keys, [*self.newest_by, "_layer"]).drop("_layer")
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those with the keys in ``wanted``, which are picked before the layers are merged."""
+        return self._merged(list(self._layers()), wanted)
 
     def has_applied(self, change_id: str) -> bool:
-        return any(part.label == _CHANGE + change_id for part in parts.numbered_parts(self.spark, self.path))
+        return parts.labelled_part(self.spark, self.path, _CHANGE + change_id) is not None
 
     def upsert(self, changes: DataFrame, change_id: str | None = None) -> None:
         """Insert or replace ``changes``, one row per key. A known ``change_id`` changes nothing."""
-        self._add(changes, _CHANGE + (change_id or uuid.uuid4().hex))
-        if len(self._live_paths()) > self.fold_after:
-            self.fold()
-
-    def fold(self) -> None:
-        """Write the current rows as a snapshot, leaving out every superseded one."""
-        self._add(self.read(), _SNAPSHOT + uuid.uuid4().hex)
-
-    def _add(self, rows: DataFrame, label: str) -> None:
-        parts.write_once(rows, self.path, parts.part_for(self.spark, self.path, label).name)
-
-    def _live_paths(self) -> list[str]:
-        """The last snapshot and the changes after it."""
-        stored = parts.numbered_parts(self.spark, self.path)
-        start = max((at for at, part in enumerate(stored) if part.label.startswith(_SNAPSHOT)), default=0)
-        return [f"{self.path}/{part.name}" for part in stored[start:]]
+        self._add(changes, _CHANGE + (change_id or uuid.uuid4().hex), self._layers())
+        layers = self._layers()
+        if len(layers) > self.fold_after:
+            folded = dict([layers.popitem()])
+            while layers and (len(folded) < 2 or layers[max(layers)] < _SIZE_RATIO * sum(folded.values())):
+                folded.update([layers.popitem()])
+            self._add(self._merged(sorted(folded)), _SNAPSHOT + uuid.uuid4().hex, layers)
+
+    def _merged(self, names: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        if not names:
+            return tables.small_table(self.spark, self.schema)
+        layers = (self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in names)
+        rows = reduce(DataFrame.unionByName, (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))
+        if wanted is not None:
+            rows = rows.join(wanted, list(self.keys), "left_semi")
+        if len(names) > 1:
+            rows = latest_per_key(rows, self.keys, [*self.newest_by, "_layer"])
+        return rows.drop("_layer")
+
+    def _add(self, rows: DataFrame, label: str, below: Mapping[str, int]) -> None:
+        with parts.adding(self.spark, self.path, label) as (part, draft):
+            rows.write.parquet(draft)
+            manifest = {**below, part.name: filesystem.size_in_bytes(self.spark, draft)}
+            filesystem.write_bytes(self.spark, f"{draft}/{_MANIFEST}", json.dumps(manifest).encode())
+
+    def _layers(self) -> dict[str, int]:
+        """The layers in use, oldest first, with their bytes."""
+        latest = parts.latest_part(self.spark, self.path)
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/{latest.name}/{_MANIFEST}")) if latest else {}

@@ -1,12 +1,21 @@
-"""Folders that grow by whole Parquet parts, each of which is added exactly once."""
+"""Folders that grow by whole Parquet parts, each of which is added exactly once.
+
+Small notes in a hidden index name the latest part and the part of each label, so adding or finding
+one takes the same few file operations however many there are. A note is written before its part, and
+counts only once that part exists.
+"""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonesift.sources import filesystem, tables
 
+_NAME = r"(\d{10})-(.+)"
+
 
 class Part(NamedTuple):
     """One of a sequence of subfolders. Its label makes adding it a second time recognisable."""
@@ -19,17 +28,28 @@ class Part(NamedTuple):
         return f"{self.number:010d}-{self.label}"
 
 
-def numbered_parts(spark: SparkSession, folder: str) -> list[Part]:
-    """The parts in ``folder``, oldest first."""
-    matches = (re.fullmatch(r"(\d{10})-(.+)", name) for name in filesystem.list_names(spark, folder))
-    return [Part(int(match[1]), match[2]) for match in matches if match]
+def latest_part(spark: SparkSession, folder: str) -> Part | None:
+    """The part that was added last. Only while a write is under way, or after one failed, is the folder listed."""
+    if part := _noted(spark, folder, "latest"):
+        return part
+    return max(filter(None, map(_parsed, filesystem.list_names(spark, folder))), default=None)
+
+
+def labelled_part(spark: SparkSession, folder: str, label: str) -> Part | None:
+    return _noted(spark, folder, f"label-{label}")
 
 
-def part_for(spark: SparkSession, folder: str, label: str) -> Part:
-    """The part of ``folder`` that has this label already, or else the next one to add."""
-    parts = numbered_parts(spark, folder)
-    following = Part(parts[-1].number + 1 if parts else 1, label)
-    return next((part for part in parts if part.label == label), following)
+@contextmanager
+def adding(spark: SparkSession, folder: str, label: str) -> Iterator[tuple[Part, str]]:
+    """The next part and a draft of it for the block to fill. If ``label`` has a part already, the draft is dropped."""
+    part = known = labelled_part(spark, folder, label)
+    if known is None:
+        latest = latest_part(spark, folder)
+        part = Part(latest.number + 1 if latest else 1, label)
+    with filesystem.drafting(spark, folder, part.name) as draft:
+        yield part, draft
+        for note in () if known else ("latest", f"label-{label}"):
+            filesystem.write_bytes(spark, f"{folder}/_index/{note}", part.name.encode(), overwrite=True)
 
 
 def write_once(rows: DataFrame, folder: str, name: str) -> None:
@@ -47,3 +67,13 @@ def read_parts(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
         return tables.small_table(spark, schema)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def _noted(spark: SparkSession, folder: str, note: str) -> Part | None:
+    part = _parsed(filesystem.read_text(spark, f"{folder}/_index/{note}") or "")
+    return part if part and filesystem.exists(spark, f"{folder}/{part.name}") else None
+
+
+def _parsed(name: str) -> Part | None:
+    match = re.fullmatch(_NAME, name)
+    return match and Part(int(match[1]), match[2])

@@ -66,16 +66,13 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Follow a folder tree of Parquet files as they arrive, or replay a single file.
 
-    Without ``files_per_batch``, batches are sized to the cluster, so a long replay commits as it goes.
+    Batches are sized to the cluster, so a long replay commits as it goes.
     """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
     if filesystem.is_file(spark, path):
         # A file stream accepts a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")

@@ -135,19 +135,19 @@ class FolderTopic:
     name: str = COMMENT_TOPIC
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        part = parts.part_for(messages.sparkSession, self.path, delivery or uuid.uuid4().hex)
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
-        records = messages.select(
-            (part.number * _ROWS_PER_TASK + row_in_task).alias("msg_offset"),
-            F.spark_partition_id().alias("msg_partition"),
-            F.lit(self.name).alias("topic"),
-            "msg_key",
-            "msg_value",
-            F.current_timestamp().alias("msg_time"),
-            F.lit(0).alias("msg_time_type"),
-            "msg_headers",
-        )
-        parts.write_once(records, self.path, part.name)
+        with parts.adding(messages.sparkSession, self.path, delivery or uuid.uuid4().hex) as (part, draft):
+            records = messages.select(
+                (part.number * _ROWS_PER_TASK + row_in_task).alias("msg_offset"),
+                F.spark_partition_id().alias("msg_partition"),
+                F.lit(self.name).alias("topic"),
+                "msg_key",
+                "msg_value",
+                F.current_timestamp().alias("msg_time"),
+                F.lit(0).alias("msg_time_type"),
+                "msg_headers",
+            )
+            records.write.parquet(draft)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return parts.read_parts(spark, self.path, RECORD_SCHEMA).where(F.col("topic") == self.name)

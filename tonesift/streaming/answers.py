@@ -1,4 +1,9 @@
-"""Pairing the comment topic with the answers of an outside model server, as two streams."""
+"""Pairing the comment topic with the answers of an outside model server, as two streams.
+
+A join of two streams would hold every row in state for good, since no answer is too late, and would
+bring all answers to one record into one task. So the streams only log what the pairing needs, and
+the log is paired when it is read.
+"""
 
 from datetime import timedelta
 
@@ -7,52 +12,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonesift.functions.scores import DEFAULT_THRESHOLD
-from tonesift.functions.times import hour_number, micros_between, whole_millis
+from tonesift.functions.times import micros_between, whole_millis
+from tonesift.operators.groups import look_up
 from tonesift.operators.inference import with_labels
-from tonesift.operators.messages import MESSAGE_KEY
+from tonesift.operators.messages import MESSAGE_KEY, drop_repeats
 from tonesift.streaming import runs
-from tonesift.streaming.repeats import first_deliveries, first_records
 from tonesift.streaming.runs import Run
 
-PAIR_SCHEMA = "msg_partition int, msg_offset bigint, request_id bigint, wait_ms bigint, prediction int"
+_LOG_SCHEMA = (
+    "msg_partition int, msg_offset bigint, msg_time timestamp, request_id bigint, answered_at timestamp, prediction int"
+)
+
+
+def log_answers(
+    records: DataFrame, answers: DataFrame, run: Run, output: str, threshold: float = DEFAULT_THRESHOLD
+) -> StreamingQuery:
+    """Append each message's time, and each answer's time and label, to the log at ``output``."""
+    labelled = with_labels(answers, threshold).select(*MESSAGE_KEY, "request_id", "answered_at", "prediction")
+    entries = records.select(*MESSAGE_KEY, "msg_time").unionByName(labelled, allowMissingColumns=True)
+    return runs.to_files(entries, output, run)
 
 
-def pair_answers(
-    records: DataFrame,
-    answers: DataFrame,
-    run: Run,
+def read_pairs(
+    spark: SparkSession,
     output: str,
     clock_skew: timedelta = timedelta(minutes=1),
     deadline: timedelta = timedelta(minutes=10),
-    threshold: float = DEFAULT_THRESHOLD,
-    max_lateness: str | None = None,
-) -> StreamingQuery:
-    """Log every message, and every answer dated from ``clock_skew`` before it to ``deadline`` after.
+) -> DataFrame:
+    """A row per message and answer dated from ``clock_skew`` before it to ``deadline`` after, as logged so far.
 
-    An outer join could call a message unanswered only by giving up on late answers. Instead the
-    message is logged at once and ``read_pairs`` hides that entry when a pair has turned up.
-    Nothing is dropped for lateness unless ``max_lateness`` is given to bound the state.
+    A message without such an answer has one row with no request. Repeated rows count once.
     """
+    entries = spark.read.schema(_LOG_SCHEMA).parquet(output)
     sent_at, answered_at = F.col("msg_time"), F.col("answered_at")
-    earliest, latest = sent_at - F.lit(clock_skew), sent_at + F.lit(deadline)
-    sent = first_records(records.select(*MESSAGE_KEY, sent_at), max_lateness)
-    labelled = with_labels(answers, threshold).select(*MESSAGE_KEY, "request_id", answered_at, "prediction")
-    given = first_deliveries(labelled, ["request_id"], "answered_at", max_lateness)
-    # The hour is part of the join key, so that a record asked about without end fills no one task.
+    sent = drop_repeats(entries.where(sent_at.isNotNull()), "msg_time")
+    given = drop_repeats(entries.where(answered_at.isNotNull()), "request_id", "answered_at", "prediction")
     pairs = (
-        sent.withColumn("hour", F.explode(F.sequence(hour_number(earliest), hour_number(latest))))
-        .join(given.withColumn("hour", hour_number(answered_at)), [*MESSAGE_KEY, "hour"])
-        .where(answered_at.between(earliest, latest))
+        look_up(given, sent, MESSAGE_KEY, "request_id")
+        .where(answered_at.between(sent_at - F.lit(clock_skew), sent_at + F.lit(deadline)))
         .withColumn("wait_ms", whole_millis(micros_between(sent_at, answered_at)))
         .select(*MESSAGE_KEY, "request_id", "wait_ms", "prediction")
     )
-    entries = pairs.unionByName(records.select(*MESSAGE_KEY), allowMissingColumns=True)
-    return runs.to_files(entries, output, run)
-
-
-def read_pairs(spark: SparkSession, output: str) -> DataFrame:
-    """A row per pair so far, and one without a request for each message that has none."""
-    entries = spark.read.schema(PAIR_SCHEMA).parquet(output)
-    per_message = entries.groupBy(*MESSAGE_KEY).agg(F.count("request_id").alias("n_pairs"))
-    unanswered = per_message.where(F.col("n_pairs") == 0).drop("n_pairs")
-    return entries.where(F.isnotnull("request_id")).unionByName(unanswered, allowMissingColumns=True)
+    unanswered = sent.drop("msg_time").join(drop_repeats(pairs), list(MESSAGE_KEY), "left_anti")
+    return pairs.unionByName(unanswered, allowMissingColumns=True)

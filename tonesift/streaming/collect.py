@@ -1,5 +1,7 @@
 """Gathering comments continuously, from arriving review files and arriving page fetches."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from tonesift.functions.text import VIETNAMESE_LETTERS
 from tonesift.operators import corpus, harvest
 from tonesift.operators.groups import latest_per_key
 from tonesift.operators.harvest import FETCH_ORDER, HarvestRules
+from tonesift.sources import folders, outbox, scratch
 from tonesift.sources.keyed_table import KeyedTable
 from tonesift.sources.topics import Topic, to_messages
 from tonesift.streaming import runs
@@ -20,8 +23,29 @@ def publish_reviews(
     files: DataFrame, topic: Topic, run: Run, letters: str = VIETNAMESE_LETTERS
 ) -> StreamingQuery:
     """Publish each arriving review's cleaned comment, with its ``file_path`` as a header."""
-    reviews = corpus.reviews(files, letters)
-    return runs.to_batches(to_messages(reviews, "cleaned", headers=["file_path"]), topic.publish, run)
+    return runs.to_batches(_review_messages(files, letters), topic.publish, run)
+
+
+def watch_corpus(
+    spark: SparkSession, root: str, topic: Topic, run: Run, letters: str = VIETNAMESE_LETTERS
+) -> StreamingQuery:
+    """Like ``publish_reviews``, for the files that appear in the folder tree ``root``, empty and hidden ones too.
+
+    Each batch lists the tree and opens the reviews that it has not sent. So move a file in only when it is whole.
+    """
+
+    def send(files: DataFrame, delivery: str) -> None:
+        topic.publish(_review_messages(folders.with_content(root, files), letters), delivery)
+
+    def batches() -> Iterator[int]:
+        while True:
+            with scratch.workspace(spark, "listing") as store:
+                files = folders.list_tree(spark, root, corpus.REVIEW_SUFFIX, store)
+                reviews = files.where(corpus.is_review(F.col("file_path"))).select("file_path")
+                n_sent = outbox.send_new(reviews, ["file_path"], f"{run.checkpoint}/sent", send)
+            yield n_sent
+
+    return run.repeat(spark, batches())
 
 
 def track_pages(
@@ -48,5 +72,9 @@ def current_comments(spark: SparkSession, path: str) -> DataFrame:
     return pages.select("url", "page_id", F.inline("comments")).select("url", "pos", "page_id", "comment")
 
 
+def _review_messages(files: DataFrame, letters: str) -> DataFrame:
+    return to_messages(corpus.reviews(files, letters), "cleaned", headers=["file_path"])
+
+
 def _page_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _PAGE_SCHEMA, ["url"], newest_by=FETCH_ORDER)

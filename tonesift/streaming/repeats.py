@@ -5,41 +5,18 @@ nothing is ever forgotten. With ``max_lateness``, such as ``"7 days"``, older ro
 and rows that arrive so late are dropped.
 """
 
-import warnings
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tonesift.operators.messages import MESSAGE_KEY
-from tonesift.session import ship_package
-
-# Seen offsets are kept in blocks of 2^15, so a busy partition is spread over many tasks.
-_BLOCK_BITS = 15
 
 
 def first_records(records: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """One row per partition and offset of a topic.
-
-    Offsets are nearly consecutive, so remembering all of them takes about one bit per message: the
-    state is a compressed bitmap per block of offsets, not a row per message.
-    """
-    if max_lateness is not None:
-        return first_deliveries(records, MESSAGE_KEY, "msg_time", max_lateness)
-    ship_package(records.sparkSession)
-    # Pandas gets local times, which are ambiguous when clocks go back, so times travel as numbers.
-    columns = {"msg_time": F.unix_micros("msg_time"), "_block": F.shiftright("msg_offset", _BLOCK_BITS)}
-    rows = _thin_copies(records, MESSAGE_KEY, "msg_time").withColumns(columns)
-    return (
-        rows.groupBy("msg_partition", "_block")
-        .applyInPandasWithState(_unseen_offsets, rows.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
-        .withColumn("msg_time", F.timestamp_micros("msg_time"))
-        .drop("_block")
-    )
+    """One row per partition and offset of a topic."""
+    return first_deliveries(records, MESSAGE_KEY, "msg_time", max_lateness)
 
 
 def first_sendings(records: DataFrame, max_lateness: str | None = None) -> DataFrame:
@@ -75,16 +52,3 @@ def _thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
         return ~identity.duplicated()
 
     return rows.where(is_first.asNondeterministic()(F.struct(*keys, F.unix_micros(time))))
-
-
-def _unseen_offsets(block: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # PySpark pads every returned batch in a way that makes pandas fill the log with this warning.
-    warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning, "pyspark")
-    seen = np.zeros(1 << _BLOCK_BITS, bool)
-    if state.exists:
-        seen[:] = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8))
-    for batch in batches:
-        places, first_rows = np.unique(batch["msg_offset"].to_numpy() % len(seen), return_index=True)
-        yield batch.take(first_rows[~seen[places]])
-        seen[places] = True
-    state.update((zlib.compress(np.packbits(seen)),))

@@ -1,14 +1,20 @@
 """Starting streams: checkpoints, triggers, and sinks that tolerate a replayed batch."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonesift.sources import scratch
 from tonesift.sources.keyed_table import KeyedTable
 
+ROWS_SHOWN = 20
+
+_POLL_INTERVAL = "1 second"
+
 # Streams that never drop late records hold more state than fits on the heap, so it is kept on disk.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,6 +50,31 @@ class Run:
             self._drain(query)
         return query
 
+    def repeat(self, spark: SparkSession, steps: Iterator[object]) -> StreamingQuery:
+        """Take one of ``steps`` per trigger, for input that no source of Spark's reads as needed.
+
+        Each step keeps its own progress below ``checkpoint``, and yields something false if it found
+        nothing to do. Without ``follow``, that ends the stream.
+        """
+        worked_off = threading.Event()
+
+        def take_step(tick: DataFrame, tick_no: int) -> None:
+            if not worked_off.is_set() and not next(steps) and not self.follow:
+                worked_off.set()
+
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        interval = self.interval or (_POLL_INTERVAL if self.follow else None)
+        clock = replace(self, checkpoint=scratch.work_folder(spark, "ticks"), follow=True, interval=interval)
+        query = clock.start(spark, ticks.writeStream.foreachBatch(take_step))
+        if not self.follow:
+            try:
+                while not worked_off.wait(0.05) and query.isActive:
+                    pass
+            finally:
+                query.stop()
+            query.awaitTermination()
+        return query
+
     def _drain(self, query: StreamingQuery) -> None:
         try:
             if self.interval is None:
@@ -54,8 +85,8 @@ class Run:
             query.stop()
 
 
-def to_console(rows: DataFrame, run: Run, rows_shown: int = 20) -> StreamingQuery:
-    """Print the first rows of each batch, uncut."""
+def to_console(rows: DataFrame, run: Run, rows_shown: int = ROWS_SHOWN) -> StreamingQuery:
+    """Print the first ``rows_shown`` rows of each batch, uncut. Its other rows are passed over."""
     writer = rows.writeStream.format("console").options(truncate=False, numRows=rows_shown)
     return run.start(rows.sparkSession, writer)
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonesift.functions.scores import DEFAULT_THRESHOLD, encode_result
+from tonesift.functions.scores import DEFAULT_THRESHOLD, encode_result, threshold_label
+from tonesift.learning.bayes import WordModel
 from tonesift.models.base import TextModel
 from tonesift.models.pooled import PooledModel
 from tonesift.operators import messages
@@ -41,11 +42,12 @@ def emit_results(
     output: str | None = None,
     file_format: str = "json",
     threshold: float = DEFAULT_THRESHOLD,
+    rows_shown: int = runs.ROWS_SHOWN,
 ) -> StreamingQuery:
-    """Append each record's payload, label and probabilities to ``output``, or print them."""
+    """Append each record's payload, label and probabilities to ``output``, or print ``rows_shown`` per batch."""
     results = messages.result_rows(messages.score(records, model, threshold))
     if output is None:
-        return runs.to_console(results, run)
+        return runs.to_console(results, run, rows_shown)
     return runs.to_files(results, output, run, file_format)
 
 
@@ -76,6 +78,22 @@ def store_scores(
     return runs.to_files(messages.score(records, model, threshold).select(*columns), output, run)
 
 
+def store_word_scores(
+    records: DataFrame, model: WordModel, run: Run, output: str, threshold: float = DEFAULT_THRESHOLD
+) -> StreamingQuery:
+    """Add each record's scores to the parts in ``output``, by joining each batch with a word model of any size."""
+
+    def write(batch: DataFrame, batch_name: str) -> None:
+        counted = messages.decode(batch.groupBy(*MESSAGE_KEY, "msg_value").count())
+        is_text = F.isnotnull("comment").alias("is_text")
+        scored = model.predict(counted.select(*MESSAGE_KEY, "count", is_text, "comment"))
+        p1, copies = F.when(F.col("is_text"), F.col("p1")), F.explode(F.sequence(F.lit(1), "count"))
+        results = scored.select("*", copies).select(*MESSAGE_KEY, threshold_label(p1, threshold), p1)
+        parts.write_once(results.toDF(*SCORE_COLUMNS), output, batch_name)
+
+    return runs.to_batches(records, write, run)
+
+
 def store_scores_by_release(
     records: DataFrame,
     models: Sequence[PooledModel],
