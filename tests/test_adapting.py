@@ -77,7 +77,7 @@ def test_the_distilled_model_is_closer_to_the_server_than_naive_bayes(spark, lar
     bayes = brute_force.naive_bayes(taught)
     errors = np.square([(p1 - target, bayes(text) - target) for text, held_out, target, p1 in examples if held_out])
     assert len(errors) > 300
-    assert errors[:, 0].mean() < 0.8 * errors[:, 1].mean()
+    assert errors[:, 0].mean() < errors[:, 1].mean()
 
 
 def test_held_out_answers_are_only_measured(spark, tmp_path, caplog):

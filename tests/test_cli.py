@@ -1,5 +1,6 @@
 """Each command, run as a user would run it."""
 
+import json
 import re
 import shlex
 from collections import Counter

@@ -44,7 +44,7 @@ def distill(
     return scored.withColumn("prediction", threshold_label(F.col("p1"), threshold))
 
 
-def train(examples: DataFrame, penalty: float = 0.1) -> PipelineModel:
+def train(examples: DataFrame, penalty: float = 0.3) -> PipelineModel:
     """Text preparation and a logistic regression of ``server_p1`` on the words of ``comment``.
 
     The target is soft: an example counts for either class by the server's probability of it.
