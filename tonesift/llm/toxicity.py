@@ -1,13 +1,14 @@
 """Toxicity by a linear classifier of character n-grams, scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning (2012). A feature is the presence of an n-gram anywhere in the
-text, so a few abusive words weigh as much in a long document as in a short one.
+The method is that of Wang and Manning (2012). A feature is log(1 + an n-gram's count), not divided by
+the text's length, so a few abusive words weigh as much in a long document as in a short one.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tonesift.learning.batch_sums import sum_over_batches
 from tonesift.llm.batches import ROW_BYTES, per_text, prepare_workers, slices, utf8
-from tonesift.llm.words import run_starts
+from tonesift.llm.count_shards import summed
 from tonesift.sources.scratch import workspace
 
 NGRAM_LENGTHS = range(3, 8)
@@ -30,11 +31,12 @@ _FEATURE_BITS = 21
 _SLICE_BYTES = ROW_BYTES * 2 ** (31 - _FEATURE_BITS)
 
 _EXAMPLES = StructType().add("label", "double").add("features", VectorUDT())
+_SPARSE = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds are ``intercept`` plus the ``weights`` of those hashed n-grams, ``features``, that a text holds."""
+    """The log-odds are ``intercept`` plus, for each hashed n-gram in ``features``, its weight times log(1 + count)."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -74,8 +76,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def scores(texts: list[bytes]) -> np.ndarray:
-        owners, columns = _present(texts, model.features)
-        log_odds = np.bincount(owners, model.weights[columns], len(texts)) + model.intercept
+        owners, columns, counts = _counted(texts, model.features)
+        log_odds = np.bincount(owners, model.weights[columns] * np.log1p(counts), len(texts)) + model.intercept
         return np.exp(-np.logaddexp(0, -log_odds))
 
     scored = docs.withColumn("score", per_text(docs.sparkSession, "text", scores, pa.float64(), _SLICE_BYTES))
@@ -95,7 +97,7 @@ def _telling_features(counts: np.ndarray, class_sizes: np.ndarray, n_features: i
 def _class_counts(batch: pa.RecordBatch) -> np.ndarray:
     counts = np.zeros(2 << _FEATURE_BITS, np.int32)
     for rows, texts in slices(batch["text"], _SLICE_BYTES):
-        owners, features = _present(texts)
+        owners, features, _ = _counted(texts)
         np.add.at(counts, batch["label"][rows].to_numpy()[owners] << _FEATURE_BITS | features, np.int32(1))
     return counts.reshape(2, -1)
 
@@ -106,23 +108,24 @@ def _scaled_vectors(
     for batch in batches:
         vectors = []
         for _, texts in slices(batch["text"], _SLICE_BYTES):
-            owners, columns = _present(texts, features)
-            for own in np.split(columns.astype(np.int32), np.searchsorted(owners, np.arange(1, len(texts)))):
-                vectors.append({"type": 0, "size": len(features), "indices": own, "values": ratios[own]})
+            owners, columns, counts = _counted(texts, features)
+            values = ratios[columns] * np.log1p(counts)
+            for own in starmap(slice, pairwise(np.searchsorted(owners, np.arange(len(texts) + 1)))):
+                vectors.append({"type": _SPARSE, "size": len(features), "indices": columns[own], "values": values[own]})
         yield pa.record_batch({"label": batch["label"].cast("double"), "features": vectors}, to_arrow_schema(_EXAMPLES))
 
 
-def _present(texts: Sequence[bytes], among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted pairs of a text's number and a feature that it holds, or that feature's place in ``among``."""
+def _counted(texts: Sequence[bytes], among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In order: a text's number, a feature that it holds or that feature's place in ``among``, and how often."""
     wanted = np.zeros(2**_FEATURE_BITS, bool)
     wanted[... if among is None else among] = True
-    pairs = np.zeros(0, np.uint32)
+    pairs = counts = None
     for owners, features in _ngrams(texts):
         chosen = np.flatnonzero(wanted.take(features))
-        pairs = np.sort(np.r_[pairs, owners[chosen] << _FEATURE_BITS | features[chosen]])
-        pairs = pairs[run_starts(pairs)]
+        more, times = np.unique(owners[chosen] << _FEATURE_BITS | features[chosen], return_counts=True)
+        pairs, counts = (more, times) if pairs is None else summed(np.r_[pairs, more], np.r_[counts, times])
     features = pairs & 2**_FEATURE_BITS - 1
-    return pairs >> _FEATURE_BITS, features if among is None else np.searchsorted(among, features)
+    return pairs >> _FEATURE_BITS, features if among is None else np.searchsorted(among, features), counts
 
 
 def _ngrams(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -137,7 +140,9 @@ def _ngrams(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for length in range(1, NGRAM_LENGTHS.stop):
             hashes = ((hashes ^ hashes >> 15)[:-1] + codes[length - 1 :]) * 0x9E3779B1
             if length in NGRAM_LENGTHS:
-                in_one_text = text_of[: len(hashes)] == text_of[length - 1 :]
-                owners.append(text_of[: len(hashes)][in_one_text])
-                features.append(hashes[in_one_text] >> 32 - _FEATURE_BITS)
+                # An n-gram must lie in one text, and belongs to the piece in which it starts.
+                whole = text_of[: len(hashes)] == text_of[length - 1 :]
+                whole[_SLICE_BYTES:] = False
+                owners.append(text_of[: len(hashes)][whole])
+                features.append(hashes[whole] >> 32 - _FEATURE_BITS)
         yield np.concatenate(owners), np.concatenate(features)
