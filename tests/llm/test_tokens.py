@@ -19,13 +19,15 @@ FRAGMENTS = [
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), min_size=60, max_size=200).map("".join)
 
 
-@pytest.fixture(scope="module", params=["bytes", "words", "prefixed"])
+@pytest.fixture(scope="module", params=["bytes", "words", "prefixed", "normalized"])
 def both(request) -> tuple[Encoder, Tokenizer]:
-    """An encoder beside the plain library. The last kind cannot be encoded word by word."""
+    """An encoder beside the plain library. The last two kinds cannot be encoded word by word."""
     name = queries.PACKING_TOKENIZER if request.param == "words" else queries.COUNTING_TOKENIZER
     steps = json.loads(read_definition(name))
     if request.param == "prefixed":
         steps["pre_tokenizer"]["add_prefix_space"] = True
+    if request.param == "normalized":
+        steps["normalizer"] = json.loads(read_definition(queries.PACKING_TOKENIZER))["normalizer"]
     return Encoder(json.dumps(steps)), Tokenizer.from_str(json.dumps(steps))
 
 

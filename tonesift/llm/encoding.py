@@ -25,29 +25,18 @@ _WORDS_AT_ONCE = 1024
 # No split pattern looks further than this past the piece that it ends.
 _LOOK_AHEAD = 8
 
-# The steps known to give the same ids when a text is cut before a space that a word follows.
-_WORDWISE_NORMALIZERS = [
-    None,
-    {
-        "type": "Sequence",
-        "normalizers": [
-            {"type": "NFC"},
-            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-            {"type": "Lowercase"},
-        ],
-    },
-]
 _BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORDWISE_SPLITTERS = [
-    _BYTES | {"use_regex": True},
-    {
-        "type": "Sequence",
-        "pretokenizers": [
-            {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-            _BYTES | {"use_regex": False},
-        ],
-    },
+_ONLY_WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+
+# The pairs of normalizer and splitter known to give the same ids when a text is cut before a space that a word follows.
+_WORDWISE_STEPS = [
+    (None, _BYTES | {"use_regex": True}),
+    (
+        {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]},
+        {"type": "Sequence", "pretokenizers": [_ONLY_WORDS, _BYTES | {"use_regex": False}]},
+    ),
 ]
 
 # Whether a character that begins with this byte is certainly no white space.
@@ -79,11 +68,8 @@ class Encoder:
         steps = json.loads(definition)
         added = steps["added_tokens"]
         self._margin = _LOOK_AHEAD + max((len(token["content"]) for token in added), default=0)
-        self._wordwise = (
-            steps["normalizer"] in _WORDWISE_NORMALIZERS
-            and steps["pre_tokenizer"] in _WORDWISE_SPLITTERS
-            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-        )
+        takes_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        self._wordwise = (steps["normalizer"], steps["pre_tokenizer"]) in _WORDWISE_STEPS and not takes_spaces
         self._known: dict[bytes, bytes] = {}
 
     def whole(self, texts: Sequence[bytes]) -> list[np.ndarray]:
