@@ -63,6 +63,12 @@ def test_forgetting_words_changes_no_ids(both, monkeypatch):
     assert encoder.whole([]) == [] and encoder.whole([b""])[0].size == 0
 
 
+def test_spaces_before_an_added_token_stay_together():
+    steps = json.loads(read_definition(queries.COUNTING_TOKENIZER))
+    steps["model"] |= {"vocab": {"a": 0, "Ġ": 1, "ĠĠ": 2}, "merges": [["Ġ", "Ġ"]]}
+    assert Encoder(json.dumps(steps)).whole([b"a  <|endoftext|>  a"])[0].tolist() == [0, 2, 3, 1, 1, 0]
+
+
 def test_counts_are_those_of_the_library(spark, corpus_dir):
     plain, expected = Tokenizer.from_str(read_definition(queries.COUNTING_TOKENIZER)), []
     for doc in stored(corpus_dir, "documents"):

@@ -70,6 +70,9 @@ class Encoder:
         self._margin = _LOOK_AHEAD + max((len(token["content"]) for token in added), default=0)
         takes_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
         self._wordwise = (steps["normalizer"], steps["pre_tokenizer"]) in _WORDWISE_STEPS and not takes_spaces
+        # A space before an added token belongs to the white space before it, so no cut is made there.
+        self._begins_word = _BEGINS_WORD.copy()
+        self._begins_word[[token["content"].encode()[0] for token in added]] = False
         self._known: dict[bytes, bytes] = {}
 
     def whole(self, texts: Sequence[bytes]) -> list[np.ndarray]:
@@ -79,7 +82,7 @@ class Encoder:
         data, text_ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
         codes, cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(codes[:-1] == 0x20)
-        cut[spaces] = _BEGINS_WORD[codes[spaces + 1]]
+        cut[spaces] = self._begins_word[codes[spaces + 1]]
         cut[text_ends] = True
         cuts = np.flatnonzero(cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
