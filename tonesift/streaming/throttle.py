@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 DEFAULT_INTAKE = 40
 OUTPUT_SCHEMA = f"{SCORE_SCHEMA}, batch_no bigint"
 
-# A partition with a long backlog is surveyed once for this many batches.
+# A partition with a long backlog is scanned once for this many batches.
 _BATCHES_AHEAD = 1_000
 
 
@@ -86,7 +86,7 @@ def throttled_batches(
         raise ValueError(f"{output} holds batches that the checkpoint {checkpoint} does not know")
 
     while True:
-        # A share that is not full may have grown since, so its partition is surveyed again.
+        # A share that is not full may have grown since, so its partition is scanned again.
         ahead = {partition: shares for partition, shares in ahead.items() if shares and shares[0].n_messages == intake}
         unknown = [~F.col("msg_partition").isin(list(cursors)), *(_range(p, cursors) for p in cursors.keys() - ahead)]
         ahead |= _next_shares(topic.read(spark).where(_any(unknown)), intake)
