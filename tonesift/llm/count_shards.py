@@ -17,11 +17,15 @@ SCHEMA = "shard long, pairs binary"
 _PAIRS_PER_ROW, _PAIRS_BETWEEN_MERGES = 2**15, 2**20
 
 
-def packed(shards: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``SCHEMA`` that hold each pair in its shard, in the given order. Sort by ``first`` to pack tightly."""
+def packed(shards: np.ndarray, first: np.ndarray, second: np.ndarray, tail_bits: int = 0) -> pa.RecordBatch:
+    """Rows of ``SCHEMA`` that hold each pair in its shard, in the given order. Sort by ``first`` to pack tightly.
+
+    Neighbours whose ``first`` differs only in its ``tail_bits`` stay in one row.
+    """
     order = np.sort(shards << 32 | np.arange(len(shards))) & 2**32 - 1
     shards, first, second = shards[order], first[order], second[order]
-    starts = np.union1d(run_starts(shards), np.arange(0, len(shards), _PAIRS_PER_ROW))
+    groups = run_starts(first >> tail_bits)
+    starts = np.union1d(run_starts(shards), groups[run_starts(groups // _PAIRS_PER_ROW)])
     compressor, contents = zstandard.ZstdCompressor(level=1), []
     for start, stop in pairwise([*starts, len(shards)]):
         numbers = np.stack([np.diff(first[start:stop], prepend=0), second[start:stop]], axis=1)

@@ -43,8 +43,9 @@ _BINS_PER_LOG_UNIT = 1000
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``trigrams`` holds the counts, sharded by context. ``discounts[n - 1][c]`` is taken from an n-gram seen c times.
+    """``trigrams`` holds the counts, each context within one row.
 
+    ``discounts[n - 1][c]`` is taken from an n-gram seen c times.
     For each word, ``words`` has its unigram probability, and as a context its total and its discounted count.
     """
 
@@ -91,8 +92,8 @@ def with_perplexity(docs: DataFrame, model: TrigramModel, passes: int = 5) -> Da
     def log_probabilities(turn: int) -> DataFrame:
         tasks = np.r_[0, np.cumsum(copies * (np.arange(len(copies)) % passes == turn))]
         lookups = texts.mapInArrow(partial(_lookups, tasks), count_shards.SCHEMA)
-        entries = model.trigrams.groupBy("shard").applyInArrow(
-            lambda counts: _entries(counts, discounts[2], tasks), "tasks array<long>, pairs binary"
+        entries = model.trigrams.mapInArrow(
+            lambda batches: (_entries(rows, discounts[2], tasks) for rows in batches), "tasks array<long>, pairs binary"
         )
         copied = entries.select(F.explode("tasks").alias("shard"), "pairs")
         joined = copied.groupBy("shard").cogroup(lookups.groupBy("shard"))
@@ -172,7 +173,7 @@ def _counted(order: int, rows: DataFrame, n_shards: int) -> DataFrame:
 
     def merge(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = merged(batches)
-        result = packed(np.full(len(keys), shard[0].as_py()), keys, counts)
+        result = packed(np.full(len(keys), shard[0].as_py()), keys, counts, WORD_BITS)
         # First words are stored among the trigrams, but are bigrams.
         seen = np.bincount(np.minimum(counts[keys > _WORD] if order == 3 else counts, 5), minlength=6)[1:5]
         yield result.append_column("seen", pa.array([seen, *[None] * (len(result) - 1)], pa.list_(pa.int64())))
@@ -232,8 +233,8 @@ def _lookups(tasks: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[p
             yield packed(tasks[shards] + _shard_of(owners, copies[shards]), owners, keys[served])
 
 
-def _entries(rows: pa.Table, discounts: np.ndarray, tasks: np.ndarray) -> pa.Table:
-    """One shard of counts as r and log g, for the tasks that serve their last two words.
+def _entries(rows: pa.RecordBatch, discounts: np.ndarray, tasks: np.ndarray) -> pa.RecordBatch:
+    """The counts of some contexts as r and log g, for the tasks that serve their last two words.
 
     A first word has no r and passes on its count. No trigram begins with an end, so g goes under such a key.
     """
@@ -246,7 +247,7 @@ def _entries(rows: pa.Table, discounts: np.ndarray, tasks: np.ndarray) -> pa.Tab
     served = np.flatnonzero(np.diff(tasks)[shards])
     entries = packed(shards[served], keys[served], values[served].view(np.uint32).astype(np.int64))
     receivers = [np.arange(tasks[shard], tasks[shard + 1]) for shard in entries["shard"].to_numpy()]
-    return pa.table({"tasks": pa.array(receivers, pa.list_(pa.int64())), "pairs": entries["pairs"]})
+    return pa.record_batch({"tasks": pa.array(receivers, pa.list_(pa.int64())), "pairs": entries["pairs"]})
 
 
 def _answers(entries: pa.Table, lookups: pa.Table, bigram_discounts: np.ndarray, words: Broadcast) -> pa.Table:
