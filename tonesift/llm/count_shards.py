@@ -42,6 +42,16 @@ def unpacked(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.concatenate(parts, axis=1)
 
 
+def as_one(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Two numbers in single precision, in the bits of one integer."""
+    return np.stack([left, right], axis=1, dtype=np.float32).view(np.int64)[:, 0]
+
+
+def as_two(numbers: np.ndarray) -> np.ndarray:
+    """The inverse of ``as_one``, as two columns."""
+    return np.ascontiguousarray(numbers).view(np.float32).reshape(-1, 2).astype(np.float64)
+
+
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of each one's values."""
     order = np.argsort(keys)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tonesift.learning.batch_sums import sum_over_batches
 from tonesift.llm import count_shards
 from tonesift.llm.batches import prepare_workers, slices, utf8
-from tonesift.llm.count_shards import looked_up, merged, packed, summed, unpacked
+from tonesift.llm.count_shards import as_one, as_two, looked_up, merged, packed, summed, unpacked
 from tonesift.llm.frames import fits_broadcast, join_per_key, salt_of, salts_in_use, unwrapped, wrapped
 from tonesift.llm.words import Words, run_starts, scramble
 from tonesift.sources.scratch import materialize, workspace
@@ -97,17 +97,16 @@ def with_perplexity(docs: DataFrame, model: TrigramModel, passes: int = 5) -> Da
         )
         copied = entries.select(F.explode("tasks").alias("shard"), "pairs")
         joined = copied.groupBy("shard").cogroup(lookups.groupBy("shard"))
-        return joined.applyInArrow(
-            lambda entries, lookups: _answers(entries, lookups, discounts[1], words), "key long, log_p double, n long"
+        answers = joined.applyInArrow(
+            lambda entries, lookups: _answers(entries, lookups, discounts[1], words, tasks[-1]), count_shards.SCHEMA
         )
+        return answers.groupBy("shard").applyInArrow(_document_sums, "key long, log_p double, n double")
 
     with workspace(spark, "perplexity") as store:
-        sums = F.sum("log_p").alias("log_p"), F.sum("n").alias("n")
-        turns = [store(log_probabilities(turn).groupBy("key").agg(*sums)) for turn in range(min(passes, len(copies)))]
-        totals = reduce(DataFrame.union, turns).groupBy("key").agg(*sums)
+        turns = [store(log_probabilities(turn)) for turn in range(min(passes, len(copies)))]
         # Rounded, so that the order of the sums leaves no trace and copies tie exactly.
-        perplexity = F.exp(F.round(-F.col("log_p") / F.col("n"), 8)).alias("perplexity")
-        scores = materialize(totals.select("key", perplexity), "perplexities")
+        perplexity = F.exp(F.round(-F.sum("log_p") / F.sum("n"), 8)).alias("perplexity")
+        scores = materialize(reduce(DataFrame.union, turns).groupBy("key").agg(perplexity), "perplexities")
     words.destroy()
     return unwrapped(wrapped(docs, key=key).join(scores, "key", "left"), perplexity=F.col("perplexity"))
 
@@ -208,11 +207,10 @@ def _word_table(unigrams: DataFrame, bigrams: DataFrame, discounts: np.ndarray)
 
     def per_word(rows: pa.Table) -> pa.Table:
         words, total, discounted = _contexts(*unpacked(rows), discounts[1])
-        both = np.stack([total, discounted], axis=1, dtype=np.float32).view(np.int64)[:, 0]
-        return pa.table(packed(np.zeros_like(words), words, both))
+        return pa.table(packed(np.zeros_like(words), words, as_one(total, discounted)))
 
     words, both = unpacked(bigrams.groupBy("shard").applyInArrow(per_word, count_shards.SCHEMA).toArrow())
-    total[words], discounted[words] = both.view(np.float32).reshape(-1, 2).T
+    total[words], discounted[words] = as_two(both).T
     return table
 
 
@@ -250,8 +248,8 @@ def _entries(rows: pa.RecordBatch, discounts: np.ndarray, tasks: np.ndarray) ->
     return pa.record_batch({"tasks": pa.array(receivers, pa.list_(pa.int64())), "pairs": entries["pairs"]})
 
 
-def _answers(entries: pa.Table, lookups: pa.Table, bigram_discounts: np.ndarray, words: Broadcast) -> pa.Table:
-    """For each document, this shard's part of its log-probability and the number of its lookups."""
+def _answers(entries: pa.Table, lookups: pa.Table, discounts: np.ndarray, words: Broadcast, n_groups: int) -> pa.Table:
+    """For each document, this shard's part of its log-probability and of its length, packed by groups of documents."""
     keys, values = summed(*unpacked(entries))
     values, is_trigram = values.astype(np.uint32).view(np.float32), keys >> 2 * WORD_BITS != END
     bigrams, continuations = _continuations(keys[is_trigram], values[is_trigram])
@@ -261,12 +259,18 @@ def _answers(entries: pa.Table, lookups: pa.Table, bigram_discounts: np.ndarray,
 
     probability, total, discounted = words.value
     counts, before = looked_up(bigrams, continuations, pairs), pairs >> WORD_BITS
-    own = counts - bigram_discounts[np.minimum(counts, 3)]
+    own = counts - discounts[np.minimum(counts, 3)]
     after_one_word = (own + discounted[before] * probability[pairs & _WORD]) / total[before]
     log_g = looked_up(keys, values, END << 2 * WORD_BITS | pairs)
     shares = np.where(asked <= _WORD, 0, looked_up(keys, values, asked))
     log_p = np.log(shares + after_one_word[pair_of]) + log_g[pair_of]
 
     starts = run_starts(owners)
-    sums = np.add.reduceat(log_p[trigram_of], starts)
-    return pa.table({"key": owners[starts], "log_p": sums, "n": np.diff(starts, append=len(owners))})
+    parts = as_one(np.add.reduceat(log_p[trigram_of], starts), np.diff(starts, append=len(owners)))
+    return pa.table(packed(_shard_of(~owners[starts], n_groups), owners[starts], parts))
+
+
+def _document_sums(answers: pa.Table) -> pa.Table:
+    owners, parts = unpacked(answers)
+    owners, sums = summed(owners, as_two(parts))
+    return pa.table({"key": owners, "log_p": sums[:, 0], "n": sums[:, 1]})
