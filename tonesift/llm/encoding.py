@@ -6,7 +6,7 @@ from array import array
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import accumulate, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ MAX_DEFINITION_BYTES = 2**26
 
 MAX_REMEMBERED_WORDS = 650_000
 
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 128
 
 # No split pattern looks further than this past the piece that it ends.
 _LOOK_AHEAD = 8
@@ -60,12 +60,9 @@ class Encoder:
     """Gives the ids of the library, without added special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
-        # Spark has given every core a task already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        steps = json.loads(definition)
+        # Without special tokens a post-processor changes no id, but it may trim the offsets.
+        steps = json.loads(definition) | dict.fromkeys(["truncation", "padding", "post_processor"])
+        self._tokenizer = Tokenizer.from_str(json.dumps(steps))
         added = steps["added_tokens"]
         self._margin = _LOOK_AHEAD + max((len(token["content"]) for token in added), default=0)
         takes_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
@@ -78,7 +75,7 @@ class Encoder:
     def whole(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each text. Where words are encoded independently, each distinct word is encoded once."""
         if not self._wordwise:
-            return [np.frombuffer(ids, np.uint32) for ids in self._encode(texts)]
+            return [np.array(self._with_offsets(text.decode(errors="replace")).ids, np.uint32) for text in texts]
         data, text_ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
         codes, cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(codes[:-1] == 0x20)
@@ -137,15 +134,24 @@ class Encoder:
             self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS * 3 // 4))
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode([words[place] for place in missing])):
-            found[place] = self._known[words[place]] = ids
+        for start in range(0, len(missing), _WORDS_AT_ONCE):
+            places = missing[start : start + _WORDS_AT_ONCE]
+            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
+                found[place] = self._known[words[place]] = ids
         return found
 
-    def _encode(self, texts: Sequence[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            some = [text.decode(errors="replace") for text in texts[start : start + _WORDS_AT_ONCE]]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """A call costs more than a word, so words that could have been cut apart are joined, and parted by offsets."""
+        alone = (place for place, word in enumerate(words) if not self._begins_at_cut(word))
+        for start, stop in pairwise(sorted({0, *alone, len(words)})):
+            texts = [word.decode(errors="replace") for word in words[start:stop]]
+            encoding = self._with_offsets("".join(texts))
+            ids, token_starts = array("I", encoding.ids).tobytes(), [begin for begin, _ in encoding.offsets]
+            cuts = (4 * bisect_left(token_starts, begin) for begin in accumulate(map(len, texts), initial=0))
+            yield from (ids[begin:end] for begin, end in pairwise(cuts))
+
+    def _begins_at_cut(self, word: bytes) -> bool:
+        return len(word) > 1 and word[0] == 0x20 and self._begins_word[word[1]]
 
 
 def _piece_starts(encoding: Encoding, shift: int, low: int, high: int) -> dict[int, int]:
