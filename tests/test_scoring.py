@@ -270,3 +270,20 @@ def test_accuracy_intervals_match_resampling_the_files_one_by_one(spark):
     for measure, values in {"old": old, "new": new, "new_minus_old": new - old}.items():
         means = random.choice(values, (10_000, 400)).mean(axis=1)
         assert intervals[measure] == pytest.approx(np.quantile(means, [0.025, 0.975]), abs=2 / 400)
+
+
+def test_the_true_share_maximises_each_days_likelihood(spark, data_dir):
+    model, counts, days = brute_force.PlainModel(data_dir), np.ones((2, 10)), defaultdict(list)
+    for file in brute_force.reviews(data_dir):
+        if file["split"] == "test" and file["cleaned"]:
+            counts[file["label"], min(int(10 * model.score(file["cleaned"])[1]), 9)] += 1
+    for row in brute_force.messages(data_dir).values():
+        if row["comment"]:
+            days[row["msg_time"].date()].append(model.score(row["comment"])[1])
+    rows, grid = rows_of(traffic.estimate_true_share(spark, data_dir)), np.linspace(0, 1, 1_001)[:, None]
+    assert sorted(row[0] for row in rows) == sorted(days)
+    for day, n_scored, class1_share, corrected in rows:
+        b, a = (counts / counts.sum(axis=1, keepdims=True))[:, [min(int(10 * p1), 9) for p1 in days[day]]]
+        best = grid[np.log(grid * a + (1 - grid) * b).sum(axis=1).argmax(), 0]
+        assert (n_scored, class1_share) == (len(days[day]), pytest.approx(np.mean(np.array(days[day]) > 0.3)))
+        assert corrected == (None if (a == b).all() else pytest.approx(best, abs=1e-3))
