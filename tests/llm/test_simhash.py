@@ -66,3 +66,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_repeated_rows_and_null_ids_keep_their_rows(spark):
     docs = with_clashing_columns(table(spark, [(2, "a"), (2, "a"), (None, "A"), (None, "b")]))
     assert_same_rows(simhash.near_duplicates(docs).drop("fingerprint"), [(2, 2), (2, 2), (None, 2), (None, None)])
+
+
+def test_dropping_shuffles_the_texts_once(spark, generated_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    simhash.drop_near_duplicates(session.read.parquet(f"{generated_dir}/documents.parquet")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2

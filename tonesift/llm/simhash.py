@@ -58,7 +58,8 @@ def drop_near_duplicates(
     member = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
     grouped = _grouped(docs, member, shingle_words, max_distance)
     chosen = grouped.where(F.col("member") == F.col("first")).select("member")
-    rows = wrapped(docs, member=member)
+    # In the stored type, the key needs no cast in the join, which can then share the window's shuffle.
+    rows = wrapped(docs, member=member.cast(chosen.schema["member"].dataType))
     tie_break = F.xxhash64(F.to_json(F.col("row").withField("text", F.lit(""))))
     return unwrapped(top_per_group(rows, ["member"], [tie_break], 1).join(chosen, "member", "left_semi"))
 
