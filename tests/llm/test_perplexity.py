@@ -3,11 +3,15 @@ import random
 from collections import Counter, defaultdict
 from statistics import median
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, numbered, stored, table, with_clashing_columns, words
-from tonesift.llm import frames, perplexity, queries
+from tonesift.llm import frames, kneser_ney, perplexity, queries, trigrams
+from tonesift.llm.count_shards import packed, shard_of, unpacked
 
 
 class PlainKneserNey:
@@ -33,7 +37,8 @@ class PlainKneserNey:
         return [sequence[max(stop - 3, 0) : stop] for stop in range(2, len(sequence) + 1)]
 
     def probability(self, gram) -> float:
-        shorter = self.probability(gram[1:]) if len(gram) > 1 else 1 / (2**perplexity.WORD_BITS - 1)
+        n_words = len(self.followers.get((), ())) + kneser_ney.UNKNOWN_WORDS
+        shorter = self.probability(gram[1:]) if len(gram) > 1 else 1 / n_words
         seen, discounts = self.followers.get(gram[:-1]), self.discounts[len(gram)]
         if not seen:
             return shorter
@@ -60,10 +65,46 @@ def test_sharded_perplexity_is_that_of_the_textbook_model(spark, monkeypatch, n_
     assert_same_rows(scored.drop("text"), enumerate(map(plain.perplexity, texts)), tolerance=1e-5)
 
 
+@pytest.mark.parametrize("common_words, common_pairs", [(1, 1), (60, 1), (60, 2000)])
+def test_it_does_not_matter_which_words_and_pairs_are_common(spark, monkeypatch, common_words, common_pairs):
+    monkeypatch.setattr(perplexity, "SHARD_TEXT_BYTES", 1200)
+    monkeypatch.setattr(trigrams, "MAX_COMMON_WORDS", common_words)
+    monkeypatch.setattr(trigrams, "MAX_COMMON_PAIRS", common_pairs)
+    trusted = [*skewed_texts(0, 120), None, "x x y x"]
+    texts = [*skewed_texts(1, 40), *trusted[-5:], *ODD_TEXTS, "y y x unknown x"]
+    model, plain = perplexity.train(numbered(spark, trusted)), PlainKneserNey(trusted)
+    assert len(model.summary.common.words) < common_words + 2 and len(model.summary.common.pairs) < common_pairs
+    scored = perplexity.with_perplexity(numbered(spark, texts), model, passes=1)
+    assert_same_rows(scored.drop("text"), enumerate(map(plain.perplexity, texts)), tolerance=1e-5)
+
+
+def test_a_large_vocabulary_is_kept_apart_and_a_common_pair_is_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "SHARD_TEXT_BYTES", 2**17)
+    monkeypatch.setattr(trigrams, "MAX_COMMON_WORDS", 1000)
+    trusted = [" ".join(f"of the {text}-{place}" for place in range(1000)) for text in range(100)]
+    model = perplexity.train(numbered(spark, trusted))
+    _, *grams = unpacked(model.trigrams.toArrow(), 4)
+    assert len(np.unique(grams[2])) == 100_003
+    for route in (model.summary.common.by_context, model.summary.common.by_ending):
+        loads = np.bincount(shard_of(route(*grams), model.n_shards))
+        assert len(loads) > 10 and loads.max() < 1.1 * loads.mean()
+    strangers = numbered(spark, [f"stranger{number}" for number in range(500)])
+    scores = [row.perplexity for row in perplexity.with_perplexity(strangers, model, passes=1).collect()]
+    assert min(scores) == pytest.approx(max(scores), rel=1e-5)
+
+
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.tuples(st.integers(0, 3), *[st.integers(-(2**63), 2**63 - 1) | st.just(0xFF000000)] * 2)))
+def test_packed_records_come_back_in_order_within_their_shards(records):
+    shards, *columns = np.array(records, np.int64).reshape(-1, 3).T
+    expected = [list(record[1:]) for record in sorted(records, key=lambda record: record[0])]
+    assert unpacked(packed(shards, columns), 2).T.tolist() == expected
+
+
 def test_without_trusted_text_all_words_are_equally_likely_for_any_rows(spark):
     docs = with_clashing_columns(table(spark, [(1, "a b"), (1, "a b"), (None, "c"), (None, None)]))
     scored = perplexity.with_perplexity(docs, perplexity.train(docs.limit(0))).select("doc_id", "perplexity", "key")
-    assert_same_rows(scored, [(name, 2.0**perplexity.WORD_BITS - 1, "mine") for name in (1, 1, None, None)], 1e-5)
+    assert_same_rows(scored, [(name, float(kneser_ney.UNKNOWN_WORDS), "mine") for name in (1, 1, None, None)], 1e-5)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**20, -1])

@@ -1,55 +1,84 @@
-"""Tables of integer pairs, divided into shards and packed by the thousand into compressed rows.
+"""Tables of integers, divided into shards and packed by the thousand into compressed rows.
 
-A row per n-gram would shuffle several times the corpus. Packed, a pair takes about seven bytes.
+A row per n-gram would shuffle many times the corpus. Packed, a trigram takes about seven bytes.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 
-from tonesift.llm.words import run_starts
+from tonesift.llm.words import run_starts, scramble
 
-SCHEMA = "shard long, pairs binary"
+SCHEMA = "shard long, narrow binary, wide binary"
 
-_PAIRS_PER_ROW, _PAIRS_BETWEEN_MERGES = 2**15, 2**20
+_RECORDS_PER_ROW, _RECORDS_BETWEEN_MERGES = 2**15, 2**20
 
+# In ``narrow``, this stands for a number that is negative or no smaller, and that ``wide`` spells out.
+_WIDE = 0xFF000000
 
-def packed(shards: np.ndarray, first: np.ndarray, second: np.ndarray, tail_bits: int = 0) -> pa.RecordBatch:
-    """Rows of ``SCHEMA`` that hold each pair in its shard, in the given order. Sort by ``first`` to pack tightly.
 
-    Neighbours whose ``first`` differs only in its ``tail_bits`` stay in one row.
+def packed(shards: np.ndarray, columns: Sequence[np.ndarray], groups: np.ndarray | None = None) -> pa.RecordBatch:
+    """Rows of ``SCHEMA`` that hold each record of ``columns`` in its shard, in the given order.
+
+    Small numbers pack tightly, and so does a first column that changes little from record to record.
+    Neighbours with equal ``groups`` stay in one row.
     """
     order = np.sort(shards << 32 | np.arange(len(shards))) & 2**32 - 1
-    shards, first, second = shards[order], first[order], second[order]
-    groups = run_starts(first >> tail_bits)
-    starts = np.union1d(run_starts(shards), groups[run_starts(groups // _PAIRS_PER_ROW)])
-    compressor, contents = zstandard.ZstdCompressor(level=1), []
-    for start, stop in pairwise([*starts, len(shards)]):
-        numbers = np.stack([np.diff(first[start:stop], prepend=0), second[start:stop]], axis=1)
-        contents.append(compressor.compress(numbers.view(np.uint8).T.tobytes()))
-    return pa.record_batch({"shard": shards[starts], "pairs": pa.array(contents, pa.binary())})
-
-
-def unpacked(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The firsts and the seconds of all pairs in ``rows``."""
-    parts = [np.zeros((2, 0), np.int64)]
-    for content in rows["pairs"]:
-        numbers = np.frombuffer(zstandard.decompress(content.as_py()), np.uint8).reshape(16, -1).T.copy().view(np.int64)
-        parts.append(np.stack([np.cumsum(numbers[:, 0]), numbers[:, 1]]))
+    cuts = np.arange(0, len(order), _RECORDS_PER_ROW) if groups is None else run_starts(groups[order])
+    starts = np.union1d(run_starts(shards[order]), cuts[run_starts(cuts // _RECORDS_PER_ROW)])
+    compressor, narrow, wide = zstandard.ZstdCompressor(level=1), [], []
+    for start, stop in pairwise([*starts, len(order)]):
+        numbers = np.stack([column[order[start:stop]] for column in columns]).view(np.uint64)
+        numbers[0, 1:] = numbers[0, 1:] ^ numbers[0, :-1]
+        byte_planes = np.minimum(numbers, _WIDE).astype("<u4").view(np.uint8).reshape(-1, 4).T
+        narrow.append(compressor.compress(np.ascontiguousarray(byte_planes)))
+        wide.append(numbers[numbers >= _WIDE].tobytes())
+    contents = {"narrow": pa.array(narrow, pa.binary()), "wide": pa.array(wide, pa.binary())}
+    return pa.record_batch({"shard": shards[order[starts]]} | contents)
+
+
+def unpacked(rows: pa.Table | pa.RecordBatch, n_columns: int) -> np.ndarray:
+    """The columns of all records in ``rows``."""
+    parts = [np.zeros((n_columns, 0), np.int64)]
+    for narrow, wide in zip(rows["narrow"], rows["wide"]):
+        byte_planes = np.frombuffer(zstandard.decompress(narrow.as_py()), np.uint8).reshape(4, -1)
+        numbers = np.stack(byte_planes, axis=1).view("<u4").reshape(n_columns, -1).astype(np.int64)
+        numbers[numbers == _WIDE] = np.frombuffer(wide.as_py(), np.int64)
+        numbers[0] = np.bitwise_xor.accumulate(numbers[0])
+        parts.append(numbers)
     return np.concatenate(parts, axis=1)
 
 
-def as_one(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Two numbers in single precision, in the bits of one integer."""
-    return np.stack([left, right], axis=1, dtype=np.float32).view(np.int64)[:, 0]
+def key_of(*words: np.ndarray) -> np.ndarray:
+    """One 64-bit number for each n-gram, given word by word. A single word is its own key."""
+    return reduce(lambda key, word: scramble(key).view(np.int64) + word, words)
+
+
+def shard_of(keys: np.ndarray, n_shards: int | np.ndarray) -> np.ndarray:
+    return (scramble(keys) >> 32).view(np.int64) * n_shards >> 32
 
 
-def as_two(numbers: np.ndarray) -> np.ndarray:
-    """The inverse of ``as_one``, as two columns."""
-    return np.ascontiguousarray(numbers).view(np.float32).reshape(-1, 2).astype(np.float64)
+def counted(counts: np.ndarray, *words: np.ndarray) -> np.ndarray:
+    """The same columns for the distinct n-grams, with their counts added up."""
+    groups, distinct = pd.factorize(key_of(*words))
+    examples = np.empty(len(distinct), np.int64)
+    examples[groups] = np.arange(len(groups))
+    return np.stack([np.bincount(groups, counts).astype(np.int64), *(word[examples] for word in words)])
+
+
+def merged(batches: Iterable[pa.RecordBatch], n_columns: int) -> np.ndarray:
+    """``counted`` over a stream of packed rows, in memory that follows the distinct n-grams and not the rows."""
+    parts = [np.zeros((n_columns, 0), np.int64)]
+    for batch in batches:
+        parts.append(unpacked(batch, n_columns))
+        if sum(part.shape[1] for part in parts[1:]) > max(_RECORDS_BETWEEN_MERGES, parts[0].shape[1]):
+            parts = [counted(*np.concatenate(parts, axis=1))]
+    return counted(*np.concatenate(parts, axis=1))
 
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,19 +88,15 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[order[starts]], np.add.reduceat(values[order], starts)
 
 
-def merged(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """``summed`` over a stream of packed rows, in memory that follows the distinct keys and not the rows."""
-    parts = [np.zeros((2, 0), np.int64)]
-    for batch in batches:
-        parts.append(unpacked(batch))
-        if sum(part.shape[1] for part in parts[1:]) > max(_PAIRS_BETWEEN_MERGES, parts[0].shape[1]):
-            parts = [np.stack(summed(*np.concatenate(parts, axis=1)))]
-    return summed(*np.concatenate(parts, axis=1))
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key among the distinct ``keys``; 0 where it is missing."""
+    return np.append(values, 0)[pd.Index(keys).get_indexer(wanted)]
 
 
-def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The value of each wanted key among the sorted ``keys``; 0 where it is missing."""
-    if not keys.size:
-        return np.zeros(len(wanted), values.dtype)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], 0)
+def as_bits(values: np.ndarray) -> np.ndarray:
+    """Numbers in single precision, as integers that can be packed."""
+    return values.astype(np.float32).view(np.uint32).astype(np.int64)
+
+
+def from_bits(bits: np.ndarray) -> np.ndarray:
+    return bits.astype(np.uint32).view(np.float32).astype(np.float64)

@@ -1,18 +1,16 @@
-"""Quality as perplexity under an interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998).
-
-The counts stay in shards and grow with the trusted text. Only three numbers per word go to every
-worker; words are hashed to 21 bits, which bounds those and lets a trigram be one integer.
+"""Quality as perplexity under an interpolated modified Kneser-Ney trigram model, by joins with its sharded counts.
 
 With g(u, v) the weight that a context leaves to the shorter one, and r(u, v, w) a trigram's own share,
 
     P(w | u, v) = g(u, v) * (r(u, v, w) + P(w | v)).
 
-The shard of (v, w) knows the bracket, and also g(v, w), which the next word will need. A document's
-log-probability is therefore a plain sum of what the shards say, with no way back to its positions.
+The shard of (v, w) knows the bracket, and also g(v, w), which the next word will need. It lacks only the
+P(w) of a rare word never seen after v. There P(w) is a mere factor, so rare words leave it to their own
+shard, where the next trigram goes. A document's log-probability is therefore a plain sum of what the
+shards say, with one lookup per word and no way back to its positions.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -24,35 +22,22 @@ from pyspark.sql import functions as F
 from tonesift.learning.batch_sums import sum_over_batches
 from tonesift.llm import count_shards
 from tonesift.llm.batches import prepare_workers, slices, utf8
-from tonesift.llm.count_shards import as_one, as_two, looked_up, merged, packed, summed, unpacked
+from tonesift.llm.count_shards import as_bits, counted, from_bits, key_of, looked_up, packed, shard_of, summed, unpacked
 from tonesift.llm.frames import fits_broadcast, join_per_key, salt_of, salts_in_use, unwrapped, wrapped
-from tonesift.llm.words import Words, run_starts, scramble
+from tonesift.llm.kneser_ney import Summary, TrigramModel, continuations, estimate
+from tonesift.llm.trigrams import SLICE_BYTES, START, trigrams_of
+from tonesift.llm.words import run_starts
 from tonesift.sources.scratch import materialize, workspace
 
-WORD_BITS = 21
-START, END = 0, 1
-
 # The trusted text behind one shard of counts, and the words that one task looks up in it.
 SHARD_TEXT_BYTES, LOOKUPS_PER_TASK = 2**22, 2**20
 
-_MAX_SHARDS, _SLICE_BYTES = 2**20, 2**22
-_WORD, _BIGRAM = 2**WORD_BITS - 1, 2 ** (2 * WORD_BITS) - 1
-_FALLBACK_DISCOUNTS = (0, 0.5, 1, 1.5)
+_MAX_SHARDS = 2**20
 _BINS_PER_LOG_UNIT = 1000
 
-
-@dataclass(frozen=True)
-class TrigramModel:
-    """``trigrams`` holds the counts, each context within one row.
-
-    ``discounts[n - 1][c]`` is taken from an n-gram seen c times.
-    For each word, ``words`` has its unigram probability, and as a context its total and its discounted count.
-    """
-
-    trigrams: DataFrame
-    n_shards: int
-    discounts: np.ndarray
-    words: np.ndarray
+# An entry packs ``kind, u, v, w, value``. The value is an r, a log g or the count of a rare word.
+_SHARE, _WEIGHT, _RARE_COUNT = _KINDS = range(3)
+_ENTRIES = "tasks array<long>, narrow binary, wide binary"
 
 
 def train(trusted: DataFrame) -> TrigramModel:
@@ -63,13 +48,8 @@ def train(trusted: DataFrame) -> TrigramModel:
     """
     prepare_workers(trusted.sparkSession)
     texts = trusted.select(utf8("text").alias("text"))
-    n_shards = min(texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0] // SHARD_TEXT_BYTES + 1, _MAX_SHARDS)
-    with workspace(trusted.sparkSession, "ngrams") as store:
-        trigrams = materialize(_counted(3, texts, n_shards), "trigrams")
-        bigrams = store(_counted(2, trigrams, n_shards))
-        unigrams = store(_counted(1, bigrams, n_shards))
-        discounts = np.array([_discounts(counts) for counts in (unigrams, bigrams, trigrams)])
-        return TrigramModel(trigrams, n_shards, discounts, _word_table(unigrams, bigrams, discounts))
+    n_bytes = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
+    return estimate(texts, min(n_bytes // SHARD_TEXT_BYTES + 1, _MAX_SHARDS))
 
 
 def with_perplexity(docs: DataFrame, model: TrigramModel, passes: int = 5) -> DataFrame:
@@ -85,20 +65,19 @@ def with_perplexity(docs: DataFrame, model: TrigramModel, passes: int = 5) -> Da
     prepare_workers(spark)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     texts = docs.select(key.alias("key"), utf8("text").alias("text"))
-    loads = sum_over_batches(texts, partial(_shard_loads, model.n_shards), (model.n_shards,))
+    shared = spark.sparkContext.broadcast(model.summary)
+    loads = sum_over_batches(texts, partial(_shard_loads, shared, model.n_shards), (model.n_shards,))
     copies = np.ceil(loads / LOOKUPS_PER_TASK).astype(np.int64)
-    words, discounts = spark.sparkContext.broadcast(model.words), model.discounts
 
     def log_probabilities(turn: int) -> DataFrame:
         tasks = np.r_[0, np.cumsum(copies * (np.arange(len(copies)) % passes == turn))]
-        lookups = texts.mapInArrow(partial(_lookups, tasks), count_shards.SCHEMA)
-        entries = model.trigrams.mapInArrow(
-            lambda batches: (_entries(rows, discounts[2], tasks) for rows in batches), "tasks array<long>, pairs binary"
-        )
-        copied = entries.select(F.explode("tasks").alias("shard"), "pairs")
+        lookups = texts.mapInArrow(partial(_lookups, shared, tasks), count_shards.SCHEMA)
+        entries = model.trigrams.mapInArrow(partial(_trigram_entries, shared, tasks), _ENTRIES)
+        entries = entries.union(model.rare_words.mapInArrow(partial(_word_entries, shared, tasks), _ENTRIES))
+        copied = entries.select(F.explode("tasks").alias("shard"), "narrow", "wide")
         joined = copied.groupBy("shard").cogroup(lookups.groupBy("shard"))
         answers = joined.applyInArrow(
-            lambda entries, lookups: _answers(entries, lookups, discounts[1], words, tasks[-1]), count_shards.SCHEMA
+            lambda entries, lookups: _answers(entries, lookups, shared.value, tasks[-1]), count_shards.SCHEMA
         )
         return answers.groupBy("shard").applyInArrow(_document_sums, "key long, log_p double, n double")
 
@@ -107,7 +86,7 @@ def with_perplexity(docs: DataFrame, model: TrigramModel, passes: int = 5) -> Da
         # Rounded, so that the order of the sums leaves no trace and copies tie exactly.
         perplexity = F.exp(F.round(-F.sum("log_p") / F.sum("n"), 8)).alias("perplexity")
         scores = materialize(reduce(DataFrame.union, turns).groupBy("key").agg(perplexity), "perplexities")
-    words.destroy()
+    shared.destroy()
     return unwrapped(wrapped(docs, key=key).join(scores, "key", "left"), perplexity=F.col("perplexity"))
 
 
@@ -129,148 +108,110 @@ def with_language_cut(scored: DataFrame, quantile: float = 0.9) -> DataFrame:
     return unwrapped(rows, threshold=F.exp(F.col("cut") / _BINS_PER_LOG_UNIT), kept=kept)
 
 
-def _trigrams(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word and each end of a text with the two before it, as one integer; and how many each text has."""
-    words = Words(texts)
-    ids = np.maximum(words.hashes() >> 64 - WORD_BITS, END + 1).view(np.int64)
-    keys = before = np.insert(ids, words.bounds[1:], END)
-    for distance in (1, 2):
-        before = np.roll(before, 1)
-        before[words.bounds[:-1] + np.arange(len(texts))] = START
-        keys = keys | before << distance * WORD_BITS
-    return keys, np.diff(words.bounds) + 1
-
-
-def _shard_of(keys: np.ndarray, n_shards: int | np.ndarray) -> np.ndarray:
-    return (scramble(keys) >> 32).view(np.int64) * n_shards >> 32
+def _shard_loads(shared: Broadcast, n_shards: int, batch: pa.RecordBatch) -> np.ndarray:
+    common = shared.value.common
+    routes = (common.by_ending(*trigrams_of(texts, common.ranked)[0]) for _, texts in slices(batch["text"]))
+    return sum(np.bincount(shard_of(some, n_shards), minlength=n_shards) for some in routes)
 
 
-def _continuations(trigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bigrams, each counted once per word before it. Nothing precedes a start, so there the count itself holds."""
-    return summed(trigrams & _BIGRAM, np.where(trigrams <= _WORD, counts, 1).astype(np.int64))
-
-
-def _trigram_counts(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lookups(shared: Broadcast, tasks: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each trigram after its document. Shard ``s`` is served by the tasks from ``tasks[s]`` up to ``tasks[s + 1]``."""
+    common, copies = shared.value.common, np.diff(tasks)
     for batch in batches:
-        for _, texts in slices(batch["text"], _SLICE_BYTES):
-            keys, counts = np.unique(_trigrams(texts)[0], return_counts=True)
-            yield packed(_shard_of(keys >> WORD_BITS, n_shards), keys, counts)
+        for rows, texts in slices(batch["text"], SLICE_BYTES):
+            words, lengths = trigrams_of(texts, common.ranked)
+            shards = shard_of(common.by_ending(*words), len(copies))
+            served = np.flatnonzero(copies[shards])
+            owners, shards = np.repeat(batch["key"][rows].to_numpy(), lengths)[served], shards[served]
+            yield packed(tasks[shards] + shard_of(owners, copies[shards]), [owners, *(word[served] for word in words)])
 
 
-def _shorter_counts(order: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trigram_entries(
+    shared: Broadcast, tasks: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The counts as r and log g. A first word has no r and passes on its count."""
+    summary = shared.value
     for batch in batches:
-        keys, counts = unpacked(batch)
-        keys, counts = _continuations(keys, counts) if order == 2 else np.unique(keys & _WORD, return_counts=True)
-        yield packed(_shard_of(keys >> WORD_BITS * (order - 1), n_shards), keys, counts)
-
-
-def _counted(order: int, rows: DataFrame, n_shards: int) -> DataFrame:
-    """The counts of one order, from texts or from the order above.
-
-    Each shard's first row also says how many of its n-grams were ``seen`` once, and up to four times.
-    """
+        counts, u, v, w = unpacked(batch, 4)
+        contexts, taken = key_of(u, v), summary.discount(3, counts)
+        firsts = run_starts(contexts)
+        places = summary.common.pairs.get_indexer(contexts[firsts])
+        spare = _unless_common(np.add.reduceat(taken, firsts), places, summary.pairs[2])
+        shares = (counts - taken) / np.repeat(spare, np.diff(firsts, append=len(counts)))
+        yield _entries(summary, tasks, _SHARE, (u, v, w), np.where(v == START, counts, shares))
 
-    def merge(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = merged(batches)
-        result = packed(np.full(len(keys), shard[0].as_py()), keys, counts, WORD_BITS)
-        # First words are stored among the trigrams, but are bigrams.
-        seen = np.bincount(np.minimum(counts[keys > _WORD] if order == 3 else counts, 5), minlength=6)[1:5]
-        yield result.append_column("seen", pa.array([seen, *[None] * (len(result) - 1)], pa.list_(pa.int64())))
+        weights, firsts = np.log(spare / np.add.reduceat(counts, firsts))[places < 0], firsts[places < 0]
+        yield _entries(summary, tasks, _WEIGHT, (np.zeros_like(firsts), u[firsts], v[firsts]), weights)
 
-    emit = partial(_trigram_counts, n_shards) if order == 3 else partial(_shorter_counts, order, n_shards)
-    shards = rows.mapInArrow(emit, count_shards.SCHEMA).groupBy("shard")
-    return shards.applyInArrow(merge, f"{count_shards.SCHEMA}, seen array<long>")
 
-
-def _discounts(counts: DataFrame) -> Sequence[float]:
-    seen = [None, *counts.agg(*(F.sum(F.col("seen")[times]) for times in range(4))).first()]
-    if not all(seen[1:]):
-        return _FALLBACK_DISCOUNTS
-    share = seen[1] / (seen[1] + 2 * seen[2])
-    estimates = [count - (count + 1) * share * seen[count + 1] / seen[count] for count in (1, 2, 3)]
-    return (0, *estimates) if min(estimates) > 0 else _FALLBACK_DISCOUNTS
-
-
-def _contexts(keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each context of the n-grams, with its total count and the part of that which the discounts take."""
-    contexts, sums = summed(keys >> WORD_BITS, np.stack([counts, discounts[np.minimum(counts, 3)]], axis=1))
-    return contexts, *sums.T
-
-
-def _word_table(unigrams: DataFrame, bigrams: DataFrame, discounts: np.ndarray) -> np.ndarray:
-    """``TrigramModel.words``. Both tables that are collected for it have a row per hashed word at most."""
-    probability, total, discounted = table = np.ones((3, 2**WORD_BITS), np.float32)
-    words, counts = unpacked(unigrams.toArrow())
-    taken = discounts[0][np.minimum(counts, 3)]
-    probability[:] = (taken.sum() / counts.sum() if words.size else 1) / _WORD
-    probability[words] += (counts - taken) / counts.sum()
-
-    def per_word(rows: pa.Table) -> pa.Table:
-        words, total, discounted = _contexts(*unpacked(rows), discounts[1])
-        return pa.table(packed(np.zeros_like(words), words, as_one(total, discounted)))
-
-    words, both = unpacked(bigrams.groupBy("shard").applyInArrow(per_word, count_shards.SCHEMA).toArrow())
-    total[words], discounted[words] = as_two(both).T
-    return table
-
-
-def _shard_loads(n_shards: int, batch: pa.RecordBatch) -> np.ndarray:
-    keys = (_trigrams(texts)[0] for _, texts in slices(batch["text"]))
-    return sum(np.bincount(_shard_of(some & _BIGRAM, n_shards), minlength=n_shards) for some in keys)
-
-
-def _lookups(tasks: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of document and trigram. Shard ``s`` is served by the tasks from ``tasks[s]`` up to ``tasks[s + 1]``."""
-    copies = np.diff(tasks)
+def _word_entries(shared: Broadcast, tasks: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in slices(batch["text"], _SLICE_BYTES):
-            keys, lengths = _trigrams(texts)
-            shards = _shard_of(keys & _BIGRAM, len(copies))
-            served = np.flatnonzero(copies[shards])
-            owners, shards = np.repeat(batch["key"][rows].to_numpy(), lengths)[served], shards[served]
-            yield packed(tasks[shards] + _shard_of(owners, copies[shards]), owners, keys[served])
-
+        counts, v, w = unpacked(batch, 3)
+        yield _entries(shared.value, tasks, _RARE_COUNT, (np.zeros_like(v), v, w), counts)
 
-def _entries(rows: pa.RecordBatch, discounts: np.ndarray, tasks: np.ndarray) -> pa.RecordBatch:
-    """The counts of some contexts as r and log g, for the tasks that serve their last two words.
 
-    A first word has no r and passes on its count. No trigram begins with an end, so g goes under such a key.
-    """
-    keys, counts = summed(*unpacked(rows))
-    contexts, total, discounted = _contexts(keys, counts, discounts)
-    shares = (counts - discounts[np.minimum(counts, 3)]) / looked_up(contexts, discounted, keys >> WORD_BITS)
-    values = np.r_[np.where(keys <= _WORD, counts, shares), np.log(discounted / total)].astype(np.float32)
-    keys = np.r_[keys, END << 2 * WORD_BITS | contexts]
-    shards = _shard_of(keys & _BIGRAM, len(tasks) - 1)
+def _entries(
+    summary: Summary, tasks: np.ndarray, kind: int, words: Sequence[np.ndarray], values: np.ndarray
+) -> pa.RecordBatch:
+    """Entries of one kind, addressed to all tasks that serve their endings."""
+    shards = shard_of(summary.common.by_ending(*words), len(tasks) - 1)
     served = np.flatnonzero(np.diff(tasks)[shards])
-    entries = packed(shards[served], keys[served], values[served].view(np.uint32).astype(np.int64))
+    columns = [np.full_like(served, kind), *(word[served] for word in words), as_bits(values[served])]
+    entries = packed(shards[served], columns)
     receivers = [np.arange(tasks[shard], tasks[shard + 1]) for shard in entries["shard"].to_numpy()]
-    return pa.record_batch({"tasks": pa.array(receivers, pa.list_(pa.int64())), "pairs": entries["pairs"]})
+    return entries.set_column(0, "tasks", pa.array(receivers, pa.list_(pa.int64())))
 
 
-def _answers(entries: pa.Table, lookups: pa.Table, discounts: np.ndarray, words: Broadcast, n_groups: int) -> pa.Table:
+def _answers(entries: pa.Table, lookups: pa.Table, summary: Summary, n_groups: int) -> pa.Table:
     """For each document, this shard's part of its log-probability and of its length, packed by groups of documents."""
-    keys, values = summed(*unpacked(entries))
-    values, is_trigram = values.astype(np.uint32).view(np.float32), keys >> 2 * WORD_BITS != END
-    bigrams, continuations = _continuations(keys[is_trigram], values[is_trigram])
-    owners, asked = unpacked(lookups)
-    asked, trigram_of = np.unique(asked, return_inverse=True)
-    pairs, pair_of = np.unique(asked & _BIGRAM, return_inverse=True)
-
-    probability, total, discounted = words.value
-    counts, before = looked_up(bigrams, continuations, pairs), pairs >> WORD_BITS
-    own = counts - discounts[np.minimum(counts, 3)]
-    after_one_word = (own + discounted[before] * probability[pairs & _WORD]) / total[before]
-    log_g = looked_up(keys, values, END << 2 * WORD_BITS | pairs)
-    shares = np.where(asked <= _WORD, 0, looked_up(keys, values, asked))
-    log_p = np.log(shares + after_one_word[pair_of]) + log_g[pair_of]
-
+    shard = _Shard(entries, summary)
+    owners, *words = unpacked(lookups, 4)
     starts = run_starts(owners)
-    parts = as_one(np.add.reduceat(log_p[trigram_of], starts), np.diff(starts, append=len(owners)))
-    return pa.table(packed(_shard_of(~owners[starts], n_groups), owners[starts], parts))
+    log_p, lengths = np.add.reduceat(shard.log_factors(*words), starts), np.diff(starts, append=len(owners))
+    return pa.table(packed(shard_of(~owners[starts], n_groups), [owners[starts], as_bits(log_p), lengths]))
+
+
+class _Shard:
+    """The entries of one shard, as pairs of distinct keys and their values."""
+
+    def __init__(self, entries: pa.Table, summary: Summary):
+        table = unpacked(entries, 5)
+        shares, weights, rare = (table[1:].compress(table[0] == kind, axis=1) for kind in _KINDS)
+        self._summary = summary
+        self._shares = key_of(*shares[:3]), np.where(shares[1] == START, 0, from_bits(shares[3]))
+        self._weights, self._rare_counts = ((key_of(v, w), from_bits(bits)) for _, v, w, bits in (weights, rare))
+        counts, v, w = counted(continuations(from_bits(shares[3]), shares), *shares[1:3])
+        self._bigrams = key_of(v, w), counts
+        self._totals, self._spares = (summed(v[v < 0], part[v < 0]) for part in (counts, summary.discount(2, counts)))
+
+    def log_factors(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """What each trigram adds to the log-probability of its text."""
+        summary, endings = self._summary, key_of(v, w)
+        places = summary.common.pairs.get_indexer(endings)
+        alone = summary.unigram_probability(_unless_common(looked_up(*self._rare_counts, endings), w, summary.words[0]))
+        counts = _unless_common(looked_up(*self._bigrams, endings), places, summary.pairs[0])
+        factors = looked_up(*self._shares, key_of(u, v, w)) + self._after_one_word(v, counts, alone)
+
+        factors[w < 0] /= alone[w < 0]
+        factors[v < 0] *= summary.unigram_probability(looked_up(*self._rare_counts, key_of(v[v < 0], START)))
+        _, totals, spares = summary.pairs
+        common_weights = np.log(np.divide(spares, totals, out=np.ones_like(totals), where=totals > 0))
+        return np.log(factors) + _unless_common(looked_up(*self._weights, endings), places, common_weights)
+
+    def _after_one_word(self, v: np.ndarray, counts: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        """P(w | v), given the ``counts`` of (v, w) and the probability of w ``alone``."""
+        total = _unless_common(looked_up(*self._totals, v), v, self._summary.words[1])
+        spare = _unless_common(looked_up(*self._spares, v), v, self._summary.words[2])
+        own = counts - self._summary.discount(2, counts)
+        return np.divide(own + spare * alone, total, out=alone.copy(), where=total > 0)
+
+
+def _unless_common(local: np.ndarray, places: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The values in ``common`` at ``places``, and the ``local`` ones where a place is negative."""
+    return np.where(places < 0, local, common[np.maximum(places, -1)])
 
 
 def _document_sums(answers: pa.Table) -> pa.Table:
-    owners, parts = unpacked(answers)
-    owners, sums = summed(owners, as_two(parts))
+    owners, log_p, lengths = unpacked(answers, 3)
+    owners, sums = summed(owners, np.stack([from_bits(log_p), lengths], axis=1))
     return pa.table({"key": owners, "log_p": sums[:, 0], "n": sums[:, 1]})
