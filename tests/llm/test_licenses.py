@@ -73,6 +73,13 @@ def test_each_notice_gets_only_its_own_label(spark):
     assert [(row.licenses, row.coverage) for row in rows] == [([notice.label], 1) for notice in NOTICES]
 
 
+def test_a_file_of_thousands_of_altered_notices_gives_a_span_for_each(spark):
+    reworded = NOTICES[0].text.replace("obtaining", "who gets")
+    (row,) = with_licenses(numbered(spark, [f"{reworded} {prose(0, 20)} " * 5000])).drop("text").collect()
+    assert [span.first_word for span in row.spans] == list(range(0, row.n_words, row.n_words // 5000))
+    assert row.licenses == ["mit"]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = with_clashing_columns(table(spark, [(1, "All rights reserved.")] * 2 + [(None, None)]))
     rows = with_licenses(docs).select("doc_id", "n_words", "licenses", "coverage", "scan").collect()

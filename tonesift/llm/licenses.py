@@ -22,6 +22,13 @@ _SPAN = pa.struct(dict.fromkeys(["template", "covered", "first_word", "last_word
 _SCAN = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN)})
 
 
+class _Span(NamedTuple):
+    template: int
+    covered: int
+    first_word: int
+    last_word: int
+
+
 class _Chain(NamedTuple):
     covered: int
     start: int
@@ -51,27 +58,18 @@ def with_licenses(
     def scan(text: bytes) -> tuple:
         own = _words(text)
         spans = [
-            (number, chain.covered, chain.start, chain.stop - 1)
+            _Span(number, chain.covered, chain.start, chain.stop - 1)
             for number, matches in automaton.matches(own).items()
             for chain in _covering_chains(matches, sizes[number], needed[number], max_gap)
         ]
-        return len(own), spans
+        return len(own), _unbeaten(spans, sizes)
 
     def described(span: Column) -> Column:
         label = F.lit([template.label for template in templates])[span["template"]]
         return span.withField("label", label).withField("coverage", span["covered"] / F.lit(sizes)[span["template"]])
 
-    def beats(other: Column, span: Column) -> Column:
-        shared = F.least(other["last_word"], span["last_word"]) - F.greatest(other["first_word"], span["first_word"])
-        better = F.array(other["covered"], other["coverage"]) > F.array(span["covered"], span["coverage"])
-        return better & (shared * 2 > span["last_word"] - span["first_word"])
-
-    def stands(span: Column) -> Column:
-        verbatim = (span["coverage"] == 1) & (span["last_word"] - span["first_word"] < span["covered"])
-        return verbatim | ~F.exists("spans", lambda other: beats(other, span))
-
     rows = wrapped(docs, scan=per_text(docs.sparkSession, "text", lambda texts: list(map(scan, texts)), _SCAN))
-    rows = rows.withColumn("spans", F.transform("scan.spans", described)).withColumn("spans", F.filter("spans", stands))
+    rows = rows.withColumn("spans", F.transform("scan.spans", described))
     return unwrapped(
         rows,
         n_words=F.col("scan.n_words"),
@@ -98,3 +96,24 @@ def _covering_chains(matches: list[tuple[int, int, int]], size: int, needed: flo
         recent.append(chain)
         best[chain.start] = max(chain, best.get(chain.start, chain))
     return (chain for chain in best.values() if chain.covered >= needed)
+
+
+def _unbeaten(spans: list[_Span], sizes: Sequence[int]) -> list[_Span]:
+    """Drop each altered span that lies mostly within a better one. Only spans that overlap are compared."""
+
+    def merit(span: _Span) -> tuple[int, int]:
+        return span.covered, -sizes[span.template]
+
+    def is_verbatim(span: _Span) -> bool:
+        return span.covered == sizes[span.template] > span.last_word - span.first_word
+
+    beaten, overlapping = set(), []
+    for span in sorted(spans, key=lambda span: span.first_word):
+        overlapping = [other for other in overlapping if other.last_word >= span.first_word]
+        for other in overlapping:
+            worse, better = sorted((span, other), key=merit)
+            shared = min(span.last_word, other.last_word) - span.first_word
+            if merit(better) > merit(worse) and 2 * shared > worse.last_word - worse.first_word:
+                beaten.add(worse)
+        overlapping.append(span)
+    return [span for span in spans if is_verbatim(span) or span not in beaten]
