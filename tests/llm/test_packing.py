@@ -69,3 +69,10 @@ def test_sequences_hold_the_ids_of_repeated_rows_null_ids_and_null_texts(spark):
     assert (sequence.n_tokens, sequence.offsets) == (9, [0, 4, 8])
     own = [*Tokenizer.from_str(definition).encode("a b c").ids, 2]
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [*own, *own, 2, 7, 7, 7]
+
+
+def test_a_power_of_two_is_not_padded_and_unplaced_pieces_join_no_sequence(spark):
+    rows = [(length, 0, length, b"\1\0\0\0" * length) for length in (7, 8, 11)]
+    placed = packing.with_places(table(spark, rows, "doc_id long, start long, length long, ids binary"), 10)
+    found = {row.n_tokens: np.frombuffer(row.ids, "<u4").tolist() for row in packing.sequences(placed, 0, 10).collect()}
+    assert found == {7: [1] * 7 + [0] * 3, 8: [1] * 8}

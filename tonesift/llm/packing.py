@@ -88,12 +88,17 @@ def with_places(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Join placed pieces into ``sequence_id, n_tokens, offsets`` of the pieces, and ``ids`` padded to ``capacity``."""
-    pieces = placed.groupBy("sequence_id").agg(
+    """Join placed pieces into ``sequence_id, n_tokens, offsets`` of the pieces, and ``ids`` padded to ``capacity``.
+
+    A sequence whose length is a power of two can be batched with its like, and is not padded.
+    Pieces without a place are left out.
+    """
+    pieces = placed.where(F.isnotnull("sequence_id")).groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
+    n_ids = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
+    padded = F.rpad(ids, 4 * n_ids.cast("int"), F.lit(pad_id.to_bytes(4, "little")))
     return pieces.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
