@@ -115,6 +115,8 @@ def _added_up(order: int, partial_counts: DataFrame) -> DataFrame:
         table = merged(batches, order + 1)
         contexts = key_of(*table[1:3] if order == 3 else table[1:2])
         by_context = np.argsort(contexts)
+        # Contexts with the same first word pack more tightly side by side.
+        by_context = by_context[np.argsort(table[1, by_context].astype(np.uint16), kind="stable")]
         result = packed(np.full(len(contexts), shard[0].as_py()), table.take(by_context, axis=1), contexts[by_context])
         seen = np.bincount(np.minimum(table[0], _OFTEN), minlength=_OFTEN + 1)
         if order == 3:

@@ -29,7 +29,7 @@ from tonesift.llm.trigrams import SLICE_BYTES, START, trigrams_of
 from tonesift.llm.words import run_starts
 from tonesift.sources.scratch import materialize, workspace
 
-# The trusted text behind one shard of counts, and the words that one task looks up in it.
+# The text, trusted or scored, behind one shard, and the words that one task looks up in it.
 SHARD_TEXT_BYTES, LOOKUPS_PER_TASK = 2**22, 2**20
 
 _MAX_SHARDS = 2**20
@@ -48,15 +48,15 @@ def train(trusted: DataFrame) -> TrigramModel:
     """
     prepare_workers(trusted.sparkSession)
     texts = trusted.select(utf8("text").alias("text"))
-    n_bytes = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
-    return estimate(texts, min(n_bytes // SHARD_TEXT_BYTES + 1, _MAX_SHARDS))
+    return estimate(texts, _shards_for(texts))
 
 
 def with_perplexity(docs: DataFrame, model: TrigramModel, passes: int = 5) -> DataFrame:
     """Add the ``perplexity`` of each whole text, per word and end of text.
 
     The shards are joined in ``passes`` turns, which reads the texts that often and divides the disk
-    space of the shuffle by as much. A busy shard is copied, and its lookups are divided by document.
+    space of the shuffle by as much. A larger corpus cuts the model into more shards, so it is shuffled
+    about once. Only a busy shard is copied, and its lookups are divided by document.
 
     A null or wordless text has only its end scored. Rows that share a ``doc_id``, null included, are scored
     as one document, which for repeated rows changes nothing.
@@ -66,7 +66,8 @@ def with_perplexity(docs: DataFrame, model: TrigramModel, passes: int = 5) -> Da
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     texts = docs.select(key.alias("key"), utf8("text").alias("text"))
     shared = spark.sparkContext.broadcast(model.summary)
-    loads = sum_over_batches(texts, partial(_shard_loads, shared, model.n_shards), (model.n_shards,))
+    n_shards = max(model.n_shards, _shards_for(texts))
+    loads = sum_over_batches(texts, partial(_shard_loads, shared, n_shards), (n_shards,))
     copies = np.ceil(loads / LOOKUPS_PER_TASK).astype(np.int64)
 
     def log_probabilities(turn: int) -> DataFrame:
@@ -108,6 +109,11 @@ def with_language_cut(scored: DataFrame, quantile: float = 0.9) -> DataFrame:
     return unwrapped(rows, threshold=F.exp(F.col("cut") / _BINS_PER_LOG_UNIT), kept=kept)
 
 
+def _shards_for(texts: DataFrame) -> int:
+    n_bytes = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
+    return min(n_bytes // SHARD_TEXT_BYTES + 1, _MAX_SHARDS)
+
+
 def _shard_loads(shared: Broadcast, n_shards: int, batch: pa.RecordBatch) -> np.ndarray:
     common = shared.value.common
     routes = (common.by_ending(*trigrams_of(texts, common.ranked)[0]) for _, texts in slices(batch["text"]))
