@@ -1,6 +1,7 @@
 """Training, against closed forms, optimality conditions and held-out accuracy."""
 
 import logging
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import islice, permutations, product
 
@@ -236,6 +237,27 @@ def test_a_theme_is_found_although_twenty_thousand_words_are_commoner_than_its_o
     assert set(found.where(F.col("theme_no") == theme_of[1]).first().typical_words) == set(planted[0][1].split())
 
 
+def test_a_task_holds_one_theme_model_and_one_set_of_sums(spark, monkeypatch):
+    buckets, log_odds = np.arange(themes.WORD_BUCKETS, dtype=np.int32), np.zeros((10, themes.WORD_BUCKETS + 1))
+    every_bucket = [pa.record_batch({"buckets": list(texts)}) for texts in buckets.reshape(4, -1, 64)]
+    encoded, seen = small_table(spark, "buckets array<int>", [([3, 3, 200_000],)]), []
+    map_in_arrow = type(encoded).mapInArrow
+
+    def measured(rows, task, schema):
+        tracemalloc.start()
+        total = sum(batch["value"].to_numpy().sum() for batch in task(iter(every_bucket)))
+        seen.append((total, tracemalloc.get_traced_memory()[1]))
+        tracemalloc.stop()
+        return map_in_arrow(rows, task, schema)
+
+    monkeypatch.setattr(type(encoded), "mapInArrow", measured)
+    sums = themes._expected_counts(encoded, buckets, log_odds)
+    assert sums[:, [3, 200_000, -2]] == pytest.approx(np.tile([0.2, 0.1, 0.1], (10, 1)))
+    [(total, peak)] = seen
+    assert total == pytest.approx(len(buckets) * (1 + (1 + np.log(10)) / 64))
+    assert peak < 2.5 * log_odds.nbytes
+
+
 def test_theme_shares_cover_every_unfavourable_comment(spark, data_dir):
     report, shares = rows_of(training.discover_themes(spark, data_dir)), defaultdict(float)
     for board, _, _, share, *_ in report:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tonesift.session import ship_package
 
+_ENTRIES_AT_ONCE = 2**16
+
 
 def sum_over_batches(
     rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
@@ -17,12 +19,26 @@ def sum_over_batches(
 
     Each task adds up its batches and Spark adds up the tasks, so just one array is collected.
     """
+
+    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        sums += statistic(batch)
+
+    return add_up_batches(rows, add, shape)
+
+
+def add_up_batches(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Like ``sum_over_batches``, but ``add`` puts a batch straight into the sums, so a task holds them only once."""
     ship_package(rows.sparkSession)
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum(map(statistic, batches), np.zeros(shape))
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"entry": filled, "value": sums.flat[filled]})
+        sums = np.zeros(shape)
+        for batch in batches:
+            add(sums, batch)
+        for start in range(0, sums.size, _ENTRIES_AT_ONCE):
+            filled = start + np.flatnonzero(sums.ravel()[start : start + _ENTRIES_AT_ONCE])
+            yield pa.record_batch({"entry": filled, "value": sums.flat[filled]})
 
     per_task = rows.mapInArrow(task_sums, "entry bigint, value double")
     entries = per_task.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()

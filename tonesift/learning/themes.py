@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonesift.learning.batch_sums import sum_over_batches
+from tonesift.learning.batch_sums import add_up_batches
 from tonesift.operators.groups import top_per_group
+from tonesift.operators.inference import share
 from tonesift.operators.traffic import with_board
-from tonesift.session import ship_package
 from tonesift.sources.scratch import materialize, workspace
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,6 @@ def find_themes(
     The fit goes on until a pass adds less than ``tolerance`` to the log-likelihood per word. The themes
     carry that ``log_likelihood``, whether it ``converged``, and ``typical_words`` from exact counts.
     """
-    ship_package(comments.sparkSession)
     comments = materialize(comments, "comments")
     words = F.regexp_extract_all(F.lower("comment"), F.lit(r"[\p{L}\p{M}]+"), 0)
     with workspace(comments.sparkSession, "themes") as store:
@@ -53,9 +52,11 @@ def find_themes(
         buckets = np.sort(encoded.select(F.explode("buckets")).distinct().toArrow()[0].to_numpy())
         start = np.random.default_rng(seed).normal(0, _START_NOISE, (n_themes, len(buckets) + 1))
         log_odds, likelihood, converged = _fit(encoded, buckets, start, tolerance, max_passes)
+        model = share(comments, (buckets, log_odds))
 
         @F.arrow_udf("int")
         def likeliest_theme(texts: pa.Array) -> pa.Array:
+            buckets, log_odds = model.value
             themes = _theme_scores(texts, np.searchsorted(buckets, texts.flatten()), log_odds).argmax(axis=0)
             return pa.array(themes, pa.int32(), mask=texts.value_lengths().fill_null(0).to_numpy() == 0)
 
@@ -110,18 +111,28 @@ def _theme_scores(texts: pa.ListArray, columns: np.ndarray, log_odds: np.ndarray
 
 
 def _expected_counts(encoded: DataFrame, buckets: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-    """Per theme, its part of each bucket's occurrences, then of the texts, then of their log-likelihood."""
+    """Per theme, its part of each bucket's occurrences, then of the texts, then of their log-likelihood.
 
-    def counts(batch: pa.RecordBatch) -> np.ndarray:
+    A worker holds one copy of the model and one of the sums, to which it adds a theme at a time.
+    """
+    model = share(encoded, (buckets, log_odds))
+
+    def add_counts(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        buckets, log_odds = model.value
         texts = batch["buckets"]
         columns, lengths = np.searchsorted(buckets, texts.flatten()), texts.value_lengths().to_numpy()
         scores = _theme_scores(texts, columns, log_odds)
         likelihoods = np.logaddexp.reduce(scores)
         shares = np.exp(scores - likelihoods)
-        by_word = [np.bincount(columns, share.repeat(lengths), len(buckets)) for share in shares]
-        return np.column_stack([by_word, shares.sum(axis=1), shares @ likelihoods])
-
-    return sum_over_batches(encoded, counts, (len(log_odds), len(buckets) + 2))
+        for by_word, of_texts in zip(sums[:, :-2], shares):
+            by_word += np.bincount(columns, of_texts.repeat(lengths), len(buckets))
+        sums[:, -2] += shares.sum(axis=1)
+        sums[:, -1] += shares @ likelihoods
+
+    try:
+        return add_up_batches(encoded, add_counts, (len(log_odds), len(buckets) + 2))
+    finally:
+        model.destroy()
 
 
 def _typical_words(counts: DataFrame, n_words: int) -> DataFrame:
