@@ -11,22 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tonesift.llm.words import run_starts
-from tonesift.session import ship_package
+from tonesift.workers import prepare_workers
 
 SLICE_BYTES = 2**20
 
 # What a row counts in a slice besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 128
 
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
-
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Send the workers this package, and keep their batches small unless the session has chosen a size."""
-    ship_package(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-
 
 def utf8(text: str | Column) -> Column:
     """A text as bytes; none if it is null."""

@@ -18,7 +18,7 @@ from tonesift.functions import scores, tokens
 from tonesift.functions.scores import DEFAULT_THRESHOLD
 from tonesift.models.base import NetworkTokenizer, TextModel, Tokenizer
 from tonesift.models.pooled import PooledModel
-from tonesift.session import ship_package
+from tonesift.workers import in_slices, prepare_workers
 
 log = logging.getLogger(__name__)
 
@@ -144,7 +144,7 @@ def classify_with_live_model(
 
 def share(rows: DataFrame, model_part):
     """Broadcast a tokenizer or models, whose size was checked on loading. Workers unpack it once."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(model_part)
 
 
@@ -183,7 +183,7 @@ def _text_udf(
     load: Callable[[], Callable[[pa.Array], pa.Array]],
     skip_empty: bool = False,
 ) -> Callable[[str | Column], Column]:
-    """A UDF that applies the function returned by ``load`` to each batch's distinct texts.
+    """A UDF that applies the function returned by ``load`` to each batch's distinct texts, a slice at a time.
 
     An error in ``load``, which runs once per task, fails the task. An error in the function costs only
     the text behind it.
@@ -198,7 +198,8 @@ def _text_udf(
         if len(distinct.dictionary) == 0:
             return pa.nulls(len(texts), result_type)
         function = function or load()
-        return _isolating_errors(function, load, distinct.dictionary, result_type).take(distinct.indices)
+        results = in_slices(lambda part: _isolating_errors(function, load, part, result_type), distinct.dictionary)
+        return results.take(distinct.indices)
 
     run.__name__ = name
     # Otherwise the optimizer copies the call into filters on its result and runs the model twice.
