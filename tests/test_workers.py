@@ -70,3 +70,8 @@ def test_a_chosen_batch_size_stays_and_texts_are_still_encoded_in_slices(spark):
 
 def test_replies_on_long_pages_are_read_in_small_batches(frugal_session, long_pages_dir):
     assert_same_rows(forum.reply_tone(frugal_session, long_pages_dir), [(1, 1, N_PAGES - 1, 1.0)])
+
+
+def test_changes_on_long_pages_are_read_in_small_batches(frugal_session, long_pages_dir):
+    expected = [(number, "good", f"u{number // 2}", 1) for number in range(0, N_PAGES, 2)]
+    assert_same_rows(forum.comment_changes(frugal_session, long_pages_dir), expected)
