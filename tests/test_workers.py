@@ -75,3 +75,8 @@ def test_replies_on_long_pages_are_read_in_small_batches(frugal_session, long_pa
 def test_changes_on_long_pages_are_read_in_small_batches(frugal_session, long_pages_dir):
     expected = [(number, "good", f"u{number // 2}", 1) for number in range(0, N_PAGES, 2)]
     assert_same_rows(forum.comment_changes(frugal_session, long_pages_dir), expected)
+
+
+def test_elements_of_long_pages_are_read_in_small_batches(frugal_session, long_pages_dir):
+    expected = [(number, 0, ["article"], ["good"]) for number in range(N_PAGES)]
+    assert_same_rows(forum.extract_elements(frugal_session, long_pages_dir), expected)
