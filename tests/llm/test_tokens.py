@@ -1,4 +1,6 @@
 import json
+import string
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -63,6 +65,27 @@ def test_forgetting_words_changes_no_ids(both, monkeypatch):
     assert encoder.whole([]) == [] and encoder.whole([b""])[0].size == 0
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation():
+    definition = read_definition(queries.PACKING_TOKENIZER)
+    encoder, words = Encoder(definition), ["".join(letters) + "é" for letters in product("abcde", repeat=3)]
+    text = " ".join(f"{word} {word.title()}, ({word}) {word}.\n{word}7" for word in words)
+    assert encoder.whole([text.encode()])[0].tolist() == Tokenizer.from_str(definition).encode(text).ids
+    assert {word.decode() for word in encoder._known} == {*words, *",().7"}
+
+
+def test_any_neighbouring_characters_give_the_ids_of_the_whole_text():
+    definition = read_definition(queries.PACKING_TOKENIZER)
+    narrow, wide = [chr(code) for code in range(0x80)], [chr(code) for code in range(0x80, 0x500)]
+    texts = [" ".join(f"{first}{second} a{first}{second}s" for second in narrow) for first in narrow]
+    texts += [" ".join(f"{first}{second} {second}{first}" for first in "aZ7'<é") + f" {second}" for second in wide]
+    texts += [" ".join(letter + chr(accent) for letter in string.ascii_letters) for accent in range(0x300, 0x370)]
+    texts += ["a<|endoftext|>B,", "a<|ENDOFTEXT|>B,", "IT'S we'LLx ?'s ''ve"]
+    # Broken UTF-8, made up for the test.
+    texts = [b"caf\xc3 \xa9s \xe2\xc3\xa9, \xc3,\xa9", *(text.encode() for text in texts), b"a\xc3"]
+    plain, found = Tokenizer.from_str(definition), Encoder(definition).whole(texts)
+    assert [ids.tolist() for ids in found] == [plain.encode(text.decode(errors="replace")).ids for text in texts]
+
+
 def test_spaces_before_an_added_token_stay_together():
     steps = json.loads(read_definition(queries.COUNTING_TOKENIZER))
     steps["model"] |= {"vocab": {"a": 0, "Ġ": 1, "ĠĠ": 2}, "merges": [["Ġ", "Ġ"]]}

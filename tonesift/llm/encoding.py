@@ -4,14 +4,16 @@ import json
 import os
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, islice, pairwise
+from itertools import accumulate, compress, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Encoding, Tokenizer, pre_tokenizers
+
+from tonesift.llm.fragments import are_plain, cut_at, fragments
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -29,15 +31,13 @@ _BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ONLY_WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_CASELESS_WORDS = (
+    {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [_ONLY_WORDS, _BYTES | {"use_regex": False}]},
+)
 
 # The pairs of normalizer and splitter known to give the same ids when a text is cut before a space that a word follows.
-_WORDWISE_STEPS = [
-    (None, _BYTES | {"use_regex": True}),
-    (
-        {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]},
-        {"type": "Sequence", "pretokenizers": [_ONLY_WORDS, _BYTES | {"use_regex": False}]},
-    ),
-]
+_WORDWISE_STEPS = [(None, _BYTES | {"use_regex": True}), _CASELESS_WORDS]
 
 # Whether a character that begins with this byte is certainly no white space.
 _BEGINS_WORD = np.array([code > 0x20 and code not in (0xC2, 0xE1, 0xE2, 0xE3) for code in range(256)])
@@ -72,22 +72,25 @@ class Encoder:
         self._begins_word[[token["content"].encode()[0] for token in added]] = False
         self._known: dict[bytes, bytes] = {}
 
+        caseless = (steps["normalizer"], steps["pre_tokenizer"]) == _CASELESS_WORDS
+        self._fragmentwise = caseless and not any(token["normalized"] for token in added)
+        self._added = [token["content"].encode().lower() for token in added]
+        self._for_plain_words = Tokenizer(self._tokenizer.model)
+        self._for_plain_words.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+
     def whole(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each text. Where words are encoded independently, each distinct word is encoded once."""
         if not self._wordwise:
             return [np.array(self._with_offsets(text.decode(errors="replace")).ids, np.uint32) for text in texts]
-        data, text_ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        codes, cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(codes[:-1] == 0x20)
-        cut[spaces] = self._begins_word[codes[spaces + 1]]
-        cut[text_ends] = True
-        cuts = np.flatnonzero(cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-        encoded = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        _, ends, ids = encoded.take(words.indices).buffers()
-        ends = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, text_ends)] // 4
-        return np.split(np.frombuffer(ids, np.uint32, ends[-1]), ends)[1:-1]
+        if not self._fragmentwise:
+            return self._by_words(texts)
+        # Fragments would tear an added token apart, or turn its upper-case spelling into one.
+        has_added = np.array([any(map(text.lower().count, self._added)) for text in texts], bool)
+        by_words = iter(self._by_words(list(compress(texts, has_added))))
+        by_fragments = iter(self._joined_ids(*fragments(list(compress(texts, ~has_added))), self._encode_fragments))
+        return [next(by_words if found else by_fragments) for found in has_added]
 
     def in_chunks(self, text: str, chunk: int, overlap: int) -> Iterator[list[int]]:
         """The ids of a huge text, part by part, from chunks of ``chunk`` characters that overlap.
@@ -128,7 +131,24 @@ class Encoder:
     def _with_offsets(self, text: str) -> Encoding:
         return self._tokenizer.encode(text, add_special_tokens=False)
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
+    def _by_words(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        data, text_ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        codes, cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(codes[:-1] == 0x20)
+        cut[spaces] = self._begins_word[codes[spaces + 1]]
+        cut[text_ends] = True
+        cuts = np.flatnonzero(cut)
+        return self._joined_ids(cut_at(data, cuts), np.searchsorted(cuts, text_ends), self._encode_words)
+
+    def _joined_ids(self, words: pa.Array, bounds: np.ndarray, encode: Callable) -> list[np.ndarray]:
+        """The ids of the words between each bound and the next. ``encode`` gets the words not met before."""
+        words = words.dictionary_encode()
+        encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist(), encode)
+        _, ends, ids = pa.array(encoded, pa.large_binary()).take(words.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[bounds] // 4
+        return np.split(np.frombuffer(ids, np.uint32, ends[-1]), ends)[1:-1]
+
+    def _recall(self, words: list[bytes], encode: Callable) -> list[bytes]:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             # The words that were met first are, by and large, the common ones.
             self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS * 3 // 4))
@@ -136,7 +156,7 @@ class Encoder:
         missing = [place for place, ids in enumerate(found) if ids is None]
         for start in range(0, len(missing), _WORDS_AT_ONCE):
             places = missing[start : start + _WORDS_AT_ONCE]
-            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
+            for place, ids in zip(places, encode([words[place] for place in places])):
                 found[place] = self._known[words[place]] = ids
         return found
 
@@ -150,6 +170,16 @@ class Encoder:
             cuts = (4 * bisect_left(token_starts, begin) for begin in accumulate(map(len, texts), initial=0))
             yield from (ids[begin:end] for begin, end in pairwise(cuts))
 
+    def _encode_fragments(self, words: list[bytes]) -> Iterator[bytes]:
+        """Normalizing and splitting cost more than the merges, so fragments that they leave as they are skip both."""
+        plain = are_plain(words)
+        encoding = self._for_plain_words.encode(b" ".join(compress(words, plain)).decode())
+        ids = array("I", encoding.ids).tobytes()
+        cuts = 4 * np.searchsorted(encoding.word_ids, np.arange(plain.sum() + 1))
+        of_plain = (ids[begin:end] for begin, end in pairwise(cuts.tolist()))
+        of_others = self._encode_words([b" " + word for word in compress(words, ~plain)])
+        return (next(of_plain if is_plain else of_others) for is_plain in plain.tolist())
+
     def _begins_at_cut(self, word: bytes) -> bool:
         return len(word) > 1 and word[0] == 0x20 and self._begins_word[word[1]]
 
