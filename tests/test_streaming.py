@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -343,6 +344,50 @@ def test_the_limit_holds_per_partition_while_the_topic_grows_and_across_a_crash(
     assert len(rows) == len({row[:2] for row in rows}) == 15
 
 
+def intakes(spark, topic, model, run, output, intake: int):
+    steps = throttle.throttled_batches(spark, topic, model, run.checkpoint, output, intake)
+    return ({partition: share.n_messages for partition, share in batch.items()} for batch in steps)
+
+
+def test_a_throttled_batch_opens_only_the_files_that_hold_its_messages(spark, inbox, run, output, model):
+    for offsets in (0, 1), (2, 3), (4,):
+        inbox.deliver([record(100 * own + offset, "good", partition=own) for offset in offsets for own in (0, 1)])
+    first, second, third = sorted(inbox.folder.iterdir())
+    running, intact = intakes(spark, FolderTopic(str(inbox.folder)), model, run, output, 2), third.read_bytes()
+    assert next(running) == {0: 2, 1: 2}
+
+    # The damage is made up for the test: opening such a file fails the batch.
+    for file in first, third:
+        file.write_bytes(b"not Parquet")
+    assert next(running) == {0: 2, 1: 2}
+    second.write_bytes(b"not Parquet")
+    third.write_bytes(intact)
+    inbox.deliver([record(5, "bad"), record(6, "bad")])
+    assert [next(running) for _ in range(3)] == [{0: 2, 1: 1}, {0: 1}, {}]
+    assert parts.read_parts(spark, output, throttle.OUTPUT_SCHEMA).count() == 12
+
+
+@pytest.mark.parametrize("is_folder", [True, False])
+def test_throttling_copes_with_odd_file_names_and_odd_records(spark, tmp_path, run, output, model, is_folder):
+    folder = FolderTopic(str(tmp_path / "a topic"))
+
+    def deliver(name: str, rows: Sequence[tuple]) -> None:
+        (path := Path(folder.path, name)).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(samples.table("topic_messages", rows), path)
+
+    running = intakes(spark, folder if is_folder else mock.Mock(read=folder.read), model, run, output, 2)
+    assert next(running) == {}
+    deliver("a/50% + more.parquet", [record(0, "good"), record(1, None), record(2, "bad")])
+    deliver("a/no-offsets.parquet", [record(None, "good", partition=1)])
+    deliver("a/no-rows.parquet", [])
+    assert next(running) == {0: 2, 1: 1}
+    deliver("b/50% + more.parquet", [record(0, "good"), record(2, "bad"), record(3, "good"), record(4, "good")])
+    deliver("b/no-partition.parquet", [record(9, "good", partition=None)])
+    assert [next(running) for _ in range(3)] == [{0: 2}, {0: 1}, {}]
+    stored = parts.read_parts(spark, output, throttle.OUTPUT_SCHEMA).select("msg_offset", "prediction", "batch_no")
+    assert_same_rows(stored, [(0, 1, 0), (1, None, 0), (2, 0, 1), (3, 1, 1), (4, 1, 2)])
+
+
 def test_a_failing_step_fails_its_stream(spark, run):
     with pytest.raises(PySparkException, match="division by zero"):
         run.repeat(spark, (1 / number for number in (1, 0)))

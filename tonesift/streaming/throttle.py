score_growing_topic: stop rereading the topic for every batch

Symptom: The throttled scorer scanned the whole topic to plan each batch and again to read it, so its cost was batches times topic size.
Evidence: On 1.1 million records the query read 19.6 million rows; it planned seven times, and four of those scans ran with no new file in the topic.
Fix: Note once which offsets each new file holds, open only the files a plan or batch needs, and keep the plan while nothing arrives.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2020 -> 1290 s, shuffle 2.97 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 8.20 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12361 -> 9459 s, shuffle 18.25 -> 13.41 GB, spill 0.00 -> 0.00 GB, read 51.37 -> 49.99 GB, longest task 43 -> 48 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 1926 -> 1254 s, shuffle 2.97 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 8.20 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,7 +1,8 @@
 """Classifying a growing topic under a limit on what each batch takes from each partition.
 
 Spark's sources can limit only a batch's files or its total of records. So this scorer keeps one
-cursor per partition in its checkpoint, and reads each batch as ranges of offsets.
+cursor per partition in its checkpoint, and reads each batch as ranges of offsets, from only the
+files that hold them.
 """
 
 import json
@@ -20,6 +21,7 @@ from tonesift.operators.audits import with_position
 from tonesift.operators.messages import MESSAGE_KEY
 from tonesift.sources import filesystem, parts
 from tonesift.sources.topics import Topic
+from tonesift.streaming.backlog import Backlog
 from tonesift.streaming.runs import Run
 from tonesift.streaming.scorer import SCORE_COLUMNS, SCORE_SCHEMA
 
@@ -73,23 +75,27 @@ def throttled_batches(
 
     def store(part: parts.Part, before: Mapping[int, int], after: Mapping[int, int]) -> None:
         if not filesystem.exists(spark, f"{output}/{part.label}"):
-            ranges = [_range(partition, before, last) for partition, last in after.items() - before.items()]
-            taken = topic.read(spark).where(_any(ranges))
+            moved = dict(after.items() - before.items())
+            ranges = [_range(partition, before, last) for partition, last in moved.items()]
+            taken = backlog.up_to(moved).where(_any(ranges))
             scored = messages.score(messages.drop_repeats(taken, "msg_value"), model, threshold)
             parts.write_once(scored.select(*SCORE_COLUMNS, _batch_no(part)), output, part.label)
 
-    plans, cursors, ahead = f"{checkpoint}/cursors", {}, {}
+    backlog, plans, cursors, ahead = Backlog(spark, topic), f"{checkpoint}/cursors", {}, {}
     if part := parts.latest_part(spark, plans):
         before, cursors = map(dict, json.loads(filesystem.read_text(spark, f"{plans}/{part.name}/offsets.json")))
+        backlog.refresh(before)
         store(part, before, cursors)
     elif filesystem.list_names(spark, output):
         raise ValueError(f"{output} holds batches that the checkpoint {checkpoint} does not know")
 
     while True:
-        # A share that is not full may have grown since, so its partition is scanned again.
-        ahead = {partition: shares for partition, shares in ahead.items() if shares and shares[0].n_messages == intake}
+        if backlog.refresh(cursors):
+            # A share that is not full may have grown, so its partition is scanned again when its turn comes.
+            ahead = {p: [share for share in shares if share.n_messages == intake] for p, shares in ahead.items()}
+        ahead = {partition: shares for partition, shares in ahead.items() if shares}
         unknown = [~F.col("msg_partition").isin(list(cursors)), *(_range(p, cursors) for p in cursors.keys() - ahead)]
-        ahead |= _next_shares(topic.read(spark).where(_any(unknown)), intake)
+        ahead |= _next_shares(backlog.outside(ahead).where(_any(unknown)), intake)
         batch = {partition: shares.pop(0) for partition, shares in sorted(ahead.items())}
         if batch:
             before, cursors = cursors, cursors | {partition: share.last_offset for partition, share in batch.items()}
