@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, samples
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.samples import AWKWARD, TOPIC, at, comment_div, record
+from tests.test_plans import plan_of
 from tests.test_scoring import FussyModel
 from tonesift.functions.payloads import sent_comment
 from tonesift.plans import sql, streams
@@ -388,6 +389,23 @@ def test_throttling_copes_with_odd_file_names_and_odd_records(spark, tmp_path, r
     assert_same_rows(stored, [(0, 1, 0), (1, None, 0), (2, 0, 1), (3, 1, 1), (4, 1, 2)])
 
 
+def test_a_throttled_batch_shuffles_scores_and_no_payloads(spark, inbox, run, output, model):
+    inbox.deliver([record(0, "good")])
+    with mock.patch.object(parts, "write_once") as write:
+        next(intakes(spark, FolderTopic(str(inbox.folder)), model, run, output, 2))
+    after_scoring, before_scoring = plan_of(write.call_args.args[0]).split("ArrowEvalPython")
+    assert after_scoring.count("Exchange") == 1 and "Exchange" not in before_scoring
+    assert not any(word in after_scoring for word in ("msg_value", "comment", "Sort"))
+
+
+def test_a_throttled_batch_merges_copies_but_not_other_payloads_at_one_offset(spark, inbox, run, output, model):
+    for _ in range(2):
+        inbox.deliver([record(0, "good"), record(0, b"good"), record(1, None), record(1, b""), *[record(2, "bad")] * 9])
+    assert next(intakes(spark, FolderTopic(str(inbox.folder)), model, run, output, 3)) == {0: 3}
+    stored = parts.read_parts(spark, output, throttle.OUTPUT_SCHEMA).select("msg_offset", "prediction")
+    assert_same_rows(stored, [(0, 1), (0, 1), (1, None), (1, None), (2, 0)])
+
+
 def test_a_failing_step_fails_its_stream(spark, run):
     with pytest.raises(PySparkException, match="division by zero"):
         run.repeat(spark, (1 / number for number in (1, 0)))

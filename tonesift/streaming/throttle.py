score_stream_throttled: shuffle scores instead of payloads

Symptom: Each batch shuffled every payload only to drop repeated records, so the shuffle grew with the length of the messages as well as their number.
Evidence: On 1.1 million records, the five batches' payload exchanges were 110 of the query's 142 MB of shuffle.
Fix: Score records in the tasks that read them, and merge copies afterwards by partition, offset and a hash of the payload.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1251 -> 651 s, shuffle 1.42 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.95 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 117 -> 101 MB; at 6 GB of input CPU 8117 -> 2782 s, shuffle 8.46 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 23.48 -> 11.78 GB, longest task 59 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1322 -> 754 s, shuffle 1.42 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.95 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 117 -> 101 MB.

@@ -51,7 +51,7 @@ def score_throttled(
     intake: int = DEFAULT_INTAKE,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
-    """Score each distinct message once, at most ``intake`` per partition and batch, paced by ``run.interval``."""
+    """Store one score per distinct message, at most ``intake`` per partition and batch, paced by ``run.interval``."""
     return run.repeat(spark, throttled_batches(spark, topic, model, run.checkpoint, output, intake, threshold))
 
 
@@ -77,8 +77,7 @@ def throttled_batches(
         if not filesystem.exists(spark, f"{output}/{part.label}"):
             moved = dict(after.items() - before.items())
             ranges = [_range(partition, before, last) for partition, last in moved.items()]
-            taken = backlog.up_to(moved).where(_any(ranges))
-            scored = messages.score(messages.drop_repeats(taken, "msg_value"), model, threshold)
+            scored = _scored(backlog.up_to(moved).where(_any(ranges)), model, threshold)
             parts.write_once(scored.select(*SCORE_COLUMNS, _batch_no(part)), output, part.label)
 
     backlog, plans, cursors, ahead = Backlog(spark, topic), f"{checkpoint}/cursors", {}, {}
@@ -107,6 +106,15 @@ def throttled_batches(
         yield batch
 
 
+def _scored(taken: DataFrame, model: TextModel, threshold: float) -> DataFrame:
+    """One scored row per distinct record. Copies are recognised by a hash, so that no payload is shuffled."""
+    hashed = taken.select(*MESSAGE_KEY, "msg_value", F.xxhash64("msg_value").alias("payload_hash"))
+    label = F.col("prediction")
+    # As a double the label is not compared, so copies that round to either side of the threshold still give one row.
+    scored = messages.score(hashed, model, threshold).withColumn("prediction", label.cast("double"))
+    return messages.drop_repeats(scored, "payload_hash", "prediction", "p1").withColumn("prediction", label.cast("int"))
+
+
 def _next_shares(waiting: DataFrame, intake: int) -> dict[int, list[Share]]:
     """Each partition's next shares. Only offsets are read, and at most ``_BATCHES_AHEAD`` rows per partition return."""
     placed = with_position(waiting.select(*MESSAGE_KEY).distinct()).where(F.col("position") < intake * _BATCHES_AHEAD)
