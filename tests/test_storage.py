@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tests import brute_force, samples
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import at, record
+from tests.test_plans import plan_of
 from tonesift.jobs import collect, results, score_cache, summaries
 from tonesift.models import release
 from tonesift.plans.corpus import union_comments
@@ -133,6 +134,16 @@ def test_upserts_replace_rows_and_a_known_change_is_ignored_even_after_folding(t
     assert all("snapshot" in path for path in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("newest_by, current", [((), [5, 7, None]), (("n",), [5, 7, 7])])
+def test_attaching_takes_the_value_of_the_current_row_even_a_null_one(spark, tmp_path, newest_by, current):
+    table = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"], newest_by)
+    rows = tables.small_table(spark, "own int, key string", [(None, "a"), (1, "absent"), (2, None)])
+    for written, expected in zip([5, 7, None], current):
+        upsert(table, [("a", written), ("other", 0)])
+        found = table.attach(rows, "found", F.col("n"))
+        assert_same_rows(found, [(None, "a", expected), (1, "absent", None), (2, None, None)])
+
+
 def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, table):
     upsert(table, [("0", 0)])
     failing = spark.range(0, 4, 1, 4).selectExpr("string(id) AS key", "if(id = 3, raise_error('lost'), id + 7) AS n")
@@ -195,6 +206,41 @@ def test_the_cache_counts_a_late_message_once_even_after_a_failed_load(spark, tm
     assert rows_of(cache.read().select("n_seen", "first_seen", "scored_week")) == [(2, at(), at().date())]
 
 
+def plan_of_load(cache, records, model) -> str:
+    plans = []
+    with mock.patch.object(KeyedTable, "upsert", side_effect=lambda rows, _: plans.append(plan_of(rows))):
+        score_cache.load_weeks(cache, records, model)
+    return plans[0]
+
+
+def test_a_week_is_read_and_shuffled_once_however_many_layers_the_cache_has(spark, tmp_path, model):
+    cache = score_cache.cache_table(spark, str(tmp_path))
+    records = frame(spark, "topic_messages", [record(week, "good", days=7 * week) for week in range(3)])
+    score_cache.load_weeks(cache, records.where("msg_offset < 2"), model)
+    with scratch.setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of_load(cache, records, model)
+    assert [plan.count(node) for node in ("FileScan", "Exchange", "Join")] == [3, 2, 1]
+
+
+@pytest.mark.parametrize("n_others", [0, 5_000])
+def test_the_cache_counts_odd_records_alike_in_large_and_small_loads(spark, tmp_path, model, n_others):
+    cache = score_cache.cache_table(spark, str(tmp_path))
+    earlier = [record(0, "good"), record(1, "good", days=7)]
+    earlier += [record(number, f"x{number}", partition=1) for number in range(n_others)]
+    score_cache.load_weeks(cache, frame(spark, "topic_messages", earlier), model)
+    payloads = [(2, "good"), (2, "bad"), (3, b"good"), (4, None), (5, b""), (6, ""), (None, "good ")]
+    later = frame(spark, "topic_messages", [record(offset, value, days=14) for offset, value in payloads] * 2)
+    assert ("LeftSemi, BuildRight" in plan_of_load(cache, later, model)) == (n_others > 0)
+    score_cache.load_weeks(cache, later, model)
+    start, end = at(), at(days=14)
+    expected = [
+        ("good", 1, 4, start, end, start.date()),
+        ("bad", 0, 1, end, end, end.date()),
+        ("good ", 1, 1, end, end, end.date()),
+    ]
+    assert_same_rows(cache.read().where("comment NOT LIKE 'x%'").drop("digest", "p1"), expected)
+
+
 def test_small_upserts_list_nothing_and_leave_a_large_layer_alone(table):
     upsert(table, [(str(number), number) for number in range(20_000)], "large")
     with mock.patch.object(filesystem, "list_names", side_effect=AssertionError):

@@ -17,6 +17,9 @@ from tonesift.sources.keyed_table import KeyedTable
 
 _COUNTED_SCHEMA = "msg_partition int, msg_offset bigint"
 
+# Reading a week twice, so as not to shuffle the cache, pays only if the cache is this many times its size.
+_SIZE_RATIO = 10
+
 
 def cache_table(spark: SparkSession, path: str) -> KeyedTable:
     """The cache at ``path``, keyed by the SHA-256 ``digest`` of a comment. It belongs to one model and threshold."""
@@ -45,7 +48,8 @@ def load_weeks(
         for week in weeks:
             own, change_id = by_week.where(F.col("week") == week), f"{week}-{uuid.uuid4().hex}"
             own.select(*MESSAGE_KEY).write.parquet(f"{cache.path}/_counted/{change_id}")
-            cache.upsert(_merged(own, cache, model, threshold), change_id)
+            is_small = _is_small(filesystem.size_in_bytes(spark, f"{folder}/week={week}"), cache)
+            cache.upsert(_merged(own, cache, model, threshold, is_small), change_id)
     return weeks
 
 
@@ -58,16 +62,31 @@ def _counted(cache: KeyedTable) -> DataFrame:
     return cache.spark.read.schema(_COUNTED_SCHEMA).parquet(*lists)
 
 
-def _merged(new: DataFrame, cache: KeyedTable, model: TextModel, threshold: float) -> DataFrame:
+def _is_small(n_bytes: int, cache: KeyedTable) -> bool:
+    """Whether a load of this size can be broadcast, and is far smaller than the cache."""
+    broadcast_bytes = cache.spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return n_bytes <= min(broadcast_bytes, cache.size_in_bytes() / _SIZE_RATIO)
+
+
+def _merged(new: DataFrame, cache: KeyedTable, model: TextModel, threshold: float, is_small: bool) -> DataFrame:
     """The cache rows for one week's new messages: counts added to known comments, scores for the others."""
     digested = new.withColumn("digest", F.unhex(F.sha2("comment", 256)))
-    sightings = digested.groupBy("digest", "comment", "week").agg(
-        F.count("*").alias("n_seen"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
+    # Grouped by the digest alone, so that the join needs no second shuffle of the texts.
+    sightings = digested.groupBy("digest").agg(
+        F.first("comment").alias("comment"),
+        F.first("week").alias("week"),
+        F.count("*").alias("n_seen"),
+        F.min("msg_time").alias("first_seen"),
+        F.max("msg_time").alias("last_seen"),
     )
-    stored = cache.read(digested.select("digest").distinct())
-    known = stored.select("digest", F.struct(*stored.drop("digest", "comment").columns).alias("known"))
+    known = F.struct("prediction", "p1", "n_seen", "first_seen", "last_seen", "scored_week")
+    if is_small:
+        stored = cache.read(digested.select("digest").distinct())
+        sightings = sightings.join(stored.select("digest", known.alias("known")), "digest", "left")
+    else:
+        sightings = cache.attach(sightings, "known", known)
     unseen_text = F.when(F.isnull("known"), F.col("comment"))
-    return classify(sightings.join(known, "digest", "left"), unseen_text, model, threshold).select(
+    return classify(sightings, unseen_text, model, threshold).select(
         "digest",
         "comment",
         F.coalesce("known.prediction", "prediction").alias("prediction"),

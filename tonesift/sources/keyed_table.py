@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesift.operators.groups import latest_per_key
@@ -42,6 +42,26 @@ class KeyedTable:
         """The current rows, or those with the keys in ``wanted``, which are picked before the layers are merged."""
         return self._merged(list(self._layers()), wanted)
 
+    def attach(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``name`` to ``rows``, which have one row per key: ``value`` of the key's current row, or null.
+
+        The layers are merged after one join with all of them, so ``rows`` is read once and each side is shuffled once.
+        """
+        layers = [self._merged([layer]) for layer in self._layers()] or [self._merged([])]
+        versions = (
+            layer.select(*self.keys, value.alias(name), F.struct(*self.newest_by, F.lit(n)).alias("_version"))
+            for n, layer in enumerate(layers)
+        )
+        matches = rows.join(reduce(DataFrame.unionByName, versions), list(self.keys), "left")
+        if len(layers) > 1:
+            own = (F.first(column).alias(column) for column in rows.columns if column not in self.keys)
+            matches = matches.groupBy(*self.keys).agg(*own, F.max_by(name, "_version").alias(name))
+        return matches.select(*rows.columns, name)
+
+    def size_in_bytes(self) -> int:
+        """The stored size of the layers in use."""
+        return sum(self._layers().values())
+
     def has_applied(self, change_id: str) -> bool:
         return parts.labelled_part(self.spark, self.path, _CHANGE + change_id) is not None
 
